@@ -1,0 +1,84 @@
+"""Bloom filters of each drop's keys, kept as ordinary rows so that no filter has to fit one machine.
+
+A filter is a power-of-two number of blocks of eight 64-bit words. A key sets one bit in each word of one block, so
+a filter is built by ``bit_or`` per block and probed by a join on the block. Blocks are chosen by hash and are
+therefore evenly filled.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakeconform.declarations import SNAPSHOT_DATE
+
+_WORDS = 8
+_WORD_BITS = 64
+
+FILTER_SCHEMA = f"blocks bigint, block bigint, words array<bigint>, {SNAPSHOT_DATE} date"
+
+
+def build_filters(rows: DataFrame, keys: Sequence[str], false_positive_rate: float) -> DataFrame:
+    """One filter per drop, sized for that drop's rows, which must be distinct in ``keys``."""
+    needed = F.greatest(F.col("count") / _keys_per_block(false_positive_rate), F.lit(1))
+    blocks = F.pow(2, F.ceil(F.log2(needed))).cast("bigint")
+    size_per_date = rows.groupBy(SNAPSHOT_DATE).count().select(SNAPSHOT_DATE, blocks.alias("blocks"))
+    bits = _bit_source(keys)
+    return (
+        rows.join(F.broadcast(size_per_date), SNAPSHOT_DATE)
+        .groupBy("blocks", _block(keys, F.col("blocks")).alias("block"), SNAPSHOT_DATE)
+        .agg(F.array(*(F.bit_or(_mask(bits, word)) for word in range(_WORDS))).alias("words"))
+    )
+
+
+def screen_against_earlier(rows: DataFrame, filters: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: true for every row whose key is in an earlier drop's filter, and by chance for a few others.
+
+    The smaller filters are repeated up to the size of the largest, so that one join finds a key's block in all of
+    them. What is collected per block is one entry per drop.
+    """
+    most_blocks = filters.agg(F.max("blocks")).first()[0] or 1
+    per_block = (
+        filters.withColumn("_block", F.explode(F.sequence("block", F.lit(most_blocks - 1), "blocks")))
+        .groupBy("_block")
+        .agg(F.collect_list(F.struct(SNAPSHOT_DATE, "words")).alias("_drops"))
+    )
+
+    def holds_key(drop: Column) -> Column:
+        hits = (drop["words"][word].bitwiseAND(_mask(F.col("_bits"), word)) != 0 for word in range(_WORDS))
+        return reduce(and_, hits, drop[SNAPSHOT_DATE] < F.col(SNAPSHOT_DATE))
+
+    probes = rows.withColumns({"_block": _block(keys, F.lit(most_blocks)), "_bits": _bit_source(keys)})
+    seen = F.coalesce(F.exists("_drops", holds_key), F.lit(False))
+    return probes.join(per_block, "_block", "left").select(*rows.columns, seen.alias(flag))
+
+
+def _block(keys: Sequence[str], blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*keys), blocks)
+
+
+def _bit_source(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, F.lit("bits"))
+
+
+def _mask(bit_source: Column, word: int) -> Column:
+    bit = F.shiftright(bit_source, 6 * word).bitwiseAND(_WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+
+
+def _keys_per_block(false_positive_rate: float) -> int:
+    """The highest mean load that keeps the rate, given that loads follow a Poisson distribution."""
+
+    def rate(mean: int) -> float:
+        return sum(
+            math.exp(load * math.log(mean) - mean - math.lgamma(load + 1))
+            * (1 - (1 - 1 / _WORD_BITS) ** load) ** _WORDS
+            for load in range(4 * _WORD_BITS)
+        )
+
+    return next((mean for mean in range(_WORD_BITS, 1, -1) if rate(mean) <= false_positive_rate), 1)
