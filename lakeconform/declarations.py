@@ -9,8 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column
-
 SNAPSHOT_DATE = "snapshot_date"
 REJECT_REASON = "reject_reason"
 EVENT_DATE = "event_date"
@@ -25,13 +23,13 @@ RESERVED_NAMES = frozenset(
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition on a record's typed fields, as SQL text or a ``Column``, and the reason given if it is false.
+    """A Spark SQL condition on a record's typed fields, and the reason given if it is false.
 
     Like a SQL check constraint, a condition that evaluates to null passes.
     """
 
     reason: str
-    condition: str | Column
+    condition: str
 
 
 @dataclass(frozen=True)

@@ -21,12 +21,13 @@ def effective_time(dimension: Dimension) -> Column:
     return F.coalesce(*dimension.effective_time).cast("timestamp")
 
 
-def ingestion_time(passed: Column, snapshot_date: Column) -> Column:
+def ingestion_time(passed: str, snapshot_date: str) -> Column:
     """A load's stamp: the passed ISO time, null if that is unreadable, or else the drop's midnight.
 
-    The default is not the wall clock, so that landing a drop again leaves exactly the same rows.
+    Both arguments are SQL text. The default is not the wall clock, so that landing a drop again leaves exactly
+    the same rows.
     """
-    return F.when(passed.isNull(), snapshot_date.cast("timestamp")).otherwise(read_iso_time(passed))
+    return F.expr(f"if({passed} IS NULL, timestamp({snapshot_date}), {read_iso_time(passed)})")
 
 
 def time_slice(instant: Column | str, width: timedelta) -> Column:

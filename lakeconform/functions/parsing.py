@@ -1,9 +1,11 @@
-"""Reading source values as their declared types. Whatever does not read becomes null; nothing raises."""
+"""Reading source values as their declared types. Whatever does not read becomes null; nothing raises.
+
+These functions take and return Spark SQL text, like the rules of a declaration. A table's whole typing step is
+then a single expression, however many fields it has.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from lakeconform.declarations import Field
@@ -14,43 +16,47 @@ _SOURCE_TIMESTAMP = r"^\s*\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-
 # An ISO 8601 calendar date or date-time, in basic or extended notation and at any precision.
 # Groups: year, month, day, hour, minute, second, fraction, offset.
 _ISO_8601 = (
-    r"^(\d{4})-?(\d\d)-?(\d\d)"
+    r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+_EXACT_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def read_field(field: Field, source_type: DataType) -> Column:
+def read_field(field: Field, source_type: DataType) -> str:
     """The column that holds ``field``, read as the field's type."""
-    value = F.col(field.name)
+    value = f"`{field.name}`"
     if isinstance(source_type, StringType):
         if field.pattern:
-            return F.try_to_timestamp(F.trim(value), F.lit(field.pattern)).cast(field.type)
-        if field.type == "timestamp":
+            value = f"try_to_timestamp(trim({value}), {literal(field.pattern)})"
+        elif field.type == "timestamp":
             return read_timestamp(value)
-    return value.try_cast(field.type)
+    return f"try_cast({value} AS {field.type})"
 
 
-def read_timestamp(text: Column) -> Column:
+def read_timestamp(text: str) -> str:
     """A source timestamp; one without an offset is in the session's zone.
 
     A bare cast also accepts a lone year, and reads a lone time of day as that time *today*, which would make a
     re-run differ from the first run. So the shape is checked first. Nearly all values look like
-    ``2025-10-24T07:45:32``; recognising those by length and separator spares them the costlier pattern match.
+    ``2025-10-24T07:45:32``; recognising those by length and separators spares them the costlier pattern match.
     """
-    usual = (F.octet_length(text) == 19) & (F.substring(text, 11, 1) == "T")
-    return F.when(usual | text.rlike(_SOURCE_TIMESTAMP), text.try_cast("timestamp"))
+    usual = f"octet_length({text}) = 19 AND substring({text}, 5, 1) = '-' AND substring({text}, 11, 1) = 'T'"
+    return f"CASE WHEN {usual} OR {text} RLIKE {literal(_SOURCE_TIMESTAMP)} THEN try_cast({text} AS timestamp) END"
 
 
-def read_exact_date(text: Column) -> Column:
+def read_exact_date(text: str) -> str:
     """A real date written exactly as ``YYYY-MM-DD``."""
-    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return f"CASE WHEN {text} RLIKE {literal(_EXACT_DATE)} THEN try_cast({text} AS date) END"
 
 
-def read_iso_time(text: Column) -> Column:
+def read_iso_time(text: str) -> str:
     """An ISO 8601 date or date-time as a person might type it. Omitted parts of the time are zero."""
-    year, month, day, hour, minute, second, fraction, offset = (
-        F.regexp_extract(text, _ISO_8601, group) for group in range(1, 9)
-    )
-    clock = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in (hour, minute, second)))
-    spelled_out = F.format_string("%s-%s-%sT%s.%s0%s", year, month, day, clock, fraction, offset)
-    return F.when(year > "0000", spelled_out.try_cast("timestamp"))
+    pattern = literal(_ISO_8601)
+    with_all_separators = f"regexp_replace({text}, {pattern}, '$1-$2-$3T$4:$5:$6.$7$8')"
+    with_zeros = f"regexp_replace({with_all_separators}, '(?<=[T:.])(?![0-9])', '00')"
+    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({with_zeros} AS timestamp) END"

@@ -49,12 +49,12 @@ def land_users(
 
 def conform_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay all landed plays into Silver and quarantine, and return Silver."""
-    return conform_landed(spark, data_dir, PLAYS, out).silver.read()
+    return _conform_landed(spark, data_dir, PLAYS, out).silver.read()
 
 
 def conform_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay all landed user extracts in date order, and return the published history."""
-    return conform_landed(spark, data_dir, USERS, out).silver.read()
+    return _conform_landed(spark, data_dir, USERS, out).silver.read()
 
 
 def quarantine_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -132,8 +132,7 @@ def export_json_drops(spark: SparkSession, data_dir: str, out: str | None = None
     return read_folders(spark, folders, EVENTS).select(drop_folder, *EVENTS.field_names)
 
 
-def conform_landed(spark: SparkSession, data_dir: str, table: Table, out: str | None) -> Load:
-    """Conform every landed date of ``table``."""
+def _conform_landed(spark: SparkSession, data_dir: str, table: Table, out: str | None) -> Load:
     inputs = Inputs(spark, data_dir)
     load = open_load(spark, table, output_root(spark, out))
     load.conform(inputs.landed_dates(table), inputs.bronze(table))

@@ -34,10 +34,9 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamp that each load request passed, and the UTC instant that it stands for; null if unreadable."""
-    passed = F.col("ingested_at")
-    resolved = ingestion_time(passed, read_exact_date(F.col(SNAPSHOT_DATE)))
+    resolved = ingestion_time("ingested_at", read_exact_date(SNAPSHOT_DATE))
     requests = Inputs(spark, data_dir).table("load_requests")
-    return requests.select("request_id", passed.alias("passed"), resolved.alias("ingested_at"))
+    return requests.select("request_id", F.col("ingested_at").alias("passed"), resolved.alias("ingested_at"))
 
 
 def land_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

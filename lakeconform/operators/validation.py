@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Rule, Table
-from lakeconform.functions.parsing import read_field
+from lakeconform.functions.parsing import literal, read_field
 from lakeconform.runtime import require_utc
 
 RAW = "_raw"
@@ -16,15 +16,13 @@ RAW = "_raw"
 
 def breaks(rule: Rule) -> Column:
     """True for a typed record that fails ``rule``; false or null for one that passes."""
-    return ~(F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition)
+    return F.expr(f"NOT ({rule.condition})")
 
 
 def first_failure(rules: Sequence[Rule]) -> Column:
     """The reason of the first rule that a typed record fails, or null."""
-    reason = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in rules:
-        reason = reason.when(breaks(rule), rule.reason)
-    return reason
+    branches = " ".join(f"WHEN NOT ({rule.condition}) THEN {literal(rule.reason)}" for rule in rules)
+    return F.expr(f"CASE {branches} END" if rules else "string(NULL)")
 
 
 def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
@@ -34,9 +32,12 @@ def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
     plain projection into each filter above it, and every value would be parsed twice.
     """
     require_utc(raw.sparkSession)
-    typed = [read_field(field, raw.schema[field.name].dataType).alias(field.name) for field in table.fields]
-    others = [name for name in raw.columns if name not in table.field_names]
-    return raw.select(F.inline(F.array(F.struct(*typed))), *others, F.struct(*table.field_names).alias(RAW))
+    typed = (f"{read_field(field, raw.schema[field.name].dataType)} AS `{field.name}`" for field in table.fields)
+    return raw.selectExpr(
+        f"inline(array(struct({', '.join(typed)})))",
+        *(f"`{name}`" for name in raw.columns if name not in table.field_names),
+        f"struct({', '.join(f'`{name}`' for name in table.field_names)}) AS {RAW}",
+    )
 
 
 def validate(raw: DataFrame, table: Table, rules: Sequence[Rule] | None = None) -> DataFrame:

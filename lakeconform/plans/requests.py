@@ -26,12 +26,12 @@ _OUTCOME_SCHEMA = (
 def check_requests(requests: DataFrame, feeds: Sequence[str], *kept: str) -> DataFrame:
     """Each request with defaults filled in and times in UTC, or with nulls and its first ``bad_argument``."""
     require_utc(requests.sparkSession)
-    day = read_exact_date(F.col(SNAPSHOT_DATE))
+    day = read_exact_date(SNAPSHOT_DATE)
     resolved = requests.withColumns(
         {
             "stage": F.coalesce("stage", F.lit("all")),
-            SNAPSHOT_DATE: day,
-            "ingested_at": ingestion_time(F.col("ingested_at"), day),
+            SNAPSHOT_DATE: F.expr(day),
+            "ingested_at": ingestion_time("ingested_at", day),
         }
     )
     bad_argument = (

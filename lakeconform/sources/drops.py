@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from lakeconform.declarations import SNAPSHOT_DATE, Table
 from lakeconform.functions.clocks import ingestion_time
-from lakeconform.functions.parsing import read_iso_time
+from lakeconform.functions.parsing import literal, read_iso_time
 from lakeconform.runtime import local_frame, require_utc
 from lakeconform.sources.files import Folder
 
@@ -60,19 +60,24 @@ def stream_drops(spark: SparkSession, source: str, table: Table, **options: str
     return _dated(_records(reader.json(f"{source}/{_DATED_FOLDERS}"), table))
 
 
-def as_bronze(records: DataFrame, table: Table, ingested_at: str | None = None) -> DataFrame:
+def as_bronze(records: DataFrame, table: Table, ingested_at: str | datetime | None = None) -> DataFrame:
     """Complete the provenance of drop records with their ingestion time. An unreadable time raises at once."""
     spark = records.sparkSession
     require_utc(spark)
-    passed = F.lit(ingested_at).cast("string")
-    if ingested_at is not None and local_frame(spark, [(0,)], "_ int").select(read_iso_time(passed).isNull()).first()[0]:
+    passed = "string(NULL)" if ingested_at is None else literal(str(ingested_at))
+    if ingested_at is not None and not is_iso_time(spark, str(ingested_at)):
         raise ValueError(f"ingested_at must be an ISO 8601 date or date-time, not {ingested_at!r}")
-    stamp = ingestion_time(passed, F.col(SNAPSHOT_DATE)).alias("ingested_at")
+    stamp = ingestion_time(passed, SNAPSHOT_DATE).alias("ingested_at")
     placed = [*table.field_names, "source_file", SNAPSHOT_DATE]
     others = [name for name in records.columns if name not in placed]
     return records.select(*table.field_names, stamp, "source_file", SNAPSHOT_DATE, *others)
 
 
+def is_iso_time(spark: SparkSession, text: str) -> bool:
+    """Whether ``text`` is acceptable as an ingestion time."""
+    return local_frame(spark, [(text,)], "text string").selectExpr(f"{read_iso_time('text')} IS NOT NULL").first()[0]
+
+
 def folder_name(file_path: Column | str) -> Column:
     """The name of the folder that holds a file."""
     return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
@@ -133,9 +138,8 @@ def _read_schema(table: Table) -> str:
 
 def _records(parsed: DataFrame, table: Table) -> DataFrame:
     # The parser keeps the leading fields of a line cut off inside a nested value; they must not pass as a record.
-    whole = F.isnull(BROKEN_LINE)
-    fields = [F.when(whole, F.col(name)).alias(name) for name in table.field_names]
-    return parsed.select(*fields, BROKEN_LINE, F.col("_metadata.file_path").alias("source_file"))
+    fields = (f"if({BROKEN_LINE} IS NULL, `{name}`, NULL) AS `{name}`" for name in table.field_names)
+    return parsed.selectExpr(*fields, BROKEN_LINE, "_metadata.file_path AS source_file")
 
 
 def _dated(records: DataFrame) -> DataFrame:
