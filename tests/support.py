@@ -2,16 +2,19 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeconform.declarations import Table
 from lakeconform.runtime import local_frame
+from lakeconform.sources.published import Generation, Generations
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 6, day) for day in (1, 2, 3))
 
@@ -106,3 +109,22 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def files_under(path: Path | str) -> dict[str, int]:
     """Each Parquet file under ``path`` with its time of change."""
     return {str(file): file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+class Crash(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crash_at_commit(path_part: str) -> Iterator[None]:
+    """Crash after data is written to, and before it is committed in, any table whose path has ``path_part``."""
+    commit = Generations.commit
+
+    def commit_or_crash(self: Generations, staged: Generation) -> None:
+        if path_part in f"{self.folder.path}/":
+            raise Crash
+        commit(self, staged)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Generations, "commit", commit_or_crash)
+        yield
