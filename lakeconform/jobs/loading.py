@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeconform.declarations import Table
 from lakeconform.feeds import DAILY_FEEDS, EVENTS, ORDERS, PLAYS, USERS
@@ -42,8 +41,7 @@ def land_users(
     """Land each waiting user extract, stamped with ``time_of_day`` on its date, and return Bronze."""
     source, dates = Inputs(spark, data_dir).waiting_drops(USERS)
     load = DimensionLoad(spark, USERS, output_root(spark, out))
-    for day in dates:
-        load.run(source, [day], stage="bronze", ingested_at=f"{day}T{time_of_day}")
+    load.run(source, dates, stage="bronze", ingested_at={day: f"{day}T{time_of_day}" for day in dates})
     return load.bronze.read()
 
 
@@ -118,10 +116,9 @@ def run_load_requests(spark: SparkSession, data_dir: str, out: str | None = None
     """Work off the queued load requests. Any source that one names stands for its feed's waiting drops."""
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     waiting = concurrently(spark, *(partial(inputs.waiting_drops, table) for table in DAILY_FEEDS))
-    sources = F.map_from_arrays(F.lit([table.name for table in DAILY_FEEDS]), F.lit([source for source, _ in waiting]))
-    source_dir = F.when(F.isnotnull("source_dir"), F.try_element_at(sources, "feed"))
-    requests = inputs.table("load_requests").withColumn("source_dir", source_dir)
-    return run_requests(requests, [open_load(spark, table, warehouse) for table in DAILY_FEEDS])
+    sources = {table.name: source for table, (source, _) in zip(DAILY_FEEDS, waiting, strict=True)}
+    loads = [open_load(spark, table, warehouse) for table in DAILY_FEEDS]
+    return run_requests(inputs.table("load_requests"), loads, sources)
 
 
 def export_json_drops(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import EFFECTIVE_AT, EVENT_DATE, REJECT_REASON, SNAPSHOT_DATE, Measure, Rule
-from lakeconform.feeds import PLAYS, USERS
+from lakeconform.feeds import DAILY_FEEDS, PLAYS, USERS
 from lakeconform.functions.clocks import effective_time, ingestion_time
-from lakeconform.functions.parsing import read_exact_date
-from lakeconform.jobs.inputs import Inputs, output_root
+from lakeconform.jobs.inputs import Inputs, output_root, per_feed
 from lakeconform.operators import audit, history
 from lakeconform.operators.dedup import with_event_date
 from lakeconform.operators.validation import rejected_rows, tagged_rows, typed_rows, valid_rows
 from lakeconform.plans.inspection import profile, read_layer
 from lakeconform.plans.loads import DimensionLoad, EventLoad
+from lakeconform.plans.requests import check_requests
 from lakeconform.runtime import union_all
 from lakeconform.sources.dated import drop_dates
 from lakeconform.sources.drops import BROKEN_LINE, as_bronze, delivered_dates, export_drops, read_drops
@@ -33,10 +33,13 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stamp that each load request passed, and the UTC instant that it stands for; null if unreadable."""
-    resolved = ingestion_time("ingested_at", read_exact_date(SNAPSHOT_DATE))
-    requests = Inputs(spark, data_dir).table("load_requests")
-    return requests.select("request_id", F.col("ingested_at").alias("passed"), resolved.alias("ingested_at"))
+    """Every waiting line with the stamp passed by the last request that lands it, if any, and its UTC stamp."""
+    inputs, drop = Inputs(spark, data_dir), ["feed", SNAPSHOT_DATE]
+    requests = inputs.table("load_requests").withColumn("passed", F.col("ingested_at"))
+    landings = check_requests(requests, [table.name for table in DAILY_FEEDS], "passed").where("stage != 'silver'")
+    one_per_drop = landings.groupBy(*drop).agg(F.max_by("passed", "request_id").alias("passed"))
+    lines = per_feed(inputs.lines).drop("line").join(F.broadcast(one_per_drop), drop, "left")
+    return lines.withColumn("ingested_at", ingestion_time("passed", SNAPSHOT_DATE))
 
 
 def land_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -11,12 +11,21 @@ from lakeconform.jobs.inputs_sql import (
     changes_only,
     with_validity,
 )
-from lakeconform.jobs.loading_sql import TYPED_REQUESTS
+from lakeconform.jobs.loading_sql import CHECKED_REQUESTS
 from lakeconform.jobs.quality_sql import history_audit
 
 PLAY_RECORDS = f"SELECT {views.PLAY_FIELDS}, broken_line, snapshot_date FROM {views.LANDED_PLAYS}"
 STAMPED_USER_RECORDS = f"SELECT * EXCLUDE (broken_line) FROM {views.LANDED_USERS}"
-INGESTION_TIMES = f"SELECT request_id, ingested_at AS passed, stamp AS ingested_at FROM {TYPED_REQUESTS}"
+INGESTION_TIMES = f"""
+    WITH last_landings AS (
+        SELECT checked.*, request.ingested_at AS passed
+        FROM ({CHECKED_REQUESTS}) AS checked JOIN load_requests AS request USING (request_id)
+        WHERE checked.stage <> 'silver'
+        QUALIFY request_id = max(request_id) OVER (PARTITION BY checked.feed, checked.snapshot_date))
+    SELECT feed, snapshot_date, file_name, line_no, passed,
+        coalesce(ingested_at, snapshot_date::TIMESTAMP) AS ingested_at
+    FROM (SELECT 'plays' AS feed, * FROM play_lines UNION ALL SELECT 'users', * FROM user_lines)
+    LEFT JOIN last_landings USING (feed, snapshot_date)"""
 BRONZE_WITH_BROKEN_LINES = f"SELECT * FROM {views.LANDED_PLAYS}"
 STORED_BRONZE_USERS = f"SELECT * FROM {views.BRONZE_USERS}"
 

@@ -34,10 +34,15 @@ def version_candidates(extracts: DataFrame, stored: DataFrame | None, dimension:
     return incoming if stored is None else incoming.unionByName(_stored_candidates(stored, dimension))
 
 
-def settle_ties(candidates: DataFrame, dimension: Dimension, *within: str) -> DataFrame:
+def settle_ties(candidates: DataFrame, dimension: Dimension) -> DataFrame:
     """One candidate per key and position: the latest drop's, or else the stored one that lasted longest."""
-    precedence = [F.desc(SNAPSHOT_DATE), F.desc_nulls_first("_stored_until"), *dimension.tracked, *dimension.carried]
-    return keep_first(candidates, [*dimension.key, *within, *dimension.version_position], precedence)
+    precedence = [F.desc(SNAPSHOT_DATE), *stored_precedence(dimension)]
+    return keep_first(candidates, [*dimension.key, *dimension.version_position], precedence)
+
+
+def stored_precedence(dimension: Dimension) -> list[Column | str]:
+    """The order of stored candidates that share a position, as only those of a damaged history do."""
+    return [F.desc_nulls_first("_stored_until"), *dimension.tracked, *dimension.carried]
 
 
 def drop_unchanged(candidates: DataFrame, dimension: Dimension, *within: str) -> DataFrame:

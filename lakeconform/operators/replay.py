@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE, Dimension
 from lakeconform.functions.aggregates import sum_where
-from lakeconform.operators.history import settle_ties, version_candidates
+from lakeconform.operators.history import stored_precedence, version_candidates
 
 
 class Replay:
@@ -34,40 +34,25 @@ class Replay:
         self._dates = sorted(dates)
         self._first_drop = F.lit(min(dates, default=None)).cast("date")
 
-        candidates = version_candidates(extracts, stored, dimension).repartition(*dimension.key)
-        if stored is not None:
-            candidates = settle_ties(candidates, dimension, SNAPSHOT_DATE)
-        version = F.struct(
-            F.struct(*dimension.version_position).alias("_position"),
-            F.struct(*dimension.tracked).alias("_state"),
-            *dimension.carried,
-        )
-        arrival = F.struct(SNAPSHOT_DATE, version.alias("version"))
-        per_key = candidates.groupBy(*dimension.key).agg(
-            F.sort_array(F.collect_list(F.when(F.isnull(SNAPSHOT_DATE), version))).alias("_stored"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull(SNAPSHOT_DATE), arrival))).alias("_arrivals"),
+        is_stored, arrival = F.isnull(SNAPSHOT_DATE), F.struct(SNAPSHOT_DATE, "_version")
+        per_key = (
+            _relevant_versions(version_candidates(extracts, stored, dimension), dimension)
+            .groupBy(*dimension.key)
+            .agg(
+                F.sort_array(F.collect_list(F.when(is_stored, F.col("_version")))).alias("_stored"),
+                F.sort_array(F.collect_list(F.when(~is_stored, arrival))).alias("_arrivals"),
+            )
         )
-
         # The first merge also removes the stored repeats of the keys that its drop lacks.
         in_first_drop = F.get("_arrivals", 0)[SNAPSHOT_DATE] == self._first_drop
-        opening = F.when(in_first_drop, F.col("_stored")).otherwise(_without_repeats(F.col("_stored"), "_state"))
-        no_steps = F.array().cast(f"array<struct<{SNAPSHOT_DATE}: date, outcome: string, growth: int>>")
-        start = F.struct(F.col("_opening").alias("versions"), no_steps.alias("steps"))
-        # A row equal to the key's previous one changes nothing, and most rows of a full extract are such repeats.
-        folded = F.aggregate(_without_repeats(F.col("_arrivals"), "version"), start, _apply)
-        self._keys = per_key.withColumn("_opening", opening).withColumn("_folded", folded)
+        opening = F.when(in_first_drop, F.col("_stored")).otherwise(_changes_only(F.col("_stored")))
+        self._keys = per_key.withColumn("_opening", opening)
 
     def history(self) -> DataFrame:
         """The history after the last drop."""
         dimension = self._dimension
-
-        def with_ends(versions: Column) -> Column:
-            starts = versions["_position"]["valid_from"]
-            return F.transform(
-                versions, lambda version, at: F.struct(version.alias("_version"), F.get(starts, at + 1).alias("valid_to"))
-            )
-
-        return self._keys.select(*dimension.key, F.inline(_let(F.col("_folded.versions"), with_ends))).select(
+        versions = F.aggregate("_arrivals", F.col("_opening"), _merge, _with_ends)
+        return self._keys.select(*dimension.key, F.inline(versions)).select(
             *dimension.key,
             "_version._state.*",
             *(f"_version.{name}" for name in dimension.carried),
@@ -81,16 +66,14 @@ class Replay:
 
         A key counts as changed if the drop alters the start or the tracked attributes of any of its versions.
         """
-        opening = F.struct(
-            self._first_drop.alias(SNAPSHOT_DATE), F.lit("stored").alias("outcome"), F.size("_opening").alias("growth")
-        )
-        per_outcome = (
-            self._keys.select(F.inline(F.array_append("_folded.steps", opening)))
-            .groupBy(F.col(SNAPSHOT_DATE).alias("applied_on"), "outcome")
+        opening = _step(self._first_drop, F.lit("stored"), F.size("_opening"))
+        start = F.struct(F.col("_opening").alias("versions"), F.array(opening).alias("steps"))
+        carried_on = (
+            self._keys.select(F.inline(F.aggregate("_arrivals", start, _merge_and_record)["steps"]))
+            .groupBy("applied_on", "outcome")
             .agg(F.count("*").alias("keys"), F.sum("growth").alias("growth"))
-        )
-        carried_on = per_outcome.withColumn(SNAPSHOT_DATE, F.explode(F.lit(self._dates).cast("array<date>"))).where(
-            F.col(SNAPSHOT_DATE) >= F.col("applied_on")
+            .withColumn(SNAPSHOT_DATE, F.explode(F.lit(self._dates).cast("array<date>")))
+            .where(F.col(SNAPSHOT_DATE) >= F.col("applied_on"))
         )
 
         def keys_with(outcome: str) -> Column:
@@ -102,32 +85,63 @@ class Replay:
         )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once; Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+def _relevant_versions(candidates: DataFrame, dimension: Dimension) -> DataFrame:
+    """The candidates that can have an effect, each packed into ``_version``.
 
-
-def _without_repeats(items: Column, field: str) -> Column:
-    return F.filter(items, lambda item, at: ~item[field].eqNullSafe(F.get(items, at - 1)[field]))
+    Of stored rows in the same position only one counts. An extract row equal to the key's previous one changes
+    nothing, and most rows of a full extract are such repeats.
+    """
+    position, day = F.struct(*dimension.version_position), F.col(SNAPSHOT_DATE)
+    version = F.struct(position.alias("_position"), F.struct(*dimension.tracked).alias("_state"), *dimension.carried)
+    order = [F.asc_nulls_first(SNAPSHOT_DATE), *dimension.version_position, *stored_precedence(dimension)]
+    window = Window.partitionBy(*dimension.key).orderBy(*order)
+    is_tied = day.isNull() & position.eqNullSafe(F.col("_previous._position"))
+    is_repeat = F.isnotnull("_previous_drop") & (F.col("_version") == F.col("_previous"))
+    return (
+        candidates.withColumn("_version", version)
+        .withColumns({"_previous": F.lag("_version").over(window), "_previous_drop": F.lag(day).over(window)})
+        .where(~is_tied & ~is_repeat)
+    )
 
 
-def _dated_states(versions: Column) -> Column:
-    states = F.transform(versions, lambda version: F.struct(version["_position"]["valid_from"], version["_state"]))
-    return F.sort_array(F.array_distinct(states))
+def _merge(versions: Column, arrival: Column) -> Column:
+    """One daily merge of one key."""
+    incoming = arrival["_version"]
+    others = F.filter(versions, lambda version: version["_position"] != incoming["_position"])
+    return _let(F.sort_array(F.array_append(others, incoming)), _changes_only)
 
 
-def _apply(so_far: Column, arrival: Column) -> Column:
-    before, incoming = so_far["versions"], arrival["version"]
+def _merge_and_record(so_far: Column, arrival: Column) -> Column:
+    before = so_far["versions"]
 
     def record(after: Column) -> Column:
         outcome = F.when(F.size(before) == 0, "new").when(_dated_states(before) != _dated_states(after), "changed")
-        step = F.struct(
-            arrival[SNAPSHOT_DATE].alias(SNAPSHOT_DATE),
-            outcome.alias("outcome"),
-            (F.size(after) - F.size(before)).alias("growth"),
-        )
+        step = _step(arrival[SNAPSHOT_DATE], outcome.otherwise("unchanged"), F.size(after) - F.size(before))
         return F.struct(after.alias("versions"), F.array_append(so_far["steps"], step).alias("steps"))
 
-    others = F.filter(before, lambda version: version["_position"] != incoming["_position"])
-    merged = _let(F.sort_array(F.array_append(others, incoming)), lambda ordered: _without_repeats(ordered, "_state"))
-    return _let(merged, record)
+    return _let(_merge(before, arrival), record)
+
+
+def _step(day: Column, outcome: Column, growth: Column) -> Column:
+    return F.struct(day.alias("applied_on"), outcome.alias("outcome"), growth.alias("growth"))
+
+
+def _changes_only(versions: Column) -> Column:
+    return F.filter(versions, lambda version, at: ~version["_state"].eqNullSafe(F.get(versions, at - 1)["_state"]))
+
+
+def _with_ends(versions: Column) -> Column:
+    def with_end(version: Column, at: Column) -> Column:
+        return F.struct(version.alias("_version"), F.get(versions, at + 1)["_position"]["valid_from"].alias("valid_to"))
+
+    return F.transform(versions, with_end)
+
+
+def _dated_states(versions: Column) -> Column:
+    states = F.transform(versions, lambda version: F.struct(version["_position"]["valid_from"], version["_state"]))
+    return F.sort_array(F.array_distinct(states))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once; Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), body)[0]

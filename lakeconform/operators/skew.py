@@ -1,7 +1,7 @@
 """Spreading crowded keys over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never splits a
-window. Here crowded keys are found by a pre-aggregated count and salted; all other keys are left alone.
+window. Here crowded keys are found by counting a sample, and salted; all other keys are left alone.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ ROWS_PER_LANE = 50_000
 MAX_LANES = 4_096
 # Bounds the broadcast, at two numbers per key. A key beyond it keeps one lane and holds under 0.01% of the rows.
 MAX_CROWDED_KEYS = 10_000
+# Sampling this many of a full lane's rows sizes a crowded key to within about 10%.
+_SAMPLED_PER_LANE = 100
 
 
 class Lanes:
@@ -24,18 +26,21 @@ class Lanes:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        # Hashes stand in for random numbers, so that a retried task picks the same sample and the same lanes.
+        self._row_hash = F.xxhash64(*rows.columns)
+        rows_per_sample = max(ROWS_PER_LANE // _SAMPLED_PER_LANE, 1)
         self._crowded = F.broadcast(
-            rows.groupBy(self._key_hash.alias("_key_hash"))
-            .count()
-            .where(F.col("count") > ROWS_PER_LANE)
-            .orderBy(F.desc("count"), "_key_hash")
+            rows.where(F.pmod(self._row_hash, F.lit(rows_per_sample)) == 0)
+            .groupBy(self._key_hash.alias("_key_hash"))
+            .agg(F.ceil(F.count("*") * rows_per_sample / ROWS_PER_LANE).alias("_lanes"))
+            .where(F.col("_lanes") > 1)
+            .orderBy(F.desc("_lanes"), "_key_hash")
             .limit(MAX_CROWDED_KEYS)
-            .select("_key_hash", F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MAX_LANES)).alias("_lanes"))
         )
 
     def spread(self) -> DataFrame:
-        """The rows, each in one ``LANE`` of its key. The lane depends on the row alone, so a retried task agrees."""
-        return self._with_lane(self._rows, F.pmod(F.xxhash64(*self._rows.columns), self._lane_count()))
+        """All rows, each in one ``LANE`` of its key."""
+        return self._with_lane(self._rows, F.pmod(self._row_hash, self._lane_count()))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """``partners``, each repeated in every ``LANE`` of its key."""
@@ -55,7 +60,7 @@ class Lanes:
 
     @staticmethod
     def _lane_count() -> Column:
-        return F.coalesce("_lanes", F.lit(1))
+        return F.least(F.coalesce("_lanes", F.lit(1)), F.lit(MAX_LANES))
 
 
 def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

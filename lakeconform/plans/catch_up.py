@@ -27,10 +27,10 @@ def catch_up(load: Load, source: str, older_bronze: DataFrame | None = None) ->
     bronze = load.bronze.read([day for day in dates if day not in older])
     if older_bronze is not None:
         bronze = bronze.unionByName(older_bronze, allowMissingColumns=True)
-    silver_rows = load.conform(dates, bronze)
+    count_silver = load.conform(dates, bronze)
 
     counts = rows_per_date(dates, bronze_rows=bronze, quarantine_rows=load.quarantine.read(dates))
-    return counts.join(silver_rows, SNAPSHOT_DATE, "left").select(
+    return counts.join(count_silver(), SNAPSHOT_DATE, "left").select(
         SNAPSHOT_DATE,
         F.when(F.col(SNAPSHOT_DATE).isin(*missing), "source").otherwise("bronze").alias("origin"),
         "bronze_rows",

@@ -13,7 +13,7 @@ running it again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +26,16 @@ from lakeconform.operators.replay import Replay
 from lakeconform.operators.validation import rejected_rows, valid_rows
 from lakeconform.runtime import concurrently, local_frame, require_utc, union_all
 from lakeconform.sources.dated import DatedTable
-from lakeconform.sources.drops import BROKEN_LINE, as_bronze, read_drops
+from lakeconform.sources.drops import BROKEN_LINE, IngestionTime, as_bronze, check_ingestion_time, read_drops
 from lakeconform.sources.published import PublishedTable
 
 STAGES = ("all", "bronze", "silver")
 LAYERS = ("bronze", "quarantine", "silver")
+# After deduplication every task writes a file for every date. Beyond this many, a second shuffle regroups them.
+MAX_FILES_PER_TASK = 14
+
+# Gives ``silver_rows`` per conformed date: the date's events, or the whole history's versions once it was merged.
+type CountSilver = Callable[[], DataFrame]
 
 
 def layer_path(warehouse: str, layer: str, table: Table) -> str:
@@ -55,41 +60,41 @@ class Load(ABC):
         self.quarantine = DatedTable(spark, layer_path(warehouse, "quarantine", table), rejected)
 
     def run(
-        self, source: str | None, dates: Sequence[date], *, stage: str = "all", ingested_at: str | None = None
+        self, source: str | None, dates: Sequence[date], *, stage: str = "all", ingested_at: IngestionTime = None
     ) -> None:
         """Land and conform ``dates``, or do only one of the two. Bad arguments raise before anything is written."""
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
-        if stage != "silver":
-            if source is None:
-                raise ValueError(f"stage {stage} needs a source")
+        if stage == "silver":
+            check_ingestion_time(self.spark, ingested_at)
+        elif source is None:
+            raise ValueError(f"stage {stage} needs a source")
+        else:
             self.land(source, dates, ingested_at)
         if stage != "bronze":
             self.conform(dates)
 
-    def land(self, source: str, dates: Sequence[date], ingested_at: str | None = None) -> None:
-        """Store the drops of ``dates`` in Bronze as text, stamped with the ISO time ``ingested_at`` if given."""
+    def land(self, source: str, dates: Sequence[date], ingested_at: IngestionTime = None) -> None:
+        """Store the drops of ``dates`` in Bronze as text, with their provenance."""
         if dates:
             records = read_drops(self.spark, source, dates, self.table)
             self.bronze.replace(as_bronze(records, self.table, ingested_at), dates)
 
-    def conform(self, dates: Sequence[date], bronze: DataFrame | None = None) -> DataFrame:
-        """Write Silver and quarantine for ``dates``, from this warehouse's Bronze or from one kept elsewhere.
-
-        Returns ``silver_rows`` per date, which costs nothing unless it is used: the date's events, or the whole
-        history's versions once the date is merged.
-        """
+    def conform(self, dates: Sequence[date], bronze: DataFrame | None = None) -> CountSilver:
+        """Write Silver and quarantine for ``dates``, from this warehouse's Bronze or from one kept elsewhere."""
+        dates = sorted(set(dates))
         landed = self.bronze.read(dates) if bronze is None else bronze.where(F.col(SNAPSHOT_DATE).isin(*dates))
-        silver_rows, _ = concurrently(
+        count_silver, _ = concurrently(
             self.spark, lambda: self.write_silver(landed, dates), lambda: self.write_quarantine(landed, dates)
         )
-        return silver_rows
+        return count_silver
 
     def write_quarantine(self, landed: DataFrame, dates: Sequence[date]) -> None:
+        """The quarantine half of ``conform``."""
         self.quarantine.replace(rejected_rows(landed, self.table), dates, regroup=True)
 
     @abstractmethod
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> DataFrame:
+    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
         """The Silver half of ``conform``."""
 
 
@@ -103,10 +108,10 @@ class EventLoad(Load):
         super().__init__(spark, feed, warehouse, **options)
         self.silver = DatedTable(spark, layer_path(warehouse, "silver", feed), feed.silver_schema)
 
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> DataFrame:
-        # Deduplication scatters every date over all tasks: right for one date, but too many files for several.
-        self.silver.replace(events_per_drop(valid_rows(landed, self.table), self.table), dates, regroup=len(dates) > 1)
-        return self.silver.read(dates).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("silver_rows"))
+    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
+        events = events_per_drop(valid_rows(landed, self.table), self.table)
+        self.silver.replace(events, dates, regroup=len(dates) > MAX_FILES_PER_TASK)
+        return lambda: self.silver.read(dates).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("silver_rows"))
 
 
 class DimensionLoad(Load):
@@ -131,7 +136,7 @@ class DimensionLoad(Load):
         path = layer_path(warehouse, "silver", dimension)
         self.silver = PublishedTable(spark, path, dimension.history_schema, inherited_history)
 
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> DataFrame:
+    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
         """Merge the drops in date order: in one pass if every key's history is short, else one day at a time."""
         extracts = self._extracts(landed)
         stored = self.silver.read_if_present()
@@ -139,15 +144,14 @@ class DimensionLoad(Load):
         if short and len(dates) > 1:
             replay = Replay(extracts, stored, self.table, dates)
             self.silver.publish(replay.history())
-            return replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
+            return lambda: replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
 
-        sizes = [local_frame(self.spark, [], f"{SNAPSHOT_DATE} date, silver_rows bigint")]
+        history_after = {}
         for day in sorted(dates):
             extract = extracts.where(F.col(SNAPSHOT_DATE) == day)
             self.silver.publish(merge_history(extract, stored, self.table, stored_is_short=short))
-            stored = self.silver.read()
-            sizes.append(stored.agg(F.lit(day).alias(SNAPSHOT_DATE), F.count("*").alias("silver_rows")))
-        return union_all(sizes)
+            stored = history_after[day] = self.silver.read()
+        return lambda: self._sizes(history_after)
 
     def rebuild(self, bronze: DataFrame | None = None) -> None:
         """Publish the history that all of Bronze implies, whatever was published and in whatever order it came."""
@@ -157,6 +161,11 @@ class DimensionLoad(Load):
     def _extracts(self, landed: DataFrame) -> DataFrame:
         return clean_extracts(valid_rows(landed, self.table), self.table)
 
+    def _sizes(self, histories: Mapping[date, DataFrame]) -> DataFrame:
+        size = F.count("*").alias("silver_rows")
+        sizes = (history.agg(F.lit(day).alias(SNAPSHOT_DATE), size) for day, history in histories.items())
+        return union_all([local_frame(self.spark, [], f"{SNAPSHOT_DATE} date, silver_rows bigint"), *sizes])
+
 
 def open_load(spark: SparkSession, table: Table, warehouse: str, **options: bool) -> Load:
     """The load that suits the kind of ``table``."""
@@ -172,7 +181,7 @@ def ingest(
     warehouse: str,
     *,
     stage: str = "all",
-    ingested_at: str | None = None,
+    ingested_at: IngestionTime = None,
 ) -> Load:
     """The daily job: load one date of ``table``. Returns the load, through which its layers can be read."""
     load = open_load(spark, table, warehouse)

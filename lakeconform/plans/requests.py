@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 
@@ -45,12 +45,12 @@ def check_requests(requests: DataFrame, feeds: Sequence[str], *kept: str) -> Dat
     return resolved.withColumn("bad_argument", bad_argument).select("request_id", *arguments, "bad_argument", *kept)
 
 
-def run_requests(requests: DataFrame, loads: Sequence[Load]) -> DataFrame:
+def run_requests(requests: DataFrame, loads: Sequence[Load], sources: Mapping[str, str] | None = None) -> DataFrame:
     """Carry out the requests in ``request_id`` order and report each one's outcome.
 
     A request is ``refused`` for a bad argument and ``failed`` if its drop is missing; neither changes anything or
     stops the queue. One that is ``done`` reports the feed's stored state just afterwards. Feeds share nothing, so
-    their queues run side by side.
+    their queues run side by side. ``sources`` says where a feed's drops are now, if no longer where requests say.
     """
     spark = requests.sparkSession
     checked = check_requests(requests, [load.table.name for load in loads], "source_dir")
@@ -60,17 +60,18 @@ def run_requests(requests: DataFrame, loads: Sequence[Load]) -> DataFrame:
         queue = checked.where(F.col("feed") == load.table.name).select(
             "request_id", "stage", "source_dir", SNAPSHOT_DATE, F.col("ingested_at").cast("string")
         )
-        return [_carry_out(load, request) for request in sorted(queue.collect())]
+        source = (sources or {}).get(load.table.name)
+        return [_carry_out(load, source or request.source_dir, request) for request in sorted(queue.collect())]
 
     outcomes = concurrently(spark, *(partial(work_off, load) for load in loads))
     refused = checked.where(F.isnotnull("bad_argument")).select("request_id", F.lit("refused").alias("outcome"))
     return union_all([local_frame(spark, chain(*outcomes), _OUTCOME_SCHEMA), refused])
 
 
-def _carry_out(load: Load, request: Row) -> tuple:
+def _carry_out(load: Load, source: str | None, request: Row) -> tuple:
     day = request.snapshot_date
     try:
-        load.run(request.source_dir, [day], stage=request.stage, ingested_at=request.ingested_at)
+        load.run(source, [day], stage=request.stage, ingested_at=request.ingested_at)
     except MissingDropError:
         return request.request_id, "failed", None, None, None, None
     layers = [

@@ -47,7 +47,7 @@ class DatedTable:
         elif missing := [day for day in dates if not self._folder.exists(f"{_PARTITION_PREFIX}{day}")]:
             raise MissingDropError(self.path, missing)
         else:
-            paths = [self._partition(day) for day in dates]
+            paths = [self._partition(day) for day in sorted(set(dates))]
         if not paths:
             return local_frame(self._spark, [], self.schema)
         reader = self._spark.read.schema(self.schema).option("basePath", self.path)

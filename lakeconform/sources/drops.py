@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,12 @@ LINES_PER_RESTORED_FILE = 250_000
 
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE, "lineSep": "\n"}
 _DATED_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_PLAIN_FILE_NAME = r"^[A-Za-z0-9][\w.-]{0,150}\.json\z"
 _EXPORTED_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# One ISO time for all drops of a load, or one per date. A drop without one is stamped with its UTC midnight.
+type IngestionTime = str | datetime | Mapping[date, str | datetime | None] | None
+
 
 class MissingDropError(FileNotFoundError):
     """A date was asked for that the source has not delivered, or that was never landed."""
@@ -46,7 +50,7 @@ def read_drops(spark: SparkSession, source: str, dates: Sequence[date], table: T
     folder = Folder(spark, source)
     if missing := [day for day in dates if not folder.exists(str(day))]:
         raise MissingDropError(source, missing)
-    return _dated(read_folders(spark, [f"{folder.path}/{day}" for day in dates], table))
+    return _dated(read_folders(spark, [f"{folder.path}/{day}" for day in sorted(set(dates))], table))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], table: Table) -> DataFrame:
@@ -60,22 +64,23 @@ def stream_drops(spark: SparkSession, source: str, table: Table, **options: str
     return _dated(_records(reader.json(f"{source}/{_DATED_FOLDERS}"), table))
 
 
-def as_bronze(records: DataFrame, table: Table, ingested_at: str | datetime | None = None) -> DataFrame:
+def as_bronze(records: DataFrame, table: Table, ingested_at: IngestionTime = None) -> DataFrame:
     """Complete the provenance of drop records with their ingestion time. An unreadable time raises at once."""
     spark = records.sparkSession
     require_utc(spark)
-    passed = "string(NULL)" if ingested_at is None else literal(str(ingested_at))
-    if ingested_at is not None and not is_iso_time(spark, str(ingested_at)):
-        raise ValueError(f"ingested_at must be an ISO 8601 date or date-time, not {ingested_at!r}")
-    stamp = ingestion_time(passed, SNAPSHOT_DATE).alias("ingested_at")
+    check_ingestion_time(spark, ingested_at)
     placed = [*table.field_names, "source_file", SNAPSHOT_DATE]
     others = [name for name in records.columns if name not in placed]
+    stamp = _stamp(ingested_at).alias("ingested_at")
     return records.select(*table.field_names, stamp, "source_file", SNAPSHOT_DATE, *others)
 
 
-def is_iso_time(spark: SparkSession, text: str) -> bool:
-    """Whether ``text`` is acceptable as an ingestion time."""
-    return local_frame(spark, [(text,)], "text string").selectExpr(f"{read_iso_time('text')} IS NOT NULL").first()[0]
+def check_ingestion_time(spark: SparkSession, ingested_at: IngestionTime) -> None:
+    """Raise ``ValueError`` unless every passed time is an ISO 8601 date or date-time."""
+    times = ingested_at.values() if isinstance(ingested_at, Mapping) else [ingested_at]
+    passed = [(str(time),) for time in times if time is not None]
+    if passed and (bad := local_frame(spark, passed, "text string").where(f"{read_iso_time('text')} IS NULL").first()):
+        raise ValueError(f"ingested_at must be an ISO 8601 date or date-time, not {bad.text!r}")
 
 
 def folder_name(file_path: Column | str) -> Column:
@@ -115,7 +120,7 @@ def restore_drops(lines: DataFrame, target: str) -> None:
     """
     root = Folder(lines.sparkSession, target)
     name, part = F.col("file_name"), F.floor((F.col("line_no") - 1) / LINES_PER_RESTORED_FILE)
-    safe = F.when(name.rlike(r"^[A-Za-z0-9][\w.-]{0,150}\.json\z"), name).otherwise(F.concat(F.md5(name), F.lit(".json")))
+    safe = F.when(name.rlike(_PLAIN_FILE_NAME), name).otherwise(F.concat(F.md5(name), F.lit(".json")))
     files = (
         lines.withColumn("file_name", F.when(part == 0, safe).otherwise(F.concat_ws("+", part, safe)))
         .repartition(SNAPSHOT_DATE, "file_name")
@@ -146,6 +151,13 @@ def _dated(records: DataFrame) -> DataFrame:
     return records.withColumn(SNAPSHOT_DATE, folder_name("source_file").cast("date"))
 
 
+def _stamp(ingested_at: IngestionTime) -> Column:
+    if isinstance(ingested_at, Mapping):
+        per_date = (F.when(F.col(SNAPSHOT_DATE) == day, _stamp(time)) for day, time in ingested_at.items())
+        return F.coalesce(*per_date, _stamp(None))
+    return ingestion_time("string(NULL)" if ingested_at is None else literal(str(ingested_at)), SNAPSHOT_DATE)
+
+
 def _as_text(field: StructField) -> Column:
     if isinstance(field.dataType, TimestampType | TimestampNTZType):
         return F.date_format(field.name, _EXPORTED_TIMESTAMP)

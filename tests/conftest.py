@@ -19,6 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries spend their time compiling code, not running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = build_session("lakeconform tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -99,9 +99,21 @@ def test_every_listener_gets_only_unheard_items_and_as_many_as_are_left(spark, o
         assert [pick[3] for pick in own] == sorted((pick[3] for pick in own), reverse=True)
 
 
-def test_ordinary_drops_are_not_flagged(spark, medium_dir, odd_dir):
-    for data_dir in (medium_dir, odd_dir):
-        assert set(values(estimates.detect_abnormal_drops(spark, data_dir), "is_abnormal")) == {False}
+def drops_after_a_gap(dates):
+    return [day for before, day in pairwise(dates) if (day - before).days > 1]
+
+
+def test_ordinary_drops_are_not_flagged(spark, odd_dir):
+    assert set(values(estimates.detect_abnormal_drops(spark, odd_dir), "is_abnormal")) == {False}
+
+
+def test_only_the_drop_that_brings_a_missed_days_plays_is_flagged_and_only_for_their_age(spark, medium_dir):
+    (day,) = drops_after_a_gap(Inputs(spark, medium_dir).landed_dates(PLAYS))
+    flagged = estimates.detect_abnormal_drops(spark, medium_dir).where("is_abnormal")
+    assert rows(flagged, "feed", "snapshot_date", "feature") == [
+        ("plays", day, "created_at.age"),
+        ("plays", day, "played_at.age"),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -114,9 +126,10 @@ def test_ordinary_drops_are_not_flagged(spark, medium_dir, odd_dir):
 )
 def test_a_drop_with_valid_but_wrong_values_is_flagged(spark, medium_dir, table, field, fault, feature):
     inputs = Inputs(spark, medium_dir)
-    bad_day = inputs.landed_dates(table)[0] + timedelta(days=1)
+    dates = inputs.landed_dates(table)
+    ordinary, bad_day = inputs.valid(table).where(~F.col("snapshot_date").isin(drops_after_a_gap(dates))), dates[1]
     value = F.when(F.col("snapshot_date") == bad_day, F.expr(fault)).otherwise(F.col(field))
-    shifts = distribution_shifts(inputs.valid(table).withColumn(field, value), table)
+    shifts = distribution_shifts(ordinary.withColumn(field, value), table)
     flagged = rows(shifts.where("is_abnormal"), "snapshot_date", "feature")
     assert (bad_day, feature) in flagged
     assert all(day == bad_day and name.startswith(field) for day, name in flagged)
