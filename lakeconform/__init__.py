@@ -1,6 +1,7 @@
 """Turn messy daily drops into typed, deduplicated and historized Parquet tables, from a declaration."""
 
 from lakeconform.declarations import Dimension, EventFeed, Field, Measure, Rule, largest, smallest
+from lakeconform.plans.inspection import register_views
 from lakeconform.plans.loads import DimensionLoad, EventLoad, ingest, open_load
 from lakeconform.runtime import build_session, use_utc
 
@@ -16,6 +17,7 @@ __all__ = [
     "ingest",
     "largest",
     "open_load",
+    "register_views",
     "smallest",
     "use_utc",
 ]

@@ -6,26 +6,34 @@ import argparse
 import inspect
 import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeconform.declarations import SNAPSHOT_DATE, Table
 from lakeconform.feeds import PLAYS, TABLES
 from lakeconform.jobs.catalog import JOBS
+from lakeconform.operators.audit import audit_history, damaged_keys
 from lakeconform.plans.catch_up import catch_up
 from lakeconform.plans.inspection import describe, preview, profile, read_layer
-from lakeconform.plans.loads import STAGES, open_load
-from lakeconform.runtime import build_session
-from lakeconform.sources.drops import MissingDropError
-from lakeconform.sources.published import UnreadableTableError
+from lakeconform.plans.loads import STAGES, DimensionLoad, Load, open_load
+from lakeconform.plans.verification import verify_dates
+from lakeconform.reports.quality import screen_drops
+from lakeconform.reports.source_schema import key_drift
+from lakeconform.runtime import build_session, materialize
+from lakeconform.sources.drops import MissingDropError, read_drops, read_lines
+from lakeconform.sources.published import UnreadableTableError, current_location
 
 _MAX_DATES_SHOWN = 10_000
 
 
+class CheckFailed(Exception):
+    """A check ran to its end and found the data wanting."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0 on success, 1 if data is missing or damaged, and 2 for a bad argument."""
+    """Run one command. Returns 0 on success, 1 if data is missing, damaged or unfit, and 2 for a bad argument."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():
@@ -33,27 +41,59 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(build_session(f"lakeconform {args.command}", dict(args.conf)), args)
-    except (MissingDropError, UnreadableTableError, ValueError) as error:
+    except (CheckFailed, MissingDropError, UnreadableTableError, ValueError) as error:
         print(f"lakeconform: {error}", file=sys.stderr)
         return 2 if isinstance(error, ValueError) else 1
     return 0
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    load = open_load(spark, args.table, args.out, keep_broken_lines=args.keep_broken_lines)
-    load.run(args.source, args.snapshot_date, stage=args.stage, ingested_at=args.ingested_at)
+    _load(spark, args).run(args.source, args.snapshot_date, stage=args.stage, ingested_at=args.ingested_at)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    load = open_load(spark, args.table, args.out, keep_broken_lines=args.keep_broken_lines)
-    catch_up(load, args.source).orderBy(SNAPSHOT_DATE).show(_MAX_DATES_SHOWN)
+    _show_by_date(catch_up(_load(spark, args), args.source))
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    table, dates, bronze = args.table, args.snapshot_date, _load(spark, args).bronze
+    keys = key_drift(read_lines(spark, args.source, dates), table)
+    keys.where("status != 'declared'").orderBy("records", ascending=False).show(truncate=False)
+
+    incoming, landed = read_drops(spark, args.source, dates, table), bronze.read([*{*dates} & {*bronze.dates()}])
+    limits = {"max_reject_share": args.max_reject_share, "max_lost_share": args.max_lost_share}
+    verdicts = materialize(screen_drops(incoming, landed, table, **limits), "verdicts")
+    _show_by_date(verdicts)
+    if unfit := verdicts.where("verdict != 'accepted'").count():
+        raise CheckFailed(f"drops unfit to load: {unfit}")
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    load = _load(spark, args)
+    layers = materialize(verify_dates(load, args.snapshot_date), "verification")
+    _show_by_date(layers)
+    if stale := layers.where("is_stale").count():
+        raise CheckFailed(f"stale partitions: {stale}; ingest their dates with --stage silver")
+    if isinstance(load, DimensionLoad):
+        damaged = damaged_keys(audit_history(load.silver.read(), load.table)).count()
+        if damaged:
+            raise CheckFailed(f"keys with a damaged history: {damaged}; the next load repairs them")
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    load = _load(spark, args)
+    if not args.superseded:
+        print(current_location(spark, load.silver.path))
+    elif isinstance(load, DimensionLoad):
+        for folder in load.silver.superseded():
+            print(folder)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = read_layer(spark, args.layer, args.out, args.table)
     print(describe(rows))
     preview(rows, args.rows).show(args.rows, truncate=False)
-    profile(rows).orderBy(SNAPSHOT_DATE).show(_MAX_DATES_SHOWN)
+    _show_by_date(profile(rows))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,45 +106,67 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> Load:
+    return open_load(spark, args.table, args.out, keep_broken_lines=args.keep_broken_lines)
+
+
+def _show_by_date(rows: DataFrame) -> None:
+    rows.orderBy(SNAPSHOT_DATE).show(_MAX_DATES_SHOWN)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeconform", description="Load daily drops into conformed tables.")
     commands = parser.add_subparsers(dest="command", required=True)
-    table_help = f"{', '.join(TABLES)}, or a declaration of your own as package.module:NAME"
-
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
-    loading = argparse.ArgumentParser(add_help=False, parents=[session])
-    loading.add_argument("table", type=_table, help=table_help)
-    loading.add_argument("--out", required=True, help="the warehouse folder")
-    loading.add_argument("--keep-broken-lines", action="store_true", help="also store the text of unreadable lines")
-
-    command = commands.add_parser("ingest", parents=[loading], help="land and conform the drops of given dates")
-    command.add_argument("--source", help="the folder of dated drop folders; not needed for stage silver")
-    command.add_argument("--snapshot-date", type=date.fromisoformat, nargs="+", required=True, metavar="YYYY-MM-DD")
+    table = {"type": _table, "help": f"{', '.join(TABLES)}, or a declaration of your own as package.module:NAME"}
+    dates = {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"}
+    source_help = "the folder of dated drop folders"
+
+    def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
+        command.set_defaults(action=action, conf=[])
+        return command
+
+    def add_table_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = add_command(name, action, summary)
+        command.add_argument("table", **table)
+        command.add_argument("--out", required=True, help="the warehouse folder")
+        command.add_argument("--keep-broken-lines", action="store_true", help="Bronze holds unreadable lines' text")
+        return command
+
+    command = add_table_command("ingest", _ingest, "land and conform the drops of given dates")
+    command.add_argument("--source", help=f"{source_help}; not needed for stage silver")
+    command.add_argument("--snapshot-date", required=True, **dates)
     command.add_argument("--stage", choices=STAGES, default="all", help="bronze only lands, silver only conforms")
     command.add_argument("--ingested-at", help="an ISO time to stamp on Bronze, instead of the drop's UTC midnight")
-    command.set_defaults(action=_ingest)
 
-    command = commands.add_parser("catch-up", parents=[loading], help="land what is missing and conform every date")
-    command.add_argument("--source", required=True, help="the folder of dated drop folders")
-    command.set_defaults(action=_catch_up)
+    command = add_table_command("catch-up", _catch_up, "land what is missing and conform every date")
+    command.add_argument("--source", required=True, help=source_help)
+
+    command = add_table_command("screen", _screen, "fail if drops are unfit to load, and show their undeclared keys")
+    command.add_argument("--source", required=True, help=source_help)
+    command.add_argument("--snapshot-date", required=True, **dates)
+    command.add_argument("--max-reject-share", type=float, default=0.2)
+    command.add_argument("--max-lost-share", type=float, default=0.2, help="of the keys that a date holds now")
+
+    command = add_table_command("verify", _verify, "fail if Silver or quarantine is not what Bronze implies")
+    command.add_argument("--snapshot-date", help="by default, every date", **dates)
+
+    command = add_table_command("locate", _locate, "print the plain Parquet folder that holds a table's Silver")
+    command.add_argument("--superseded", action="store_true", help="list the folders that may be expired instead")
 
-    command = commands.add_parser("inspect", parents=[session], help="show a layer's columns, first rows and counts")
+    command = add_command("inspect", _inspect, "show a layer's columns, first rows and counts")
     command.add_argument("layer", nargs="?", default="silver", help="bronze, quarantine, silver, or a table's path")
     command.add_argument("--out", help="the warehouse folder, if the layer is given by name")
-    command.add_argument("--table", type=_table, default=PLAYS, help=table_help)
+    command.add_argument("--table", default=PLAYS, **table)
     command.add_argument("--rows", type=int, default=10)
-    command.set_defaults(action=_inspect)
 
-    command = commands.add_parser("run", parents=[session], help="run a ready-made job on a folder of input tables")
+    command = add_command("run", _run, "run a ready-made job on a warehouse or a folder of input tables")
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("data_dir")
     command.add_argument("--out", help="where the job keeps its tables; by default in scratch space")
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
-    command.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the ready-made jobs")
     return parser

@@ -36,13 +36,15 @@ class Rule:
 class Field:
     """A source field and the Spark SQL type it is read as.
 
-    ``pattern`` is a Spark datetime pattern, for a source that does not send ISO dates or timestamps.
+    ``pattern`` is a Spark datetime pattern, for a source that does not send ISO dates or timestamps. ``unit`` is
+    the symbol of what a number counts.
     """
 
     name: str
     type: str
     required: bool = True
     pattern: str | None = None
+    unit: str = ""
 
     @property
     def rules(self) -> tuple[Rule, ...]:
@@ -219,4 +221,5 @@ class Dimension(Table):
 
     @property
     def history_schema(self) -> str:
-        return f"{self.typed_schema(*self.version_fields)}, valid_from timestamp, valid_to timestamp, is_current boolean"
+        validity = "valid_from timestamp, valid_to timestamp, is_current boolean"
+        return f"{self.typed_schema(*self.version_fields)}, {validity}"

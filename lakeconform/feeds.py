@@ -13,7 +13,7 @@ PLAYS = EventFeed(
         Field("played_at", "timestamp"),
         Field("created_at", "timestamp"),
         Field("updated_at", "timestamp", required=False),
-        Measure("ms_played", "int", minimum=0),
+        Measure("ms_played", "int", unit="ms", minimum=0),
     ),
     key=("play_id",),
     event_time="played_at",

@@ -33,7 +33,8 @@ def listening_by_plan_country(spark: SparkSession, data_dir: str, out: str | Non
     """Publish and return daily listening by the plan and country in force at play time."""
     inputs = Inputs(spark, data_dir)
     totals = attribution.totals_by_plan_and_country(inputs.unique_plays(), inputs.user_history())
-    summary = PublishedTable(spark, layer_path(output_root(spark, out), "by_plan_country", PLAYS), totals.schema.toDDL())
+    path = layer_path(output_root(spark, out), "by_plan_country", PLAYS)
+    summary = PublishedTable(spark, path, totals.schema.toDDL())
     summary.publish(totals)
     return summary.read()
 

@@ -12,6 +12,9 @@
     A queue of calls to the load entry points.
 ``events``, ``orders``
     Further tables, already typed.
+
+The folder may also be a warehouse that loads have filled. Its Bronze tables and its published user history then
+stand for the tables of the same meaning, and reports on plays start from its stored Silver.
 """
 
 from __future__ import annotations
@@ -30,12 +33,20 @@ from lakeconform.operators.validation import valid_rows
 from lakeconform.runtime import scratch_path, union_all, use_utc
 from lakeconform.sources.dated import drop_dates
 from lakeconform.sources.drops import as_bronze, delivered_dates, restore_drops
+from lakeconform.sources.files import Folder
+from lakeconform.sources.published import current_location
 
 LINES_SCHEMA = f"{SNAPSHOT_DATE} date, file_name string, line_no bigint, line string"
 # The date under which a table without drops of its own is loaded as a single one.
 WHOLE_TABLE_DATE = date(1970, 1, 1)
 
 _LINE_TABLES = {PLAYS.name: "play_lines", USERS.name: "user_lines"}
+_WAREHOUSE_LAYERS = {
+    "bronze_plays": "bronze/plays",
+    "bronze_users": "bronze/users",
+    "silver_plays": "silver/plays",
+    "user_versions": "silver/users",
+}
 
 
 class Inputs:
@@ -44,10 +55,12 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         use_utc(spark)
         self._spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._folder = Folder(spark, data_dir)
 
     def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        if self._in_warehouse(name):
+            return current_location(self._spark, f"{self._folder.path}/{_WAREHOUSE_LAYERS[name]}")
+        return f"{self._folder.path}/{name}.parquet"
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         return self._spark.read.load(self.path(name), "parquet", schema)
@@ -89,10 +102,14 @@ class Inputs:
         return valid_rows(self.bronze(table), table)
 
     def silver_plays(self) -> DataFrame:
+        """One row per play and drop."""
+        if self._in_warehouse("silver_plays"):
+            return self.table("silver_plays", PLAYS.silver_schema)
         return events_per_drop(self.valid(PLAYS), PLAYS)
 
     def unique_plays(self) -> DataFrame:
-        return unique_events(self.valid(PLAYS), PLAYS)
+        """One row per play."""
+        return unique_events(self.silver_plays() if self._in_warehouse("silver_plays") else self.valid(PLAYS), PLAYS)
 
     def user_extracts(self) -> DataFrame:
         return clean_extracts(self.valid(USERS), USERS)
@@ -101,6 +118,9 @@ class Inputs:
         """The history rebuilt from all landed extracts."""
         return merge_history(self.user_extracts(), None, USERS)
 
+    def _in_warehouse(self, name: str) -> bool:
+        return name in _WAREHOUSE_LAYERS and self._folder.exists(_WAREHOUSE_LAYERS[name])
+
 
 def output_root(spark: SparkSession, out: str | None) -> str:
     return out or scratch_path(spark, "warehouse")

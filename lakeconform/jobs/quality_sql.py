@@ -14,7 +14,7 @@ from lakeconform.jobs.inputs_sql import (
 )
 from lakeconform.jobs.loading_sql import CONFORMED_USERS
 
-_RECORDS = f"""(
+LINE_RECORDS = f"""(
     SELECT 'plays' AS feed, {PLAY_FIELDS.split(", ")} AS declared, * FROM {views.line_records("play_lines")}
     UNION ALL SELECT 'users', {USER_FIELDS.split(", ")}, * FROM {views.line_records("user_lines")})"""
 
@@ -124,9 +124,9 @@ JSON_KEY_DRIFT = f"""
             THEN 'wrong_case' ELSE 'undeclared' END AS status,
         count(*) AS records, count(*) FILTER (entry.type = 'NULL') AS null_values,
         count(*) FILTER (entry.type NOT IN ('NULL', 'VARCHAR')) AS non_text_values
-    FROM {_RECORDS}, LATERAL json_each(record) AS entry GROUP BY ALL"""
+    FROM {LINE_RECORDS}, LATERAL json_each(record) AS entry GROUP BY ALL"""
 
-BROKEN_LINES = f"SELECT feed, snapshot_date, file_name, line_no, line FROM {_RECORDS} WHERE record IS NULL"
+BROKEN_LINES = f"SELECT feed, snapshot_date, file_name, line_no, line FROM {LINE_RECORDS} WHERE record IS NULL"
 
 QUARANTINE_COVERAGE = f"""
     WITH valid AS (FROM {views.VALID_PLAYS}), resent AS (FROM {views.valid_plays(views.RESENT_PLAYS)}),

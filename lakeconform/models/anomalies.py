@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeconform.declarations import SNAPSHOT_DATE, Measure, Table
+from lakeconform.declarations import SNAPSHOT_DATE, Dimension, Measure, Table
 
 # Below this Hellinger distance a difference is too small to matter, however regular the feed is.
 MIN_DISTANCE = 0.1
@@ -24,7 +24,8 @@ def distribution_shifts(valid: DataFrame, table: Table, tolerance: float = 3.0)
     gives a drop of this size. One aggregation reads the records; the windows see a few dozen bins per drop.
     """
     observations = (
-        F.struct(F.lit(name).alias("feature"), bin_of.cast("int").alias("bin")) for name, bin_of in _features(table).items()
+        F.struct(F.lit(name).alias("feature"), bin_of.cast("int").alias("bin"))
+        for name, bin_of in _features(table).items()
     )
     histograms = (
         valid.select(SNAPSHOT_DATE, F.inline(F.array(*observations)))
@@ -59,12 +60,14 @@ def distribution_shifts(valid: DataFrame, table: Table, tolerance: float = 3.0)
 
 def _features(table: Table) -> dict[str, Column]:
     """For each field outside the key, ways of sorting its values into a bounded number of bins."""
+    # A full extract repeats its times, which grow older by the day. Only past, present and future tell anything.
+    age_bin = F.signum if isinstance(table, Dimension) and table.full_extract else _magnitude
     features = {}
     for field in map(table.field, table.value_names):
         value = F.col(field.name)
         if field.type == "timestamp":
             features[f"{field.name}.hour"] = F.hour(value)
-            features[f"{field.name}.age"] = _magnitude(F.datediff(SNAPSHOT_DATE, value))
+            features[f"{field.name}.age"] = age_bin(F.datediff(SNAPSHOT_DATE, value))
         elif isinstance(field, Measure):
             features[f"{field.name}.magnitude"] = _magnitude(value)
         else:

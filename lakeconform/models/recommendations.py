@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +18,14 @@ from lakeconform.operators.skew import salted_join
 from lakeconform.runtime import materialize, union_all
 
 # Taste is described by which of this many most heard items a listener knows. Charts still hold every item.
-LANDMARK_ITEMS = 1_000
+LANDMARK_ITEMS = 256
+# Two listeners of one taste share few landmarks, but lie close together along this many principal components.
+TASTE_DIMENSIONS = 16
 # A group's chart is blended with this many average listeners, which ranks the items that no member has heard.
 PRIOR_LISTENERS = 20
 
 
-def recommend(plays: DataFrame, count: int = 10, groups: int = 16, seed: int = 0) -> DataFrame:
+def recommend(plays: DataFrame, count: int = 10, groups: int = 24, seed: int = 0) -> DataFrame:
     """Each listener's ``count`` best unheard items, or as many as are left.
 
     ``score`` estimates the share of the listener's ``taste_group`` that has heard the item.
@@ -41,17 +43,20 @@ def recommend(plays: DataFrame, count: int = 10, groups: int = 16, seed: int = 0
 
 def taste_groups(heard: DataFrame, groups: int, seed: int) -> DataFrame:
     """The ``taste_group`` of each user in distinct ``(user_id, content_id)`` rows."""
-    most_heard = heard.groupBy("content_id").count().orderBy(F.desc("count"), "content_id").limit(LANDMARK_ITEMS)
-    landmarks = [str(row.content_id) for row in most_heard.collect()]
-    if not landmarks:
-        return heard.select("user_id", F.lit(0).alias("taste_group"))
+    chart = heard.groupBy("content_id").agg(F.count("*").alias("listeners")).orderBy(F.desc("listeners"), "content_id")
+    most_heard = chart.take(LANDMARK_ITEMS)
+    if not any(item.listeners > 1 for item in most_heard):
+        return heard.select("user_id", F.lit(0).alias("taste_group")).distinct()
+    landmarks = [str(item.content_id) for item in most_heard]
     landmark = F.expr(f"if(content_id IN ({', '.join(landmarks)}), string(content_id), NULL)")
     users = materialize(heard.groupBy("user_id").agg(F.collect_list(landmark).alias("landmarks")), "landmarks")
     stages = [
         CountVectorizerModel.from_vocabulary(landmarks, inputCol="landmarks", outputCol="known"),
         IDF(inputCol="known", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, seed=seed, predictionCol="taste_group"),
+        Normalizer(inputCol="weighted", outputCol="profile"),
+        PCA(k=min(TASTE_DIMENSIONS, len(landmarks)), inputCol="profile", outputCol="taste"),
+        Normalizer(inputCol="taste", outputCol="features"),
+        KMeans(k=groups, seed=seed, initMode="random", maxIter=10, predictionCol="taste_group"),
     ]
     return Pipeline(stages=stages).fit(users).transform(users).select("user_id", "taste_group")
 

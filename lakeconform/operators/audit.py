@@ -56,6 +56,11 @@ def audit_history(history: DataFrame, dimension: Dimension) -> DataFrame:
     return keys.withColumn("is_sound", (F.col("current_rows") == 1) & F.col("last_open") & (F.greatest(*_FAULTS) == 0))
 
 
+def damaged_keys(audit: DataFrame) -> DataFrame:
+    """The audited keys with a fault that no merge leaves. Two versions that start at the same instant are none."""
+    return audit.where("current_rows != 1 OR NOT last_open OR gaps + overlapping + wrong_flags > 0")
+
+
 def _ends_before(successor_start: Column) -> Column:
     return F.col("valid_to") < successor_start
 

@@ -16,7 +16,7 @@ from lakeconform.functions.clocks import time_slice
 from lakeconform.operators.dedup import keep_first
 
 # A key with more versions than this is never handled by one task.
-SHORT_HISTORY_VERSIONS = 5_000
+SHORT_HISTORY_VERSIONS = 10_000
 SLICE_WIDTH = timedelta(hours=1)
 
 

@@ -15,24 +15,40 @@ from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE, Dimension
 from lakeconform.functions.aggregates import sum_where
-from lakeconform.operators.history import stored_precedence, version_candidates
+from lakeconform.operators.dedup import top_rows
+from lakeconform.operators.history import drop_unchanged, repair_history, stored_precedence, version_candidates
+from lakeconform.operators.skew import salted_join
+from lakeconform.runtime import materialize
+
+# This many drops can reach about 10,000 versions of a key, however long its history is.
+MAX_DROPS_ON_LONG_HISTORY = 100
 
 
 class Replay:
     """The clean ``extracts`` of the drops on ``dates``, applied in date order to ``stored``.
 
-    A key's versions and its one row per drop are held in an array, so ``stored`` must be absent or pass
-    ``history.is_short``.
+    A key's versions and its one row per drop are held in an array. Unless ``stored_is_short`` (see
+    ``history.is_short``), only the versions within the drops' reach are therefore folded. That needs a sound
+    history, such as any merge leaves, and at most ``MAX_DROPS_ON_LONG_HISTORY`` dates.
     """
 
     def __init__(
-        self, extracts: DataFrame, stored: DataFrame | None, dimension: Dimension, dates: Sequence[date]
+        self,
+        extracts: DataFrame,
+        stored: DataFrame | None,
+        dimension: Dimension,
+        dates: Sequence[date],
+        *,
+        stored_is_short: bool = True,
     ) -> None:
         if not dimension.full_extract:
             raise ValueError(f"{dimension.name} is a change log, whose rows per key and drop have no bound")
         self._dimension = dimension
         self._dates = sorted(dates)
         self._first_drop = F.lit(min(dates, default=None)).cast("date")
+        self._out_of_reach = None
+        if stored is not None and not stored_is_short:
+            stored, self._out_of_reach = _split_by_reach(stored, extracts, dimension, len(dates))
 
         is_stored, arrival = F.isnull(SNAPSHOT_DATE), F.struct(SNAPSHOT_DATE, "_version")
         per_key = (
@@ -52,7 +68,7 @@ class Replay:
         """The history after the last drop."""
         dimension = self._dimension
         versions = F.aggregate("_arrivals", F.col("_opening"), _merge, _with_ends)
-        return self._keys.select(*dimension.key, F.inline(versions)).select(
+        folded = self._keys.select(*dimension.key, F.inline(versions)).select(
             *dimension.key,
             "_version._state.*",
             *(f"_version.{name}" for name in dimension.carried),
@@ -60,6 +76,9 @@ class Replay:
             "valid_to",
             F.isnull("valid_to").alias("is_current"),
         )
+        if self._out_of_reach is None:
+            return folded
+        return repair_history(folded.unionByName(self._out_of_reach), dimension)
 
     def effects(self) -> DataFrame:
         """Per drop: its ``new_keys``, its ``changed_keys`` and the history's size in ``versions_after``.
@@ -68,9 +87,12 @@ class Replay:
         """
         opening = _step(self._first_drop, F.lit("stored"), F.size("_opening"))
         start = F.struct(F.col("_opening").alias("versions"), F.array(opening).alias("steps"))
+        steps = self._keys.select(F.inline(F.aggregate("_arrivals", start, _merge_and_record)["steps"]))
+        if self._out_of_reach is not None:
+            untouched = _step(self._first_drop, F.lit("stored"), F.lit(1))
+            steps = steps.unionByName(self._out_of_reach.select(F.inline(F.array(untouched))))
         carried_on = (
-            self._keys.select(F.inline(F.aggregate("_arrivals", start, _merge_and_record)["steps"]))
-            .groupBy("applied_on", "outcome")
+            steps.groupBy("applied_on", "outcome")
             .agg(F.count("*").alias("keys"), F.sum("growth").alias("growth"))
             .withColumn(SNAPSHOT_DATE, F.explode(F.lit(self._dates).cast("array<date>")))
             .where(F.col(SNAPSHOT_DATE) >= F.col("applied_on"))
@@ -85,6 +107,30 @@ class Replay:
         )
 
 
+def _split_by_reach(
+    history: DataFrame, extracts: DataFrame, dimension: Dimension, drops: int
+) -> tuple[DataFrame, DataFrame]:
+    """The versions of a sound history that merging ``extracts`` can remove or compare with, and all the others.
+
+    A key's extract rows cut its timeline into stretches. A row is compared with the last version before it, may
+    replace one in its own position, and removes at most the one after it. So only the first few versions of each
+    stretch and its last state matter.
+    """
+    if drops > MAX_DROPS_ON_LONG_HISTORY:
+        raise ValueError(f"replay at most {MAX_DROPS_ON_LONG_HISTORY} drops at a time on a long history")
+    position, stretch = F.struct(*dimension.version_position), [*dimension.key, "_stretch"]
+    arrivals = version_candidates(extracts, None, dimension).groupBy(*dimension.key)
+    cuts = arrivals.agg(F.collect_set(position).alias("_cuts"))
+    cuts_before = F.size(F.filter("_cuts", lambda cut: cut <= position))
+    placed = salted_join(history, cuts, dimension.key).select(*history.columns, cuts_before.alias("_stretch"))
+    firsts = top_rows(placed, stretch, [position], drops + 2, "_rank")
+    lasts = top_rows(placed, stretch, [position.desc()], 1, "_rank")
+    near = materialize(drop_unchanged(firsts.unionByName(lasts).select(*history.columns), dimension), "within-reach")
+
+    version = F.struct(*dimension.key, *dimension.version_position)
+    return near, history.join(near.select(version.alias("_near")), version == F.col("_near"), "left_anti")
+
+
 def _relevant_versions(candidates: DataFrame, dimension: Dimension) -> DataFrame:
     """The candidates that can have an effect, each packed into ``_version``.
 

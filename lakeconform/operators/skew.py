@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = "_lane"
@@ -69,3 +69,15 @@ def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
         raise ValueError(f"a {how} join would repeat unmatched partners once per lane")
     lanes = Lanes(rows, keys)
     return lanes.spread().join(lanes.replicate(partners), [*keys, LANE], how).drop(LANE)
+
+
+def with_key_aggregate(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Add to each of the distinct ``rows`` an ``aggregate`` over all rows of its key, which must not be null.
+
+    Ordinary keys use a window. Crowded ones are pre-aggregated instead, to one broadcast row for each of at most
+    ``MAX_CROWDED_KEYS`` keys, so that their rows are not shuffled at all.
+    """
+    lanes = Lanes(rows, keys)
+    ordinary = lanes.ordinary_rows().withColumn(name, aggregate.over(Window.partitionBy(*keys)))
+    per_crowded_key = lanes.crowded_rows().groupBy(*keys).agg(aggregate.alias(name))
+    return ordinary.unionByName(lanes.crowded_rows().join(F.broadcast(per_crowded_key), list(keys)))

@@ -19,6 +19,11 @@ def breaks(rule: Rule) -> Column:
     return F.expr(f"NOT ({rule.condition})")
 
 
+def passes(rules: Sequence[Rule]) -> Column:
+    """Whether a typed record fails none of ``rules``. From this form Spark learns which fields cannot be null."""
+    return F.expr(" AND ".join(f"coalesce({rule.condition}, true)" for rule in rules) or "true")
+
+
 def first_failure(rules: Sequence[Rule]) -> Column:
     """The reason of the first rule that a typed record fails, or null."""
     branches = " ".join(f"WHEN NOT ({rule.condition}) THEN {literal(rule.reason)}" for rule in rules)
@@ -56,6 +61,6 @@ def rejected_rows(raw: DataFrame, table: Table, rules: Sequence[Rule] | None = N
     return tagged_rows(raw, table, rules).where(F.isnotnull(REJECT_REASON))
 
 
-def valid_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """The typed fields and ``snapshot_date`` of the valid rows."""
-    return validate(raw, table).where(F.isnull(REJECT_REASON)).select(*table.field_names, SNAPSHOT_DATE)
+def valid_rows(raw: DataFrame, table: Table, *kept: str) -> DataFrame:
+    """The typed fields, ``snapshot_date`` and any ``kept`` columns of the valid rows."""
+    return typed_rows(raw, table).where(passes(table.rules)).select(*table.field_names, SNAPSHOT_DATE, *kept)

@@ -60,7 +60,8 @@ class CurrentState:
 
     def apply(self, extracts: DataFrame) -> None:
         """Upsert the clean extracts of one or more drops."""
-        self._table.upsert(extracts.withColumns({"first_seen": F.col(SNAPSHOT_DATE), "last_seen": F.col(SNAPSHOT_DATE)}))
+        seen = F.col(SNAPSHOT_DATE)
+        self._table.upsert(extracts.withColumns({"first_seen": seen, "last_seen": seen}))
 
     def read(self) -> DataFrame:
         return self._table.read().drop(SNAPSHOT_DATE)

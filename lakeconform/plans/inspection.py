@@ -23,6 +23,13 @@ def read_layer(spark: SparkSession, layer: str, warehouse: str | None = None, ta
     return getattr(open_load(spark, table, warehouse), layer).read()
 
 
+def register_views(spark: SparkSession, warehouse: str, *tables: Table) -> None:
+    """Make the tables' layers, as they are now, available to ``spark.sql`` as views such as ``silver_users``."""
+    for table in tables:
+        for layer in LAYERS:
+            read_layer(spark, layer, warehouse, table).createOrReplaceTempView(f"{layer}_{table.name}")
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """``row_count`` per ``snapshot_date``, if there is such a column, and in total under a null date."""
     undated = F.lit(None).cast("date").alias(SNAPSHOT_DATE)
@@ -46,5 +53,5 @@ def rows_per_date(dates: Sequence[date], **layers: DataFrame) -> DataFrame:
     """One row per date, with a count column for each named layer. Every one of ``dates`` appears."""
     spark = next(iter(layers.values())).sparkSession
     calendar = local_frame(spark, [(day,) for day in dates], f"{SNAPSHOT_DATE} date")
-    stacked = union_all([calendar, *(rows.select(SNAPSHOT_DATE, F.lit(1).alias(name)) for name, rows in layers.items())])
-    return stacked.groupBy(SNAPSHOT_DATE).agg(*(F.count(name).alias(name) for name in layers))
+    marked = (rows.select(SNAPSHOT_DATE, F.lit(1).alias(name)) for name, rows in layers.items())
+    return union_all([calendar, *marked]).groupBy(SNAPSHOT_DATE).agg(*(F.count(name).alias(name) for name in layers))

@@ -13,8 +13,9 @@ running it again.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, EventFeed, Table
 from lakeconform.operators.dedup import clean_extracts, events_per_drop
 from lakeconform.operators.history import is_short, merge_history
-from lakeconform.operators.replay import Replay
+from lakeconform.operators.replay import MAX_DROPS_ON_LONG_HISTORY, Replay
 from lakeconform.operators.validation import rejected_rows, valid_rows
 from lakeconform.runtime import concurrently, local_frame, require_utc, union_all
 from lakeconform.sources.dated import DatedTable
@@ -108,9 +109,12 @@ class EventLoad(Load):
         super().__init__(spark, feed, warehouse, **options)
         self.silver = DatedTable(spark, layer_path(warehouse, "silver", feed), feed.silver_schema)
 
+    def conformed(self, landed: DataFrame) -> DataFrame:
+        """The Silver rows that Bronze rows imply."""
+        return events_per_drop(valid_rows(landed, self.table), self.table)
+
     def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
-        events = events_per_drop(valid_rows(landed, self.table), self.table)
-        self.silver.replace(events, dates, regroup=len(dates) > MAX_FILES_PER_TASK)
+        self.silver.replace(self.conformed(landed), dates, regroup=len(dates) > MAX_FILES_PER_TASK)
         return lambda: self.silver.read(dates).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("silver_rows"))
 
 
@@ -137,21 +141,12 @@ class DimensionLoad(Load):
         self.silver = PublishedTable(spark, path, dimension.history_schema, inherited_history)
 
     def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
-        """Merge the drops in date order: in one pass if every key's history is short, else one day at a time."""
-        extracts = self._extracts(landed)
-        stored = self.silver.read_if_present()
+        """Merge the drops in date order, rewriting the history as seldom as its longest key allows."""
+        extracts, stored = self._extracts(landed), self.silver.read_if_present()
         short = self.table.full_extract and (stored is None or is_short(stored, self.table))
-        if short and len(dates) > 1:
-            replay = Replay(extracts, stored, self.table, dates)
-            self.silver.publish(replay.history())
-            return lambda: replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
-
-        history_after = {}
-        for day in sorted(dates):
-            extract = extracts.where(F.col(SNAPSHOT_DATE) == day)
-            self.silver.publish(merge_history(extract, stored, self.table, stored_is_short=short))
-            stored = history_after[day] = self.silver.read()
-        return lambda: self._sizes(history_after)
+        counts = [self._merge(extracts, days, short) for days in self._passes(sorted(dates), short) if days]
+        no_dates = f"{SNAPSHOT_DATE} date, silver_rows bigint"
+        return lambda: union_all([local_frame(self.spark, [], no_dates), *(count() for count in counts)])
 
     def rebuild(self, bronze: DataFrame | None = None) -> None:
         """Publish the history that all of Bronze implies, whatever was published and in whatever order it came."""
@@ -161,10 +156,21 @@ class DimensionLoad(Load):
     def _extracts(self, landed: DataFrame) -> DataFrame:
         return clean_extracts(valid_rows(landed, self.table), self.table)
 
-    def _sizes(self, histories: Mapping[date, DataFrame]) -> DataFrame:
-        size = F.count("*").alias("silver_rows")
-        sizes = (history.agg(F.lit(day).alias(SNAPSHOT_DATE), size) for day, history in histories.items())
-        return union_all([local_frame(self.spark, [], f"{SNAPSHOT_DATE} date, silver_rows bigint"), *sizes])
+    def _passes(self, dates: Sequence[date], short: bool) -> list[Sequence[date]]:
+        """The groups of dates to merge at once. A long history gets its first drop alone, which makes it sound."""
+        if short:
+            return [dates]
+        return [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY if self.table.full_extract else 1)]
+
+    def _merge(self, extracts: DataFrame, dates: Sequence[date], short: bool) -> CountSilver:
+        extracts, stored = extracts.where(F.col(SNAPSHOT_DATE).isin(*dates)), self.silver.read_if_present()
+        if len(dates) > 1:
+            replay = Replay(extracts, stored, self.table, dates, stored_is_short=short)
+            self.silver.publish(replay.history())
+            return lambda: replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
+        self.silver.publish(merge_history(extracts, stored, self.table, stored_is_short=short))
+        merged = self.silver.read()
+        return lambda: merged.agg(F.lit(dates[0]).alias(SNAPSHOT_DATE), F.count("*").alias("silver_rows"))
 
 
 def open_load(spark: SparkSession, table: Table, warehouse: str, **options: bool) -> Load:

@@ -12,6 +12,7 @@ from lakeconform.operators.skew import salted_join
 from lakeconform.operators.temporal import as_of_join, history_timeline
 from lakeconform.operators.validation import validate
 from lakeconform.reports.listening import listener_count, play_totals
+from lakeconform.runtime import union_all
 
 VERSION_COLUMNS = ("country", "plan_tier", "valid_from")
 PLAY_COLUMNS = ("play_id", "user_id", "played_at", "ms_played")
@@ -51,6 +52,22 @@ def orphans(plays: DataFrame, bronze_users: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_versions(history: DataFrame, plays: DataFrame) -> DataFrame:
+    """A sound user history, extended so that a version is in force at every play and an inner join loses none.
+
+    A user who played before their first version, or has none, gets one more that ``is_inferred``. It starts at
+    their first play and has null attributes.
+    """
+    first_plays = plays.groupBy("user_id").agg(F.min("played_at").alias("valid_from"))
+    first_versions = history.groupBy("user_id").agg(F.min("valid_from").alias("valid_to"))
+    inferred = (
+        first_plays.join(first_versions, "user_id", "left")
+        .where("valid_to IS NULL OR valid_from < valid_to")
+        .withColumns({"is_current": F.isnull("valid_to"), "is_inferred": F.lit(True)})
+    )
+    return union_all([history.withColumn("is_inferred", F.lit(False)), inferred])
+
+
 def overturned_attributions(silver: DataFrame, extracts: DataFrame) -> DataFrame:
     """Silver plays whose country or plan by the extracts up to their own drop differs from that by all extracts.
 

@@ -9,7 +9,8 @@ from lakeconform.declarations import SNAPSHOT_DATE, smallest
 from lakeconform.feeds import PLAYS
 from lakeconform.functions.ordering import sort_columns
 from lakeconform.operators.dedup import top_rows, winner_with_totals
-from lakeconform.operators.skew import salted_join
+from lakeconform.operators.skew import with_key_aggregate
+from lakeconform.operators.validation import valid_rows
 
 _PLAY_IN_DROP = ("play_id", SNAPSHOT_DATE)
 _LISTENING = ("user_id", "played_at", "content_id", "device_id")
@@ -44,29 +45,37 @@ def copy_conflicts(valid: DataFrame) -> DataFrame:
     )
 
 
+def winner_provenance(bronze: DataFrame) -> DataFrame:
+    """For each Silver play, the file and stamp of its winning copy, and how many valid copies it had in its drop.
+
+    Of identical copies, the one in the first file counts.
+    """
+    provenance = ("source_file", "ingested_at")
+    order = [*PLAYS.winner_order, *map(smallest, provenance)]
+    winners = winner_with_totals(valid_rows(bronze, PLAYS, *provenance), _PLAY_IN_DROP, order, copies=F.count("*"))
+    return winners.select(SNAPSHOT_DATE, "play_id", *provenance, "copies")
+
+
 def redeliveries(silver: DataFrame) -> DataFrame:
     """Plays that stand in more than one Silver day, and whether their copies disagree."""
     record = F.struct(*PLAYS.value_names)
-    per_play = silver.groupBy("play_id").agg(
+    # A play has one Silver row per drop at most, so aggregating before the shuffle would cost a sort and save nothing.
+    per_play = silver.repartition("play_id").groupBy("play_id")
+    copies = per_play.agg(
         F.count("*").alias("drops"),
         F.min(SNAPSHOT_DATE).alias("first_snapshot"),
         F.max(SNAPSHOT_DATE).alias("last_snapshot"),
         (F.min(record) != F.max(record)).alias("copies_differ"),
     )
-    return per_play.where(F.col("drops") > 1)
+    return copies.where(F.col("drops") > 1)
 
 
 def double_logs(plays: DataFrame) -> DataFrame:
     """Unique plays that repeat another's user, content, device and instant, each with the one recorded first."""
-    first_recorded = [smallest("created_at"), smallest("play_id")]
-    originals = (
-        winner_with_totals(plays, _LISTENING, first_recorded, logs=F.count("*"))
-        .where(F.col("logs") > 1)
-        .select(*_LISTENING, F.col("play_id").alias("original_play_id"))
-    )
-    twins = salted_join(plays.select("play_id", *_LISTENING, "ms_played"), originals, _LISTENING)
-    return twins.where(F.col("play_id") != F.col("original_play_id")).select(
-        "play_id", "original_play_id", "user_id", "played_at", "ms_played"
+    logs = plays.select("play_id", *_LISTENING, "created_at", "ms_played")
+    twins = with_key_aggregate(logs, _LISTENING, "original", F.min(F.struct("created_at", "play_id")))
+    return twins.where(F.col("play_id") != F.col("original.play_id")).select(
+        "play_id", F.col("original.play_id").alias("original_play_id"), "user_id", "played_at", "ms_played"
     )
 
 

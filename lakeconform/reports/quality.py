@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, Field, Table
 from lakeconform.functions.aggregates import sum_where
-from lakeconform.functions.json_lines import quoted_records, record_entries
 from lakeconform.operators.dedup import clean_extracts, winner_with_totals
 from lakeconform.operators.replay import Replay
 from lakeconform.operators.validation import RAW, typed_rows, valid_rows, validate
@@ -85,36 +82,13 @@ def drop_volumes(records: DataFrame, *, lookback_days: int = 7, low: float = 0.5
     return days.select("feed", SNAPSHOT_DATE, row_count, baseline, status.alias("status"))
 
 
-def key_drift(lines: DataFrame, table: Table) -> DataFrame:
-    """Per drop and top-level JSON key: whether it is declared, and how often its value is null or not text."""
-    per_key = (
-        lines.select(SNAPSHOT_DATE, F.explode(quoted_records(F.col("line"))).alias("record"))
-        .select(SNAPSHOT_DATE, F.inline(record_entries(F.col("record"))))
-        .groupBy(SNAPSHOT_DATE, "json_key")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_null").alias("null_values"),
-            F.count_if(~F.col("is_text")).alias("non_text_values"),
-        )
-    )
-    folded = F.translate("json_key", string.ascii_uppercase, string.ascii_lowercase)
-    status = (
-        F.when(F.col("json_key").isin(*table.field_names), "declared")
-        .when(folded.isin(*map(str.lower, table.field_names)), "wrong_case")
-        .otherwise("undeclared")
-    )
-    return per_key.select(
-        SNAPSHOT_DATE, "json_key", status.alias("status"), "records", "null_values", "non_text_values"
-    )
-
-
-def event_reconciliation(bronze: DataFrame, table: Table, measure: str, unit: str) -> DataFrame:
+def event_reconciliation(bronze: DataFrame, table: Table, measure: str) -> DataFrame:
     """Per drop, every record as a reject, a survivor or a duplicate, with ``measure`` summed over the last two."""
     checked = validate(bronze, table).withColumn("_valid", F.isnull(REJECT_REASON))
     per_key = winner_with_totals(
         checked, [*table.key, SNAPSHOT_DATE, "_valid"], table.winner_order, _copies=F.count("*"), _total=F.sum(measure)
     )
-    valid, copies = F.col("_valid"), F.col("_copies")
+    valid, copies, unit = F.col("_valid"), F.col("_copies"), table.field(measure).unit or measure
     return per_key.groupBy(SNAPSHOT_DATE).agg(
         F.sum(copies).alias("bronze_rows"),
         sum_where(~valid, copies).alias("rejected_rows"),
@@ -185,3 +159,38 @@ def reject_coverage(bronze: DataFrame, resent: DataFrame, table: Table) -> DataF
             *(sum_where(F.col("_verdict") == name, "_copies").alias(name) for name in verdicts),
         )
     )
+
+
+def screen_drops(
+    incoming: DataFrame, landed: DataFrame, table: Table, *, max_reject_share: float = 0.2, max_lost_share: float = 0.2
+) -> DataFrame:
+    """Judge each ``incoming`` drop before it replaces what is ``landed`` for the same dates, which may be nothing.
+
+    The ``verdict`` is ``too_many_rejects``, ``too_many_lost`` if it lacks a valid record for too many of the keys
+    that have one now, or ``accepted``.
+    """
+    sent = validate(incoming, table).select(*table.key, SNAPSHOT_DATE, F.isnotnull(REJECT_REASON).alias("_rejected"))
+    stored = valid_rows(landed, table).select(*table.key, SNAPSHOT_DATE)
+    rows, rejects = F.col("row_count"), F.col("rejected_rows")
+    per_drop = (
+        union_all([sent, stored])
+        .groupBy(*table.key, SNAPSHOT_DATE)
+        .agg(
+            F.count("_rejected").alias("row_count"),
+            F.count_if("_rejected").alias("rejected_rows"),
+            F.bool_or(F.isnull("_rejected")).alias("_stored"),
+        )
+        .groupBy(SNAPSHOT_DATE)
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(rejects).alias("rejected_rows"),
+            F.count_if("_stored").alias("stored_keys"),
+            F.count_if(F.col("_stored") & (rows == rejects)).alias("lost_keys"),
+        )
+    )
+    verdict = (
+        F.when(rejects > max_reject_share * rows, "too_many_rejects")
+        .when(F.col("lost_keys") > max_lost_share * F.col("stored_keys"), "too_many_lost")
+        .otherwise("accepted")
+    )
+    return per_drop.withColumn("verdict", verdict)

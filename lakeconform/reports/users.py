@@ -75,6 +75,16 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     ).where("old_value IS DISTINCT FROM new_value")
 
 
+def history_differences(history: DataFrame, expected: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that are ``missing`` from a history, ``surplus`` in it, or ``altered`` in attributes or end."""
+    version = F.struct(*dimension.key, *dimension.version_position).alias("version")
+    content = F.struct(*dimension.tracked, *dimension.carried, "valid_to")
+    found, wanted = history.select(version, content.alias("found")), expected.select(version, content.alias("wanted"))
+    difference = F.when(F.isnull("found"), "missing").when(F.isnull("wanted"), "surplus").otherwise("altered")
+    differing = found.join(wanted, "version", "full").where("found IS DISTINCT FROM wanted")
+    return differing.select("version.*", difference.alias("difference"))
+
+
 def untimed_changes(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """Changes whose effective time stood still (``silent``) or went back (``backdated``) since the key's last drop."""
     by_drop = Window.partitionBy(*dimension.key).orderBy(SNAPSHOT_DATE)
@@ -142,7 +152,9 @@ def plan_moves(history: DataFrame) -> DataFrame:
         spells.withColumn("hours", (start - F.lag(start).over(window)) / _MICROSECONDS_PER_HOUR)
         .where(F.isnotnull("hours"))
         .groupBy("from_tier", F.col("plan_tier").alias("to_tier"))
-        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"), F.avg("hours").alias("mean_hours"))
+        .agg(
+            F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"), F.avg("hours").alias("mean_hours")
+        )
     )
 
 

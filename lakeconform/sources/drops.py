@@ -47,10 +47,13 @@ def read_drops(spark: SparkSession, source: str, dates: Sequence[date], table: T
     undeclared keys are dropped, and values other than strings land as their JSON text. An unreadable line gives a
     row of nulls, with its text in ``broken_line``.
     """
-    folder = Folder(spark, source)
-    if missing := [day for day in dates if not folder.exists(str(day))]:
-        raise MissingDropError(source, missing)
-    return _dated(read_folders(spark, [f"{folder.path}/{day}" for day in sorted(set(dates))], table))
+    return _dated(read_folders(spark, _drop_folders(spark, source, dates), table))
+
+
+def read_lines(spark: SparkSession, source: str, dates: Sequence[date]) -> DataFrame:
+    """The drops' physical lines, unparsed: ``line``, ``source_file`` and ``snapshot_date``."""
+    text = spark.read.text(_drop_folders(spark, source, dates), lineSep="\n")
+    return _dated(text.selectExpr("value AS line", "_metadata.file_path AS source_file"))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], table: Table) -> DataFrame:
@@ -137,6 +140,13 @@ def restore_drops(lines: DataFrame, target: str) -> None:
                     root.move(f"{partition}/{written}", f"{day}/{file_name}")
 
 
+def _drop_folders(spark: SparkSession, source: str, dates: Sequence[date]) -> list[str]:
+    folder = Folder(spark, source)
+    if missing := [day for day in dates if not folder.exists(str(day))]:
+        raise MissingDropError(source, missing)
+    return [f"{folder.path}/{day}" for day in sorted(set(dates))]
+
+
 def _read_schema(table: Table) -> str:
     return f"{table.source_schema}, {BROKEN_LINE} string"
 

@@ -24,7 +24,8 @@ from lakeconform.runtime import local_frame
 from lakeconform.sources.files import Folder
 
 _COMMITS = "_commits"
-_MARKER = re.compile(r"(?P<folder>(?P<number>\d{9})-[0-9a-f]{32})-(?P<size>\d+)")
+_FOLDER = re.compile(r"(?P<number>\d{9})-[0-9a-f]{32}")
+_MARKER = re.compile(rf"(?P<folder>{_FOLDER.pattern})-(?P<size>\d+)")
 
 
 class UnreadableTableError(OSError):
@@ -74,6 +75,11 @@ class Generations:
     def location(self, generation: Generation) -> str:
         return f"{self.folder.path}/{generation.folder}"
 
+    def locations_below(self, number: int) -> list[str]:
+        """The folders with a lower number, committed or not."""
+        folders = filter(None, map(_FOLDER.fullmatch, self.folder.names()))
+        return [f"{self.folder.path}/{folder[0]}" for folder in folders if int(folder["number"]) < number]
+
 
 class PublishedTable:
     """A table whose content is its latest committed generation.
@@ -122,9 +128,8 @@ class PublishedTable:
         committed = self._generations.committed()
         if not committed:
             return []
-        latest = committed[-1]
-        names = (name for name in self._generations.folder.names() if name[:9].isdigit() and name != latest.folder)
-        return [f"{self.path}/{name}" for name in names if int(name[:9]) <= latest.number]
+        current = self._generations.location(committed[-1])
+        return [folder for folder in self._generations.locations_below(committed[-1].number + 1) if folder != current]
 
     def _is_unborn(self) -> bool:
         """Whether the folder is absent, or holds nothing but attempts at a first generation."""

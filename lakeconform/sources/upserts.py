@@ -37,13 +37,16 @@ class UpsertTable:
         """The number of the latest committed batch, or -1."""
         return max((batch.number for batch in self._batches.committed()), default=-1)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` as the next batch, or as number ``batch``. A number already passed is a replay and is skipped."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, *, unique: bool = False) -> None:
+        """Add ``rows`` as the next batch, or as number ``batch``. A number already passed is a replay and is skipped.
+
+        Pass ``unique`` if there is only one row per key, to spare them a shuffle.
+        """
         last = self.last_batch()
         number = last + 1 if batch is None else batch
         if number <= last:
             return
-        self._batches.commit(self._batches.stage(self._merge(rows), number))
+        self._batches.commit(self._batches.stage(rows if unique else self._merge(rows), number))
         merged, batches = self._parts(number)
         if len(merged) + len(batches) > 2 and _size(batches) >= _size(merged):
             self._merged.commit(self._merged.stage(self.read(), number))
@@ -88,6 +91,12 @@ class UpsertTable:
         after = self._merge(before.unionByName(arrived))
         return union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
 
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a replay of the latest batch need, which may be expired."""
+        merged, _ = self._parts(self.last_batch() - 1)
+        covered = merged[0].number if merged else -1
+        return [*self._merged.locations_below(covered), *self._batches.locations_below(covered + 1)]
+
     def _parts(self, through: int) -> tuple[list[Generation], list[Generation]]:
         """The latest merged copy up to batch ``through``, if there is one, and the batches after it."""
         merged = [copy for copy in self._merged.committed() if copy.number <= through][-1:]

@@ -92,8 +92,10 @@ class DeviceSessions(_UniquePlaysSink):
     def apply(self, batch: DataFrame, number: int) -> None:
         self._moments.upsert(self._signed_plays(batch, number), number)
         changed = self._moments.batch(number)
-        is_first = self._sessions.last_batch() < 0
-        self._sessions.upsert(self._sessionize(changed) if is_first else self._corrections(changed), number)
+        if self._sessions.last_batch() < 0:
+            self._sessions.upsert(self._sessionize(changed), number, unique=True)
+        else:
+            self._sessions.upsert(self._corrections(changed), number)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -133,7 +135,7 @@ class EnrichedPlays(TableSink):
     def apply(self, batch: DataFrame, number: int) -> None:
         plays = events_per_drop(valid_rows(batch, PLAYS), PLAYS)
         enriched = as_of_join(plays, self._timeline, USERS.key, "played_at", slice_width=timedelta(days=1))
-        self._plays.upsert(enriched, number)
+        self._plays.upsert(enriched, number, unique=True)
 
     def read(self) -> DataFrame:
         return self._plays.read().select(SNAPSHOT_DATE, *PLAY_COLUMNS, *VERSION_COLUMNS)

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from lakeconform.cli import main
@@ -37,6 +38,44 @@ def test_mistakes_give_an_exit_code_and_a_message(tmp_path, capsys):
         main(["ingest", "devices", *call[2:]])
 
 
+def test_screening_stops_a_resend_that_would_ruin_its_date(tmp_path, capsys):
+    source = tmp_path / "source"
+    drop = ["plays", "--source", str(source), "--snapshot-date", str(DAY_1), "--out", str(tmp_path / "out")]
+    write_drop(source, DAY_1, [play(number, volume="11") for number in range(10)])
+    assert main(["screen", *drop]) == 0
+    assert "volume" in capsys.readouterr().out
+    assert main(["ingest", *drop]) == 0
+
+    for resend, verdict in (([play(1)], "too_many_lost"), ([""], "too_many_lost"), ([play("?")], "too_many_rejects")):
+        write_drop(source, DAY_1, resend)
+        assert main(["screen", *drop]) == 1
+        assert verdict in capsys.readouterr().out
+    assert main(["screen", *drop, "--max-reject-share", "1", "--max-lost-share", "1"]) == 0
+
+
+@pytest.mark.parametrize(("table", "record"), [("plays", play), ("users", user)])
+def test_verifying_fails_until_a_date_landed_again_is_conformed_again(tmp_path, table, record):
+    source, where = tmp_path / "source", [table, "--out", str(tmp_path / "out")]
+    ingest = ["ingest", *where, "--source", str(source), "--snapshot-date", str(DAY_1)]
+    write_drop(source, DAY_1, [record(1), record("one")])
+    main(ingest)
+    write_drop(source, DAY_1, [record(2), record("two")])
+    main([*ingest, "--stage", "bronze"])
+    assert main(["verify", *where]) == 1
+    main([*ingest, "--stage", "silver"])
+    assert main(["verify", *where, "--snapshot-date", str(DAY_1)]) == 0
+
+
+def test_locating_leads_any_parquet_reader_to_the_current_history(tmp_path, capsys):
+    where = ["users", "--out", str(tmp_path / "out")]
+    for day, plan in ((DAY_1, "solo"), (DAY_2, "duo")):
+        source = write_drop(tmp_path / "source", day, [user(1, plan, str(day))])
+        main(["ingest", *where, "--source", source, "--snapshot-date", str(day)])
+    main(["locate", *where])
+    main(["locate", *where, "--superseded"])
+    assert [pq.read_table(folder).num_rows for folder in capsys.readouterr().out.split()] == [2, 1]
+
+
 def test_list_and_run_jobs(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "daily_listening: For each day" in capsys.readouterr().out

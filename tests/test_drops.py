@@ -11,7 +11,7 @@ from lakeconform.functions.json_lines import is_broken
 from lakeconform.jobs import inputs_sql
 from lakeconform.jobs.inputs import LINES_SCHEMA
 from lakeconform.jobs.loading import export_json_drops, land_plays, land_users
-from lakeconform.reports.quality import key_drift
+from lakeconform.reports.source_schema import key_drift
 from lakeconform.runtime import local_frame
 from lakeconform.sources import drops
 from lakeconform.sources.drops import MissingDropError, delivered_dates, export_drops, read_drops, restore_drops
@@ -27,7 +27,14 @@ LINES = {
     "[]": [],
     "  ": [],
 }
-BROKEN_LINES = ["503", "null", "plain text", '{"email": "x", "coun', '{"email": "x", "country": {"code":', '[{"email": "x"},']
+BROKEN_LINES = [
+    "503",
+    "null",
+    "plain text",
+    '{"email": "x", "coun',
+    '{"email": "x", "country": {"code":',
+    '[{"email": "x"},',
+]
 
 
 def test_every_kind_of_line_lands(spark, tmp_path):

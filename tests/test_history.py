@@ -98,6 +98,26 @@ def test_replay_matches_merging_day_by_day(spark, price_records):
     assert rows(replay.effects(), "snapshot_date", "versions_after") == list(zip(DATES, sizes, strict=True))
 
 
+def test_replay_on_long_histories_matches_merging_day_by_day(spark, crowded):
+    rng = random.Random(4)
+    stored = [(item, rng.choice([None, 1, 2]), minute(n * 10), None, True) for item in range(25) for n in range(70)]
+    extracts = [
+        (item, rng.choice([None, 1, 2]), minute(rng.choice([0, 300, 680]) + rng.randrange(-2, 6) * 5), day)
+        for item in range(1, 30)
+        for day in DATES
+    ]
+    # Each of this item's rows lands in the same position and swallows one more stored version.
+    stored += [(99, n, minute(n), None, True) for n in range(40)]
+    extracts += [(99, 11 + n, minute(10), day) for n, day in enumerate(DATES)]
+
+    days = [[record for record in extracts if record[-1] == day] for day in DATES]
+    incoming, _ = as_frames(spark, stored, extracts)
+    replay = Replay(incoming, brute_force(spark, stored, []), PRICES, DATES, stored_is_short=False)
+    assert_same(replay.history(), brute_force(spark, stored, [], *days))
+    sizes = [brute_force(spark, stored, [], *days[: done + 1]).count() for done in range(len(days))]
+    assert rows(replay.effects(), "snapshot_date", "versions_after") == list(zip(DATES, sizes, strict=True))
+
+
 def test_a_repaired_history_passes_its_audit(spark, price_records):
     _, stored = as_frames(spark, *price_records)
     assert not any(values(audit_history(stored, PRICES), "is_sound"))

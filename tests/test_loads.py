@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from lakeconform import DimensionLoad, EventLoad, ingest, open_load, use_utc
+from lakeconform import DimensionLoad, EventLoad, ingest, open_load, register_views, use_utc
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.jobs import loading, loading_sql
 from lakeconform.jobs.catalog import JOBS
+from lakeconform.jobs.inputs import Inputs
+from lakeconform.operators.audit import damaged_keys
 from lakeconform.plans.catch_up import catch_up
 from lakeconform.plans.loads import LAYERS
 from lakeconform.sources.drops import MissingDropError
@@ -101,7 +103,8 @@ def test_broken_lines_keep_their_text_on_request(spark, source, warehouse):
     cut_off = '{"play_id": "1", "user_'
     load = open_load(spark, PLAYS, warehouse, keep_broken_lines=True)
     load.run(write_drop(source, DAY_1, [play(1), cut_off]), [DAY_1])
-    assert rows(load.quarantine.read(), "broken_line", "reject_reason") == [(cut_off, "invalid required field: play_id")]
+    rejects = rows(load.quarantine.read(), "broken_line", "reject_reason")
+    assert rejects == [(cut_off, "invalid required field: play_id")]
 
 
 @pytest.fixture
@@ -154,6 +157,28 @@ def test_a_damaged_inherited_history_is_continued_in_one_pass(spark, odd_dir):
     assert_same(loading.merge_user_history(spark, odd_dir), run_sql(odd_dir, loading_sql.MERGED_USER_HISTORY))
 
 
+def test_reports_and_sql_run_on_a_loaded_warehouse(spark, odd_dir, warehouse):
+    inputs = Inputs(spark, odd_dir)
+    for table in (PLAYS, USERS):
+        load, dates = open_load(spark, table, warehouse), inputs.landed_dates(table)
+        load.bronze.replace(inputs.bronze(table), dates)
+        load.conform(dates)
+
+    for name in ("daily_listening", "plays_with_user_version", "reject_reason_trend", "stream_latest_plays"):
+        assert_same(JOBS[name](spark, warehouse), JOBS[name](spark, odd_dir))
+    assert all("/silver/" in file for file in JOBS["daily_listening"](spark, warehouse).inputFiles())
+    assert damaged_keys(JOBS["audit_user_history"](spark, warehouse)).isEmpty()
+    assert not damaged_keys(JOBS["audit_user_history"](spark, odd_dir)).isEmpty()
+    register_views(spark, warehouse, USERS)
+    assert_same(spark.sql("SELECT * FROM silver_users"), run_sql(odd_dir, loading_sql.CONFORMED_USERS))
+
+
+def test_each_date_of_a_load_can_have_its_own_ingestion_time(spark, there_and_back, warehouse):
+    load = DimensionLoad(spark, USERS, warehouse)
+    load.land(there_and_back, [DAY_1, DAY_2], {DAY_2: "2025-06-09T12:00+01:00"})
+    assert values(load.bronze.read(), "ingested_at") == [at("2025-06-01"), at("2025-06-09T11:00")]
+
+
 def test_typed_sources_quarantine_their_rejects_too(spark, odd_dir, warehouse):
     loading.conform_declared_feed(spark, odd_dir, warehouse)
     loading.historize_declared_table(spark, odd_dir, warehouse)

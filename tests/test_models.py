@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ from lakeconform.models.plan_change import with_change_probability
 from lakeconform.models.recommendations import recommend
 from lakeconform.models.segments import DAY_PARTS, with_segment
 from lakeconform.runtime import local_frame
-from tests.support import assert_same, rows, run_sql, values
+from tests.support import DAY_1, assert_same, rows, run_sql, values
 
 EXAMPLES = "user_id bigint, plays bigint, versions bigint, changed boolean"
 
@@ -73,21 +74,48 @@ def by_user(pairs):
     return items
 
 
-def test_recommendations_find_held_out_items_far_more_often_than_the_overall_chart(spark):
-    rng = random.Random(2)
-    weights = [1 / rank for rank in range(1, 41)]
-    heard = {user: {user % 6 * 100 + item for item in rng.choices(range(40), weights, k=14)} for user in range(600)}
+def held_out_hits(spark, heard, rng):
+    """How many listeners get their one hidden item from the recommender, and how many from the overall chart."""
     held_out = {user: rng.choice(sorted(items)) for user, items in heard.items()}
     training = [(user, item) for user, items in heard.items() for item in items - {held_out[user]}]
-
-    picks = by_user(rows(recommend(local_frame(spark, training, "user_id bigint, content_id int")), "user_id", "content_id"))
-    chart, known = [item for item, _ in Counter(item for _, item in training).most_common()], by_user(training)
+    recommended = recommend(local_frame(spark, training, "user_id bigint, content_id int"))
+    picks, known = by_user(rows(recommended, "user_id", "content_id")), by_user(training)
+    chart = [item for item, _ in Counter(item for _, item in training).most_common()]
     hits = sum(item in picks[user] for user, item in held_out.items())
     chart_hits = sum(item in [top for top in chart if top not in known[user]][:10] for user, item in held_out.items())
+    return hits, chart_hits
+
+
+def test_recommendations_find_held_out_items_far_more_often_than_the_overall_chart(spark):
+    rng = random.Random(2)
+    weights = [1 / rank for rank in range(1, 41)]
+    heard = {user: {user % 6 * 100 + item for item in rng.choices(range(40), weights, k=14)} for user in range(600)}
+    hits, chart_hits = held_out_hits(spark, heard, rng)
     assert hits > 0.45 * len(heard)
     assert hits > 2 * chart_hits
 
 
+def test_recommendations_beat_the_overall_chart_on_the_sample_tables(spark, medium_dir):
+    heard = by_user(rows(Inputs(spark, medium_dir).unique_plays(), "user_id", "content_id"))
+    regulars = {user: items for user, items in heard.items() if len(items) > 1}
+    hits, chart_hits = held_out_hits(spark, regulars, random.Random(2))
+    assert hits > 1.5 * chart_hits
+
+
+@pytest.mark.parametrize(
+    ("heard", "expected"),
+    [
+        ([(1, 5)], []),
+        ([(1, 5), (2, 5)], []),
+        ([(1, 5), (2, 6)], [(1, 6), (2, 5)]),
+        ([(1, 5), (2, 5), (2, 6)], [(1, 6)]),
+    ],
+)
+def test_recommendations_for_too_few_listeners_to_learn_from(spark, heard, expected):
+    picks = recommend(local_frame(spark, heard, "user_id bigint, content_id int"))
+    assert rows(picks, "user_id", "content_id") == expected
+
+
 def test_every_listener_gets_only_unheard_items_and_as_many_as_are_left(spark, odd_dir, crowded):
     heard = by_user(rows(Inputs(spark, odd_dir).unique_plays(), "user_id", "content_id"))
     catalogue = set().union(*heard.values())
@@ -104,7 +132,13 @@ def drops_after_a_gap(dates):
 
 
 def test_ordinary_drops_are_not_flagged(spark, odd_dir):
-    assert set(values(estimates.detect_abnormal_drops(spark, odd_dir), "is_abnormal")) == {False}
+    # All odd drops draw on the same instants, whereas ordinary events and updates move on with their drop.
+    inputs, days_on = Inputs(spark, odd_dir), F.col("snapshot_date") - F.lit(DAY_1)
+    play_times = {name: F.col(name) + days_on for name in ("played_at", "created_at", "updated_at")}
+    user_times = {"created_at": F.col("created_at") - timedelta(days=1), "updated_at": play_times["updated_at"]}
+    for table, times in ((PLAYS, play_times), (USERS, user_times)):
+        valid = inputs.valid(table).withColumns(times)
+        assert set(values(distribution_shifts(valid, table), "is_abnormal")) == {False}
 
 
 def test_only_the_drop_that_brings_a_missed_days_plays_is_flagged_and_only_for_their_age(spark, medium_dir):

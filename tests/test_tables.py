@@ -1,5 +1,6 @@
 """The three ways of keeping a Parquet table."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -123,3 +124,15 @@ def test_totals_survive_replayed_batches_and_compaction(spark, tmp_path):
     assert rows(totals.read()) == [(None, 6), ("b", 5), ("c", 7)]
     assert rows(totals.read(through=1)) == [(None, 5), ("a", 3), ("b", 4)]
     assert rows(totals.changes(4)) == [("b", 4, -1), ("b", 5, 1)]
+
+
+def test_a_keyed_table_stays_whole_while_its_superseded_folders_are_expired(spark, tmp_path):
+    totals, expired = totals_table(spark, str(tmp_path), "key string", ["amount"]), 0
+    for number in range(6):
+        totals.upsert(local_frame(spark, [("a", 1)], "key string, amount bigint"), number)
+        for folder in totals.superseded():
+            shutil.rmtree(folder)
+            expired += 1
+        assert rows(totals.read()) == [("a", number + 1)]
+        assert rows(totals.changes(number))[-1] == ("a", number + 1, 1)
+    assert expired > 3
