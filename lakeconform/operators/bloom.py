@@ -24,14 +24,17 @@ FILTER_SCHEMA = f"blocks bigint, block bigint, words array<bigint>, {SNAPSHOT_DA
 
 
 def build_filters(rows: DataFrame, keys: Sequence[str], false_positive_rate: float) -> DataFrame:
-    """One filter per drop, sized for that drop's rows, which must be distinct in ``keys``."""
+    """One filter per drop, sized for that drop's rows, which must be distinct in ``keys``.
+
+    The broadcast holds one row per drop.
+    """
     needed = F.greatest(F.col("count") / _keys_per_block(false_positive_rate), F.lit(1))
     blocks = F.pow(2, F.ceil(F.log2(needed))).cast("bigint")
     size_per_date = rows.groupBy(SNAPSHOT_DATE).count().select(SNAPSHOT_DATE, blocks.alias("blocks"))
     bits = _bit_source(keys)
     return (
         rows.join(F.broadcast(size_per_date), SNAPSHOT_DATE)
-        .groupBy("blocks", _block(keys, F.col("blocks")).alias("block"), SNAPSHOT_DATE)
+        .groupBy("blocks", F.pmod(F.xxhash64(*keys), "blocks").alias("block"), SNAPSHOT_DATE)
         .agg(F.array(*(F.bit_or(_mask(bits, word)) for word in range(_WORDS))).alias("words"))
     )
 
@@ -39,27 +42,27 @@ def build_filters(rows: DataFrame, keys: Sequence[str], false_positive_rate: flo
 def screen_against_earlier(rows: DataFrame, filters: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: true for every row whose key is in an earlier drop's filter, and by chance for a few others.
 
-    The smaller filters are repeated up to the size of the largest, so that one join finds a key's block in all of
-    them. What is collected per block is one entry per drop.
+    All filters are laid over one row of slots, about as long as the mean filter: a larger one wraps around and a
+    smaller one is repeated. One join then finds a key's block in all of them. However unequal the drops are, that
+    at most triples the filters, and a slot collects at most two blocks per drop on average.
     """
-    most_blocks = filters.agg(F.max("blocks")).first()[0] or 1
-    per_block = (
-        filters.withColumn("_block", F.explode(F.sequence("block", F.lit(most_blocks - 1), "blocks")))
-        .groupBy("_block")
-        .agg(F.collect_list(F.struct(SNAPSHOT_DATE, "words")).alias("_drops"))
+    mean_blocks = filters.select(SNAPSHOT_DATE, "blocks").distinct().agg(F.avg("blocks")).first()[0] or 1
+    slots = F.lit(2 ** math.ceil(math.log2(mean_blocks)))
+    per_slot = (
+        filters.withColumn("_slot", F.explode(F.sequence(F.pmod("block", slots), slots - 1, "blocks")))
+        .groupBy("_slot")
+        .agg(F.collect_list(F.struct(*filters.columns)).alias("_blocks"))
     )
 
-    def holds_key(drop: Column) -> Column:
-        hits = (drop["words"][word].bitwiseAND(_mask(F.col("_bits"), word)) != 0 for word in range(_WORDS))
-        return reduce(and_, hits, drop[SNAPSHOT_DATE] < F.col(SNAPSHOT_DATE))
-
-    probes = rows.withColumns({"_block": _block(keys, F.lit(most_blocks)), "_bits": _bit_source(keys)})
-    seen = F.coalesce(F.exists("_drops", holds_key), F.lit(False))
-    return probes.join(per_block, "_block", "left").select(*rows.columns, seen.alias(flag))
-
+    def holds_key(block: Column) -> Column:
+        applies = (block[SNAPSHOT_DATE] < F.col(SNAPSHOT_DATE)) & (block["block"] == F.pmod("_hash", block["blocks"]))
+        hits = (block["words"][word].bitwiseAND(_mask(F.col("_bits"), word)) != 0 for word in range(_WORDS))
+        return reduce(and_, hits, applies)
 
-def _block(keys: Sequence[str], blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), blocks)
+    key_hash = F.xxhash64(*keys)
+    probes = rows.withColumns({"_hash": key_hash, "_slot": F.pmod(key_hash, slots), "_bits": _bit_source(keys)})
+    seen = F.coalesce(F.exists("_blocks", holds_key), F.lit(False))
+    return probes.join(per_slot, "_slot", "left").select(*rows.columns, seen.alias(flag))
 
 
 def _bit_source(keys: Sequence[str]) -> Column:

@@ -35,9 +35,10 @@ def extract_changes(extracts: DataFrame, dimension: Dimension, dates: Sequence[d
     """Keys ``added``, ``changed`` or ``missing`` in each drop of ``dates``, compared with the drop before it."""
     by_drop = Window.partitionBy(*dimension.key).orderBy(SNAPSHOT_DATE)
     state = F.struct(*dimension.tracked)
+    was_there = F.lag(SNAPSHOT_DATE).over(by_drop) == F.col("_previous_drop")
     neighbours = _with_calendar(extracts, dates).withColumns(
         {
-            "_before": F.when(F.lag(SNAPSHOT_DATE).over(by_drop) == F.col("_previous_drop"), F.lag(state).over(by_drop)),
+            "_before": F.when(was_there, F.lag(state).over(by_drop)),
             "_stays": F.lead(SNAPSHOT_DATE).over(by_drop).eqNullSafe(F.col("_next_drop")),
         }
     )

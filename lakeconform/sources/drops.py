@@ -21,7 +21,7 @@ LINES_PER_RESTORED_FILE = 250_000
 
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE, "lineSep": "\n"}
 _DATED_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_PLAIN_FILE_NAME = r"^[A-Za-z0-9][\w.-]{0,150}\.json\z"
+_PLAIN_FILE_NAME = r"^[A-Za-z0-9][\w.-]{0,150}\.(json|jsonl|ndjson|txt)\z"
 _EXPORTED_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # One ISO time for all drops of a load, or one per date. A drop without one is stamped with its UTC midnight.

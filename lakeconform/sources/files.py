@@ -37,9 +37,6 @@ class Folder:
         """The bytes stored under a path; 0 if it does not exist."""
         return self._store.getContentSummary(self._at(relative)).getLength() if self.exists(relative) else 0
 
-    def create(self) -> None:
-        self._store.mkdirs(self._at(""))
-
     def mark(self, relative: str) -> None:
         """Create an empty file. Having no content, it is either wholly there or not at all, on every store."""
         self._store.create(self._at(relative), False).close()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.operators.dedup import events_per_drop, order_across_drops, winner_with_totals, with_event_date
+from lakeconform.operators.history import SLICE_WIDTH, is_short
 from lakeconform.operators.sessions import session_sums
 from lakeconform.operators.skew import salted_join
 from lakeconform.operators.temporal import as_of_join, untangled_timeline
@@ -130,11 +131,12 @@ class EnrichedPlays(TableSink):
         super().__init__(spark, path)
         schema = f"{PLAYS.silver_schema}, {USERS.typed_schema('country', 'plan_tier')}, valid_from timestamp"
         self._timeline = materialize(untangled_timeline(versions, USERS.key, VERSION_COLUMNS), "timeline")
+        self._slice_width = None if is_short(self._timeline, USERS) else SLICE_WIDTH
         self._plays = winners_table(spark, f"{path}/plays", schema, [*PLAYS.key, SNAPSHOT_DATE], PLAYS.winner_order)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         plays = events_per_drop(valid_rows(batch, PLAYS), PLAYS)
-        enriched = as_of_join(plays, self._timeline, USERS.key, "played_at", slice_width=timedelta(days=1))
+        enriched = as_of_join(plays, self._timeline, USERS.key, "played_at", slice_width=self._slice_width)
         self._plays.upsert(enriched, number, unique=True)
 
     def read(self) -> DataFrame:

@@ -5,10 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeconform import build_session
-from lakeconform.operators import history, skew
 from tests.odd_tables import write_odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import small_crowds
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +49,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def crowded(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few dozen rows count as a crowd, so that small inputs take the paths meant for hot keys."""
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 12)
-    monkeypatch.setattr(history, "SHORT_HISTORY_VERSIONS", 12)
+def crowded() -> Iterator[None]:
+    with small_crowds():
+        yield

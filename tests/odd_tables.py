@@ -172,7 +172,8 @@ def write_odd_tables(folder: Path, *, seed: int = 1, empty: bool = False) -> str
     columns |= dict.fromkeys(["created_at", "valid_from", "valid_to"], _INSTANT) | {"is_current": pa.bool_()}
     write("user_versions", columns, versions + versions[:30])
 
-    columns = {"request_id": _ID} | dict.fromkeys(["feed", "snapshot_date", "stage", "source_dir", "ingested_at"], _TEXT)
+    arguments = ["feed", "snapshot_date", "stage", "source_dir", "ingested_at"]
+    columns = {"request_id": _ID} | dict.fromkeys(arguments, _TEXT)
     requests = [dict(zip(columns, (number, *request), strict=True)) for number, request in enumerate(_REQUESTS)]
     write("load_requests", columns, requests[::-1])
 

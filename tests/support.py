@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeconform.declarations import Table
+from lakeconform.operators import history, skew
 from lakeconform.runtime import local_frame
 from lakeconform.sources.published import Generation, Generations
 
@@ -111,6 +112,15 @@ def files_under(path: Path | str) -> dict[str, int]:
     return {str(file): file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
 
 
+@contextmanager
+def small_crowds() -> Iterator[None]:
+    """Make a few dozen rows count as a crowd, so that small inputs take the paths meant for hot keys."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_LANE", 12)
+        patch.setattr(history, "SHORT_HISTORY_VERSIONS", 12)
+        yield
+
+
 class Crash(Exception):
     """Stands for the death of the process."""
 

@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeconform.operators import components, skew
 from lakeconform.operators.ranking import first_free_positions, with_position
 from lakeconform.operators.sampling import sample_per_group
 from lakeconform.operators.sessions import session_sums, sessionize
-from lakeconform.operators.skew import LANE, Lanes, salted_join
+from lakeconform.operators.skew import LANE, Lanes, salted_join, with_key_aggregate
 from lakeconform.operators.temporal import as_of_join, untangled_timeline
 from lakeconform.runtime import local_frame
 from tests.support import assert_same, minute, rows, values
@@ -43,6 +44,20 @@ def test_salted_join_equals_a_plain_join(spark, rng, monkeypatch, how):
     assert_same(salted_join(facts, partners, ["key"], how), facts.join(partners, "key", how))
 
 
+def test_a_crowded_key_is_found_and_evenly_spread_from_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 5_000)
+    facts = spark.range(150_000).selectExpr("if(id < 50000, -1, id) AS key", "id")
+    lane_sizes = values(Lanes(facts, ["key"]).spread().groupBy("key", LANE).count(), "count")
+    assert sum(lane_sizes) == 150_000
+    assert max(lane_sizes) < 1.2 * skew.ROWS_PER_LANE
+
+
+def test_a_key_aggregate_equals_a_plain_window(spark, rng):
+    facts = local_frame(spark, [(skewed_key(rng, 60), n) for n in range(400)], "key int, n int")
+    expected = facts.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
+    assert_same(with_key_aggregate(facts, ["key"], "total", F.sum("n")), expected)
+
+
 @pytest.mark.parametrize("slice_width", [None, timedelta(minutes=7)])
 def test_lookups_in_tangled_versions_match_brute_force(spark, rng, slice_width):
     def instant():

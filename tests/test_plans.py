@@ -8,7 +8,8 @@ import pytest
 from lakeconform.jobs.catalog import JOBS
 
 FITTED = {"predict_plan_change", "segment_listeners", "recommend_content", "link_accounts_by_email"}
-LAZY_JOBS = [name for name, job in JOBS.items() if "out" not in inspect.signature(job).parameters and name not in FITTED]
+STORING = {name for name, job in JOBS.items() if "out" in inspect.signature(job).parameters}
+LAZY_JOBS = [name for name in JOBS if name not in FITTED | STORING]
 
 
 @pytest.fixture
@@ -32,7 +33,13 @@ def test_no_python_no_cross_join_and_no_single_task(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("tag_first_failure", 0), ("dedup_events", 1), ("users_as_of", 2), ("user_change_log", 2), ("resent_drop_diff", 2)],
+    [
+        ("tag_first_failure", 0),
+        ("dedup_events", 1),
+        ("users_as_of", 2),
+        ("user_change_log", 2),
+        ("resent_drop_diff", 2),
+    ],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange ") == shuffles
@@ -47,3 +54,12 @@ def test_each_value_is_parsed_once_and_provenance_is_not_read(plan_of):
     plan = plan_of("daily_listening")
     assert len(re.findall(r"try_cast\(played_at", plan)) == 1
     assert "source_file" not in plan
+
+
+@pytest.mark.parametrize("name", ["double_logged_plays", "duplicate_play_conflicts", "listening_sessions"])
+def test_branches_of_a_plan_share_one_scan(spark, odd_dir, crowded, capsys, name):
+    result = JOBS[name](spark, odd_dir)
+    result.collect()
+    result.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan") == 1
