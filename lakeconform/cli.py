@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeconform.declarations import SNAPSHOT_DATE, Table
@@ -39,9 +41,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lakeconform").setLevel(logging.INFO)
     try:
         args.action(build_session(f"lakeconform {args.command}", dict(args.conf)), args)
-    except (CheckFailed, MissingDropError, UnreadableTableError, ValueError) as error:
+    except (AnalysisException, CheckFailed, MissingDropError, UnreadableTableError, ValueError) as error:
         print(f"lakeconform: {error}", file=sys.stderr)
         return 2 if isinstance(error, ValueError) else 1
     return 0
@@ -98,7 +102,9 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    options = {"out": args.out} if "out" in inspect.signature(job).parameters else {}
+    options = {name: value for name in ("out", "dates") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{args.job} takes no {' or '.join(sorted(unknown))}")
     result = job(spark, args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -165,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("data_dir")
     command.add_argument("--out", help="where the job keeps its tables; by default in scratch space")
+    command.add_argument("--snapshot-date", dest="dates", help="the drops for an incremental job to take in", **dates)
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
 

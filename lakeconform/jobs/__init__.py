@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and a folder of input tables (see ``inputs``) and returns a DataFrame.
 
 A job that stores something also takes ``out``, the folder to store it in. By default that is a new folder in the
-session's shared scratch space.
+session's shared scratch space. A job that also takes ``dates`` can be run day by day on the same ``out``, at the cost
+of those drops alone.
 
 Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, written independently as a cross-check.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.functions.clocks import midnight
-from lakeconform.jobs.inputs import Inputs, output_root, per_feed
+from lakeconform.jobs.inputs import Dates, Inputs, output_root, per_feed
 from lakeconform.models.anomalies import distribution_shifts
 from lakeconform.models.completeness import expected_plays
 from lakeconform.models.plan_change import plan_change_examples, with_change_probability
@@ -19,15 +19,17 @@ from lakeconform.operators.bloom import FILTER_SCHEMA, build_filters, screen_aga
 from lakeconform.plans.loads import layer_path
 from lakeconform.reports import sketches
 from lakeconform.runtime import materialize
-from lakeconform.sources.dated import DatedTable
+from lakeconform.sources.dated import DatedTable, of_drops
 
 
-def approx_distinct_listeners(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def approx_distinct_listeners(
+    spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None
+) -> DataFrame:
     """Store a listener sketch per drop and event date, and estimate daily and weekly listeners from those."""
     inputs = Inputs(spark, data_dir)
     path = layer_path(output_root(spark, out), "listener_sketches", PLAYS)
     stored = DatedTable(spark, path, sketches.LISTENER_SKETCH_SCHEMA)
-    stored.replace(sketches.listener_sketches(inputs.silver_plays()), inputs.landed_dates(PLAYS))
+    stored.replace(sketches.listener_sketches(inputs.silver_plays()), inputs.landed_dates(PLAYS, dates))
     return sketches.listener_estimates(stored.read())
 
 
@@ -42,14 +44,15 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_redelivery_screen(
-    spark: SparkSession, data_dir: str, out: str | None = None, false_alarm_rate: float = 0.005
+    spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None, false_alarm_rate: float = 0.005
 ) -> DataFrame:
     """Store a Bloom filter of each drop's play ids, and flag the plays that an earlier drop may hold."""
     inputs = Inputs(spark, data_dir)
-    dates = inputs.landed_dates(PLAYS)
-    ids = materialize(inputs.valid(PLAYS).select(SNAPSHOT_DATE, *PLAYS.key).distinct(), "play-ids")
+    dates = inputs.landed_dates(PLAYS, dates)
+    ids = materialize(of_drops(inputs.valid(PLAYS), dates).select(SNAPSHOT_DATE, *PLAYS.key).distinct(), "play-ids")
     stored = DatedTable(spark, layer_path(output_root(spark, out), "id_filters", PLAYS), FILTER_SCHEMA)
-    stored.replace(build_filters(ids, PLAYS.key, false_alarm_rate / max(len(dates), 1)), dates, regroup=True)
+    rate_per_filter = false_alarm_rate / max(len({*dates, *stored.dates()}), 1)
+    stored.replace(build_filters(ids, PLAYS.key, rate_per_filter), dates, regroup=True)
     return screen_against_earlier(ids, stored.read(), PLAYS.key, "maybe_seen")
 
 

@@ -19,7 +19,7 @@ stand for the tables of the same meaning, and reports on plays start from its st
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,8 @@ from lakeconform.operators.dedup import clean_extracts, events_per_drop, unique_
 from lakeconform.operators.history import merge_history
 from lakeconform.operators.validation import valid_rows
 from lakeconform.runtime import scratch_path, union_all, use_utc
-from lakeconform.sources.dated import drop_dates
-from lakeconform.sources.drops import as_bronze, delivered_dates, restore_drops
+from lakeconform.sources.dated import DatedTable, drop_dates
+from lakeconform.sources.drops import MissingDropError, as_bronze, delivered_dates, restore_drops
 from lakeconform.sources.files import Folder
 from lakeconform.sources.published import current_location
 
@@ -48,6 +48,9 @@ _WAREHOUSE_LAYERS = {
     "user_versions": "silver/users",
 }
 
+# The drops that an incremental job takes in; ``None`` stands for all landed ones.
+type Dates = Sequence[date] | None
+
 
 class Inputs:
     """The tables in ``data_dir`` and the conformed views of them. Opening it puts the session in UTC."""
@@ -71,12 +74,21 @@ class Inputs:
     def bronze(self, table: Table) -> DataFrame:
         return self._spark.read.load(self.bronze_path(table), "parquet", table.bronze_schema)
 
-    def landed_dates(self, table: Table) -> list[date]:
-        return drop_dates(self.bronze(table))
+    def landed_dates(self, table: Table, requested: Dates = None) -> list[date]:
+        """All landed dates in ascending order, or the ``requested`` ones after checking that they are landed."""
+        path = self.bronze_path(table)
+        if self._in_warehouse(f"bronze_{table.name}"):
+            landed = DatedTable(self._spark, path, table.bronze_schema).dates()
+        else:
+            landed = drop_dates(self.bronze(table))
+        if missing := [day for day in requested or () if day not in landed]:
+            raise MissingDropError(path, missing)
+        return landed if requested is None else sorted(set(requested))
 
     def landed_span(self, table: Table) -> tuple[date | None, date | None]:
         """The first and the last landed date."""
-        return tuple(self.bronze(table).agg(F.min(SNAPSHOT_DATE), F.max(SNAPSHOT_DATE)).first())
+        dates = self.landed_dates(table)
+        return min(dates, default=None), max(dates, default=None)
 
     def lines(self, table: Table) -> DataFrame:
         return self.table(_LINE_TABLES[table.name], LINES_SCHEMA)

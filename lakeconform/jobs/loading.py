@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeconform.declarations import Table
 from lakeconform.feeds import DAILY_FEEDS, EVENTS, ORDERS, PLAYS, USERS
 from lakeconform.functions.clocks import event_date
-from lakeconform.jobs.inputs import WHOLE_TABLE_DATE, Inputs, output_root, per_feed
+from lakeconform.jobs.inputs import WHOLE_TABLE_DATE, Dates, Inputs, output_root, per_feed
 from lakeconform.plans.catch_up import catch_up
 from lakeconform.plans.loads import DimensionLoad, EventLoad, Load, open_load
 from lakeconform.plans.requests import check_requests, run_requests
@@ -45,24 +45,24 @@ def land_users(
     return load.bronze.read()
 
 
-def conform_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay all landed plays into Silver and quarantine, and return Silver."""
-    return _conform_landed(spark, data_dir, PLAYS, out).silver.read()
+def conform_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
+    """Replay the landed plays into Silver and quarantine, and return Silver."""
+    return _conform_landed(spark, data_dir, PLAYS, out, dates).silver.read()
 
 
-def conform_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay all landed user extracts in date order, and return the published history."""
-    return _conform_landed(spark, data_dir, USERS, out).silver.read()
+def conform_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
+    """Replay the landed user extracts in date order, and return the published history."""
+    return _conform_landed(spark, data_dir, USERS, out, dates).silver.read()
 
 
-def quarantine_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def quarantine_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
     """Store and return every invalid play record with its raw text, provenance and first failing rule."""
-    return _quarantine(spark, data_dir, PLAYS, out)
+    return _quarantine(spark, data_dir, PLAYS, out, dates)
 
 
-def quarantine_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def quarantine_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
     """Store and return every invalid user record with its raw text, provenance and first failing rule."""
-    return _quarantine(spark, data_dir, USERS, out)
+    return _quarantine(spark, data_dir, USERS, out, dates)
 
 
 def merge_user_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -129,10 +129,10 @@ def export_json_drops(spark: SparkSession, data_dir: str, out: str | None = None
     return read_folders(spark, folders, EVENTS).select(drop_folder, *EVENTS.field_names)
 
 
-def _conform_landed(spark: SparkSession, data_dir: str, table: Table, out: str | None) -> Load:
+def _conform_landed(spark: SparkSession, data_dir: str, table: Table, out: str | None, dates: Dates) -> Load:
     inputs = Inputs(spark, data_dir)
     load = open_load(spark, table, output_root(spark, out))
-    load.conform(inputs.landed_dates(table), inputs.bronze(table))
+    load.conform(inputs.landed_dates(table, dates), inputs.bronze(table))
     return load
 
 
@@ -143,10 +143,10 @@ def _ingest(spark: SparkSession, data_dir: str, table: Table, out: str | None) -
     return load
 
 
-def _quarantine(spark: SparkSession, data_dir: str, table: Table, out: str | None) -> DataFrame:
+def _quarantine(spark: SparkSession, data_dir: str, table: Table, out: str | None, dates: Dates) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     load = open_load(spark, table, output_root(spark, out))
-    load.write_quarantine(inputs.bronze(table), inputs.landed_dates(table))
+    load.write_quarantine(inputs.bronze(table), inputs.landed_dates(table, dates))
     return load.quarantine.read()
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from lakeconform.declarations import EVENT_DATE, SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS
-from lakeconform.jobs.inputs import Inputs, output_root
+from lakeconform.jobs.inputs import Dates, Inputs, output_root
 from lakeconform.operators.dedup import events_per_drop, with_event_date
 from lakeconform.operators.validation import typed_rows, valid_rows
 from lakeconform.plans.derived import latest_events_table, rewrite_by_event_date
 from lakeconform.plans.loads import EventLoad, layer_path
 from lakeconform.plans.restatement import DailyTotals
 from lakeconform.reports import duplicates, listening
-from lakeconform.sources.dated import drop_dates
+from lakeconform.sources.dated import drop_dates, of_drops
 
 
 def type_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,24 +41,26 @@ def resent_drop_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver plays that the resent drops would add, remove or change, before anything is overwritten."""
     inputs = Inputs(spark, data_dir)
     resent = inputs.resent_plays()
-    before = inputs.silver_plays().where(F.col(SNAPSHOT_DATE).isin(drop_dates(resent)))
+    before = of_drops(inputs.silver_plays(), drop_dates(resent))
     return duplicates.silver_diff(before, events_per_drop(valid_rows(resent, PLAYS), PLAYS))
 
 
-def upsert_latest_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def upsert_latest_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
     """Upsert the landed drops into a table with one row per play, and return it."""
-    valid = Inputs(spark, data_dir).valid(PLAYS)
+    valid = of_drops(Inputs(spark, data_dir).valid(PLAYS), dates)
     latest = latest_events_table(spark, layer_path(output_root(spark, out), "latest", PLAYS), PLAYS)
     latest.upsert(with_event_date(valid, PLAYS))
     return latest.read()
 
 
-def compact_plays_by_event_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def compact_plays_by_event_date(
+    spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None
+) -> DataFrame:
     """Store Silver plays, copy them into event-day partitions of few files, and describe each partition."""
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     load = EventLoad(spark, PLAYS, warehouse)
-    load.write_silver(inputs.bronze(PLAYS), inputs.landed_dates(PLAYS))
-    rewritten = rewrite_by_event_date(load.silver.read(), layer_path(warehouse, "by_event_date", PLAYS))
+    load.write_silver(inputs.bronze(PLAYS), inputs.landed_dates(PLAYS, dates))
+    rewritten = rewrite_by_event_date(load.silver.read(), layer_path(warehouse, "by_event_date", PLAYS), dates)
     return (
         rewritten.groupBy(EVENT_DATE, SNAPSHOT_DATE, F.col("_metadata.file_name").alias("file"))
         .agg(*listening.play_totals())

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.jobs.inputs import Inputs, output_root, per_feed
 from lakeconform.operators.replay import Replay
@@ -14,15 +12,14 @@ from lakeconform.operators.validation import rejected_rows
 from lakeconform.plans.loads import EventLoad
 from lakeconform.plans.verification import verify_dates
 from lakeconform.reports import attribution, duplicates, quality, source_schema, users
-from lakeconform.sources.dated import drop_dates
+from lakeconform.sources.dated import drop_dates, of_drops
 
 
 def screen_resent_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each resent drop whether it is fit to replace its date, or would ruin a good day."""
     inputs = Inputs(spark, data_dir)
     resent = inputs.resent_plays()
-    landed = inputs.bronze(PLAYS).where(F.col(SNAPSHOT_DATE).isin(drop_dates(resent)))
-    return quality.screen_drops(resent, landed, PLAYS)
+    return quality.screen_drops(resent, of_drops(inputs.bronze(PLAYS), drop_dates(resent)), PLAYS)
 
 
 def find_stale_play_dates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeconform.declarations import EFFECTIVE_AT, SNAPSHOT_DATE
 from lakeconform.feeds import USERS
 from lakeconform.functions.clocks import midnight
-from lakeconform.jobs.inputs import Inputs, output_root
+from lakeconform.jobs.inputs import Dates, Inputs, output_root
 from lakeconform.plans.derived import CurrentState
 from lakeconform.plans.loads import layer_path
 from lakeconform.reports import users
 from lakeconform.runtime import union_all
+from lakeconform.sources.dated import of_drops
 
 
 def dedup_user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,9 @@ def dedup_user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).user_extracts().select(SNAPSHOT_DATE, *USERS.field_names, EFFECTIVE_AT)
 
 
-def upsert_current_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def upsert_current_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
     """Upsert the landed extracts into a table of each user's freshest row, and return it."""
-    extracts = Inputs(spark, data_dir).user_extracts()
+    extracts = of_drops(Inputs(spark, data_dir).user_extracts(), dates)
     current = CurrentState(spark, layer_path(output_root(spark, out), "latest", USERS), USERS)
     current.apply(extracts)
     return current.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,9 @@ from lakeconform.declarations import (
 )
 from lakeconform.functions.ordering import sort_columns
 from lakeconform.operators.dedup import keep_first, order_across_drops, winner_with_totals
+from lakeconform.sources.dated import DatedTable, of_drops
 from lakeconform.sources.upserts import UpsertTable
 
-MAX_ROWS_PER_FILE = 20_000_000
-
 
 def winners_table(
     spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[Preference]
@@ -67,13 +67,14 @@ class CurrentState:
         return self._table.read().drop(SNAPSHOT_DATE)
 
 
-def rewrite_by_event_date(silver: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by a copy of Silver partitioned by ``event_date``, and return it.
+def rewrite_by_event_date(silver: DataFrame, path: str, drops: Sequence[date] | None = None) -> DataFrame:
+    """Keep a copy of Silver at ``path`` that is partitioned by ``event_date``, and return it.
 
-    Rebalancing gathers a small date into one file and splits a large one, whatever the number of drops behind it.
+    Given the ``drops`` loaded since the last run, only the event dates that these hold or used to hold are
+    rewritten. A small date is gathered into one file and a large one split, whatever the number of drops behind it.
     """
-    writer = silver.hint("rebalance", EVENT_DATE).write
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(
-        path, "overwrite", EVENT_DATE
-    )
-    return silver.sparkSession.read.schema(silver.schema).parquet(path)
+    copy = DatedTable(silver.sparkSession, path, silver.schema.toNullable().toDDL(), by=EVENT_DATE)
+    touched = of_drops(silver.unionByName(copy.read()), drops).select(EVENT_DATE).distinct()
+    # One value per calendar day, as text because an event's date may lie outside the years that Python knows.
+    copy.replace(silver, [row[0] for row in touched.select(F.col(EVENT_DATE).cast("string")).collect()], regroup=True)
+    return copy.read()

@@ -26,7 +26,7 @@ from lakeconform.operators.history import is_short, merge_history
 from lakeconform.operators.replay import MAX_DROPS_ON_LONG_HISTORY, Replay
 from lakeconform.operators.validation import rejected_rows, valid_rows
 from lakeconform.runtime import concurrently, local_frame, require_utc, union_all
-from lakeconform.sources.dated import DatedTable
+from lakeconform.sources.dated import DatedTable, of_drops
 from lakeconform.sources.drops import BROKEN_LINE, IngestionTime, as_bronze, check_ingestion_time, read_drops
 from lakeconform.sources.published import PublishedTable
 
@@ -84,7 +84,7 @@ class Load(ABC):
     def conform(self, dates: Sequence[date], bronze: DataFrame | None = None) -> CountSilver:
         """Write Silver and quarantine for ``dates``, from this warehouse's Bronze or from one kept elsewhere."""
         dates = sorted(set(dates))
-        landed = self.bronze.read(dates) if bronze is None else bronze.where(F.col(SNAPSHOT_DATE).isin(*dates))
+        landed = self.bronze.read(dates) if bronze is None else of_drops(bronze, dates)
         count_silver, _ = concurrently(
             self.spark, lambda: self.write_silver(landed, dates), lambda: self.write_quarantine(landed, dates)
         )
@@ -163,7 +163,7 @@ class DimensionLoad(Load):
         return [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY if self.table.full_extract else 1)]
 
     def _merge(self, extracts: DataFrame, dates: Sequence[date], short: bool) -> CountSilver:
-        extracts, stored = extracts.where(F.col(SNAPSHOT_DATE).isin(*dates)), self.silver.read_if_present()
+        extracts, stored = of_drops(extracts, dates), self.silver.read_if_present()
         if len(dates) > 1:
             replay = Replay(extracts, stored, self.table, dates, stored_is_short=short)
             self.silver.publish(replay.history())

@@ -14,7 +14,7 @@ from lakeconform.functions.ordering import ranked_row
 from lakeconform.operators.dedup import order_across_drops
 from lakeconform.plans.derived import latest_events_table, winners_table
 from lakeconform.runtime import union_all
-from lakeconform.sources.dated import DatedTable
+from lakeconform.sources.dated import DatedTable, of_drops
 
 _TOTALS_SCHEMA = f"{SNAPSHOT_DATE} date, {EVENT_DATE} date, plays bigint, total_ms bigint"
 
@@ -38,9 +38,9 @@ class DailyTotals:
         if not pending:
             return
         batch = max(pending).toordinal()
-        arrived = silver.where(F.col(SNAPSHOT_DATE).isin(*pending))
+        arrived = of_drops(silver, pending)
         known = self._plays.lookup(arrived.select(*PLAYS.key))
-        changes = _changes_per_drop(known.unionByName(arrived)).where(F.col(SNAPSHOT_DATE).isin(*pending))
+        changes = of_drops(_changes_per_drop(known.unionByName(arrived)), pending)
         self.log.replace(_with_totals(changes, self._totals.read(through=applied)), pending, regroup=True)
         self._totals.upsert(self.log.read(pending), batch)
         self._plays.upsert(arrived, batch)

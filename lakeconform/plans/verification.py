@@ -16,6 +16,7 @@ from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.operators.validation import rejected_rows
 from lakeconform.plans.loads import EventLoad, Load
 from lakeconform.runtime import union_all
+from lakeconform.sources.dated import of_drops
 
 
 def verify_dates(load: Load, dates: Sequence[date] | None = None) -> DataFrame:
@@ -29,12 +30,10 @@ def verify_dates(load: Load, dates: Sequence[date] | None = None) -> DataFrame:
     if isinstance(load, EventLoad):
         layers["silver"] = (load.silver.read(), load.conformed(landed))
     hashes = union_all(
-        _hashes(rows.select(*stored.columns), side).withColumn("layer", F.lit(layer))
+        _hashes(of_drops(rows, dates).select(*stored.columns), side).withColumn("layer", F.lit(layer))
         for layer, (stored, implied) in layers.items()
         for side, rows in (("stored", stored), ("implied", implied))
     )
-    if dates is not None:
-        hashes = hashes.where(F.col(SNAPSHOT_DATE).isin(*dates))
     return hashes.groupBy("layer", SNAPSHOT_DATE).agg(
         F.count("stored").alias("stored_rows"),
         F.count("implied").alias("implied_rows"),

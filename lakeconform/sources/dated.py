@@ -1,7 +1,8 @@
-"""Parquet tables with one partition per drop, in which a re-run replaces exactly its own dates."""
+"""Parquet tables with one partition per date, in which a re-run replaces exactly its own dates."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +15,9 @@ from lakeconform.runtime import local_frame
 from lakeconform.sources.drops import MissingDropError
 from lakeconform.sources.files import Folder
 
-_PARTITION_PREFIX = f"{SNAPSHOT_DATE}="
+MAX_ROWS_PER_FILE = 20_000_000
+
+_log = logging.getLogger(__name__)
 
 
 def drop_dates(rows: DataFrame) -> list[date]:
@@ -22,20 +25,26 @@ def drop_dates(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(SNAPSHOT_DATE).distinct().collect())
 
 
+def of_drops(rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
+    """The rows of the drops on ``dates``, or all rows if that is ``None``."""
+    return rows if dates is None else rows.where(F.col(SNAPSHOT_DATE).isin(*dates))
+
+
 class DatedTable:
-    """A table under ``path``, partitioned by ``snapshot_date``. It is read with ``schema``, never by inference."""
+    """A table under ``path``, partitioned by the date column ``by``. It is read with ``schema``, never by inference."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str = SNAPSHOT_DATE) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._struct = StructType.fromDDL(schema)
+        self._by = by
         self.path = self._folder.path
         self.schema = schema
 
     def dates(self) -> list[date]:
         """The stored dates in ascending order, those without rows included. Costs one folder listing."""
-        names = (name for name in self._folder.names() if name.startswith(_PARTITION_PREFIX))
-        return [date.fromisoformat(name.removeprefix(_PARTITION_PREFIX)) for name in names]
+        partitions = (name.partition("=") for name in self._folder.names())
+        return [date.fromisoformat(day) for column, _, day in partitions if column == self._by]
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The whole table, which is empty until it is first written, or the given stored dates.
@@ -44,7 +53,7 @@ class DatedTable:
         """
         if dates is None:
             paths = [self.path] if self._folder.exists() else []
-        elif missing := [day for day in dates if not self._folder.exists(f"{_PARTITION_PREFIX}{day}")]:
+        elif missing := [day for day in dates if not self._folder.exists(f"{self._by}={day}")]:
             raise MissingDropError(self.path, missing)
         else:
             paths = [self._partition(day) for day in sorted(set(dates))]
@@ -53,21 +62,27 @@ class DatedTable:
         reader = self._spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self._struct.names)
 
-    def replace(self, rows: DataFrame, dates: Sequence[date], *, regroup: bool = False) -> None:
+    def replace(self, rows: DataFrame, dates: Sequence[date | str], *, regroup: bool = False) -> None:
         """Make ``rows`` the whole content of ``dates``, leaving the files of all other dates untouched.
 
         Dynamic overwrite skips a date without new rows, which would keep stale ones alive, so such a date is
         written again as an empty partition. ``regroup`` spends a shuffle on getting few, well-sized files; use it
         when each task holds a thin share of a date.
         """
-        rows = rows.select(*self._struct.names).to(self._struct).where(F.col(SNAPSHOT_DATE).isin(*dates))
+        days = set(map(str, dates))
+        wanted = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        rows = rows.select(*self._struct.names).to(self._struct).where(f"{self._by} IN ({wanted})")
         if regroup:
-            rows = rows.hint("rebalance", SNAPSHOT_DATE)
+            rows = rows.hint("rebalance", self._by)
         written = Observation()
-        writer = rows.observe(written, F.collect_set(SNAPSHOT_DATE).alias("dates")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", SNAPSHOT_DATE)
-        for day in set(dates) - set(written.get["dates"]):
-            rows.drop(SNAPSHOT_DATE).limit(0).write.parquet(self._partition(day), "overwrite")
-
-    def _partition(self, day: date) -> str:
-        return f"{self.path}/{_PARTITION_PREFIX}{day}"
+        observed = rows.observe(
+            written, F.collect_set(self._by).cast("array<string>").alias("days"), F.count("*").alias("rows")
+        )
+        writer = observed.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer.parquet(self.path, "overwrite", self._by)
+        for day in days - set(written.get["days"]):
+            rows.drop(self._by).limit(0).write.parquet(self._partition(day), "overwrite")
+        _log.info("Replaced %d date(s) of %s by %d rows", len(days), self.path, written.get["rows"])
+
+    def _partition(self, day: date | str) -> str:
+        return f"{self.path}/{self._by}={day}"

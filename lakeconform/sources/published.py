@@ -11,6 +11,7 @@ object stores, and a job can read one generation while it writes the next. A tab
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -27,6 +28,8 @@ _COMMITS = "_commits"
 _FOLDER = re.compile(r"(?P<number>\d{9})-[0-9a-f]{32}")
 _MARKER = re.compile(rf"(?P<folder>{_FOLDER.pattern})-(?P<size>\d+)")
 
+_log = logging.getLogger(__name__)
+
 
 class UnreadableTableError(OSError):
     """A table exists but has lost data. Taking it for an empty one would silently restart its history."""
@@ -62,6 +65,7 @@ class Generations:
         if any(generation.number >= staged.number for generation in self.committed()):
             raise FileExistsError(f"another writer committed generation {staged.number} of {self.folder.path}")
         self.folder.mark(f"{_COMMITS}/{staged.folder}-{staged.size}")
+        _log.info("Committed %s, %d bytes", self.location(staged), staged.size)
 
     def read(self, generations: Sequence[Generation]) -> DataFrame:
         """The rows of ``generations``, after checking that each still has the size it was committed with."""

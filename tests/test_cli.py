@@ -34,6 +34,8 @@ def test_mistakes_give_an_exit_code_and_a_message(tmp_path, capsys):
     assert main(call) == 2
     assert main([*call, "--stage", "silver"]) == 1
     assert "holds no drop for 2025-06-01" in capsys.readouterr().err
+    assert main(["inspect", str(tmp_path / "nowhere")]) == 1
+    assert main(["run", "daily_listening", str(tmp_path), "--snapshot-date", str(DAY_1)]) == 2
     with pytest.raises(SystemExit):
         main(["ingest", "devices", *call[2:]])
 

@@ -1,20 +1,33 @@
 """Tables maintained drop by drop end up as if all drops had come at once."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.jobs import plays_sql, users_sql
+from lakeconform.jobs.catalog import JOBS
 from lakeconform.jobs.inputs import Inputs
 from lakeconform.jobs.plays import compact_plays_by_event_date
-from lakeconform.plans.derived import CurrentState, latest_events_table
+from lakeconform.operators.dedup import events_per_drop
+from lakeconform.operators.validation import valid_rows
+from lakeconform.plans.derived import CurrentState, latest_events_table, rewrite_by_event_date
 from lakeconform.plans.restatement import DailyTotals
 from lakeconform.reports.listening import play_totals
-from tests.support import Crash, assert_same, crash_at_commit, run_sql, values
-
-
-def of_days(rows, days):
-    return rows.where(F.col("snapshot_date").isin(days))
+from lakeconform.runtime import local_frame
+from lakeconform.sources.dated import of_drops
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    Crash,
+    assert_same,
+    bronze,
+    crash_at_commit,
+    files_under,
+    play,
+    rows,
+    run_sql,
+    values,
+)
 
 
 def shuffled_and_repeated(dates):
@@ -25,7 +38,7 @@ def test_latest_plays_ignore_the_order_and_repetition_of_drops(spark, odd_dir, t
     inputs = Inputs(spark, odd_dir)
     latest = latest_events_table(spark, str(tmp_path), PLAYS)
     for days in shuffled_and_repeated(inputs.landed_dates(PLAYS)):
-        latest.upsert(of_days(inputs.silver_plays(), days))
+        latest.upsert(of_drops(inputs.silver_plays(), days))
     assert_same(latest.read(), run_sql(odd_dir, plays_sql.LATEST_PLAYS))
 
 
@@ -33,7 +46,7 @@ def test_current_users_ignore_the_order_and_repetition_of_drops(spark, odd_dir,
     inputs = Inputs(spark, odd_dir)
     current = CurrentState(spark, str(tmp_path), USERS)
     for days in shuffled_and_repeated(inputs.landed_dates(USERS)):
-        current.apply(of_days(inputs.user_extracts(), days))
+        current.apply(of_drops(inputs.user_extracts(), days))
     assert_same(current.read(), run_sql(odd_dir, users_sql.CURRENT_USERS))
 
 
@@ -56,3 +69,39 @@ def test_a_small_event_date_gets_one_file_however_many_drops_fed_it(spark, odd_d
     partitions = compact_plays_by_event_date(spark, odd_dir)
     assert_same(partitions.drop("data_files"), run_sql(odd_dir, plays_sql.EVENT_DATE_PARTITIONS))
     assert set(values(partitions, "data_files")) == {1}
+
+
+def test_a_resent_drop_rewrites_only_the_event_dates_that_it_holds_or_held(spark, tmp_path):
+    def rewrite(resent_event_date, drops):
+        records = [(1, DAY_1, DAY_1), (2, DAY_2, DAY_2), (3, resent_event_date, DAY_3)]
+        silver = local_frame(spark, records, "play_id bigint, event_date date, snapshot_date date")
+        assert_same(rewrite_by_event_date(silver, str(tmp_path), drops), silver)
+        return files_under(tmp_path / f"event_date={DAY_1}")
+
+    assert rewrite(DAY_3, None) == rewrite(DAY_2, [DAY_3])
+
+
+def test_event_dates_at_the_ends_of_time_get_their_partitions(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+02:00", "1582-10-10", "9999-12-31T23:00:00-05:00"]
+    landed = bronze(spark, PLAYS, [play(number, played_at=time) for number, time in enumerate(times)])
+    silver = events_per_drop(valid_rows(landed, PLAYS), PLAYS)
+    for _ in range(2):
+        days = rewrite_by_event_date(silver, str(tmp_path)).selectExpr("play_id", "string(event_date)")
+        assert rows(days) == [(0, "0000-12-31"), (1, "1582-10-10"), (2, "+10000-01-01")]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "conform_users",
+        "quarantine_plays",
+        "upsert_latest_plays",
+        "upsert_current_users",
+        "compact_plays_by_event_date",
+        "approx_distinct_listeners",
+    ],
+)
+def test_a_job_run_in_instalments_ends_like_one_run_for_all_dates(spark, odd_dir, tmp_path, name):
+    dates = Inputs(spark, odd_dir).landed_dates(PLAYS)
+    JOBS[name](spark, odd_dir, str(tmp_path), dates[:4])
+    assert_same(JOBS[name](spark, odd_dir, str(tmp_path), dates[4:]), JOBS[name](spark, odd_dir))

@@ -1,6 +1,7 @@
 """Reading and writing JSON drops. The corrupted lines are made up for the tests."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,14 @@ from lakeconform.jobs.loading import export_json_drops, land_plays, land_users
 from lakeconform.reports.source_schema import key_drift
 from lakeconform.runtime import local_frame
 from lakeconform.sources import drops
-from lakeconform.sources.drops import MissingDropError, delivered_dates, export_drops, read_drops, restore_drops
+from lakeconform.sources.drops import (
+    MissingDropError,
+    delivered_dates,
+    export_drops,
+    read_drops,
+    read_lines,
+    restore_drops,
+)
 from tests.support import DAY_1, DAY_2, assert_same, rows, run_sql, values, write_drop
 
 LINES = {
@@ -59,6 +67,33 @@ def test_key_drift_counts_repeated_keys_once_and_skips_what_is_no_record(spark):
     assert rows(key_drift(lines, USERS)) == [(DAY_1, "email", "declared", 2, 0, 1), (DAY_1, "x", "undeclared", 1, 0, 1)]
 
 
+def test_lines_cut_off_anywhere_are_read_as_pythons_parser_reads_them(spark, tmp_path):
+    whole = [
+        '\t{"user_id": -1.5e3, "email": "\\"é\\\\", "country": {"名": ["🎵", null]}, "x": NaN, "plan_tier": ""} ',
+        '[{"email": "a", "": [{"email": "b"}]}, {}, {"\\u0065mail": "\'c\'", "country": false}]',
+        '"bare text"',
+    ]
+    lines = sorted({line[:end] for line in whole for end in range(len(line) + 1)})
+    records, broken = [], []
+    for line in filter(str.strip, lines):
+        try:
+            value = json.loads(line)
+        except ValueError:
+            value = None
+        records += value if isinstance(value, list) else [value] if isinstance(value, dict) else []
+        broken += [] if isinstance(value, list | dict) else [line]
+
+    landed = read_drops(spark, write_drop(tmp_path, DAY_1, lines), [DAY_1], USERS)
+    assert Counter(rows(landed, "email", "broken_line")) == Counter(
+        [(record.get("email"), None) for record in records] + [(None, line) for line in broken]
+    )
+    assert set(values(landed, "country")) == {None, "false", '{"名": ["🎵", null]}'}
+    archive = read_lines(spark, str(tmp_path), [DAY_1])
+    assert values(archive.where(is_broken(F.col("line"))), "line") == broken
+    keys = Counter(key for record in records for key in record)
+    assert dict(rows(key_drift(archive, USERS), "json_key", "records")) == keys
+
+
 def test_only_dated_folders_are_drops(spark, tmp_path):
     for name in ("2025-06-01", "20250602", "2025-02-30", "undated"):
         (tmp_path / name).mkdir()

@@ -1,11 +1,12 @@
 import shutil
 import time
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from lakeconform import DimensionLoad, EventLoad, ingest, open_load, register_views, use_utc
+from lakeconform import DimensionLoad, EventLoad, Field, ingest, open_load, register_views, use_utc
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.jobs import loading, loading_sql
 from lakeconform.jobs.catalog import JOBS
@@ -173,6 +174,16 @@ def test_reports_and_sql_run_on_a_loaded_warehouse(spark, odd_dir, warehouse):
     assert_same(spark.sql("SELECT * FROM silver_users"), run_sql(odd_dir, loading_sql.CONFORMED_USERS))
 
 
+def test_a_field_declared_later_is_null_in_what_was_loaded_before(spark, source, warehouse):
+    ingest(spark, USERS, write_drop(source, DAY_1, [user(1)]), DAY_1, warehouse)
+    language = Field("language", "string", required=False)
+    wider = replace(USERS, fields=(*USERS.fields, language), tracked=(*USERS.tracked, language.name))
+    write_drop(source, DAY_2, [user(1, updated_at=str(DAY_2), language="mi")])
+    load = ingest(spark, wider, str(source), DAY_2, warehouse)
+    assert values(load.bronze.read(), "language") == [None, "mi"]
+    assert rows(load.silver.read(), "language", "is_current") == [(None, False), ("mi", True)]
+
+
 def test_each_date_of_a_load_can_have_its_own_ingestion_time(spark, there_and_back, warehouse):
     load = DimensionLoad(spark, USERS, warehouse)
     load.land(there_and_back, [DAY_1, DAY_2], {DAY_2: "2025-06-09T12:00+01:00"})
