@@ -89,8 +89,8 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.superseded:
         print(current_location(spark, load.silver.path))
     elif isinstance(load, DimensionLoad):
-        for folder in load.silver.superseded():
-            print(folder)
+        for path in load.silver.superseded():
+            print(path)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--snapshot-date", help="by default, every date", **dates)
 
     command = add_table_command("locate", _locate, "print the plain Parquet folder that holds a table's Silver")
-    command.add_argument("--superseded", action="store_true", help="list the folders that may be expired instead")
+    command.add_argument("--superseded", action="store_true", help="list the paths that may be expired instead")
 
     command = add_command("inspect", _inspect, "show a layer's columns, first rows and counts")
     command.add_argument("layer", nargs="?", default="silver", help="bronze, quarantine, silver, or a table's path")

@@ -56,7 +56,8 @@ def run_requests(requests: DataFrame, loads: Sequence[Load], sources: Mapping[st
     checked = check_requests(requests, [load.table.name for load in loads], "source_dir")
 
     def work_off(load: Load) -> list[tuple]:
-        # The stamp travels as text, because a Python datetime would pass through the machine's time zone.
+        # Each collected row starts a load, so a queue is as short as a list of commands. The stamp travels as text,
+        # because a Python datetime would pass through the machine's time zone.
         queue = checked.where(F.col("feed") == load.table.name).select(
             "request_id", "stage", "source_dir", SNAPSHOT_DATE, F.col("ingested_at").cast("string")
         )

@@ -79,10 +79,11 @@ class Generations:
     def location(self, generation: Generation) -> str:
         return f"{self.folder.path}/{generation.folder}"
 
-    def locations_below(self, number: int) -> list[str]:
-        """The folders with a lower number, committed or not."""
-        folders = filter(None, map(_FOLDER.fullmatch, self.folder.names()))
-        return [f"{self.folder.path}/{folder[0]}" for folder in folders if int(folder["number"]) < number]
+    def paths_below(self, number: int) -> list[str]:
+        """The folders with a lower number, committed or not, and their markers."""
+        names = [*self.folder.names(), *(f"{_COMMITS}/{name}" for name in self.folder.names(_COMMITS))]
+        numbered = ((name, _FOLDER.match(name.removeprefix(f"{_COMMITS}/"))) for name in names)
+        return [f"{self.folder.path}/{name}" for name, match in numbered if match and int(match["number"]) < number]
 
 
 class PublishedTable:
@@ -128,12 +129,12 @@ class PublishedTable:
         self._generations.commit(staged)
 
     def superseded(self) -> list[str]:
-        """The folders of older generations and failed attempts, which a retention policy may expire."""
+        """The paths of older generations and failed attempts, which a retention policy may expire."""
         committed = self._generations.committed()
         if not committed:
             return []
-        current = self._generations.location(committed[-1])
-        return [folder for folder in self._generations.locations_below(committed[-1].number + 1) if folder != current]
+        latest = committed[-1]
+        return [path for path in self._generations.paths_below(latest.number + 1) if latest.folder not in path]
 
     def _is_unborn(self) -> bool:
         """Whether the folder is absent, or holds nothing but attempts at a first generation."""

@@ -17,7 +17,10 @@ from pyspark.sql.types import StructType
 from lakeconform.runtime import union_all
 from lakeconform.sources.published import Generation, Generations
 
-Transform = Callable[[DataFrame], DataFrame]
+# However small they are, this many batches are merged too, so that a read never has more folders to open.
+MAX_UNMERGED_BATCHES = 500
+
+type Transform = Callable[[DataFrame], DataFrame]
 
 
 class UpsertTable:
@@ -48,7 +51,8 @@ class UpsertTable:
             return
         self._batches.commit(self._batches.stage(rows if unique else self._merge(rows), number))
         merged, batches = self._parts(number)
-        if len(merged) + len(batches) > 2 and _size(batches) >= _size(merged):
+        outweighed = len(merged) + len(batches) > 2 and _size(batches) >= _size(merged)
+        if outweighed or len(batches) >= MAX_UNMERGED_BATCHES:
             self._merged.commit(self._merged.stage(self.read(), number))
 
     def read(self, *, through: int | None = None, only: Transform | None = None) -> DataFrame:
@@ -92,10 +96,10 @@ class UpsertTable:
         return union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
 
     def superseded(self) -> list[str]:
-        """The folders that neither readers nor a replay of the latest batch need, which may be expired."""
+        """The paths that neither readers nor a replay of the latest batch need, which may be expired."""
         merged, _ = self._parts(self.last_batch() - 1)
         covered = merged[0].number if merged else -1
-        return [*self._merged.locations_below(covered), *self._batches.locations_below(covered + 1)]
+        return [*self._merged.paths_below(covered), *self._batches.paths_below(covered + 1)]
 
     def _parts(self, through: int) -> tuple[list[Generation], list[Generation]]:
         """The latest merged copy up to batch ``through``, if there is one, and the batches after it."""

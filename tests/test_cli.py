@@ -75,7 +75,9 @@ def test_locating_leads_any_parquet_reader_to_the_current_history(tmp_path, caps
         main(["ingest", *where, "--source", source, "--snapshot-date", str(day)])
     main(["locate", *where])
     main(["locate", *where, "--superseded"])
-    assert [pq.read_table(folder).num_rows for folder in capsys.readouterr().out.split()] == [2, 1]
+    current, superseded, its_marker = capsys.readouterr().out.split()
+    assert (pq.read_table(current).num_rows, pq.read_table(superseded).num_rows) == (2, 1)
+    assert "/_commits/000000001-" in its_marker
 
 
 def test_list_and_run_jobs(spark, odd_dir, tmp_path, capsys):

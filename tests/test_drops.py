@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeconform.feeds import PLAYS, USERS
-from lakeconform.functions.json_lines import is_broken
 from lakeconform.jobs import inputs_sql
 from lakeconform.jobs.inputs import LINES_SCHEMA
 from lakeconform.jobs.loading import export_json_drops, land_plays, land_users
+from lakeconform.operators.json_lines import is_broken
 from lakeconform.reports.source_schema import key_drift
 from lakeconform.runtime import local_frame
 from lakeconform.sources import drops

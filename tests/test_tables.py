@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lakeconform.runtime import local_frame
+from lakeconform.sources import upserts
 from lakeconform.sources.dated import DatedTable
 from lakeconform.sources.drops import MissingDropError
 from lakeconform.sources.published import PublishedTable, UnreadableTableError, current_location
@@ -25,6 +26,16 @@ def failing(rows):
     return rows.repartition(2).withColumn("n", F.raise_error("lost executor").cast("int"))
 
 
+def expire(table):
+    paths = table.superseded()
+    for path in map(Path, paths):
+        if path.is_dir():
+            shutil.rmtree(path)
+        else:
+            path.unlink()
+    return len(paths)
+
+
 @pytest.fixture
 def dated(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "table"), DATED)
@@ -84,8 +95,10 @@ def test_a_stop_during_or_after_the_write_shows_nothing(spark, published):
 
     published.publish(numbers(spark, 4))
     assert values(published.read(), "n") == [4]
-    folders = {str(folder) for folder in Path(published.path).glob("0*")}
-    assert set(published.superseded()) == folders - {current_location(spark, published.path)}
+    expire(published)
+    assert list(map(str, Path(published.path).glob("0*"))) == [current_location(spark, published.path)]
+    assert len(list(Path(published.path).glob("_commits/0*"))) == 1
+    assert values(published.read(), "n") == [4]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, published):
@@ -130,9 +143,16 @@ def test_a_keyed_table_stays_whole_while_its_superseded_folders_are_expired(spar
     totals, expired = totals_table(spark, str(tmp_path), "key string", ["amount"]), 0
     for number in range(6):
         totals.upsert(local_frame(spark, [("a", 1)], "key string, amount bigint"), number)
-        for folder in totals.superseded():
-            shutil.rmtree(folder)
-            expired += 1
+        expired += expire(totals)
         assert rows(totals.read()) == [("a", number + 1)]
         assert rows(totals.changes(number))[-1] == ("a", number + 1, 1)
-    assert expired > 3
+    assert expired > 6
+
+
+def test_small_batches_do_not_pile_up_on_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_UNMERGED_BATCHES", 3)
+    totals = totals_table(spark, str(tmp_path), "key bigint", ["amount"])
+    for size in (50_000, *[1] * 7):
+        totals.upsert(spark.range(size).selectExpr("id AS key", "1 AS amount"))
+        assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 3
+    assert rows(totals.read().where("amount > 1")) == [(0, 8)]
