@@ -38,8 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0 on success, 1 if data is missing, damaged or unfit, and 2 for a bad argument."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        summaries = (f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+        print(inspect.getdoc(JOBS[args.job]) if args.job else "\n".join(summaries))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lakeconform").setLevel(logging.INFO)
@@ -175,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
 
-    commands.add_parser("jobs", help="list the ready-made jobs")
+    command = commands.add_parser("jobs", help="list the ready-made jobs, or describe one")
+    command.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     return parser
 
 

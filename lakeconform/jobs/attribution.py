@@ -12,7 +12,11 @@ from lakeconform.sources.published import PublishedTable
 
 
 def plays_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with its user's country and plan as they were when it was played."""
+    """Each play with its user's country and plan as they were when it was played.
+
+    Joining the current user row instead would rewrite the past at every change. A play without a version is kept,
+    with nulls.
+    """
     inputs = Inputs(spark, data_dir)
     return attribution.with_user_version(inputs.unique_plays(), inputs.user_history())
 
@@ -24,13 +28,19 @@ def orphan_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_play_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays whose plan or country, as known on arrival, was overturned by later user extracts."""
+    """Plays whose plan or country, as known on arrival, was overturned by later user extracts.
+
+    These are the plays for which a report made on the day of arrival was wrong.
+    """
     inputs = Inputs(spark, data_dir)
     return attribution.overturned_attributions(inputs.silver_plays(), inputs.user_extracts())
 
 
 def listening_by_plan_country(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish and return daily listening by the plan and country in force at play time."""
+    """Publish and return daily listening by the plan and country in force at play time.
+
+    Plays without a user version form a group of their own, so the totals add up to all unique plays.
+    """
     inputs = Inputs(spark, data_dir)
     totals = attribution.totals_by_plan_and_country(inputs.unique_plays(), inputs.user_history())
     path = layer_path(output_root(spark, out), "by_plan_country", PLAYS)
@@ -40,6 +50,9 @@ def listening_by_plan_country(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users of each sign-up day listen on each later day."""
+    """How many users of each sign-up day listen on each later day.
+
+    ``retention`` is their share of everyone who signed up that day, whether or not they ever listened.
+    """
     inputs = Inputs(spark, data_dir)
     return listening.cohort_retention(inputs.unique_plays(), inputs.user_extracts())

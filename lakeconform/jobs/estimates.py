@@ -25,7 +25,10 @@ from lakeconform.sources.dated import DatedTable, of_drops
 def approx_distinct_listeners(
     spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Store a listener sketch per drop and event date, and estimate daily and weekly listeners from those."""
+    """Store a listener sketch per drop and event date, and estimate daily and weekly listeners from those.
+
+    Sketches can be merged, so late plays update a past week without its plays being read again.
+    """
     inputs = Inputs(spark, data_dir)
     path = layer_path(output_root(spark, out), "listener_sketches", PLAYS)
     stored = DatedTable(spark, path, sketches.LISTENER_SKETCH_SCHEMA)
@@ -34,19 +37,28 @@ def approx_distinct_listeners(
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per drop how long the source takes to record a play."""
+    """Estimate per drop how long the source takes to record a play.
+
+    The median and the 90th, 95th and 99th percentile, in microseconds, show what lateness to expect.
+    """
     return sketches.delay_quantiles(Inputs(spark, data_dir).silver_plays())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, items and devices that are each on 1% or more of the valid play records."""
+    """The users, items and devices that are each on 1% or more of the valid play records.
+
+    Some just below that share are listed too. Such keys are often bots or defaults, and they skew joins.
+    """
     return sketches.hot_keys(Inputs(spark, data_dir).valid(PLAYS), ["user_id", "content_id", "device_id"])
 
 
 def approx_redelivery_screen(
     spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None, false_alarm_rate: float = 0.005
 ) -> DataFrame:
-    """Store a Bloom filter of each drop's play ids, and flag the plays that an earlier drop may hold."""
+    """Store a Bloom filter of each drop's play ids, and flag the plays that an earlier drop may hold.
+
+    No redelivery is missed, so only the flagged plays need an exact lookup.
+    """
     inputs = Inputs(spark, data_dir)
     dates = inputs.landed_dates(PLAYS, dates)
     ids = materialize(of_drops(inputs.valid(PLAYS), dates).select(SNAPSHOT_DATE, *PLAYS.key).distinct(), "play-ids")
@@ -57,13 +69,19 @@ def approx_redelivery_screen(
 
 
 def forecast_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict what the newest days' play counts will be once they are three days old."""
+    """Predict what the newest days' play counts will be once they are three days old.
+
+    Recent days always look low because offline plays are still to come. This tells that from a real decline.
+    """
     inputs = Inputs(spark, data_dir)
     return expected_plays(inputs.valid(PLAYS), *inputs.landed_span(PLAYS))
 
 
 def predict_plan_change(spark: SparkSession, data_dir: str, observed_days: int = 5) -> DataFrame:
-    """Score each user's chance of changing plan, from what was known ``observed_days`` after the first extract."""
+    """Score each user's chance of changing plan, from what was known ``observed_days`` after the first extract.
+
+    The model is logistic, on a user's plays and versions until then. ``changed`` is what really happened later.
+    """
     inputs = Inputs(spark, data_dir)
     first, _ = inputs.landed_span(USERS)
     cutoff = first and midnight(first) + timedelta(days=observed_days)
@@ -71,16 +89,25 @@ def predict_plan_change(spark: SparkSession, data_dir: str, observed_days: int =
 
 
 def segment_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster listeners into four segments by the time of day at which they listen."""
+    """Cluster listeners into four segments by the time of day at which they listen.
+
+    A listener is described by the shares of plays in the four quarters of the UTC day.
+    """
     return with_segment(day_part_shares(Inputs(spark, data_dir).unique_plays()))
 
 
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unheard items for each listener, learned from listeners of similar taste."""
+    """Ten unheard items for each listener, learned from listeners of similar taste.
+
+    ``rank`` starts at 1, and ``score`` is about the share of those listeners who have heard the item.
+    """
     return recommend(Inputs(spark, data_dir).unique_plays())
 
 
 def detect_abnormal_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each drop's valid records with its feed's usual value distributions, feature by feature."""
+    """Compare each drop's valid records with its feed's usual value distributions, feature by feature.
+
+    It catches what no rule can: a changed unit, a shifted clock, or a field stuck on its default.
+    """
     inputs = Inputs(spark, data_dir)
     return per_feed(lambda table: distribution_shifts(inputs.valid(table), table))

@@ -18,17 +18,28 @@ from lakeconform.sources.drops import export_drops, folder_name, read_folders
 
 
 def ingest_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load every waiting play drop into Bronze, quarantine and Silver, and return Silver."""
+    """Load every waiting play drop into Bronze, quarantine and Silver, and return Silver.
+
+    This is the daily job for plays. Silver has one typed row per play and drop: the valid copy that was recorded
+    last, and of those the longest. A late play stays under its drop's date and carries its own ``event_date``.
+    """
     return _ingest(spark, data_dir, PLAYS, out).silver.read()
 
 
 def ingest_users(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load every waiting user extract in date order, and return the published history."""
+    """Load every waiting user extract in date order, and return the published history.
+
+    This is the daily job for users. The history has one row per version; a version opens when email, country or
+    plan changes, at the time that the source gives for the change.
+    """
     return _ingest(spark, data_dir, USERS, out).silver.read()
 
 
 def land_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land the waiting play drops as text with provenance, and return Bronze."""
+    """Land the waiting play drops as text with provenance, and return Bronze.
+
+    Nothing is typed, rejected or deduplicated, so Bronze can be replayed under any later rules.
+    """
     source, dates = Inputs(spark, data_dir).waiting_drops(PLAYS)
     load = EventLoad(spark, PLAYS, output_root(spark, out))
     load.run(source, dates, stage="bronze")
@@ -38,7 +49,10 @@ def land_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 def land_users(
     spark: SparkSession, data_dir: str, out: str | None = None, time_of_day: str = "06:00:00+02:00"
 ) -> DataFrame:
-    """Land each waiting user extract, stamped with ``time_of_day`` on its date, and return Bronze."""
+    """Land each waiting user extract, stamped with ``time_of_day`` on its date, and return Bronze.
+
+    The stamp is stored in UTC. Pass one when the real time of arrival matters more than identical re-runs.
+    """
     source, dates = Inputs(spark, data_dir).waiting_drops(USERS)
     load = DimensionLoad(spark, USERS, output_root(spark, out))
     load.run(source, dates, stage="bronze", ingested_at={day: f"{day}T{time_of_day}" for day in dates})
@@ -46,27 +60,42 @@ def land_users(
 
 
 def conform_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Replay the landed plays into Silver and quarantine, and return Silver."""
+    """Replay the landed plays into Silver and quarantine, and return Silver.
+
+    The source is not needed, so this also works after its files have expired.
+    """
     return _conform_landed(spark, data_dir, PLAYS, out, dates).silver.read()
 
 
 def conform_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Replay the landed user extracts in date order, and return the published history."""
+    """Replay the landed user extracts in date order, and return the published history.
+
+    The result is that of one daily load per extract, starting from whatever ``out`` has published.
+    """
     return _conform_landed(spark, data_dir, USERS, out, dates).silver.read()
 
 
 def quarantine_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Store and return every invalid play record with its raw text, provenance and first failing rule."""
+    """Store and return every invalid play record with its raw text, provenance and first failing rule.
+
+    Repeats are kept, so that the rejects show the true size of a problem.
+    """
     return _quarantine(spark, data_dir, PLAYS, out, dates)
 
 
 def quarantine_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Store and return every invalid user record with its raw text, provenance and first failing rule."""
+    """Store and return every invalid user record with its raw text, provenance and first failing rule.
+
+    Only a null or unreadable required field fails a record; empty text is a value.
+    """
     return _quarantine(spark, data_dir, USERS, out, dates)
 
 
 def merge_user_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Continue the history that earlier loads left with all landed extracts, repairing its intervals on the way."""
+    """Continue the history that earlier loads left with all landed extracts, repairing its intervals on the way.
+
+    Stored rows in the same position collapse to the one that lasted longest. No user is ever removed.
+    """
     inputs = Inputs(spark, data_dir)
     load = DimensionLoad(spark, USERS, output_root(spark, out), inherited_history=inputs.path("user_versions"))
     load.conform(inputs.landed_dates(USERS), inputs.bronze(USERS))
@@ -74,7 +103,11 @@ def merge_user_history(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def rebuild_user_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the user history that all landed extracts imply, independent of the order in which they were loaded."""
+    """Publish the user history that all landed extracts imply, independent of the order in which they were loaded.
+
+    Daily merges forget rows that looked unchanged. A rebuild sees them all, so it is the repair after extracts came
+    late or changes were backdated.
+    """
     bronze = Inputs(spark, data_dir).bronze(USERS)
     load = DimensionLoad(spark, USERS, output_root(spark, out))
     load.rebuild(bronze)
@@ -82,17 +115,26 @@ def rebuild_user_history(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def conform_declared_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Conform application events from their declaration alone, and return Silver."""
+    """Conform application events from their declaration alone, and return Silver.
+
+    The whole table counts as one drop, so there is one row per event. Use it as the pattern for a new feed.
+    """
     return _conform_whole_table(spark, data_dir, EVENTS, out).drop("snapshot_date")
 
 
 def historize_declared_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the history of each customer's order status and priority from the declaration of orders alone."""
+    """Publish the history of each customer's order status and priority from the declaration of orders alone.
+
+    Orders are read as a change log, in which one drop may bring many versions of a key.
+    """
     return _conform_whole_table(spark, data_dir, ORDERS, out)
 
 
 def catch_up_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land what each feed's Bronze lacks, conform every date, and report the rows per layer and date."""
+    """Land what each feed's Bronze lacks, conform every date, and report the rows per layer and date.
+
+    Run it after an outage. For users, ``silver_rows`` is the size of the whole history once that date is merged.
+    """
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     loads = (
         EventLoad(spark, PLAYS, warehouse),
@@ -108,12 +150,19 @@ def catch_up_warehouse(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def check_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the queued load requests and resolve their ingestion times, without touching any data."""
+    """Validate the queued load requests and resolve their ingestion times, without touching any data.
+
+    A mistaken request has nothing but the name of its first ``bad_argument``.
+    """
     return check_requests(Inputs(spark, data_dir).table("load_requests"), [table.name for table in DAILY_FEEDS])
 
 
 def run_load_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Work off the queued load requests. Any source that one names stands for its feed's waiting drops."""
+    """Work off the queued load requests. Any source that one names stands for its feed's waiting drops.
+
+    Each request is ``done``, ``refused`` or ``failed``, and one that is done reports its feed's rows just
+    afterwards.
+    """
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     waiting = concurrently(spark, *(partial(inputs.waiting_drops, table) for table in DAILY_FEEDS))
     sources = {table.name: source for table, (source, _) in zip(DAILY_FEEDS, waiting, strict=True)}
@@ -122,7 +171,10 @@ def run_load_requests(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def export_json_drops(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export application events as all-text JSON drops, one folder per day, and return them read back."""
+    """Export application events as all-text JSON drops, one folder per day, and return them read back.
+
+    The drops have the shape that the loads read, so any typed table can feed a test or another warehouse.
+    """
     events = Inputs(spark, data_dir).table(EVENTS.name)
     folders = export_drops(events, f"{output_root(spark, out)}/{EVENTS.name}", EVENTS.field_names, event_date(EVENTS))
     drop_folder = folder_name("source_file").alias("drop_folder")

@@ -18,27 +18,43 @@ from lakeconform.sources.dated import drop_dates, of_drops
 
 
 def type_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed play record read as its declared types, with nulls for the values that do not read."""
+    """Every landed play record read as its declared types, with nulls for the values that do not read.
+
+    Nothing is rejected, so this shows what the rules get to see.
+    """
     return typed_rows(Inputs(spark, data_dir).bronze(PLAYS), PLAYS).select(*PLAYS.field_names, SNAPSHOT_DATE)
 
 
 def duplicate_play_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays sent more than once in a drop: whether the copies disagree, and which field chose the winner."""
+    """Plays sent more than once in a drop: whether the copies disagree, and which field chose the winner.
+
+    Exact copies are harmless retries. Differing ones mean that the winner order decides what is reported.
+    """
     return duplicates.copy_conflicts(Inputs(spark, data_dir).valid(PLAYS))
 
 
 def redelivered_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays that stand in several Silver days, and that a sum over Silver therefore counts more than once."""
+    """Plays that stand in several Silver days, and that a sum over Silver therefore counts more than once.
+
+    One row per play, with its first and last drop and whether the copies differ.
+    """
     return duplicates.redeliveries(Inputs(spark, data_dir).silver_plays())
 
 
 def double_logged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays logged again under a new id, which deduplication by key cannot catch."""
+    """Plays logged again under a new id, which deduplication by key cannot catch.
+
+    Plays with the same user, content, device and instant are one listening. Each extra one is listed with the id
+    that was recorded first.
+    """
     return duplicates.double_logs(Inputs(spark, data_dir).unique_plays())
 
 
 def resent_drop_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver plays that the resent drops would add, remove or change, before anything is overwritten."""
+    """The Silver plays that the resent drops would add, remove or change, before anything is overwritten.
+
+    Typed values are compared, so another spelling of the same value is no change.
+    """
     inputs = Inputs(spark, data_dir)
     resent = inputs.resent_plays()
     before = of_drops(inputs.silver_plays(), drop_dates(resent))
@@ -46,7 +62,11 @@ def resent_drop_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_plays(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Upsert the landed drops into a table with one row per play, and return it."""
+    """Upsert the landed drops into a table with one row per play, and return it.
+
+    Silver keeps a play once per drop; count from this table instead. A redelivery replaces the stored play only by
+    beating it, so drops may be applied in any order and more than once.
+    """
     valid = of_drops(Inputs(spark, data_dir).valid(PLAYS), dates)
     latest = latest_events_table(spark, layer_path(output_root(spark, out), "latest", PLAYS), PLAYS)
     latest.upsert(with_event_date(valid, PLAYS))
@@ -56,7 +76,10 @@ def upsert_latest_plays(spark: SparkSession, data_dir: str, out: str | None = No
 def compact_plays_by_event_date(
     spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None
 ) -> DataFrame:
-    """Store Silver plays, copy them into event-day partitions of few files, and describe each partition."""
+    """Store Silver plays, copy them into event-day partitions of few files, and describe each partition.
+
+    Silver is laid out by arrival, so a reader of one event day would otherwise search every later drop.
+    """
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     load = EventLoad(spark, PLAYS, warehouse)
     load.write_silver(inputs.bronze(PLAYS), inputs.landed_dates(PLAYS, dates))
@@ -75,7 +98,10 @@ def compact_plays_by_event_date(
 
 
 def restate_daily_listening(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep daily totals up to date drop by drop, and return the log of every change to them."""
+    """Keep daily totals up to date drop by drop, and return the log of every change to them.
+
+    One row per drop and event date that it changed, which explains why a figure differs from last week's report.
+    """
     inputs = Inputs(spark, data_dir)
     totals = DailyTotals(spark, layer_path(output_root(spark, out), "daily_totals", PLAYS))
     totals.apply(inputs.silver_plays(), inputs.landed_dates(PLAYS))
@@ -83,25 +109,40 @@ def restate_daily_listening(spark: SparkSession, data_dir: str, out: str | None
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which event days each drop carries, and how late."""
+    """Which event days each drop carries, and how late.
+
+    It tells how long to wait before a day's figures can be called final.
+    """
     return listening.arrival_profile(Inputs(spark, data_dir).silver_plays())
 
 
 def daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day on which plays happened: how many, how long, by how many users, and how many arrived late."""
+    """For each day on which plays happened: how many, how long, by how many users, and how many arrived late.
+
+    It counts Silver as it stands, so a play sent in two drops counts twice.
+    """
     return listening.daily_totals(Inputs(spark, data_dir).silver_plays())
 
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's listening sessions by event time, across drops and late arrivals."""
+    """Each user's listening sessions by event time, across drops and late arrivals.
+
+    A pause of more than 30 minutes between the starts of two plays begins a new session.
+    """
     return listening.user_sessions(Inputs(spark, data_dir).unique_plays())
 
 
 def top_content_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played items of each event day, counting late plays and no redeliveries."""
+    """The ten most played items of each event day, counting late plays and no redeliveries.
+
+    Ties go to more listening time, and then to the smaller id.
+    """
     return listening.daily_chart(Inputs(spark, data_dir).unique_plays())
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, trailing-week and first-time listeners by event day."""
+    """Daily, trailing-week and first-time listeners by event day.
+
+    The counts are exact. The week is the day itself and the six before it.
+    """
     return listening.active_users(Inputs(spark, data_dir).unique_plays())

@@ -23,7 +23,10 @@ PLAYED_BEFORE_RECORDED = Rule("played_at out of range", "played_at <= created_at
 
 
 def reload_resent_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the landed plays, replace the resent dates in every layer, and return Silver."""
+    """Load the landed plays, replace the resent dates in every layer, and return Silver.
+
+    A resend stands for its whole date: withdrawn plays disappear, and old copies never compete with new ones.
+    """
     inputs = Inputs(spark, data_dir)
     load = EventLoad(spark, PLAYS, output_root(spark, out))
     for delivery in (inputs.bronze(PLAYS), inputs.resent_plays()):

@@ -18,7 +18,10 @@ from lakeconform.streaming.sink import stream_bronze
 
 
 def stream_ingest_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest the waiting play files as a stream, and return Silver, which equals that of the daily load."""
+    """Ingest the waiting play files as a stream, and return Silver, which equals that of the daily load.
+
+    A date's files may come apart and in any order; a later one adds to its date.
+    """
     inputs, warehouse = Inputs(spark, data_dir), output_root(spark, out)
     source = layer_path(warehouse, "source", PLAYS)
     restore_drops(inputs.lines(PLAYS), source)
@@ -26,37 +29,55 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def stream_user_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Maintain the user history from a stream of landed extracts, and return it."""
+    """Maintain the user history from a stream of landed extracts, and return it.
+
+    After every batch a complete history is published, equal to a rebuild from the rows so far.
+    """
     extracts = _landed(spark, data_dir, USERS)
     return HistorySink(spark, _sink_path(spark, out, "user_history"), USERS).drain(extracts)
 
 
 def stream_latest_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reduce the at-least-once play stream to one best row per play, with its number of deliveries."""
+    """Reduce the at-least-once play stream to one best row per play, with its number of deliveries.
+
+    A better copy replaces the stored one however late it comes.
+    """
     plays = _landed(spark, data_dir, PLAYS)
     return LatestPlays(spark, _sink_path(spark, out, "latest_plays")).drain(plays)
 
 
 def stream_hourly_listening(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep hourly listening totals by event time right while late and repeated plays stream in."""
+    """Keep hourly listening totals by event time right while late and repeated plays stream in.
+
+    A copy that is beaten later is taken back, also from another hour. No play is too late to count.
+    """
     plays = _landed(spark, data_dir, PLAYS)
     return HourlyListening(spark, _sink_path(spark, out, "hourly_listening")).drain(plays)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Maintain listening sessions per user and device, joining those that a late play bridges."""
+    """Maintain listening sessions per user and device, joining those that a late play bridges.
+
+    Open sessions are included, and a corrected play can split a session again.
+    """
     plays = _landed(spark, data_dir, PLAYS)
     return DeviceSessions(spark, _sink_path(spark, out, "device_sessions")).drain(plays)
 
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Tag streaming plays with their user's plan and country at play time, from the stored user versions."""
+    """Tag streaming plays with their user's plan and country at play time, from the stored user versions.
+
+    Where stored versions overlap, the one that started last counts, so no play is multiplied.
+    """
     plays, versions = _landed(spark, data_dir, PLAYS), Inputs(spark, data_dir).user_versions()
     return EnrichedPlays(spark, _sink_path(spark, out, "enriched_plays"), versions).drain(plays)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep reject counts per source file while both feeds stream in."""
+    """Keep reject counts per source file while both feeds stream in.
+
+    A bad file shows within one batch, with its most frequent reason.
+    """
     both = union_all(verdicts(_landed(spark, data_dir, table), table) for table in DAILY_FEEDS)
     return RejectMonitor(spark, _sink_path(spark, out, "reject_monitor")).drain(both)
 

@@ -18,12 +18,18 @@ from lakeconform.sources.dated import of_drops
 
 
 def dedup_user_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extract reduced to one valid, typed, freshest row per user."""
+    """Each extract reduced to one valid, typed, freshest row per user.
+
+    Freshness is ``effective_at``: the time of the last change, or of sign-up if there was none.
+    """
     return Inputs(spark, data_dir).user_extracts().select(SNAPSHOT_DATE, *USERS.field_names, EFFECTIVE_AT)
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None) -> DataFrame:
-    """Upsert the landed extracts into a table of each user's freshest row, and return it."""
+    """Upsert the landed extracts into a table of each user's freshest row, and return it.
+
+    It serves readers who need no history. A stale row never overwrites a newer one, whatever the order of drops.
+    """
     extracts = of_drops(Inputs(spark, data_dir).user_extracts(), dates)
     current = CurrentState(spark, layer_path(output_root(spark, out), "latest", USERS), USERS)
     current.apply(extracts)
@@ -31,7 +37,10 @@ def upsert_current_users(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def users_as_of(spark: SparkSession, data_dir: str, instant: datetime | None = None) -> DataFrame:
-    """The user table as it stood at ``instant``; by default, at the start of the latest extract's day."""
+    """The user table as it stood at ``instant``; by default, at the start of the latest extract's day.
+
+    A version that starts exactly then counts, and one that ends then does not.
+    """
     inputs = Inputs(spark, data_dir)
     if instant is None:
         _, last = inputs.landed_span(USERS)
@@ -40,40 +49,63 @@ def users_as_of(spark: SparkSession, data_dir: str, instant: datetime | None = N
 
 
 def user_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive full extracts as a feed of added, changed and missing users."""
+    """Consecutive full extracts as a feed of added, changed and missing users.
+
+    Consumers then handle only what changed. A user is ``missing`` if absent from, or rejected in, the later
+    extract.
+    """
     inputs = Inputs(spark, data_dir)
     return users.extract_changes(inputs.user_extracts(), USERS, inputs.landed_dates(USERS))
 
 
 def user_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a tracked attribute, with its source time, old value and new value."""
+    """Every change of a tracked attribute, with its source time, old value and new value.
+
+    One row per version and attribute. A user's first version is no change.
+    """
     return users.change_log(Inputs(spark, data_dir).user_history(), USERS)
 
 
 def untimed_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes whose source time did not advance, and which so overwrite or reorder history."""
+    """Changes whose source time did not advance, and which so overwrite or reorder history.
+
+    A change is ``silent`` if its time stood still, and ``backdated`` if it went back. Both are faults of the
+    source.
+    """
     return users.untimed_changes(Inputs(spark, data_dir).user_extracts(), USERS)
 
 
 def unconfirmed_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who stay current in history although the latest extract no longer confirms them."""
+    """Users who stay current in history although the latest extract no longer confirms them.
+
+    History never deletes anyone, so this is where closed accounts show.
+    """
     inputs = Inputs(spark, data_dir)
     return users.unconfirmed_keys(inputs.bronze(USERS), USERS, inputs.landed_dates(USERS))
 
 
 def daily_subscriber_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by plan and country at the end of every day from the first extract to the last."""
+    """Users by plan and country at the end of every day from the first extract to the last.
+
+    Days without an extract are included, since history also tells what held on those.
+    """
     inputs = Inputs(spark, data_dir)
     return users.subscriber_base(inputs.user_history(), *inputs.landed_span(USERS))
 
 
 def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between plans, and how long users had stayed on the plan they left."""
+    """Moves between plans, and how long users had stayed on the plan they left.
+
+    One row per pair of plans. A change of email or country alone does not interrupt a stay.
+    """
     return users.plan_moves(Inputs(spark, data_dir).user_history())
 
 
 def link_accounts_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely duplicate users: groups of accounts connected by any chain of past or present email addresses."""
+    """Likely duplicate users: groups of accounts connected by any chain of past or present email addresses.
+
+    One row per account. A group is named after its smallest id, and an unlinked account is a group of one.
+    """
     inputs = Inputs(spark, data_dir)
     sources = (inputs.user_versions(), inputs.valid(USERS))
     return users.account_groups(union_all(rows.select("user_id", "email") for rows in sources))

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,24 +65,23 @@ class DatedTable:
     def replace(self, rows: DataFrame, dates: Sequence[date | str], *, regroup: bool = False) -> None:
         """Make ``rows`` the whole content of ``dates``, leaving the files of all other dates untouched.
 
-        Dynamic overwrite skips a date without new rows, which would keep stale ones alive, so such a date is
-        written again as an empty partition. ``regroup`` spends a shuffle on getting few, well-sized files; use it
-        when each task holds a thin share of a date.
+        Dynamic overwrite skips a date without new rows, which would keep stale ones alive. Such a date shows by
+        its unchanged file names, and is written again as an empty partition. ``regroup`` spends a shuffle on
+        getting few, well-sized files; use it when each task holds a thin share of a date.
         """
-        days = set(map(str, dates))
-        wanted = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        files_before = {day: self._files(day) for day in dates}
+        wanted = ", ".join(f"DATE '{day}'" for day in dates) or "NULL"
         rows = rows.select(*self._struct.names).to(self._struct).where(f"{self._by} IN ({wanted})")
-        if regroup:
-            rows = rows.hint("rebalance", self._by)
-        written = Observation()
-        observed = rows.observe(
-            written, F.collect_set(self._by).cast("array<string>").alias("days"), F.count("*").alias("rows")
-        )
-        writer = observed.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer = (rows.hint("rebalance", self._by) if regroup else rows).write
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.parquet(self.path, "overwrite", self._by)
-        for day in days - set(written.get["days"]):
-            rows.drop(self._by).limit(0).write.parquet(self._partition(day), "overwrite")
-        _log.info("Replaced %d date(s) of %s by %d rows", len(days), self.path, written.get["rows"])
+        for day, files in files_before.items():
+            if self._files(day) == files:
+                rows.drop(self._by).limit(0).write.parquet(self._partition(day), "overwrite")
+        _log.info("Replaced %d date(s) of %s", len(files_before), self.path)
+
+    def _files(self, day: date | str) -> list[str]:
+        return self._folder.names(f"{self._by}={day}")
 
     def _partition(self, day: date | str) -> str:
         return f"{self.path}/{self._by}={day}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,7 @@ class EnrichedPlays(TableSink):
     def __init__(self, spark: SparkSession, path: str, versions: DataFrame) -> None:
         super().__init__(spark, path)
         schema = f"{PLAYS.silver_schema}, {USERS.typed_schema('country', 'plan_tier')}, valid_from timestamp"
-        self._timeline = materialize(untangled_timeline(versions, USERS.key, VERSION_COLUMNS), "timeline")
-        self._slice_width = None if is_short(self._timeline, USERS) else SLICE_WIDTH
+        self._versions = versions
         self._plays = winners_table(spark, f"{path}/plays", schema, [*PLAYS.key, SNAPSHOT_DATE], PLAYS.winner_order)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -141,3 +141,11 @@ class EnrichedPlays(TableSink):
 
     def read(self) -> DataFrame:
         return self._plays.read().select(SNAPSHOT_DATE, *PLAY_COLUMNS, *VERSION_COLUMNS)
+
+    @cached_property
+    def _timeline(self) -> DataFrame:
+        return materialize(untangled_timeline(self._versions, USERS.key, VERSION_COLUMNS), "timeline")
+
+    @cached_property
+    def _slice_width(self) -> timedelta | None:
+        return None if is_short(self._timeline, USERS) else SLICE_WIDTH

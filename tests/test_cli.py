@@ -1,7 +1,11 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from lakeconform.cli import main
+from lakeconform.jobs.catalog import JOBS
 from tests.support import DAY_1, DAY_2, play, user, write_drop
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -83,5 +87,12 @@ def test_locating_leads_any_parquet_reader_to_the_current_history(tmp_path, caps
 def test_list_and_run_jobs(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "daily_listening: For each day" in capsys.readouterr().out
+    assert main(["jobs", "listening_sessions"]) == 0
+    assert "30 minutes" in capsys.readouterr().out
     assert main(["run", "daily_listening", odd_dir, "--save", str(tmp_path / "result")]) == 0
     assert "late_plays" in spark.read.parquet(str(tmp_path / "result")).columns
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)
