@@ -15,6 +15,12 @@ from lakeconform.jobs.inputs_sql import (
 INGESTED_PLAYS = f"SELECT * FROM {views.silver_plays(LANDED_PLAYS)}"
 INGESTED_USERS = f"SELECT * FROM {history_after(in_date_order('user_lines'), views.user_extracts(LANDED_USERS))}"
 
+# In these two, ``source_file`` is relative to the source folder.
+BRONZE_FROM_PLAY_LINES = f"SELECT * EXCLUDE (broken_line) FROM {LANDED_PLAYS}"
+BRONZE_FROM_USER_LINES = (
+    f"SELECT * EXCLUDE (broken_line) REPLACE (ingested_at + INTERVAL 4 HOUR AS ingested_at) FROM {LANDED_USERS}"
+)
+
 CONFORMED_PLAYS = f"SELECT * FROM {views.SILVER_PLAYS}"
 CONFORMED_USERS = f"SELECT * FROM {history_after(in_date_order('bronze_users'), USER_EXTRACTS)}"
 
@@ -33,6 +39,12 @@ CONFORMED_EVENTS = """
     QUALIFY row_number() OVER (
         PARTITION BY event_id ORDER BY ts DESC, value DESC, user_id, event_type, props NULLS FIRST) = 1"""
 
+# ``value`` stays a number here, because any spelling that reads back exactly is right.
+EXPORTED_EVENTS = """
+    SELECT coalesce(ts::DATE::VARCHAR, 'undated') AS drop_folder, event_id::VARCHAR AS event_id,
+        strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS ts, user_id::VARCHAR AS user_id, event_type, value, props
+    FROM events"""
+
 ORDER_STATUS_HISTORY = """
     WITH winners AS (
         SELECT * FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL

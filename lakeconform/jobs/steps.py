@@ -37,6 +37,7 @@ def normalize_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, drop = Inputs(spark, data_dir), ["feed", SNAPSHOT_DATE]
     requests = inputs.table("load_requests").withColumn("passed", F.col("ingested_at"))
     landings = check_requests(requests, [table.name for table in DAILY_FEEDS], "passed").where("stage != 'silver'")
+    # However long the queue, this broadcast has one row per feed and calendar day at most.
     one_per_drop = landings.groupBy(*drop).agg(F.max_by("passed", "request_id").alias("passed"))
     lines = per_feed(inputs.lines).drop("line").join(F.broadcast(one_per_drop), drop, "left")
     return lines.withColumn("ingested_at", ingestion_time("passed", SNAPSHOT_DATE))

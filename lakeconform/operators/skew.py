@@ -47,9 +47,11 @@ class Lanes:
         return self._with_lane(partners, F.explode(F.sequence(F.lit(0), self._lane_count() - 1)))
 
     def crowded_rows(self) -> DataFrame:
+        """The rows of the keys that need more than one lane."""
         return self._matched(self._rows, "left_semi")
 
     def ordinary_rows(self) -> DataFrame:
+        """All other rows. Each of their keys fits one task."""
         return self._matched(self._rows, "left_anti")
 
     def _matched(self, rows: DataFrame, how: str) -> DataFrame:

@@ -144,7 +144,10 @@ class DimensionLoad(Load):
         """Merge the drops in date order, rewriting the history as seldom as its longest key allows."""
         extracts, stored = self._extracts(landed), self.silver.read_if_present()
         short = self.table.full_extract and (stored is None or is_short(stored, self.table))
-        counts = [self._merge(extracts, days, short) for days in self._passes(sorted(dates), short) if days]
+        counts = []
+        for days in filter(None, self._passes(sorted(dates), short)):
+            history = self.silver.read() if counts else stored
+            counts.append(self._merge(of_drops(extracts, days), history, days, short))
         no_dates = f"{SNAPSHOT_DATE} date, silver_rows bigint"
         return lambda: union_all([local_frame(self.spark, [], no_dates), *(count() for count in counts)])
 
@@ -162,8 +165,7 @@ class DimensionLoad(Load):
             return [dates]
         return [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY if self.table.full_extract else 1)]
 
-    def _merge(self, extracts: DataFrame, dates: Sequence[date], short: bool) -> CountSilver:
-        extracts, stored = of_drops(extracts, dates), self.silver.read_if_present()
+    def _merge(self, extracts: DataFrame, stored: DataFrame | None, dates: Sequence[date], short: bool) -> CountSilver:
         if len(dates) > 1:
             replay = Replay(extracts, stored, self.table, dates, stored_is_short=short)
             self.silver.publish(replay.history())

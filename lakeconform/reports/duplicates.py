@@ -25,16 +25,19 @@ def copy_conflicts(valid: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     record = F.struct(*PLAYS.value_names)
+    # Sorting by the count decides nothing. It keeps the column, so that both branches share one shuffle of variants.
     finalists = (
         top_rows(variants, _PLAY_IN_DROP, [*sort_columns(PLAYS.winner_order), "copies"], 2, "place")
-        .groupBy(*_PLAY_IN_DROP)
+        .drop("copies")
+        .join(repeated, list(_PLAY_IN_DROP))
+        .groupBy(*repeated.columns)
         .agg(F.min_by(record, "place").alias("winner"), F.max_by(record, "place").alias("rival"))
     )
     winner, rival = F.col("winner"), F.col("rival")
     decided_by = F.coalesce(
         *(F.when(~winner[by.column].eqNullSafe(rival[by.column]), by.column) for by in PLAYS.winner_order)
     )
-    return repeated.join(finalists, list(_PLAY_IN_DROP)).select(
+    return finalists.select(
         SNAPSHOT_DATE,
         "play_id",
         "copies",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, Field, Table
+from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, EventFeed, Field, Table
 from lakeconform.functions.aggregates import sum_where
 from lakeconform.operators.dedup import clean_extracts, winner_with_totals
 from lakeconform.operators.replay import Replay
@@ -82,11 +82,13 @@ def drop_volumes(records: DataFrame, *, lookback_days: int = 7, low: float = 0.5
     return days.select("feed", SNAPSHOT_DATE, row_count, baseline, status.alias("status"))
 
 
-def event_reconciliation(bronze: DataFrame, table: Table, measure: str) -> DataFrame:
+def event_reconciliation(bronze: DataFrame, table: EventFeed, measure: str) -> DataFrame:
     """Per drop, every record as a reject, a survivor or a duplicate, with ``measure`` summed over the last two."""
     checked = validate(bronze, table).withColumn("_valid", F.isnull(REJECT_REASON))
+    # Later criteria only choose among copies with the same measure.
+    order = table.winner_order[: [by.column for by in table.winner_order].index(measure) + 1]
     per_key = winner_with_totals(
-        checked, [*table.key, SNAPSHOT_DATE, "_valid"], table.winner_order, _copies=F.count("*"), _total=F.sum(measure)
+        checked, [*table.key, SNAPSHOT_DATE, "_valid"], order, _copies=F.count("*"), _total=F.sum(measure)
     )
     valid, copies, unit = F.col("_valid"), F.col("_copies"), table.field(measure).unit or measure
     return per_key.groupBy(SNAPSHOT_DATE).agg(

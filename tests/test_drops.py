@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeconform.feeds import PLAYS, USERS
-from lakeconform.jobs import inputs_sql
 from lakeconform.jobs.inputs import LINES_SCHEMA
 from lakeconform.jobs.loading import export_json_drops, land_plays, land_users
+from lakeconform.jobs.loading_sql import BRONZE_FROM_PLAY_LINES, BRONZE_FROM_USER_LINES, EXPORTED_EVENTS
 from lakeconform.operators.json_lines import is_broken
 from lakeconform.reports.source_schema import key_drift
 from lakeconform.runtime import local_frame
@@ -103,12 +103,13 @@ def test_only_dated_folders_are_drops(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "landed", "hours"), [(land_plays, inputs_sql.LANDED_PLAYS, 0), (land_users, inputs_sql.LANDED_USERS, 4)]
+    ("job", "expected"),
+    [(land_plays, BRONZE_FROM_PLAY_LINES), (land_users, BRONZE_FROM_USER_LINES)],
+    ids=["plays", "users"],
 )
-def test_landing_stores_text_and_provenance_and_nothing_else(spark, odd_dir, tmp_path, job, landed, hours):
+def test_landing_stores_text_and_provenance_and_nothing_else(spark, odd_dir, tmp_path, job, expected):
     stored = job(spark, odd_dir, str(tmp_path)).withColumn("source_file", F.substring_index("source_file", "/", -2))
-    stamp = f"ingested_at + INTERVAL {hours} HOUR AS ingested_at"
-    assert_same(stored, run_sql(odd_dir, f"SELECT * EXCLUDE (broken_line) REPLACE ({stamp}) FROM {landed}"))
+    assert_same(stored, run_sql(odd_dir, expected))
     assert [layer.name for layer in tmp_path.iterdir()] == ["bronze"]
 
 
@@ -127,14 +128,8 @@ def test_restoring_splits_long_files_and_tames_unsafe_names(spark, tmp_path, mon
 def test_exported_events_read_back_exactly_also_after_a_second_export(spark, odd_dir, tmp_path):
     export_json_drops(spark, odd_dir, str(tmp_path))
     exported = rows(export_json_drops(spark, odd_dir, str(tmp_path)))
-    expected = """
-        SELECT coalesce(ts::DATE::VARCHAR, 'undated'), event_id::VARCHAR, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f'),
-            user_id::VARCHAR, event_type, value::VARCHAR, props FROM events"""
-
-    def with_exact_value(records):
-        return sorted(repr((*row[:5], row[5] and float(row[5]), row[6])) for row in records)
-
-    assert with_exact_value(exported) == with_exact_value(rows(run_sql(odd_dir, expected)))
+    read_back = [(*row[:5], row[5] and float(row[5]), row[6]) for row in exported]
+    assert sorted(map(repr, read_back)) == sorted(map(repr, rows(run_sql(odd_dir, EXPORTED_EVENTS))))
 
 
 def test_an_export_replaces_only_its_own_days(spark, tmp_path):
