@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.operators.ranking import POSITION, first_free_positions, with_position
 from lakeconform.operators.skew import salted_join
-from lakeconform.runtime import materialize, union_all
+from lakeconform.runtime import materialize
 
 # Taste is described by which of this many most heard items a listener knows. Charts still hold every item.
 LANDMARK_ITEMS = 256
@@ -63,14 +63,12 @@ def taste_groups(heard: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _charts(heard: DataFrame, members: DataFrame) -> DataFrame:
     """Every item's ``score`` and ``position`` in every group."""
-    sizes = dict(members.groupBy("taste_group").count().collect())
-    size_by_group = F.map_from_arrays(F.lit(list(sizes)).cast("array<int>"), F.lit(list(sizes.values())))
-    in_group = heard.groupBy("taste_group", "content_id").agg(F.count("*").alias("listeners"))
-    prior = (
-        in_group.groupBy("content_id")
-        .agg((PRIOR_LISTENERS * F.sum("listeners") / sum(sizes.values())).alias("listeners"))
-        .withColumn("taste_group", F.explode(F.map_keys(size_by_group)))
-    )
-    score = F.sum("listeners") / (size_by_group[F.col("taste_group")] + PRIOR_LISTENERS)
-    scores = union_all([in_group, prior]).groupBy("taste_group", "content_id").agg(score.alias("score"))
-    return with_position(scores, ["taste_group"], "score", "content_id")
+    sizes = dict(members.groupBy("taste_group").count().collect()) or {0: 0}
+    prior = F.try_divide(PRIOR_LISTENERS * F.count("*"), F.lit(sum(sizes.values())))
+
+    def score_in(group: int) -> Column:
+        score = (F.count_if(F.col("taste_group") == group) + prior) / (sizes[group] + PRIOR_LISTENERS)
+        return F.struct(F.lit(group).alias("taste_group"), score.alias("score"))
+
+    items = heard.groupBy("content_id").agg(F.array(*map(score_in, sizes)).alias("scores"))
+    return with_position(items.select("content_id", F.inline("scores")), ["taste_group"], "score", "content_id")
