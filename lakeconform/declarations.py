@@ -108,6 +108,8 @@ class Table:
     prefer: tuple[Preference, ...] = ()
 
     def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"table name {self.name!r} becomes a folder name, and so must be an identifier")
         folded = [name.lower() for name in self.field_names]
         for name in folded:
             if not name.isidentifier() or name.startswith("_") or name in RESERVED_NAMES or folded.count(name) > 1:

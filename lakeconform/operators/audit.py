@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from lakeconform.declarations import Dimension
 from lakeconform.functions.aggregates import sum_where
-from lakeconform.functions.clocks import time_slice
-from lakeconform.operators.history import SLICE_WIDTH
+from lakeconform.operators.skew import SLICE, with_slice
 
 _FAULTS = ("gaps", "overlapping", "empty_versions", "wrong_flags")
 
 
-def audit_history(history: DataFrame, dimension: Dimension) -> DataFrame:
+def audit_history(history: DataFrame, dimension: Dimension, *, keys_are_short: bool = False) -> DataFrame:
     """Per key, its versions and faults. A sound key has one current row, contiguous intervals and an open end.
 
-    A damaged history may hold any number of rows for a key. Repeated rows are therefore counted before the
-    shuffle, neighbours are compared within slices of time, and only one summary per slice meets by key.
+    A damaged history may hold any number of rows for a key. Unless ``keys_are_short`` (see ``history.is_short``),
+    repeated rows are therefore counted before the shuffle, neighbours are compared within slices, and only one
+    summary per slice meets by key.
     """
     key = dimension.key
     start, end, copies, next_start = F.col("valid_from"), F.col("valid_to"), F.col("_copies"), F.col("_next_start")
 
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(start, end.asc_nulls_last(), "is_current")
+    order = [start, end.asc_nulls_last(), "is_current"]
+    if keys_are_short:
+        versions = history.repartition(*key).withColumns({"_copies": F.lit(1), SLICE: F.lit(0)})
+    else:
+        distinct = history.groupBy(*key, "valid_from", "valid_to", "is_current").agg(F.count("*").alias("_copies"))
+        versions = with_slice(distinct, *key, *order)
     slices = (
-        history.groupBy(*key, "valid_from", "valid_to", "is_current")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_slice", time_slice(start, SLICE_WIDTH))
-        .withColumn("_next_start", F.lead(start).over(in_slice))
-        .groupBy(*key, "_slice")
+        versions.withColumn("_next_start", F.lead(start).over(Window.partitionBy(*key, SLICE).orderBy(*order)))
+        .groupBy(*key, SLICE)
         .agg(
             F.sum(copies).alias("versions"),
             sum_where(F.col("is_current"), copies).alias("current_rows"),
@@ -41,7 +43,7 @@ def audit_history(history: DataFrame, dimension: Dimension) -> DataFrame:
         )
     )
     keys = (
-        slices.withColumn("_next_start", F.lead(start).over(Window.partitionBy(*key).orderBy("_slice")))
+        slices.withColumn("_next_start", F.lead(start).over(Window.partitionBy(*key).orderBy(SLICE)))
         .groupBy(*key)
         .agg(
             F.sum("versions").alias("versions"),

@@ -6,18 +6,15 @@ deleted: one that a later drop omits or rejects keeps its current version.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import EFFECTIVE_AT, SNAPSHOT_DATE, Dimension
-from lakeconform.functions.clocks import time_slice
 from lakeconform.operators.dedup import keep_first
+from lakeconform.operators.skew import SLICE, with_slice
 
-# A key with more versions than this is never handled by one task.
+# A key with more versions than this is not left to one task.
 SHORT_HISTORY_VERSIONS = 10_000
-SLICE_WIDTH = timedelta(hours=1)
 
 
 def version_candidates(extracts: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
@@ -57,19 +54,19 @@ def close_intervals(versions: DataFrame, dimension: Dimension, *within: str) ->
 
 
 def merge_history(
-    extracts: DataFrame, stored: DataFrame | None, dimension: Dimension, *, stored_is_short: bool = False
+    extracts: DataFrame, stored: DataFrame | None, dimension: Dimension, *, keys_are_short: bool = False
 ) -> DataFrame:
     """The history after adding clean ``extracts`` to the ``stored`` one, which is ``None`` on a first run.
 
     Merging the same extracts again changes nothing. Given all drops and no stored history, this rebuilds the
     history independently of load order.
 
-    Full extracts bring at most one row per key and drop. If the stored history is absent or known to be short
-    (see ``is_short``), a key therefore fits one task and a single shuffle does everything. Otherwise copies are
-    removed before the shuffle and each key's timeline is cut into slices.
+    If ``keys_are_short`` (see ``is_short``), every key's candidates fit one task and a single shuffle does
+    everything. That always holds for full extracts alone, which bring one row per key and drop. Otherwise copies
+    are removed before the shuffle, and long timelines are cut into slices.
     """
     candidates = version_candidates(extracts, stored, dimension)
-    if dimension.full_extract and (stored is None or stored_is_short):
+    if keys_are_short or (dimension.full_extract and stored is None):
         distinct = settle_ties(candidates.repartition(*dimension.key), dimension)
         return close_intervals(drop_unchanged(distinct, dimension), dimension)
     return _history_in_slices(candidates, dimension)
@@ -80,9 +77,9 @@ def repair_history(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return _history_in_slices(_stored_candidates(stored, dimension), dimension)
 
 
-def is_short(history: DataFrame, dimension: Dimension) -> bool:
-    """Whether every key has few enough versions for one task. Runs a job that reads only the key."""
-    sizes = history.groupBy(*dimension.key).agg(F.count("*").alias("_versions"))
+def is_short(versions: DataFrame, dimension: Dimension) -> bool:
+    """Whether every key has few enough rows for one task. Runs a job that shuffles only counts."""
+    sizes = versions.groupBy(*dimension.key).agg(F.count("*").alias("_versions"))
     return sizes.where(F.col("_versions") > SHORT_HISTORY_VERSIONS).isEmpty()
 
 
@@ -112,16 +109,16 @@ def _as_history(versions: DataFrame, dimension: Dimension, end: Column, *extra:
 
 
 def _history_in_slices(candidates: DataFrame, dimension: Dimension) -> DataFrame:
-    """Build a history per key and slice of time, then join the slices.
+    """Build a history per key and slice, then join the slices.
 
     A slice's first version may merely continue the slice before, in which case its second version is the one
     that ends that slice's last. So only these three rows per slice meet by key; all others stay in their slice.
     """
-    distinct = settle_ties(candidates, dimension).withColumn("_slice", time_slice("valid_from", SLICE_WIDTH))
-    slices = close_intervals(drop_unchanged(distinct, dimension, "_slice"), dimension, "_slice")
+    distinct = with_slice(settle_ties(candidates, dimension), *dimension.key, *dimension.version_position)
+    slices = close_intervals(drop_unchanged(distinct, dimension, SLICE), dimension, SLICE)
     at_seam = (F.col("_position") <= 2) | F.col("is_current")
-    grouped = slices.withColumn("_position", F.row_number().over(timeline(dimension, "_slice"))).withColumn(
-        "_inner_slice", F.when(~at_seam, F.col("_slice"))
+    grouped = slices.withColumn("_position", F.row_number().over(timeline(dimension, SLICE))).withColumn(
+        "_inner_slice", F.when(~at_seam, F.col(SLICE))
     )
     seams = timeline(dimension, "_inner_slice")
     opens = (F.col("_position") > 1) | _differs_from_previous(dimension, seams)

@@ -27,7 +27,7 @@ MAX_DROPS_ON_LONG_HISTORY = 100
 class Replay:
     """The clean ``extracts`` of the drops on ``dates``, applied in date order to ``stored``.
 
-    A key's versions and its one row per drop are held in an array. Unless ``stored_is_short`` (see
+    A key's versions and its one row per drop are held in an array. Unless ``keys_are_short`` (see
     ``history.is_short``), only the versions within the drops' reach are therefore folded. That needs a sound
     history, such as any merge leaves, and at most ``MAX_DROPS_ON_LONG_HISTORY`` dates.
     """
@@ -39,7 +39,7 @@ class Replay:
         dimension: Dimension,
         dates: Sequence[date],
         *,
-        stored_is_short: bool = True,
+        keys_are_short: bool = True,
     ) -> None:
         if not dimension.full_extract:
             raise ValueError(f"{dimension.name} is a change log, whose rows per key and drop have no bound")
@@ -47,7 +47,7 @@ class Replay:
         self._dates = sorted(dates)
         self._first_drop = F.lit(min(dates, default=None)).cast("date")
         self._out_of_reach = None
-        if stored is not None and not stored_is_short:
+        if stored is not None and not keys_are_short:
             stored, self._out_of_reach = _split_by_reach(stored, extracts, dimension, len(dates))
 
         is_stored, arrival = F.isnull(SNAPSHOT_DATE), F.struct(SNAPSHOT_DATE, "_version")

@@ -1,7 +1,8 @@
 """Spreading crowded keys over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never splits a
-window. Here crowded keys are found by counting a sample, and salted; all other keys are left alone.
+window. Here crowded keys are found by counting a sample, and salted; all other keys are left alone. Work that
+needs a key's rows in order is cut into slices instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = "_lane"
+SLICE = "_slice"
 ROWS_PER_LANE = 50_000
 MAX_LANES = 4_096
 # Bounds the broadcast, at two numbers per key. A key beyond it keeps one lane and holds under 0.01% of the rows.
@@ -83,3 +85,11 @@ def with_key_aggregate(rows: DataFrame, keys: Sequence[str], name: str, aggregat
     ordinary = lanes.ordinary_rows().withColumn(name, aggregate.over(Window.partitionBy(*keys)))
     per_crowded_key = lanes.crowded_rows().groupBy(*keys).agg(aggregate.alias(name))
     return ordinary.unionByName(lanes.crowded_rows().join(F.broadcast(per_crowded_key), list(keys)))
+
+
+def with_slice(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut rows that are distinct in ``order`` into stretches of about equal size, numbered by ``SLICE`` in that order.
+
+    A retried task sees the same cuts, but another job does not. Store the result before using it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())

@@ -8,13 +8,12 @@ product of a key's events and versions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeconform.functions.clocks import time_slice
-from lakeconform.operators.skew import LANE, Lanes, salted_join
+from lakeconform.operators.skew import LANE, SLICE, Lanes, salted_join, with_slice
+from lakeconform.runtime import materialize, union_all
 
 SINCE = "since"
 
@@ -24,37 +23,41 @@ _TOP_LEVEL = 62
 
 
 def as_of_join(
-    events: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, *, slice_width: timedelta | None = None
+    events: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, *, keys_are_short: bool = True
 ) -> DataFrame:
-    """Every event with the values that held for its key at ``time``, or nulls if there were none yet.
+    """Each of the distinct ``events`` with the values that held for its key at ``time``, or nulls if none did yet.
 
     A key with many events is spread over lanes, each with a copy of the key's timeline. If a timeline itself can
-    be too long for one task, pass ``slice_width``: a lane then holds only one slice of it.
+    be too long for one task, pass ``keys_are_short=False``: both are then cut into slices together.
     """
     values = [name for name in timeline.columns if name not in (*keys, SINCE)]
     changes = timeline.select(*keys, F.col(SINCE).alias(time), F.struct(*values).alias("_state"))
-    if slice_width is not None:
-        events, changes = (rows.withColumn("_slice", time_slice(time, slice_width)) for rows in (events, changes))
-        changes = changes.unionByName(_opening_states(events, changes, keys, time), allowMissingColumns=True)
-        keys = [*keys, "_slice"]
-    lanes = Lanes(events, keys)
-    matched = _carry_forward(lanes.spread(), lanes.replicate(changes), [*keys, LANE], time)
-    return matched.select(*events.columns, "_state.*").drop("_slice")
+    if keys_are_short:
+        lanes = Lanes(events, keys)
+        matched = _carry_forward(_together(lanes.spread(), lanes.replicate(changes)), [*keys, LANE], time)
+    else:
+        order = [*keys, time, "_is_event", F.xxhash64(*events.columns)]
+        sliced = materialize(with_slice(_together(events, changes), *order), "slices")
+        matched = _carry_forward(union_all([sliced, _opening_states(sliced, keys, time)]), [*keys, SLICE], time)
+    return matched.select(*events.columns, "_state.*")
 
 
-def _carry_forward(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def _together(events: DataFrame, changes: DataFrame) -> DataFrame:
+    return union_all([events.withColumn("_is_event", F.lit(True)), changes])
+
+
+def _carry_forward(together: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each event the ``_state`` of the last change at or before it. A change without a time comes first."""
     so_far = Window.partitionBy(*keys).orderBy(time, "_is_event").rowsBetween(Window.unboundedPreceding, 0)
-    together = events.withColumn("_is_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     carried = together.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
     return carried.where("_is_event").drop("_is_event")
 
 
-def _opening_states(events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """For each slice with events, the state that earlier slices left behind."""
-    closing = changes.groupBy(*keys, "_slice").agg(F.max_by("_state", time).alias("_state"))
-    for_later_slices = closing.withColumn("_slice", F.col("_slice") + 1)
-    opening = _carry_forward(events.select(*keys, "_slice").distinct(), for_later_slices, keys, "_slice")
+def _opening_states(sliced: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """For each key and slice with events, the state that earlier slices left behind."""
+    closing = sliced.where(F.isnull("_is_event")).groupBy(*keys, SLICE).agg(F.max_by("_state", time).alias("_state"))
+    with_events = sliced.where("_is_event").select(*keys, SLICE).distinct()
+    opening = _carry_forward(_together(with_events, closing.withColumn(SLICE, F.col(SLICE) + 1)), keys, SLICE)
     return opening.where(F.isnotnull("_state"))
 
 

@@ -143,7 +143,7 @@ class DimensionLoad(Load):
     def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
         """Merge the drops in date order, rewriting the history as seldom as its longest key allows."""
         extracts, stored = self._extracts(landed), self.silver.read_if_present()
-        short = self.table.full_extract and (stored is None or is_short(stored, self.table))
+        short = self._keys_are_short(landed, stored)
         counts = []
         for days in filter(None, self._passes(sorted(dates), short)):
             history = self.silver.read() if counts else stored
@@ -159,18 +159,23 @@ class DimensionLoad(Load):
     def _extracts(self, landed: DataFrame) -> DataFrame:
         return clean_extracts(valid_rows(landed, self.table), self.table)
 
+    def _keys_are_short(self, landed: DataFrame, stored: DataFrame | None) -> bool:
+        if stored is not None and not is_short(stored, self.table):
+            return False
+        return self.table.full_extract or is_short(valid_rows(landed, self.table), self.table)
+
     def _passes(self, dates: Sequence[date], short: bool) -> list[Sequence[date]]:
         """The groups of dates to merge at once. A long history gets its first drop alone, which makes it sound."""
-        if short:
-            return [dates]
-        return [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY if self.table.full_extract else 1)]
+        if not self.table.full_extract:
+            return [[day] for day in dates]
+        return [dates] if short else [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY)]
 
     def _merge(self, extracts: DataFrame, stored: DataFrame | None, dates: Sequence[date], short: bool) -> CountSilver:
         if len(dates) > 1:
-            replay = Replay(extracts, stored, self.table, dates, stored_is_short=short)
+            replay = Replay(extracts, stored, self.table, dates, keys_are_short=short)
             self.silver.publish(replay.history())
             return lambda: replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
-        self.silver.publish(merge_history(extracts, stored, self.table, stored_is_short=short))
+        self.silver.publish(merge_history(extracts, stored, self.table, keys_are_short=short))
         merged = self.silver.read()
         return lambda: merged.agg(F.lit(dates[0]).alias(SNAPSHOT_DATE), F.count("*").alias("silver_rows"))
 

@@ -101,7 +101,7 @@ def export_drops(rows: DataFrame, target: str, fields: Sequence[str], day: Colum
     require_utc(spark)
     root = Folder(spark, target)
     text = [_as_text(rows.schema[name]).alias(name) for name in fields]
-    records = rows.select(*text, F.coalesce(day.cast("string"), F.lit(UNDATED_FOLDER)).alias("_folder"))
+    records = rows.select(*text, F.coalesce(F.to_date(day).cast("string"), F.lit(UNDATED_FOLDER)).alias("_folder"))
     with root.staging() as staging:
         staged = f"{staging}/drops"
         records.hint("rebalance", "_folder").write.partitionBy("_folder").json(f"{root.path}/{staged}")

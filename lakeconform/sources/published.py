@@ -129,12 +129,14 @@ class PublishedTable:
         self._generations.commit(staged)
 
     def superseded(self) -> list[str]:
-        """The paths of older generations and failed attempts, which a retention policy may expire."""
+        """The paths that a retention job may expire: files taken over, older generations and failed attempts."""
         committed = self._generations.committed()
         if not committed:
             return []
         latest = committed[-1]
-        return [path for path in self._generations.paths_below(latest.number + 1) if latest.folder not in path]
+        older = (path for path in self._generations.paths_below(latest.number + 1) if latest.folder not in path)
+        taken_over = (f"{self.path}/{name}" for name in self._generations.folder.names() if name.endswith(".parquet"))
+        return [*taken_over, *older]
 
     def _is_unborn(self) -> bool:
         """Whether the folder is absent, or holds nothing but attempts at a first generation."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.operators.dedup import events_per_drop, order_across_drops, winner_with_totals, with_event_date
-from lakeconform.operators.history import SLICE_WIDTH, is_short
+from lakeconform.operators.history import is_short
 from lakeconform.operators.sessions import session_sums
 from lakeconform.operators.skew import salted_join
 from lakeconform.operators.temporal import as_of_join, untangled_timeline
@@ -136,7 +136,7 @@ class EnrichedPlays(TableSink):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         plays = events_per_drop(valid_rows(batch, PLAYS), PLAYS)
-        enriched = as_of_join(plays, self._timeline, USERS.key, "played_at", slice_width=self._slice_width)
+        enriched = as_of_join(plays, self._timeline, USERS.key, "played_at", keys_are_short=self._timeline_is_short)
         self._plays.upsert(enriched, number, unique=True)
 
     def read(self) -> DataFrame:
@@ -147,5 +147,5 @@ class EnrichedPlays(TableSink):
         return materialize(untangled_timeline(self._versions, USERS.key, VERSION_COLUMNS), "timeline")
 
     @cached_property
-    def _slice_width(self) -> timedelta | None:
-        return None if is_short(self._timeline, USERS) else SLICE_WIDTH
+    def _timeline_is_short(self) -> bool:
+        return is_short(self._timeline, USERS)

@@ -52,3 +52,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def crowded() -> Iterator[None]:
     with small_crowds():
         yield
+
+
+@pytest.fixture
+def thin_slices(spark: SparkSession) -> Iterator[None]:
+    """Keep many small shuffle partitions apart, so that slices cut through the keys of a small input."""
+    settings = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -21,6 +21,7 @@ def test_winner_order_is_completed_by_all_other_fields():
 @pytest.mark.parametrize(
     ("table", "mistake"),
     [
+        (PLAYS, {"name": "../plays"}),
         (PLAYS, {"key": ()}),
         (PLAYS, {"key": ("updated_at",)}),
         (PLAYS, {"event_time": "heard_at"}),

@@ -6,6 +6,7 @@ import pytest
 
 from lakeconform import Dimension, Field
 from lakeconform.feeds import USERS
+from lakeconform.jobs.inputs import Inputs
 from lakeconform.operators.audit import audit_history
 from lakeconform.operators.dedup import clean_extracts
 from lakeconform.operators.history import merge_history, repair_history
@@ -28,7 +29,7 @@ def merged(spark, *drops):
     history = None
     for records in drops:
         extracts = clean_extracts(valid_rows(bronze(spark, USERS, records), USERS), USERS)
-        history = merge_history(extracts, history, USERS, stored_is_short=True)
+        history = merge_history(extracts, history, USERS, keys_are_short=True)
     return history
 
 
@@ -53,7 +54,7 @@ def test_a_change_without_a_new_time_replaces_the_version(spark):
 
 @pytest.fixture(scope="module")
 def price_records():
-    """Stored versions and daily extracts of many items, crowded into a few hours so that slices matter."""
+    """Stored versions and daily extracts of many items, crowded into a few instants so that many tie."""
     rng = random.Random(3)
 
     def state():
@@ -83,12 +84,25 @@ def brute_force(spark, stored, *batches):
     return local_frame(spark, versions, PRICES.history_schema)
 
 
-@pytest.mark.parametrize("stored_is_short", [True, False])
-def test_merging_by_key_and_in_slices_match_brute_force(spark, price_records, stored_is_short):
-    history = merge_history(*as_frames(spark, *price_records), PRICES, stored_is_short=stored_is_short)
+@pytest.mark.parametrize("keys_are_short", [True, False])
+def test_merging_by_key_and_in_slices_match_brute_force(spark, price_records, thin_slices, keys_are_short):
+    history = merge_history(*as_frames(spark, *price_records), PRICES, keys_are_short=keys_are_short)
     assert_same(history, brute_force(spark, *price_records))
 
 
+@pytest.mark.parametrize("versions", [60, 150, 600])
+def test_one_key_across_many_slices_matches_brute_force(spark, thin_slices, versions):
+    rng = random.Random(versions)
+    stored = [(1, rng.choice([None, 1, 1, 1, 1, 2]), minute(n), None, True) for n in range(versions)]
+    _, damaged = as_frames(spark, stored, [])
+    assert_same(repair_history(damaged, PRICES), brute_force(spark, stored, []))
+
+
+def test_an_audit_in_slices_equals_one_by_key(spark, odd_dir, thin_slices):
+    damaged = Inputs(spark, odd_dir).user_versions()
+    assert_same(audit_history(damaged, USERS), audit_history(damaged, USERS, keys_are_short=True))
+
+
 def test_replay_matches_merging_day_by_day(spark, price_records):
     stored, extracts = price_records
     days = [[record for record in extracts if record[-1] == day] for day in DATES]
@@ -112,7 +126,7 @@ def test_replay_on_long_histories_matches_merging_day_by_day(spark, crowded):
 
     days = [[record for record in extracts if record[-1] == day] for day in DATES]
     incoming, _ = as_frames(spark, stored, extracts)
-    replay = Replay(incoming, brute_force(spark, stored, []), PRICES, DATES, stored_is_short=False)
+    replay = Replay(incoming, brute_force(spark, stored, []), PRICES, DATES, keys_are_short=False)
     assert_same(replay.history(), brute_force(spark, stored, [], *days))
     sizes = [brute_force(spark, stored, [], *days[: done + 1]).count() for done in range(len(days))]
     assert rows(replay.effects(), "snapshot_date", "versions_after") == list(zip(DATES, sizes, strict=True))

@@ -12,7 +12,7 @@ from lakeconform.operators import components, skew
 from lakeconform.operators.ranking import first_free_positions, with_position
 from lakeconform.operators.sampling import sample_per_group
 from lakeconform.operators.sessions import session_sums, sessionize
-from lakeconform.operators.skew import LANE, Lanes, salted_join, with_key_aggregate
+from lakeconform.operators.skew import LANE, SLICE, Lanes, salted_join, with_key_aggregate, with_slice
 from lakeconform.operators.temporal import as_of_join, untangled_timeline
 from lakeconform.runtime import local_frame
 from tests.support import assert_same, minute, rows, values
@@ -52,14 +52,21 @@ def test_a_crowded_key_is_found_and_evenly_spread_from_a_sample(spark, monkeypat
     assert max(lane_sizes) < 1.2 * skew.ROWS_PER_LANE
 
 
+def test_slices_are_even_and_in_order_for_a_burst_with_an_outlier(spark, thin_slices):
+    burst = spark.range(20_000).selectExpr("0 AS key", "if(id = 0, -1000000000000, id) AS micros")
+    slices = [number for _, number in rows(with_slice(burst, "key", "micros"), "micros", SLICE)]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 1_000
+
+
 def test_a_key_aggregate_equals_a_plain_window(spark, rng):
     facts = local_frame(spark, [(skewed_key(rng, 60), n) for n in range(400)], "key int, n int")
     expected = facts.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
     assert_same(with_key_aggregate(facts, ["key"], "total", F.sum("n")), expected)
 
 
-@pytest.mark.parametrize("slice_width", [None, timedelta(minutes=7)])
-def test_lookups_in_tangled_versions_match_brute_force(spark, rng, slice_width):
+@pytest.mark.parametrize("short", [True, False])
+def test_lookups_in_tangled_versions_match_brute_force(spark, rng, thin_slices, short):
     def instant():
         return minute(rng.randrange(60) - rng.choice([0, 0, 0, 30_000_000])) + timedelta(microseconds=rng.randrange(2))
 
@@ -73,7 +80,7 @@ def test_lookups_in_tangled_versions_match_brute_force(spark, rng, slice_width):
     tangled = local_frame(spark, versions * 2, "key int, valid_from timestamp, valid_to timestamp, value int")
     timeline = untangled_timeline(tangled, ["key"], ["value"])
     found = as_of_join(
-        local_frame(spark, events, "n int, key int, time timestamp"), timeline, ["key"], "time", slice_width=slice_width
+        local_frame(spark, events, "n int, key int, time timestamp"), timeline, ["key"], "time", keys_are_short=short
     )
     assert rows(found) == [(n, key, time, winner(key, time)) for n, key, time in events]
 

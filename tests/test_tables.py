@@ -125,6 +125,9 @@ def test_a_plain_parquet_table_is_taken_over_unless_it_is_gutted(spark, publishe
     numbers(spark, 1).write.parquet(published.path, "append")
     published.publish(published.read().selectExpr("n + 1 AS n"))
     assert values(published.read(), "n") == [2]
+    expire(published)
+    assert not list(Path(published.path).glob("*.parquet"))
+    assert values(published.read(), "n") == [2]
 
 
 def test_totals_survive_replayed_batches_and_compaction(spark, tmp_path):
