@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -72,3 +73,21 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     wide = column.type in (pa.large_string(), pa.large_binary())
     offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative integers, compressed one byte plane after the other, so that small ones cost little."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").ravel().view(np.uint8).reshape(-1, width).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    pieces = (stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
+    return b"".join([bytes([width]), *pieces, stream.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -8,14 +8,35 @@ Jobs that learn hold some documents out, by the CRC-32 of their id, so that thei
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeconform.llm import language, personal_data, quality, secrets, tagger, warc
+from lakeconform.llm import (
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    language_model,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    tagger,
+    warc,
+)
 from lakeconform.llm.spans import span_summary
 from lakeconform.runtime import scratch_path
 
 MIN_QUALITY = 0.3
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors of a label whose cosine is at least 0.93, and keep the first of each connected group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +44,12 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document that quotes a benchmark item, with the item and the closeness of the quotation."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
 def archive_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all pages as deduplicated web archives, and list what reading them back gives for each page."""
     path = out or scratch_path(spark, "archives")
@@ -43,6 +70,17 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_summary(F.col("spans"), secrets.KINDS))
 
 
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log probability under a trigram model of nine tenths of them."""
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), learn_from=~held_out(10))
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 85% on four-word shingles connects."""
+    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,6 +88,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and list each piece with a checksum of its ids."""
+    pieces = packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "relevance")
+
+
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where every document holds personal data. The tagger learns from the spans that patterns prove."""
     docs = read_table(spark, data_dir, "documents")
@@ -71,3 +115,9 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = quality.score_quality(docs, labels.where(~held_out(5)))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", predicted, "weakest_term")
+
+
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their ids and a checksum. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("token_ids"))

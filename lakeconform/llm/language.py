@@ -50,7 +50,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, per_language: int = 1_000, max_examples: int = 50_000, units: int = 12, steps: int = 300
+    labelled: DataFrame, per_language: int = 1_000, max_examples: int = 50_000, units: int = 12, steps: int = 200
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``. Raise ``units`` and ``steps`` for more than a handful of languages.
 
@@ -114,4 +114,4 @@ def _train(network: Network, excerpts: pa.Array, examples: np.ndarray, steps: in
         errors *= (symbols != PADDING)[:, None] / np.float32(symbols.size)
         return network.gradients(symbols, tape, errors)
 
-    minimise(network.weights, gradients, steps, rate=0.03)
+    minimise(network.weights, gradients, steps, rate=0.05)

@@ -13,7 +13,7 @@ import numpy as np
 type Weights = dict[str, np.ndarray]
 
 # Sequences that are stepped together: enough to hide the cost of a numpy call, few enough to stay in the CPU's cache.
-LANES = 384
+LANES = 1_000
 # The symbol past the end of a text. All others are bytes.
 PADDING = 256
 
@@ -26,23 +26,29 @@ def cut_windows(
     return np.where(positions < ends, values.take(positions, mode="clip").astype(np.intp), padding)
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in place."""
-    np.negative(values, out=values)
-    with np.errstate(over="ignore"):
-        np.exp(values, out=values)
-    values += 1
-    return np.reciprocal(values, out=values)
+def _squash(values: np.ndarray) -> np.ndarray:
+    """The softsign ``x / (1 + |x|)``. It does the work of ``tanh`` at a fraction of the cost."""
+    result = np.abs(values)
+    result += 1
+    return np.divide(values, result, out=result)
 
 
-def _tanh(values: np.ndarray) -> np.ndarray:
-    """The hyperbolic tangent by way of ``exp``, which numpy vectorises better."""
-    result = _sigmoid(values + values)
-    result += result
-    result -= 1
+def _gate(values: np.ndarray) -> np.ndarray:
+    """The softsign, moved to between 0 and 1."""
+    result = _squash(values)
+    result *= 0.5
+    result += 0.5
     return result
 
 
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
+
+
+def _gate_slope(gates: np.ndarray) -> np.ndarray:
+    return 2 * np.square(np.minimum(gates, 1 - gates))
+
+
 def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis, keepdims=True))
     odds /= odds.sum(axis, keepdims=True)
@@ -59,10 +65,10 @@ class GRU:
     def step(weights: np.ndarray, joined: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
         """From the last state stacked on the input: the next state, the memory, and what ``unstep`` needs."""
         size = memory.shape[1]
-        gates = _sigmoid(weights[:, : 2 * size] @ joined)
+        gates = _gate(weights[:, : 2 * size] @ joined)
         damped = joined.copy()
         damped[:, :size] *= gates[:, size:]
-        candidate = _tanh(weights[:, 2 * size :] @ damped)
+        candidate = _squash(weights[:, 2 * size :] @ damped)
         state = joined[:, :size] - candidate
         state *= gates[:, :size]
         state += candidate
@@ -74,9 +80,9 @@ class GRU:
         joined, gates, damped, candidate = saved
         size = d_state.shape[1]
         before, update, reset = joined[:, :size], gates[:, :size], gates[:, size:]
-        d_candidate = d_state * (1 - update) * (1 - candidate * candidate)
+        d_candidate = d_state * (1 - update) * _squash_slope(candidate)
         d_joined = weights[:, 2 * size :].mT @ d_candidate
-        d_gates = np.concatenate([d_state * (before - candidate), d_joined[:, :size] * before], 1) * gates * (1 - gates)
+        d_gates = np.concatenate([d_state * (before - candidate), d_joined[:, :size] * before], 1) * _gate_slope(gates)
         d_joined[:, :size] = d_joined[:, :size] * reset + d_state * update
         d_joined += weights[:, : 2 * size].mT @ d_gates
         return d_joined, d_memory, np.concatenate([d_gates @ joined.mT, d_candidate @ damped.mT], 1)
@@ -91,21 +97,21 @@ class LSTM:
     @staticmethod
     def step(weights: np.ndarray, joined: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
         size = memory.shape[1]
-        gates = _sigmoid(weights[:, : 3 * size] @ joined)
-        candidate = _tanh(weights[:, 3 * size :] @ joined)
+        gates = _gate(weights[:, : 3 * size] @ joined)
+        candidate = _squash(weights[:, 3 * size :] @ joined)
         written = gates[:, :size] * candidate
         written += gates[:, size : 2 * size] * memory
-        squashed = _tanh(written)
+        squashed = _squash(written)
         return gates[:, 2 * size :] * squashed, written, (joined, gates, candidate, memory, squashed)
 
     @staticmethod
     def unstep(weights: np.ndarray, saved: tuple, d_state: np.ndarray, d_memory: np.ndarray) -> tuple:
         joined, gates, candidate, memory, squashed = saved
         size = d_state.shape[1]
-        d_written = d_memory + d_state * gates[:, 2 * size :] * (1 - squashed * squashed)
+        d_written = d_memory + d_state * gates[:, 2 * size :] * _squash_slope(squashed)
         d_gates = np.concatenate([d_written * candidate, d_written * memory, d_state * squashed], 1)
-        d_candidate = d_written * gates[:, :size] * (1 - candidate * candidate)
-        d_sums = np.concatenate([d_gates * gates * (1 - gates), d_candidate], 1)
+        d_candidate = d_written * gates[:, :size] * _squash_slope(candidate)
+        d_sums = np.concatenate([d_gates * _gate_slope(gates), d_candidate], 1)
         return weights.mT @ d_sums, d_written * gates[:, size : 2 * size], d_sums @ joined.mT
 
 

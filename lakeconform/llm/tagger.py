@@ -83,7 +83,7 @@ def splice(paths: np.ndarray, owner: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 def fit_tagger(
-    labelled: DataFrame, per_kind: int = 1_000, max_examples: int = 50_000, units: int = 10, steps: int = 400
+    labelled: DataFrame, per_kind: int = 1_000, max_examples: int = 50_000, units: int = 8, steps: int = 300
 ) -> SpanTagger:
     """Train on ``text`` and its ``spans``, an array of ``(kind, start, end)`` with at most 127 kinds.
 
@@ -163,4 +163,4 @@ def _train(
         d_scores, d_transitions = likelihood_gradients(network.scores(inputs, tape), transitions, wanted)
         return network.gradients(inputs, tape, d_scores / inputs.size) | {"transitions": d_transitions / inputs.size}
 
-    minimise(network.weights | {"transitions": transitions}, gradients, steps, rate=0.04)
+    minimise(network.weights | {"transitions": transitions}, gradients, steps, rate=0.06)
