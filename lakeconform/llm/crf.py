@@ -36,9 +36,9 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
     Where tag 0 leads at every position by more than any transition could win back, the path is all 0 without a search.
     """
-    gain = transitions - transitions[0, 0]
+    gain = np.maximum(transitions - transitions[0, 0], 0)
     # A run of other tags gains at most one step into each of them, and one step out.
-    reach = gain.max(0) + np.maximum(gain[:, 0], 0)
+    reach = gain.max(0) + gain[:, 0]
     contested = ((scores[:, 1:] + reach[1:, None]).max(1) >= scores[:, 0]).any(0)
     tags = np.zeros((len(scores), len(contested)), np.uint8)
     if contested.any():

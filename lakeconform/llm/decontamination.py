@@ -25,7 +25,7 @@ from lakeconform.llm.workspace import Workspace, broadcast_if_small, settings, w
 WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
-_SEGMENT_WORDS = 4_096
+SEGMENT_WORDS = 4_096
 # The JVM does not compile longer methods, so Spark is told not to fuse a stage into one.
 _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -35,8 +35,8 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item that it quotes: ``doc_id``, ``item_id``, ``similarity`` and ``word_offset``.
 
-    ``similarity`` is the weighted share of the item's shingles in the best stretch, which starts near ``word_offset``;
-    the first wins a tie. An item with fewer than ``shingle_words`` words must occur whole. Texts that are null or
+    ``similarity`` is the weighted share of the item's shingles in the best stretch, the first of them at
+    ``word_offset``; the earlier stretch wins a tie. An item with fewer than ``shingle_words`` words must occur whole. Texts that are null or
     have no word, and rows with a null id, match nothing. Repeated rows count once, and an empty table gives no rows.
     """
     corpus = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -46,13 +46,13 @@ def find_contamination(
         texts = items.select("item", "words").distinct().withColumn("width", _width_for(F.size("words")))
         widths = sorted(row.width for row in texts.select("width").distinct().collect()) or [WIDTHS[-1]]
 
-        index = work.store(_index(_fingerprints(_item_windows(texts), max(widths)), radius))
-        probes = _fingerprints(_corpus_windows(corpus, widths), max(widths))
+        index = work.store(hamming_index(fingerprints(_item_windows(texts), max(widths)), radius))
+        probes = fingerprints(_corpus_windows(corpus, widths), max(widths))
         hits = within_radius(probes, broadcast_if_small(index), radius)
         places = hits.select("doc_id", "item", (F.col("start") - F.col("item_start")).alias("start"), "length")
         scored = _similarities(work, corpus, texts, work.store(places.distinct()), shingle_words)
 
-        best = F.max(F.struct("similarity", (-F.greatest("start", F.lit(0))).alias("earliness"))).alias("best")
+        best = F.max(F.struct("similarity", (-F.col("word_offset")).alias("earliness"))).alias("best")
         quoted = scored.where(F.col("similarity") >= min_similarity).join(items.select("item", "item_id"), "item")
         quoted = quoted.groupBy("doc_id", "item_id").agg(best)
         return work.keep(quoted.selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS word_offset"))
@@ -92,7 +92,7 @@ def _item_windows(texts: DataFrame) -> DataFrame:
 
 def _corpus_windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
     """The windows of all texts. A long text is taken in overlapping segments, which bounds the arrays on the way."""
-    segment = _SEGMENT_WORDS
+    segment = SEGMENT_WORDS
 
     def piece(first: Column) -> Column:
         return F.struct(first.alias("first"), F.slice("words", first + 1, segment + max(widths)).alias("piece"))
@@ -113,7 +113,7 @@ def _corpus_windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
     return pieces.select("doc_id", F.inline(F.concat(*map(windows, widths))))
 
 
-def _fingerprints(windows: DataFrame, max_width: int) -> DataFrame:
+def fingerprints(windows: DataFrame, max_width: int) -> DataFrame:
     """Replace ``window`` by its SimHash: each bit is the majority of that bit over the hashes of its words.
 
     All 64 bits are counted at once by a tree of full adders on whole integers. With ``2^k - 1`` inputs the last carry is
@@ -155,18 +155,18 @@ def _block_keys() -> Column:
     return F.array(*map(key, range(_BLOCKS)))
 
 
-def _index(fingerprints: DataFrame, radius: int) -> DataFrame:
+def hamming_index(indexed: DataFrame, radius: int) -> DataFrame:
     """Each fingerprint under all keys that a probe within ``radius`` must have one of."""
     flipped = (bits for count in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
     flips = F.lit([sum(1 << bit for bit in bits) for bits in flipped])
-    keyed = fingerprints.withColumn("key", F.explode(_block_keys())).withColumn("flip", F.explode(flips))
+    keyed = indexed.withColumn("key", F.explode(_block_keys())).withColumn("flip", F.explode(flips))
     keyed = keyed.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip", "width")
     return keyed.withColumnRenamed("fingerprint", "item_fingerprint")
 
 
 def _shingles(words: str, width: Column) -> Column:
     starts = _positions(F.size(words) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, width))))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, width)))
 
 
 def _similarities(
@@ -175,7 +175,8 @@ def _similarities(
     """For each place of an item in a document, the weighted share of its shingles that stand there."""
     length = F.col("length")
     width = F.least(length, F.lit(shingle_words))
-    own = texts.withColumn("length", F.size("words")).select("item", F.explode(_shingles("words", width)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(_shingles("words", width))).alias("shingle")
+    own = texts.withColumn("length", F.size("words")).select("item", shingle)
     weighted = own.join(own.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
     shares = work.store(weighted.join(totals, "item").selectExpr("item", "shingle", "weight / total AS share"))
@@ -187,11 +188,17 @@ def _similarities(
     def stretch(place: Column) -> Column:
         # Leaves room for words that were put into the quotation.
         margin = (place["length"] / 4).cast("int")
-        words = F.slice("words", F.greatest(place["start"] - margin, F.lit(0)) + 1, place["length"] + 2 * margin)
-        return place.withField("stretch", words)
+        start = F.greatest(place["start"] - margin, F.lit(0))
+        words = F.slice("words", start + 1, place["length"] + 2 * margin)
+        return place.withField("start", start).withField("stretch", words)
 
     stretches = read.select("doc_id", F.inline(F.transform("places", stretch))).withColumn("wording", F.hash("stretch"))
     place = ["doc_id", "item", "start", "wording"]
-    found = stretches.select(*place, F.explode(_shingles("stretch", width)).alias("shingle"))
-    found = found.join(broadcast_if_small(shares), ["item", "shingle"]).repartition(*place).distinct()
-    return found.groupBy(*place).agg(F.round(F.sum("share"), 9).alias("similarity"))
+    return (
+        stretches.select(*place, F.posexplode(_shingles("stretch", width)).alias("at", "shingle"))
+        .join(broadcast_if_small(shares), ["item", "shingle"])
+        .groupBy(*place, "shingle", "share")
+        .agg(F.min(F.col("start") + F.col("at")).alias("word_offset"))
+        .groupBy(*place)
+        .agg(F.round(F.sum("share"), 9).alias("similarity"), F.min("word_offset").alias("word_offset"))
+    )

@@ -2,7 +2,8 @@
 
 The corpus is dealt evenly into shards, and each shard gets a BM25 inverted index. A window opens with a seed document,
 whose most telling terms are the query. The unused documents that it retrieves fill the window, best first. The last is
-cut at the window's end and its remainder seeds the next, so only a shard's last sequence needs any padding.
+cut at the window's end and its remainder seeds the next, so only a shard's last sequence needs any padding. If a seed
+retrieves too little, the first unused document goes on as a new seed.
 
 Document frequencies and the mean length are those of the whole corpus. Frequencies are counted by hashed term, as in
 Spark's ``HashingTF``, which keeps their table at a fixed size.
@@ -83,9 +84,9 @@ class Index:
         return np.bincount(self._posted[postings], self._impacts[postings], self._texts)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The ``unused`` texts with their scores, best first and then in order. Each is marked used when it is taken."""
+        """The ``unused`` texts that the seed retrieves, with their scores, best first. Each is marked when taken."""
         scores, fetch = self.scores(seed), _FIRST_FETCH
-        while len(left := np.flatnonzero(unused)):
+        while len(left := np.flatnonzero(unused & (scores > 0))):
             if len(left) > fetch:
                 left = left[scores[left] >= np.partition(scores[left], -fetch)[-fetch]]
             for text in left[np.argsort(-scores[left], stable=True)[:fetch]].tolist():
@@ -168,17 +169,18 @@ def _pack_shard(
 def _fill_windows(index: Index, sizes: list[int], window: int) -> Iterator[tuple[int, int, int, float | None]]:
     """``(text, start, length, relevance)`` for each piece, in the order in which they lie."""
     unused = np.ones(len(sizes), bool)
-    text, done = 0, sizes[0]
+    text, done, room = 0, sizes[0], window
     while done < sizes[text] or unused.any():
         if done == sizes[text]:
             text, done = int(unused.argmax()), 0
             unused[text] = False
-        length = min(sizes[text] - done, window)
+        length = min(sizes[text] - done, room)
         yield text, done, length, None
-        done, room = done + length, window - length
+        done, room = done + length, room - length
         neighbours = index.neighbours(text, unused)
         while room and (found := next(neighbours, None)):
             text, relevance = found
             done = min(sizes[text], room)
             room -= done
             yield text, 0, done, relevance
+        room = room or window

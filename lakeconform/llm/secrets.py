@@ -8,7 +8,9 @@ dictionary of identifiers. Its novelty is the compressed bytes that it adds, per
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
+from statistics import median
 
 import pyarrow as pa
 import zstandard
@@ -36,7 +38,7 @@ _CUE_REACH = 40
 _CANDIDATE = r"[A-Za-z0-9+/_~!#$%^&*-](?:[A-Za-z0-9+/_.~!#$%^&*-]{10,})[A-Za-z0-9]={0,2}"
 # Letters in one case, or capitalised, are a word of some language, however rare.
 _PLAIN_WORD = r"[^A-Za-z0-9]*(?:[A-Z]?[a-z]{1,23}|[A-Z]{1,24})"
-_SURROUNDINGS = 400
+_SURROUNDINGS = (300, 450, 600)
 _IDENTIFIER = r"(?<![\p{L}0-9])[A-Za-z][a-z]{2,15}+(?:[A-Z][a-z]{2,15}+){0,3}+(?![\p{L}0-9])"
 # Words of configuration code and its placeholders, which a corpus of prose may lack.
 _CODE_WORDS = """
@@ -65,20 +67,28 @@ def identifier_dictionary(docs: DataFrame, size: int = 4_000) -> bytes:
 class NoveltyMeter:
     def __init__(self, dictionary: bytes) -> None:
         parameters = zstandard.ZstdCompressionParameters.from_level(
-            16, source_size=4 * _SURROUNDINGS, dict_size=len(dictionary), min_match=3, write_content_size=False
+            16, source_size=4 * max(_SURROUNDINGS), dict_size=len(dictionary), min_match=3, write_content_size=False
         )
         primed = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         primed.precompute_compress(compression_params=parameters)
         self._compress = zstandard.ZstdCompressor(dict_data=primed, compression_params=parameters).compress
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that ``text[start:end]`` adds per byte. Its own copies nearby are no help to it."""
+        """The compressed bytes that ``text[start:end]`` adds per byte. Its own copies nearby are no help to it.
+
+        Sizes jump where the compressor changes its coding, so this is the median over three widths of surroundings.
+        """
         candidate = text[start:end]
-        around = text[end : end + _SURROUNDINGS] + "\n" + text[max(start - _SURROUNDINGS, 0) : start]
-        context, added = around.replace(candidate, "").encode(), candidate.encode()
-        # The compressor seeks no match in the last bytes of its input, so both inputs get the same tail.
-        tail = b"\n" * 12
-        return (len(self._compress(context + added + tail)) - len(self._compress(context + tail))) / len(added)
+
+        def added_bytes(width: int) -> int:
+            around = f"{text[end : end + width]}\n{text[max(start - width, 0) : start]}".replace(candidate, "")
+            return self._size(around + candidate) - self._size(around)
+
+        return median(map(added_bytes, _SURROUNDINGS)) / len(candidate)
+
+    def _size(self, text: str) -> int:
+        # The alphabet keeps a candidate from paying for new symbols, and no match is sought in an input's last bytes.
+        return len(self._compress(f"{string.printable}{text}{' ' * 12}".encode()))
 
 
 def secret_spans(text: Column, dictionary: bytes, min_novelty: float = 0.7) -> Column:

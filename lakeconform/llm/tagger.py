@@ -36,6 +36,8 @@ class SpanTagger:
     kinds: tuple[str, ...]
     network: Network
     transitions: np.ndarray
+    # By kind and symbol: a span counts only if it holds one of these.
+    telltales: np.ndarray
 
     def spans(self, texts: pa.Array) -> list[tuple[int, Span]]:
         """The spans of all ``texts``, each with the position of its text."""
@@ -49,10 +51,11 @@ class SpanTagger:
         kind, text = (tags[inside] - 1) // 2, np.searchsorted(offsets, inside, "right") - 1
         goes_on = (np.diff(inside) == 1) & (np.diff(text) == 0) & (kind[1:] == kind[:-1]) & (tags[inside[1:]] % 2 == 0)
         firsts = np.flatnonzero(np.append(True, ~goes_on))
-        place = inside - offsets[text]
+        lasts, place = np.append(firsts[1:], len(inside)) - 1, inside - offsets[text]
+        credible = np.logical_or.reduceat(self.telltales[kind, symbols[inside]], firsts)
         return [
             (int(text[first]), Span(self.kinds[kind[first]], int(place[first]), int(place[last]) + 1, False))
-            for first, last in zip(firsts, np.append(firsts[1:], len(inside)) - 1, strict=True)
+            for first, last in zip(firsts[credible], lasts[credible], strict=True)
         ]
 
     def _tags(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,16 +100,27 @@ def fit_tagger(
     kinds = tuple(sorted({span["kind"] for found in spans for span in found}))
     network = Network(LSTM, symbols=PADDING + 1, embedding=6, units=units, labels=2 * len(kinds) + 1)
     transitions = _allowed_transitions(len(kinds))
+    symbols, offsets = _characters(sample["text"].combine_chunks())
+    tags = np.zeros(len(symbols), np.uint8)
+    for begin, end, found in zip(offsets[:-1], offsets[1:], spans, strict=True):
+        for span in found:
+            inner = tags[begin:end][max(span["start"], 0) : span["end"]]
+            inner[:] = 2 * kinds.index(span["kind"]) + 2
+            inner[:1] -= span["start"] >= 0
     if kinds:
-        symbols, offsets = _characters(sample["text"].combine_chunks())
-        tags = np.zeros(len(symbols), np.uint8)
-        for begin, end, found in zip(offsets[:-1], offsets[1:], spans, strict=True):
-            for span in found:
-                inner = tags[begin:end][max(span["start"], 0) : span["end"]]
-                inner[:] = 2 * kinds.index(span["kind"]) + 2
-                inner[:1] -= span["start"] >= 0
         _train(network, transitions, symbols, tags, offsets, steps)
-    return SpanTagger(kinds, network, transitions)
+    telltales = [_telltales(symbols[(tags + 1) // 2 == kind + 1], symbols[tags == 0]) for kind in range(len(kinds))]
+    return SpanTagger(kinds, network, transitions, np.array(telltales))
+
+
+def _telltales(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """The symbols, other than letters, that are far more common inside a kind's spans. If it has none, all symbols.
+
+    On text unlike any that it has seen, a small network can drift into a span. It will seldom hold such a symbol.
+    """
+    within, without = (np.bincount(some, minlength=PADDING) / max(len(some), 1) for some in (inside, outside))
+    telling = (within > 0.01) & (within > 8 * without) & ~np.char.isalpha([*map(chr, range(PADDING))])
+    return telling if telling.any() else ~telling
 
 
 def _excerpts(labelled: DataFrame) -> DataFrame:
