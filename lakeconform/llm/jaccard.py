@@ -12,6 +12,7 @@ Texts with equal sets take part through their first one only. A shingle is known
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeconform.llm.arrays import bytes_of, list_column, mix, offsets_of, owners_of, ranges, run_starts
+from lakeconform.llm.arrays import list_column, mix, offsets_of, owners_of, ranges, run_starts
 from lakeconform.llm.batches import Columns, map_chunks, texts_of
 from lakeconform.llm.count_tree import CountTree, is_similar
 from lakeconform.llm.tallies import tally
@@ -29,12 +30,14 @@ from lakeconform.llm.words import Words
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace
 from lakeconform.operators.dedup import keep_first
 
+# A tree has this many dimensions. A large set is counted in more groups, or its counts would look like any other's.
 GROUPS = 128
+SHINGLES_PER_GROUP = 12
 POINTS_PER_BLOCK = 2_048
 TEXTS_PER_BLOCK = 1_024
 SHINGLES_PER_BLOCK = 300_000
 _TALLY_CELLS = 1 << 20
-_MASK_WORDS_AT_ONCE = 1 << 19
+_VALUES_AT_ONCE = 1 << 19
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -88,8 +91,13 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return np.log2(1 + np.maximum(counts - usual, 0) / noise).clip(0, 15).astype(np.uint8)
 
 
-def _count_vector(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles & np.uint64(GROUPS - 1)).view(np.int64), minlength=GROUPS)
+def _count_vector(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """A shingle's group is the low bits of its hash, so the two halves of a vector add up to that of half the groups."""
+    return np.bincount((shingles & np.uint64(groups - 1)).view(np.int64), minlength=groups)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -116,11 +124,11 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
         sizes, digests, vectors, cells = [], [], [], []
         for start, end in pairwise(offsets.tolist()):
             own = _distinct(shingles[start:end])
-            counts = _count_vector(own)
+            counts = _narrowed(_count_vector(own, GROUPS << (len(own) // SHINGLES_PER_GROUP // GROUPS).bit_length()))
             least_shared = -(-len(own) * percent // 100)
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_digest(own))
-            vectors.append(counts.astype(np.min_scalar_type(counts.max())).tobytes())
+            vectors.append(bytes([counts.itemsize]) + counts.tobytes())
             cells.append(_distinct(rank[start:end])[: len(own) - least_shared + 1])
         return chunk["doc_id"], sizes, digests, vectors, list_column(np.concatenate(cells), offsets_of([*map(len, cells)]))
 
@@ -137,16 +145,33 @@ def _neighbourhoods(work: Workspace, points: DataFrame, percent: int) -> DataFra
     members = members.join(points.select("node", "counts"), "node").withColumn("load", F.lit(1 / POINTS_PER_BLOCK))
 
     def link(tile: pa.RecordBatch, classes: np.ndarray) -> np.ndarray:
-        return CountTree(_count_matrix(tile["counts"])).connect(percent, classes)
+        vectors = [np.frombuffer(vector, f"u{vector[0]}", offset=1) for vector in tile["counts"].to_pylist()]
+        groups = np.array([*map(len, vectors)])
+
+        def passes_finer_bound(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            common, passes = np.minimum(groups[left], groups[right]), np.ones(len(left), bool)
+            for finest in np.unique(common[common > GROUPS]):
+                pairs = common == finest
+                rows, (one, other) = np.unique([left[pairs], right[pairs]], return_inverse=True)
+                counts = _narrowed(_folded([vectors[row] for row in rows], finest))
+                sizes = counts.sum(1, dtype=np.int64)
+                passes[pairs] = is_similar(_pair_sums(np.minimum, counts, one, other), sizes[one] + sizes[other], percent)
+            return passes
+
+        return CountTree(_narrowed(_folded(vectors, GROUPS))).connect(percent, classes, passes_finer_bound)
 
     return connect_within_groups(work, work.store(members), link)
 
 
-def _count_matrix(vectors: pa.Array) -> np.ndarray:
-    data, _ = bytes_of(vectors)
-    if len(data) == len(vectors) * GROUPS:
-        return data.reshape(-1, GROUPS)
-    return np.stack([np.frombuffer(vector, f"u{len(vector) // GROUPS}") for vector in vectors.to_pylist()])
+def _folded(vectors: list[np.ndarray], groups: int) -> np.ndarray:
+    return np.array([vector if len(vector) == groups else vector.reshape(-1, groups).sum(0) for vector in vectors])
+
+
+def _pair_sums(combine: Callable, table: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the sum of their combined values."""
+    step = max(_VALUES_AT_ONCE // table.shape[1], 1)
+    combined = (combine(table[left[at : at + step]], table[right[at : at + step]]) for at in range(0, len(left), step))
+    return np.concatenate([some.sum(1, dtype=np.int64) for some in combined])
 
 
 def _verified(
@@ -165,13 +190,10 @@ def _verified(
         masks = _shared_masks(np.concatenate(sets), sizes)
 
         def verify(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            step = max(_MASK_WORDS_AT_ONCE // masks.shape[1], 1)
-            both = (masks[left[at : at + step]] & masks[right[at : at + step]] for at in range(0, len(left), step))
-            overlap = np.concatenate([np.bitwise_count(common).sum(1, dtype=np.int64) for common in both])
+            overlap = _pair_sums(lambda one, other: np.bitwise_count(one & other), masks, left, right)
             return is_similar(overlap, sizes[left] + sizes[right], percent)
 
-        counts = np.stack([*map(_count_vector, sets)])
-        return CountTree(counts.astype(np.min_scalar_type(counts.max()))).connect(percent, classes, verify)
+        return CountTree(_narrowed(np.stack([*map(_count_vector, sets)]))).connect(percent, classes, verify)
 
     return connect_within_groups(work, work.store(members), link)
 

@@ -32,6 +32,7 @@ def borderline_corpus():
     """Chains, crowds and shared passages whose similarities lie on both sides of the limit."""
     texts = [*ODD_TEXTS, "ONE", "one two", "One\ttwo ", "É", "é", "a a a a a a a", "a a a a a a", prose(1, 20_000)]
     texts.append(edited(texts[-1], 100, 0))
+    texts += [prose(2, words) for words in (1_200, 1_500, 1_600, 2_900, 3_200)]
     for seed in range(3):
         base = prose(seed + 10, 120)
         texts += [edited(base, copy % 5, copy) for copy in range(30)]
