@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeconform.llm.arrays import bytes_of, offsets_of, owners_of, ranges
 from lakeconform.llm.batches import Columns, map_chunks, texts_of
 from lakeconform.llm.recurrent import GRU, LANES, PADDING, Network, Weights, cut_windows, minimise, softmax
-from lakeconform.operators.dedup import top_rows
+from lakeconform.llm.sampling import stratified_sample
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 192
@@ -63,9 +63,7 @@ def fit_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         F.col("lang").cast("string"), F.substring(text, start, _EXCERPT_CHARACTERS).alias("text")
     )
-    drawn = top_rows(excerpts.distinct(), ["lang"], [F.xxhash64("text")], per_language, "rank")
-    sample = drawn.orderBy("rank", "lang").limit(max_examples).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    sample = stratified_sample(excerpts, ["lang"], per_language, max_examples).sort_by("lang")
     languages, examples = np.unique(sample["lang"].to_numpy(), return_counts=True)
     network = Network(GRU, symbols=PADDING + 1, embedding=8, units=units, labels=len(languages))
     if len(languages) > 1:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lakeconform.llm.arrays import bytes_of, offsets_of, owners_of, ranges
 from lakeconform.llm.crf import best_tags, likelihood_gradients
 from lakeconform.llm.recurrent import LANES, LSTM, PADDING, Network, Weights, cut_windows, minimise
+from lakeconform.llm.sampling import stratified_sample
 from lakeconform.llm.spans import Span
-from lakeconform.operators.dedup import top_rows
 
 WINDOW = 320
 OVERLAP = 40
@@ -94,8 +94,7 @@ def fit_tagger(
     arbitrary places and as many around digits, and ``max_examples`` in all, chosen by hash. Copies count once. Null and
     empty texts are left out, and null spans mean none. Without any span the tagger finds nothing.
     """
-    drawn = top_rows(_excerpts(labelled).distinct(), ["kind", "focus"], [F.xxhash64("text", "spans")], per_kind, "rank")
-    sample = drawn.orderBy("rank", "kind", "focus").limit(max_examples).toArrow()
+    sample = stratified_sample(_excerpts(labelled), ["kind", "focus"], per_kind, max_examples)
     spans = sample["spans"].to_pylist()
     kinds = tuple(sorted({span["kind"] for found in spans for span in found}))
     network = Network(LSTM, symbols=PADDING + 1, embedding=6, units=units, labels=2 * len(kinds) + 1)
