@@ -69,7 +69,8 @@ class CountTree:
             level, left, right = pending.pop()
             uniform = uniform or self._uniform_classes(classes)
             boxes, class_of = self._levels[level - 1], uniform[level - 1]
-            left, right = (left[:, None] * _FANOUT + first_child).ravel(), (right[:, None] * _FANOUT + second_child).ravel()
+            left = (left[:, None] * _FANOUT + first_child).ravel()
+            right = (right[:, None] * _FANOUT + second_child).ravel()
             left, right = _where((left <= right) & (right < len(class_of)), left, right)
             left, right = _where((class_of[left] != class_of[right]) | (class_of[left] < 0), left, right)
             total_size = boxes.smallest[left] + boxes.smallest[right]

@@ -3,8 +3,8 @@
 1. Each item is given a window width that fits its length. Its windows of that width at every word, and the corpus's
    windows at every few words, get a 64-bit SimHash of their words. The stride is short enough that wherever an item is
    quoted, a corpus window lies wholly inside the quotation.
-2. A fingerprint is cut into four blocks. If two fingerprints differ in at most ``radius`` bits, some block differs in at
-   most a quarter as many. The items' blocks are indexed with all such variants, so an equi-join finds every pair
+2. A fingerprint is cut into four blocks. If two fingerprints differ in at most ``radius`` bits, some block differs in
+   at most a quarter as many. The items' blocks are indexed with all such variants, so an equi-join finds every pair
    within the radius (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 3. Each hit places the whole item in the document. That stretch is verified exactly: it must hold enough of the item's
    word shingles, weighted so that phrases which many items share count little.
@@ -36,8 +36,9 @@ def find_contamination(
     """One row per document and item that it quotes: ``doc_id``, ``item_id``, ``similarity`` and ``word_offset``.
 
     ``similarity`` is the weighted share of the item's shingles in the best stretch, the first of them at
-    ``word_offset``; the earlier stretch wins a tie. An item with fewer than ``shingle_words`` words must occur whole. Texts that are null or
-    have no word, and rows with a null id, match nothing. Repeated rows count once, and an empty table gives no rows.
+    ``word_offset``; the earlier stretch wins a tie. An item with fewer than ``shingle_words`` words must occur whole.
+    Texts that are null or have no word, and rows with a null id, match nothing. Repeated rows count once, and an empty
+    table gives no rows.
     """
     corpus = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     with workspace(docs.sparkSession, "contamination") as work, settings(docs.sparkSession, _COMPILABLE):
@@ -116,8 +117,8 @@ def _corpus_windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
 def fingerprints(windows: DataFrame, max_width: int) -> DataFrame:
     """Replace ``window`` by its SimHash: each bit is the majority of that bit over the hashes of its words.
 
-    All 64 bits are counted at once by a tree of full adders on whole integers. With ``2^k - 1`` inputs the last carry is
-    the majority. A shorter window is filled up with as many all-ones as all-zeros, which changes no majority.
+    All 64 bits are counted at once by a tree of full adders on whole integers. With ``2^k - 1`` inputs the last carry
+    is the majority. A shorter window is filled up with as many all-ones as all-zeros, which changes no majority.
     """
     kept = [name for name in windows.columns if name != "window"]
     inputs = (1 << max_width.bit_length()) - 1

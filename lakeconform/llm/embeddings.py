@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, found by spherical-cap filters and verified by their exact cosine.
 
-Each vector is list-decoded to all caps that it lies in. Vectors are fetched only for the caps that hold two or more, and
-are compared there tile by tile. A pair counts only in the first cap that both lie in, so links are counted without
+Each vector is list-decoded to all caps that it lies in. Vectors are fetched only for the caps that hold two or more,
+and are compared there tile by tile. A pair counts only in the first cap that both lie in, so links are counted without
 ever being listed. Exact copies take part through their first one only.
 """
 
@@ -43,9 +43,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall:
     usable = F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & finite & F.exists("embedding", lambda x: x != 0)
     identity = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(f"half{half}") for half in range(2)))
     with workspace(vectors.sparkSession, "embeddings") as work:
-        members = work.store(vectors.select(F.col("vec_id").cast("bigint"), F.when(usable, identity).alias("identity")))
-        kin = F.xxhash64("label", F.size("embedding")).alias("kin")
-        rows = vectors.where(usable).select(F.col("vec_id").cast("bigint"), identity.alias("identity"), kin, "embedding")
+        vec_id, kin = F.col("vec_id").cast("bigint"), F.xxhash64("label", F.size("embedding")).alias("kin")
+        members = work.store(vectors.select(vec_id, F.when(usable, identity).alias("identity")))
+        rows = vectors.where(usable).select(vec_id, identity.alias("identity"), kin, "embedding")
         copies = members.groupBy("identity").agg(F.count("*").alias("copies"))
         points = work.store(keep_first(rows, ["identity"], ["vec_id"]).join(copies, "identity"))
         found = work.store(_compare(work, work.store(_with_caps(points, min_cosine, recall)), min_cosine))
@@ -57,7 +57,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall:
             .join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .selectExpr("identity", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(parent, vec_id) AS reached")
         )
-        linkable = members.join(outcomes, "identity").select("vec_id", "n_links", F.col("reached").alias("component_id"))
+        linkable = members.join(outcomes, "identity").selectExpr("vec_id", "n_links", "reached AS component_id")
         alone = members.where("identity IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         return work.keep(linkable.unionByName(alone).selectExpr("*", "coalesce(vec_id = component_id, false) AS kept"))
 

@@ -92,7 +92,7 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _count_vector(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
-    """A shingle's group is the low bits of its hash, so the two halves of a vector add up to that of half the groups."""
+    """A shingle's group is the low bits of its hash, so a vector's two halves add up to that of half the groups."""
     return np.bincount((shingles & np.uint64(groups - 1)).view(np.int64), minlength=groups)
 
 
@@ -119,7 +119,8 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
         letters = offsets_of(words.sizes()[words.codes])
         last_word = np.minimum(first_word + width, np.repeat(words.offsets[1:], np.diff(offsets)))
         brevity = 127 - np.minimum(letters[last_word] - letters[first_word], 127)
-        rank = commonness[_tally_cells(shingles)].astype(np.int64) << 59 | brevity << 52 | (shingles >> 12).view(np.int64)
+        common = commonness[_tally_cells(shingles)].astype(np.int64)
+        rank = common << 59 | brevity << 52 | (shingles >> 12).view(np.int64)
 
         sizes, digests, vectors, cells = [], [], [], []
         for start, end in pairwise(offsets.tolist()):
@@ -130,9 +131,11 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             digests.append(xxhash.xxh3_128_digest(own))
             vectors.append(bytes([counts.itemsize]) + counts.tobytes())
             cells.append(_distinct(rank[start:end])[: len(own) - least_shared + 1])
-        return chunk["doc_id"], sizes, digests, vectors, list_column(np.concatenate(cells), offsets_of([*map(len, cells)]))
+        all_cells = list_column(np.concatenate(cells), offsets_of([*map(len, cells)]))
+        return chunk["doc_id"], sizes, digests, vectors, all_cells
 
-    return map_chunks(texts, profile, "doc_id bigint, n_shingles bigint, digest binary, counts binary, cells array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, digest binary, counts binary, cells array<bigint>"
+    return map_chunks(texts, profile, schema)
 
 
 def _neighbourhoods(work: Workspace, points: DataFrame, percent: int) -> DataFrame:
@@ -154,8 +157,8 @@ def _neighbourhoods(work: Workspace, points: DataFrame, percent: int) -> DataFra
                 pairs = common == finest
                 rows, (one, other) = np.unique([left[pairs], right[pairs]], return_inverse=True)
                 counts = _narrowed(_folded([vectors[row] for row in rows], finest))
-                sizes = counts.sum(1, dtype=np.int64)
-                passes[pairs] = is_similar(_pair_sums(np.minimum, counts, one, other), sizes[one] + sizes[other], percent)
+                sizes, bound = counts.sum(1, dtype=np.int64), _pair_sums(np.minimum, counts, one, other)
+                passes[pairs] = is_similar(bound, sizes[one] + sizes[other], percent)
             return passes
 
         return CountTree(_narrowed(_folded(vectors, GROUPS))).connect(percent, classes, passes_finer_bound)

@@ -77,7 +77,8 @@ PATTERN_SECRETS = _span_report(
 )
 
 _LUHN_SUM = """list_sum([
-    if(place % 2 = 1, digits[-place], '0246813579'[digits[-place]::INT + 1])::INT FOR place IN range(1, length(digits) + 1)
+    if(place % 2 = 1, digits[-place], '0246813579'[digits[-place]::INT + 1])::INT
+    FOR place IN range(1, length(digits) + 1)
 ])"""
 PATTERN_PERSONAL_DATA = _span_report(
     {

@@ -54,8 +54,8 @@ class Smoothing:
         return cls(counts, log_draws, np.minimum(1 - (1 - novel) * np.array(shown), MAX_BACKOFF))
 
     def unigram(self, ids: np.ndarray) -> np.ndarray:
-        counts = self.counts
-        return (counts.values[counts.entry_of(ids)] + ADDED_COUNT) / (counts.tokens + ADDED_COUNT * (counts.distinct + 1))
+        total = self.counts.tokens + ADDED_COUNT * (self.counts.distinct + 1)
+        return (self.counts.values[self.counts.entry_of(ids)] + ADDED_COUNT) / total
 
     def followers(self, ids: np.ndarray) -> np.ndarray:
         """How often each word was followed by something. Texts begin as often as they end."""
@@ -109,7 +109,8 @@ def score_texts(docs: DataFrame, learn_from: Column | bool = True) -> DataFrame:
                 yield shards.astype(np.int64), np.full(len(shards), number), messages
 
         def answer(shard: pa.RecordBatch) -> Iterator[Columns]:
-            yield shard["block"].to_pylist(), shard["shard"].to_pylist(), _answers(shard["message"], smoothing, sharding)
+            messages = _answers(shard["message"], smoothing, sharding)
+            yield shard["block"].to_pylist(), shard["shard"].to_pylist(), messages
 
         questions = map_batches(blocks, ask, "shard bigint, block bigint, message binary")
         answers = map_groups(questions, ["shard"], answer, "block bigint, shard bigint, message binary")
@@ -173,7 +174,8 @@ def _sharding(blocks: DataFrame) -> Sharding:
 
     if len(contexts):
         exact = counted(learned_crowds).toArrow()
-        sharding.crowded_counts[sharding.crowded_at(exact["context"].to_numpy().view(np.uint64))] = exact["n"].to_numpy()
+        at = sharding.crowded_at(exact["context"].to_numpy().view(np.uint64))
+        sharding.crowded_counts[at] = exact["n"].to_numpy()
     return sharding
 
 

@@ -55,7 +55,8 @@ def text_features(docs: DataFrame) -> DataFrame:
     def measure(chunk: pa.RecordBatch) -> Columns:
         texts = chunk["text"]
         values = np.column_stack([_byte_shares(texts), *_word_statistics(texts), _repeated_line_share(texts)])
-        return chunk["doc_id"], list_column(values.astype(np.float32).ravel(), np.arange(len(chunk) + 1) * len(FEATURES))
+        offsets = np.arange(len(chunk) + 1) * len(FEATURES)
+        return chunk["doc_id"], list_column(values.astype(np.float32).ravel(), offsets)
 
     return map_chunks(texts_of(docs), measure, "doc_id bigint, features array<float>")
 

@@ -59,7 +59,8 @@ def identifier_dictionary(docs: DataFrame, size: int = 4_000) -> bytes:
     names = F.array_distinct(F.regexp_extract_all("text", F.lit(_IDENTIFIER), 0))
     counts = docs.select(F.explode(names).alias("name")).groupBy("name").count().where("count > 1")
     common = [row.name for row in counts.orderBy(F.desc("count"), "name").limit(size).collect()]
-    spellings = ["_".join(_CODE_WORDS).upper(), "".join(map(str.title, _CODE_WORDS)), *(s.join(_CODE_WORDS) for s in "-_")]
+    snake_case = "_".join(_CODE_WORDS)
+    spellings = [snake_case.upper(), snake_case.title().replace("_", ""), snake_case.replace("_", "-"), snake_case]
     # The end of a dictionary is the cheapest part to refer to.
     return " ".join([*reversed(common), *spellings]).encode()
 
@@ -140,5 +141,6 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     cue = re.compile(rf"(?:{_CUE})s?(?![a-z])[^\n]*\Z", re.ASCII)
     for match in re.finditer(_CANDIDATE, text):
-        if cue.search(text, max(match.start() - _CUE_REACH, 0), match.start()) and not re.fullmatch(_PLAIN_WORD, match[0]):
+        is_announced = cue.search(text, max(match.start() - _CUE_REACH, 0), match.start())
+        if is_announced and not re.fullmatch(_PLAIN_WORD, match[0]):
             yield match.span()

@@ -124,10 +124,8 @@ def _telltales(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
 
 def _excerpts(labelled: DataFrame) -> DataFrame:
     """Short stretches of the texts with the spans that reach into them, counted from the stretch's start."""
-    rows = labelled.where(F.length("text") > 0).select(
-        F.make_valid_utf8("text").alias("text"),
-        F.filter(F.coalesce("spans", F.array()), lambda s: s["kind"].isNotNull() & (s["start"] < s["end"])).alias("all"),
-    )
+    usable = F.filter(F.coalesce("spans", F.array()), lambda s: s["kind"].isNotNull() & (s["start"] < s["end"]))
+    rows = labelled.where(F.length("text") > 0).select(F.make_valid_utf8("text").alias("text"), usable.alias("all"))
 
     def place(kind: Column, focus: str, at: Column) -> Column:
         return F.struct(kind.alias("kind"), F.lit(focus).alias("focus"), at.cast("int").alias("at"))

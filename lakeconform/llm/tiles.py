@@ -56,15 +56,15 @@ def connect_within_groups(work: Workspace, members: DataFrame, link: Linker) ->
 
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.min("node").alias("first"))
     crowded = work.store(sizes.where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own_blocks = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(lot(blocks)))
+    blocks, is_first = F.coalesce("blocks", F.lit(1)), F.col("node") == F.col("first")
+    own_blocks = F.when(is_first, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(lot(blocks)))
     diagonal = members.join(broadcast_if_small(crowded), "group", "left").withColumn("low_block", F.explode(own_blocks))
     stars = connected_components(linked(diagonal.selectExpr("*", "low_block AS high_block", "node AS component")))
     if crowded.isEmpty():
         return stars
 
-    crowds = members.join(broadcast_if_small(crowded), "group", "left_semi").join(broadcast_if_small(stars), "node", "left")
-    crowds = crowds.withColumn("component", F.coalesce("parent", "node"))
+    crowds = members.join(broadcast_if_small(crowded), "group", "left_semi")
+    crowds = crowds.join(broadcast_if_small(stars), "node", "left").withColumn("component", F.coalesce("parent", "node"))
     parts = crowds.groupBy("group", "component").agg(F.sum("load").alias("load"))
     divided = parts.groupBy("group").agg(
         F.count("*").alias("components"),

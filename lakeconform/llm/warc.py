@@ -66,8 +66,8 @@ def write_deduplicated(
     """Write ``records`` as ``.warc.gz`` files, of about ``archive_bytes`` before compression, into the new ``path``.
 
     Among equal payloads of at least ``min_payload_bytes``, the record with the smallest ``page_id`` (null last), then
-    date and url, is the response. Exact repeats of that record are responses too. A revisit that comes without a payload
-    keeps its pointers. Record ids follow from the content, so a retried task writes the same records.
+    date and url, is the response. Exact repeats of that record are responses too. A revisit that comes without a
+    payload keeps its pointers. Record ids follow from the content, so a retried task writes the same records.
     """
     spark = records.sparkSession
     digest = F.coalesce(F.concat(F.lit("sha256:"), F.sha2("payload", 256)), "declared_digest")

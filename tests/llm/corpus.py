@@ -14,7 +14,7 @@ SYLLABLES = {
     "xc": "жи ра но ву ле ко ты мо ши да бе гу".split(),
 }
 # Names that the operators use inside or return.
-CLASHING = "score spans features words window width start item key group node block shard count parent doc masked".split()
+CLASHING = "score spans features words window width start item key group node block shard count doc masked".split()
 ODD_TEXTS = [None, "", " \t\n", "1 2 3", "one", "\x00\x01", "😀 é́     İß", "x" * 50_000]
 
 

@@ -19,13 +19,14 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
+def majority(words):
+    return sum((2 * sum(word >> bit & 1 for word in words) > len(words)) << bit for bit in range(64))
+
+
 def test_each_bit_of_a_fingerprint_is_the_majority(spark):
     rng = random.Random(0)
     windows = [[rng.getrandbits(64) for _ in range(width)] for width in decontamination.WIDTHS]
-    expected = [
-        (len(window), signed(sum((2 * sum(word >> bit & 1 for word in window) > len(window)) << bit for bit in range(64))))
-        for window in windows
-    ]
+    expected = [(len(window), signed(majority(window))) for window in windows]
     table = local_frame(spark, [(len(one), [*map(signed, one)]) for one in windows], "width int, window array<bigint>")
     assert rows(fingerprints(table, 63)) == expected
 

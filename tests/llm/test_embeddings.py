@@ -44,7 +44,8 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, block):
     rng = np.random.default_rng(1)
     centres = unit(rng.normal(size=(60, 64)))
     crowd = at_cosine(rng, np.repeat(centres[:1], 120, 0), rng.uniform(0.94, 0.999, (120, 1)))
-    points = np.vstack([centres, at_cosine(rng, centres, rng.uniform(0.9, 0.97, (60, 1))), crowd, crowd[:20], 3 * crowd[:5]])
+    partners = at_cosine(rng, centres, rng.uniform(0.9, 0.97, (60, 1)))
+    points = np.vstack([centres, partners, crowd, crowd[:20], 3 * crowd[:5]])
     labels = rng.integers(4, size=len(points)) // 3
     linked = (unit(points) @ unit(points).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
     reached = components(range(len(points)), np.argwhere(linked).tolist())

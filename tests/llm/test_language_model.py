@@ -67,10 +67,10 @@ def brute_force(docs, learned):
     def score(tokens, length):
         return sum(math.log10(probability(tuple(tokens[end - length : end]))) for end in range(3, len(tokens) + 1))
 
-    return {
-        at: (len(tokens) - 2, sum(grams[token,] > 0 for token in tokens[2:]), sum(words), score(tokens, 1), score(tokens, 3))
-        for at, tokens in padded.items()
-    }
+    def counts(tokens):
+        return len(tokens), sum(grams[token,] > 0 for token in tokens), sum(words)
+
+    return {at: (*counts(tokens[2:]), score(tokens, 1), score(tokens, 3)) for at, tokens in padded.items()}
 
 
 @pytest.mark.parametrize("sharded", [False, True])

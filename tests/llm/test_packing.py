@@ -110,4 +110,5 @@ def test_the_jobs_checksums_are_those_of_the_tokenizers_ids(spark, small_dir):
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
         own = ids[piece["doc_id"]]
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])

@@ -42,7 +42,8 @@ def test_skipping_the_inside_of_runs_changes_no_match(text):
 
 def path_scores(scores, transitions):
     paths = np.array(list(product(range(scores.shape[1]), repeat=len(scores))))
-    return paths, scores[np.arange(len(scores)), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)[:, None]
+    moves = transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+    return paths, scores[np.arange(len(scores)), paths].sum(1) + moves[:, None]
 
 
 @pytest.mark.parametrize("lead", [0, 5])

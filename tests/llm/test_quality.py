@@ -25,7 +25,7 @@ def test_a_pair_term_learns_what_no_single_feature_shows():
 
 
 def test_features_describe_each_text_alone(spark):
-    found = by_id(quality.text_features(documents(spark, [(0, "Go"), (1, "Go go go 42!\nab\nab"), (2, None), (3, "ab")])))
+    found = by_id(quality.text_features(documents(spark, enumerate(["Go", "Go go go 42!\nab\nab", None, "ab"]))))
     features = dict(zip(quality.FEATURES, found[1]["features"], strict=True))
     expected = {
         "words": 6,

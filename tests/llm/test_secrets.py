@@ -73,10 +73,11 @@ def test_odd_rows_and_a_very_long_text(spark):
 
 
 @pytest.mark.parametrize(
-    ("text", "masked"), [(None, None), ("plain", "plain"), (f"😀 token={HEX} and {ACCESS}", "😀 # and #"), (f"{HEX}!", "#!")]
+    ("text", "masked"),
+    [(None, None), ("plain", "plain"), (f"😀 token={HEX} and {ACCESS}", "😀 # and #"), (f"{HEX}!", "#!")],
 )
 def test_overlapping_spans_get_one_mask(spark, text, masked):
-    spans = documents(spark, [(1, text)]).select("text", secrets.secret_spans(F.col("text"), b"no words").alias("spans"))
+    spans = documents(spark, [(1, text)]).withColumn("spans", secrets.secret_spans(F.col("text"), b"no words"))
     assert rows(spans.select(redacted(F.col("text"), F.col("spans"), "#"))) == [(masked,)]
 
 

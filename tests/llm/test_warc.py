@@ -12,6 +12,7 @@ from lakeconform.runtime import local_frame
 from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.support import assert_same, rows, run_sql
 
+PAGE_SCHEMA = "page_id bigint, url string, html string"
 # Pages made up for the tests, some of which imitate the archive's own syntax.
 SHARED, DECEPTIVE = "é" * 50, "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00" * 5
 PAGES = [
@@ -28,7 +29,7 @@ PAGES = [
 
 
 def responses(spark, pages):
-    return warc.responses_of(with_clashing_columns(local_frame(spark, pages, "page_id bigint, url string, html string")))
+    return warc.responses_of(with_clashing_columns(local_frame(spark, pages, PAGE_SCHEMA)))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,8 @@ def archives(spark, tmp_path_factory):
 def test_a_round_trip_restores_every_payload_from_its_first_page(spark, archives):
     resolved = warc.resolve_revisits(warc.read_archives(spark, archives))
     assert rows(resolved, "page_id", "payload") == rows(responses(spark, PAGES), "page_id", "payload")
-    assert rows(resolved.where("record_type = 'revisit'"), "page_id", "refers_to") == [(None, 3), (7, 3), (9, 3), (11, 10)]
+    revisits = resolved.where("record_type = 'revisit'")
+    assert rows(revisits, "page_id", "refers_to") == [(None, 3), (7, 3), (9, 3), (11, 10)]
     found = by_id(resolved, "page_id")
     assert (found[7]["original_record_id"], found[7]["original_url"]) == (found[3]["record_id"], "https://a.test/3")
     assert (found[9]["url"], found[10]["url"]) == ("about:blank", "https://a.test/a%20b%0D%0AWARC-Type:%20revisit")
@@ -93,6 +95,6 @@ def test_existing_archives_are_not_overwritten_and_a_cut_one_is_an_error(spark,
 
 def test_the_job_agrees_with_sql(spark, tmp_path):
     pages = {page[0]: page for page in PAGES if page[0]}.values()
-    table = local_frame(spark, pages, "page_id bigint, url string, html string")
+    table = local_frame(spark, pages, PAGE_SCHEMA)
     table.toPandas().to_parquet(tmp_path / "pages.parquet")
     assert_same(jobs.archive_pages(spark, str(tmp_path)), run_sql(str(tmp_path), jobs_sql.ARCHIVED_PAGES))
