@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given, further ones included. A row without a ``doc_id`` cannot be traced and is
-dropped by the first stage. Of rows that repeat an id, the second stage keeps one. A null text is treated as an empty one.
+dropped by the first stage. Of rows that repeat an id, the second stage keeps one. A null text is treated as an empty
+one.
 """
 
 from __future__ import annotations
