@@ -18,6 +18,7 @@ from lakeconform.feeds import PLAYS, TABLES
 from lakeconform.jobs.catalog import JOBS
 from lakeconform.operators.audit import audit_history, damaged_keys
 from lakeconform.plans.catch_up import catch_up
+from lakeconform.plans.corrections import erase_accounts, withdraw_extract
 from lakeconform.plans.inspection import describe, preview, profile, read_layer
 from lakeconform.plans.loads import STAGES, DimensionLoad, Load, open_load
 from lakeconform.plans.verification import verify_dates
@@ -25,9 +26,8 @@ from lakeconform.reports.quality import screen_drops
 from lakeconform.reports.source_schema import key_drift
 from lakeconform.runtime import build_session, materialize
 from lakeconform.sources.drops import MissingDropError, read_drops, read_lines
-from lakeconform.sources.published import UnreadableTableError, current_location
-
-_MAX_DATES_SHOWN = 10_000
+from lakeconform.sources.files import UnreadableTableError
+from lakeconform.sources.upserts import superseded_under
 
 
 class CheckFailed(Exception):
@@ -52,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    _load(spark, args).run(args.source, args.snapshot_date, stage=args.stage, ingested_at=args.ingested_at)
+    dates = args.snapshot_date
+    _load(spark, args).run(args.source, dates, stage=args.stage, ingested_at=args.ingested_at, replay=len(dates) == 1)
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,7 +63,7 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     table, dates, bronze = args.table, args.snapshot_date, _load(spark, args).bronze
     keys = key_drift(read_lines(spark, args.source, dates), table)
-    keys.where("status != 'declared'").orderBy("records", ascending=False).show(truncate=False)
+    _show_all(keys.where("status != 'declared'").orderBy("records", ascending=False))
 
     incoming, landed = read_drops(spark, args.source, dates, table), bronze.read([*{*dates} & {*bronze.dates()}])
     limits = {"max_reject_share": args.max_reject_share, "max_lost_share": args.max_lost_share}
@@ -84,13 +85,21 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
             raise CheckFailed(f"keys with a damaged history: {damaged}; the next load repairs them")
 
 
-def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erase_accounts([_load(spark, args)], spark.read.parquet(args.accounts))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     load = _load(spark, args)
-    if not args.superseded:
-        print(current_location(spark, load.silver.path))
-    elif isinstance(load, DimensionLoad):
-        for path in load.silver.superseded():
-            print(path)
+    if not isinstance(load, DimensionLoad):
+        raise ValueError(f"{args.table.name} has no history; load a corrected drop for the date instead")
+    for day in args.snapshot_date:
+        withdraw_extract(load, day)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in superseded_under(spark, args.folder):
+        print(path)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +126,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Load:
 
 
 def _show_by_date(rows: DataFrame) -> None:
-    rows.orderBy(SNAPSHOT_DATE).show(_MAX_DATES_SHOWN)
+    _show_all(rows.orderBy(SNAPSHOT_DATE))
+
+
+def _show_all(rows: DataFrame) -> None:
+    """Print every row, separated by tabs. Only one partition is fetched at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -146,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stage", choices=STAGES, default="all", help="bronze only lands, silver only conforms")
     command.add_argument("--ingested-at", help="an ISO time to stamp on Bronze, instead of the drop's UTC midnight")
 
-    command = add_table_command("catch-up", _catch_up, "land what is missing and conform every date")
+    command = add_table_command("catch-up", _catch_up, "land what is missing and conform what is new or stale")
     command.add_argument("--source", required=True, help=source_help)
 
     command = add_table_command("screen", _screen, "fail if drops are unfit to load, and show their undeclared keys")
@@ -158,8 +174,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add_table_command("verify", _verify, "fail if Silver or quarantine is not what Bronze implies")
     command.add_argument("--snapshot-date", help="by default, every date", **dates)
 
-    command = add_table_command("locate", _locate, "print the plain Parquet folder that holds a table's Silver")
-    command.add_argument("--superseded", action="store_true", help="list the paths that may be expired instead")
+    command = add_table_command("erase", _erase, "take accounts out of a table's layers, and keep them out")
+    command.add_argument("--accounts", required=True, help="a Parquet table with the table's account field")
+
+    command = add_table_command("withdraw", _withdraw, "undo wrongly loaded extracts of a dimension")
+    command.add_argument("--snapshot-date", required=True, **dates)
+
+    command = add_command("superseded", _superseded, "list the old copies of upserted and stream-fed tables")
+    command.add_argument("folder", help="a warehouse, or any folder in it")
 
     command = add_command("inspect", _inspect, "show a layer's columns, first rows and counts")
     command.add_argument("layer", nargs="?", default="silver", help="bronze, quarantine, silver, or a table's path")

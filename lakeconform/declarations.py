@@ -98,7 +98,8 @@ def smallest(column: str) -> Preference:
 class Table:
     """What event feeds and dimensions have in common.
 
-    ``extra_rules`` are checked after the fields' own rules. ``prefer`` chooses among copies of a key.
+    ``extra_rules`` are checked after the fields' own rules. ``prefer`` chooses among copies of a key. ``account``
+    names the field by which a person's rows can be erased.
     """
 
     name: str
@@ -106,6 +107,7 @@ class Table:
     key: tuple[str, ...]
     extra_rules: tuple[Rule, ...] = ()
     prefer: tuple[Preference, ...] = ()
+    account: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -116,7 +118,7 @@ class Table:
                 raise ValueError(f"{self.name}: field name {name!r} is reserved, repeated or not an identifier")
         if not self.key or not all(self.field(name).required for name in self.key):
             raise ValueError(f"{self.name}: the key must consist of required fields")
-        self._require_declared(*(preference.column for preference in self.prefer))
+        self._require_declared(*(preference.column for preference in self.prefer), *filter(None, [self.account]))
 
     def _require_declared(self, *names: str) -> None:
         if unknown := [name for name in names if name not in self.field_names]:
@@ -130,6 +132,12 @@ class Table:
         """The same table with one more rule, checked last so that earlier rejects keep their reasons."""
         return replace(self, extra_rules=(*self.extra_rules, rule))
 
+    def with_field(self, field: Field) -> Self:
+        """The same table with one more field. It must be optional, because the dates landed before lack it."""
+        if field.required:
+            raise ValueError(f"{self.name}: a field that is added later must be optional")
+        return replace(self, fields=(*self.fields, field))
+
     @property
     def field_names(self) -> tuple[str, ...]:
         return tuple(field.name for field in self.fields)

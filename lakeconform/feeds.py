@@ -16,6 +16,7 @@ PLAYS = EventFeed(
         Measure("ms_played", "int", unit="ms", minimum=0),
     ),
     key=("play_id",),
+    account="user_id",
     event_time="played_at",
     prefer=(
         largest("created_at"),
@@ -38,6 +39,7 @@ USERS = Dimension(
         Field("updated_at", "timestamp", required=False),
     ),
     key=("user_id",),
+    account="user_id",
     tracked=("email", "country", "plan_tier"),
     effective_time=("updated_at", "created_at"),
     carried=("created_at",),

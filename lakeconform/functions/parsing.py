@@ -13,12 +13,18 @@ from lakeconform.declarations import Field
 # A source timestamp: a date, optionally with a time to the second, a fraction and an offset.
 _SOURCE_TIMESTAMP = r"^\s*\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\s*\z"
 
-# An ISO 8601 calendar date or date-time, in basic or extended notation and at any precision.
-# Groups: year, month, day, hour, minute, second, fraction, offset.
-_ISO_8601 = (
-    r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# ISO 8601: a calendar, week or ordinal date, perhaps with a time at any precision. Separators are all there or all
+# absent.
+_ISO_EXTENDED = (
+    r"\d{4}-(?:\d\d-\d\d|W\d\d-[1-7]|\d{3})"
+    r"(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 )
+_ISO_BASIC = r"\d{4}(?:\d{4}|W\d\d[1-7]|\d{3})(?:[T ]\d\d(?:\d\d(?:\d\d(?:[.,]\d+)?)?)?(?:Z|[+-]\d\d(?:\d\d)?)?)?"
+_ISO_8601 = rf"^(?!0000)(?:{_ISO_EXTENDED}|{_ISO_BASIC})\z"
+# Groups: hour, minute, second, fraction, offset.
+_ISO_TIME_PARTS = r"^[^T ]+(?:[T ](\d\d):?(\d\d)?:?(\d\d)?[.,]?(\d+)?(.*))?"
+# A cast would strip these from the ends of a value along with the white space.
+_CONTROL_CHARACTER = r"[\x00-\x08\x0E-\x1F\x7F]"
 _EXACT_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -35,6 +41,10 @@ def read_field(field: Field, source_type: DataType) -> str:
             value = f"try_to_timestamp(trim({value}), {literal(field.pattern)})"
         elif field.type == "timestamp":
             return read_timestamp(value)
+        elif field.type != "string":
+            is_clean = f"{_is_digit(value)} AND {_is_digit(f'substring({value}, -1)')}"
+            is_clean += f" OR {value} NOT RLIKE {literal(_CONTROL_CHARACTER)}"
+            return f"CASE WHEN {is_clean} THEN try_cast({value} AS {field.type}) END"
     return f"try_cast({value} AS {field.type})"
 
 
@@ -45,7 +55,8 @@ def read_timestamp(text: str) -> str:
     re-run differ from the first run. So the shape is checked first. Nearly all values look like
     ``2025-10-24T07:45:32``; recognising those by length and separators spares them the costlier pattern match.
     """
-    usual = f"octet_length({text}) = 19 AND substring({text}, 5, 1) = '-' AND substring({text}, 11, 1) = 'T'"
+    separators = (f"substring({text}, {at}, 1) = '{mark}'" for at, mark in ((5, "-"), (11, "T"), (17, ":")))
+    usual = " AND ".join([f"octet_length({text}) = 19", *separators, _is_digit(f"substring({text}, 19, 1)")])
     return f"CASE WHEN {usual} OR {text} RLIKE {literal(_SOURCE_TIMESTAMP)} THEN try_cast({text} AS timestamp) END"
 
 
@@ -56,7 +67,30 @@ def read_exact_date(text: str) -> str:
 
 def read_iso_time(text: str) -> str:
     """An ISO 8601 date or date-time as a person might type it. Omitted parts of the time are zero."""
-    pattern = literal(_ISO_8601)
-    with_all_separators = f"regexp_replace({text}, {pattern}, '$1-$2-$3T$4:$5:$6.$7$8')"
-    with_zeros = f"regexp_replace({with_all_separators}, '(?<=[T:.])(?![0-9])', '00')"
-    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({with_zeros} AS timestamp) END"
+    with_all_separators = f"regexp_replace({text}, {literal(_ISO_TIME_PARTS)}, 'T$1:$2:$3.$4$5')"
+    time = f"regexp_replace({with_all_separators}, '(?<=[T:.])(?![0-9])', '00')"
+    day = _iso_date(f"replace(regexp_extract({text}, '^[^T ]+', 0), '-')")
+    return f"CASE WHEN {text} RLIKE {literal(_ISO_8601)} THEN try_cast(string({day}) || {time} AS timestamp) END"
+
+
+def _iso_date(compact: str) -> str:
+    """The date that ``YYYYMMDD``, ``YYYYWwwD`` or ``YYYYDDD`` names, or null if its year has no such day."""
+
+    def number(at: int, length: int) -> str:
+        return f"try_cast(substring({compact}, {at}, {length}) AS int)"
+
+    year, week = number(1, 4), number(6, 2)
+    # The fourth of January always lies in week 1.
+    fourth = f"make_date({year}, 1, 4)"
+    by_week = f"date_add({fourth}, 7 * ({week} - 1) + {number(8, 1)} - 1 - weekday({fourth}))"
+    by_count = f"date_add({fourth}, {number(5, 3)} - 4)"
+    return (
+        f"CASE WHEN contains({compact}, 'W') THEN if(weekofyear({by_week}) = {week}, {by_week}, NULL) "
+        f"WHEN length({compact}) = 7 THEN if(year({by_count}) = {year}, {by_count}, NULL) "
+        f"ELSE try_cast(regexp_replace({compact}, '(....)(..)(..)', '$1-$2-$3') AS date) END"
+    )
+
+
+def _is_digit(text: str) -> str:
+    """Whether ``text`` starts with a digit, without a pattern match."""
+    return f"{text} >= '0' AND {text} < ':'"

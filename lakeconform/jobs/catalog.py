@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lakeconform.jobs import attribution, estimates, loading, plays, quality, reruns, steps, streams, upkeep, users
+from lakeconform.jobs import (
+    attribution,
+    estimates,
+    lifecycle,
+    loading,
+    plays,
+    quality,
+    reruns,
+    steps,
+    streams,
+    upkeep,
+    users,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, reruns, upkeep, quality, plays, users, attribution, streams, estimates, steps)
+    for module in (loading, reruns, lifecycle, upkeep, quality, plays, users, attribution, streams, estimates, steps)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -15,7 +15,7 @@ from lakeconform.models.completeness import expected_plays
 from lakeconform.models.plan_change import plan_change_examples, with_change_probability
 from lakeconform.models.recommendations import recommend
 from lakeconform.models.segments import day_part_shares, with_segment
-from lakeconform.operators.bloom import FILTER_SCHEMA, build_filters, screen_against_earlier
+from lakeconform.operators import fingerprints
 from lakeconform.plans.loads import layer_path
 from lakeconform.reports import sketches
 from lakeconform.runtime import materialize
@@ -55,17 +55,18 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_redelivery_screen(
     spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None, false_alarm_rate: float = 0.005
 ) -> DataFrame:
-    """Store a Bloom filter of each drop's play ids, and flag the plays that an earlier drop may hold.
+    """Store short fingerprints of each drop's play ids, and flag the plays that an earlier drop may hold.
 
     No redelivery is missed, so only the flagged plays need an exact lookup.
     """
     inputs = Inputs(spark, data_dir)
     dates = inputs.landed_dates(PLAYS, dates)
     ids = materialize(of_drops(inputs.valid(PLAYS), dates).select(SNAPSHOT_DATE, *PLAYS.key).distinct(), "play-ids")
-    stored = DatedTable(spark, layer_path(output_root(spark, out), "id_filters", PLAYS), FILTER_SCHEMA)
-    rate_per_filter = false_alarm_rate / max(len({*dates, *stored.dates()}), 1)
-    stored.replace(build_filters(ids, PLAYS.key, rate_per_filter), dates, regroup=True)
-    return screen_against_earlier(ids, stored.read(), PLAYS.key, "maybe_seen")
+    path = layer_path(output_root(spark, out), "id_summaries", PLAYS)
+    stored = DatedTable(spark, path, fingerprints.KEY_SUMMARY_SCHEMA, **fingerprints.KEY_SUMMARY_OPTIONS)
+    total = ids.count() + stored.read([*{*stored.dates()} - {*dates}]).count()
+    stored.replace(fingerprints.summarise_keys(ids, PLAYS.key, total, false_alarm_rate), dates)
+    return fingerprints.screen_against_earlier(ids, stored.read(), PLAYS.key, "maybe_seen")
 
 
 def forecast_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:

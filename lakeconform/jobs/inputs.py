@@ -10,6 +10,8 @@
     The user history that earlier loads left.
 ``load_requests``
     A queue of calls to the load entry points.
+``erasure_requests``
+    The accounts that asked to be erased.
 ``events``, ``orders``
     Further tables, already typed.
 

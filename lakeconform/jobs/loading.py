@@ -131,7 +131,7 @@ def historize_declared_table(spark: SparkSession, data_dir: str, out: str | None
 
 
 def catch_up_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land what each feed's Bronze lacks, conform every date, and report the rows per layer and date.
+    """Land what each feed's Bronze lacks, conform what is new or stale, and report the rows per layer and date.
 
     Run it after an outage. For users, ``silver_rows`` is the size of the whole history once that date is merged.
     """

@@ -97,14 +97,16 @@ def compact_plays_by_event_date(
     )
 
 
-def restate_daily_listening(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def restate_daily_listening(
+    spark: SparkSession, data_dir: str, out: str | None = None, dates: Dates = None
+) -> DataFrame:
     """Keep daily totals up to date drop by drop, and return the log of every change to them.
 
     One row per drop and event date that it changed, which explains why a figure differs from last week's report.
     """
     inputs = Inputs(spark, data_dir)
     totals = DailyTotals(spark, layer_path(output_root(spark, out), "daily_totals", PLAYS))
-    totals.apply(inputs.silver_plays(), inputs.landed_dates(PLAYS))
+    totals.apply(inputs.silver_plays(), inputs.landed_dates(PLAYS, dates))
     return totals.log.read()
 
 

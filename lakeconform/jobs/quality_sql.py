@@ -27,7 +27,7 @@ def history_audit(versions: str) -> str:
             count(*) FILTER (valid_to <= valid_from) AS empty_versions,
             count(*) FILTER (is_current = (valid_to IS NOT NULL)) AS wrong_flags,
             bool_or(next_from IS NULL AND valid_to IS NULL) AS last_open,
-            current_rows = 1 AND last_open AND gaps + overlapping + empty_versions + wrong_flags = 0 AS is_sound
+            current_rows = 1 AND last_open AND gaps + overlapping + wrong_flags = 0 AS is_sound
         FROM (
             SELECT *, lead(valid_from) OVER (
                 PARTITION BY user_id ORDER BY valid_from, valid_to NULLS LAST, is_current) AS next_from

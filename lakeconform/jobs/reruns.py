@@ -17,7 +17,7 @@ from lakeconform.plans.inspection import rows_per_date
 from lakeconform.plans.loads import DimensionLoad, EventLoad
 from lakeconform.runtime import concurrently, materialize, union_all
 from lakeconform.sources.dated import DatedTable, drop_dates
-from lakeconform.sources.published import Generation, PublishedTable
+from lakeconform.sources.published import Notes, PublishedTable
 
 PLAYED_BEFORE_RECORDED = Rule("played_at out of range", "played_at <= created_at")
 
@@ -78,8 +78,8 @@ def backfill_late_user_drop(spark: SparkSession, data_dir: str, out: str | None
     delayed = dates[-2:-1]
     for day in [*dates[:-2], *dates[-1:], *delayed]:
         load.run(source, [day])
-    late = load.silver.read()
-    load.run(None, dates[-1:], stage="silver")
+    late = materialize(load.silver.read(), "history")
+    load.run(None, dates[-1:], stage="silver", replay=True)
     return _by_phase(late=late, replayed=load.silver.read())
 
 
@@ -117,7 +117,7 @@ def recover_user_publish(spark: SparkSession, data_dir: str, out: str | None = N
     doomed.silver = _UncommittableTable(spark, load.silver.path, load.silver.schema)
     with suppress(_DrillStop):
         doomed.run(source, latest)
-    after_stop = load.silver.read()
+    after_stop = materialize(load.silver.read(), "history")
 
     load.run(source, latest)
     return _by_phase(after_stop=after_stop, after_retry=load.silver.read())
@@ -133,7 +133,7 @@ class _UnwritableTable(DatedTable):
 
 
 class _UncommittableTable(PublishedTable):
-    def commit(self, staged: Generation) -> None:
+    def commit(self, attempt: str, notes: Notes | None = None) -> None:
         raise _DrillStop
 
 

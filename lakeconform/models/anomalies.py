@@ -12,13 +12,14 @@ from lakeconform.declarations import SNAPSHOT_DATE, Dimension, Measure, Table
 
 # Below this Hellinger distance a difference is too small to matter, however regular the feed is.
 MIN_DISTANCE = 0.1
-MIN_DROPS = 3
 _HASH_BINS = 32
 
 
 def distribution_shifts(valid: DataFrame, table: Table, tolerance: float = 3.0) -> DataFrame:
     """Per drop and feature: the Hellinger ``distance`` from the usual histogram, and whether it ``is_abnormal``.
 
+    That is null, for unknown, while the feed has fewer than three ``drops``.
+
     The usual histogram is made of each bin's median share over all drops, so a few bad drops do not bend it. The
     ``threshold`` is ``tolerance`` times the larger of the drops' median distance and the distance that chance alone
     gives a drop of this size. One aggregation reads the records; the windows see a few dozen bins per drop.
@@ -52,9 +53,10 @@ def distribution_shifts(valid: DataFrame, table: Table, tolerance: float = 3.0)
 
     by_chance = F.sqrt(F.col("usual_bins") / (8 * F.col("valid_rows")))
     threshold = F.greatest(tolerance * F.greatest(F.median("distance").over(feature), by_chance), F.lit(MIN_DISTANCE))
-    is_abnormal = (F.col("drops") >= MIN_DROPS) & (F.col("distance") > F.col("threshold"))
+    # Without two others to outvote it, no drop can be told from the usual.
+    is_abnormal = F.when(F.col("drops") > 2, F.col("distance") > F.col("threshold"))
     return distances.withColumn("threshold", threshold).select(
-        SNAPSHOT_DATE, "feature", "valid_rows", "distance", "threshold", is_abnormal.alias("is_abnormal")
+        SNAPSHOT_DATE, "feature", "valid_rows", "drops", "distance", "threshold", is_abnormal.alias("is_abnormal")
     )
 
 

@@ -7,9 +7,10 @@ paired with the catalogue: the work grows with the number of plays plus a fixed
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +18,9 @@ from lakeconform.operators.ranking import POSITION, first_free_positions, with_p
 from lakeconform.operators.skew import salted_join
 from lakeconform.runtime import materialize
 
-# Taste is described by which of this many most heard items a listener knows. Charts still hold every item.
-LANDMARK_ITEMS = 256
-# Two listeners of one taste share few landmarks, but lie close together along this many principal components.
 TASTE_DIMENSIONS = 16
+_PAIRS_PER_BLOCK = 2_000_000
+_MAX_BLOCKS = 10_000
 # A group's chart is blended with this many average listeners, which ranks the items that no member has heard.
 PRIOR_LISTENERS = 20
 
@@ -32,7 +32,7 @@ def recommend(plays: DataFrame, count: int = 10, groups: int = 24, seed: int = 0
     """
     heard = materialize(plays.select("user_id", "content_id").distinct(), "heard")
     members = materialize(taste_groups(heard, groups, seed), "taste-groups")
-    heard = materialize(salted_join(heard, members, ["user_id"]), "heard-by-group")
+    heard = salted_join(heard, members, ["user_id"])
     charts = materialize(_charts(heard, members), "charts")
 
     known = salted_join(heard, charts, ["taste_group", "content_id"])
@@ -42,23 +42,23 @@ def recommend(plays: DataFrame, count: int = 10, groups: int = 24, seed: int = 0
 
 
 def taste_groups(heard: DataFrame, groups: int, seed: int) -> DataFrame:
-    """The ``taste_group`` of each user in distinct ``(user_id, content_id)`` rows."""
-    chart = heard.groupBy("content_id").agg(F.count("*").alias("listeners")).orderBy(F.desc("listeners"), "content_id")
-    most_heard = chart.take(LANDMARK_ITEMS)
-    if not any(item.listeners > 1 for item in most_heard):
-        return heard.select("user_id", F.lit(0).alias("taste_group")).distinct()
-    landmarks = [str(item.content_id) for item in most_heard]
-    landmark = F.expr(f"if(content_id IN ({', '.join(landmarks)}), string(content_id), NULL)")
-    users = materialize(heard.groupBy("user_id").agg(F.collect_list(landmark).alias("landmarks")), "landmarks")
-    stages = [
-        CountVectorizerModel.from_vocabulary(landmarks, inputCol="landmarks", outputCol="known"),
-        IDF(inputCol="known", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="profile"),
-        PCA(k=min(TASTE_DIMENSIONS, len(landmarks)), inputCol="profile", outputCol="taste"),
-        Normalizer(inputCol="taste", outputCol="features"),
-        KMeans(k=groups, seed=seed, initMode="random", maxIter=10, predictionCol="taste_group"),
-    ]
-    return Pipeline(stages=stages).fit(users).transform(users).select("user_id", "taste_group")
+    """The ``taste_group`` of each user in distinct ``(user_id, content_id)`` rows, all of which are learned from.
+
+    Implicit ALS gives every listener a taste vector, and k-means groups the directions of those. ALS takes 32-bit ids,
+    so it knows a listener by a hash; the rare listeners who share one share a group.
+    """
+    pairs = heard.count()
+    if not pairs:
+        return heard.select("user_id", F.lit(0).alias("taste_group"))
+    listener = F.hash("user_id").alias("id")
+    factorisation = ALS(rank=TASTE_DIMENSIONS, maxIter=6, regParam=1.0, implicitPrefs=True, alpha=20.0, seed=seed)
+    factorisation.setNumBlocks(min(pairs // _PAIRS_PER_BLOCK + 2, _MAX_BLOCKS))
+    ratings = heard.select(listener.alias("user"), F.col("content_id").alias("item"), F.lit(1.0).alias("rating"))
+    factors = factorisation.fit(ratings).userFactors.select("id", array_to_vector("features").alias("taste"))
+    tastes = Normalizer(inputCol="taste", outputCol="features").transform(factors)
+    clustering = KMeans(k=groups, seed=seed, initMode="random", maxIter=10, predictionCol="taste_group")
+    grouped = clustering.fit(tastes).transform(tastes).select("id", "taste_group")
+    return heard.select("user_id", listener).distinct().join(grouped, "id").drop("id")
 
 
 def _charts(heard: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from lakeconform.declarations import Dimension
 from lakeconform.functions.aggregates import sum_where
 from lakeconform.operators.skew import SLICE, with_slice
 
-_FAULTS = ("gaps", "overlapping", "empty_versions", "wrong_flags")
+_FAULTS = ("gaps", "overlapping", "wrong_flags")
 
 
 def audit_history(history: DataFrame, dimension: Dimension, *, keys_are_short: bool = False) -> DataFrame:
     """Per key, its versions and faults. A sound key has one current row, contiguous intervals and an open end.
 
+    Versions of no length are counted but are no fault: two changes can carry the same instant.
+
     A damaged history may hold any number of rows for a key. Unless ``keys_are_short`` (see ``history.is_short``),
     repeated rows are therefore counted before the shuffle, neighbours are compared within slices, and only one
     summary per slice meets by key.
@@ -59,8 +61,7 @@ def audit_history(history: DataFrame, dimension: Dimension, *, keys_are_short: b
 
 
 def damaged_keys(audit: DataFrame) -> DataFrame:
-    """The audited keys with a fault that no merge leaves. Two versions that start at the same instant are none."""
-    return audit.where("current_rows != 1 OR NOT last_open OR gaps + overlapping + wrong_flags > 0")
+    return audit.where("NOT is_sound")
 
 
 def _ends_before(successor_start: Column) -> Column:

@@ -77,10 +77,15 @@ def repair_history(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return _history_in_slices(_stored_candidates(stored, dimension), dimension)
 
 
-def is_short(versions: DataFrame, dimension: Dimension) -> bool:
-    """Whether every key has few enough rows for one task. Runs a job that shuffles only counts."""
+def long_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys that have too many rows for one task."""
     sizes = versions.groupBy(*dimension.key).agg(F.count("*").alias("_versions"))
-    return sizes.where(F.col("_versions") > SHORT_HISTORY_VERSIONS).isEmpty()
+    return sizes.where(F.col("_versions") > SHORT_HISTORY_VERSIONS).drop("_versions")
+
+
+def is_short(versions: DataFrame, dimension: Dimension) -> bool:
+    """Whether there are no ``long_keys``. Runs a job that shuffles only counts."""
+    return long_keys(versions, dimension).isEmpty()
 
 
 def in_force_at(instant: Column) -> Column:

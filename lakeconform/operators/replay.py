@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE, Dimension
@@ -64,11 +64,20 @@ class Replay:
         opening = F.when(in_first_drop, F.col("_stored")).otherwise(_changes_only(F.col("_stored")))
         self._keys = per_key.withColumn("_opening", opening)
 
-    def history(self) -> DataFrame:
-        """The history after the last drop."""
+    def history(self, growth: Observation | None = None) -> DataFrame:
+        """The history after the last drop.
+
+        ``growth`` observes how many versions each date adds. The stored versions count for the first date.
+        """
         dimension = self._dimension
-        versions = F.aggregate("_arrivals", F.col("_opening"), _merge, _with_ends)
-        folded = self._keys.select(*dimension.key, F.inline(versions)).select(
+        start = F.struct(F.col("_opening").alias("_versions"), F.create_map().cast("map<date, int>").alias("_growth"))
+        fold = F.inline(F.array(F.aggregate("_arrivals", start, _merge_and_count)))
+        keys = self._keys.select(*dimension.key, F.size("_opening").alias("_opened_with"), fold)
+        if growth:
+            added = [F.coalesce(F.try_element_at("_growth", F.lit(day)), F.lit(0)) for day in self._dates]
+            added[0] += F.col("_opened_with")
+            keys = keys.observe(growth, *(F.sum(n).alias(str(day)) for n, day in zip(added, self._dates, strict=True)))
+        folded = keys.select(*dimension.key, F.inline(_with_ends(F.col("_versions")))).select(
             *dimension.key,
             "_version._state.*",
             *(f"_version.{name}" for name in dimension.carried),
@@ -157,6 +166,14 @@ def _merge(versions: Column, arrival: Column) -> Column:
     return _let(F.sort_array(F.array_append(others, incoming)), _changes_only)
 
 
+def _merge_and_count(so_far: Column, arrival: Column) -> Column:
+    def count(after: Column) -> Column:
+        added = F.create_map(arrival[SNAPSHOT_DATE], F.size(after) - F.size(so_far["_versions"]))
+        return F.struct(after.alias("_versions"), F.map_concat(so_far["_growth"], added).alias("_growth"))
+
+    return _let(_merge(so_far["_versions"], arrival), count)
+
+
 def _merge_and_record(so_far: Column, arrival: Column) -> Column:
     before = so_far["versions"]
 

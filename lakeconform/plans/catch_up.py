@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE
+from lakeconform.operators.fingerprints import drop_fingerprints
 from lakeconform.plans.inspection import rows_per_date
 from lakeconform.plans.loads import Load
 from lakeconform.sources.dated import drop_dates
@@ -13,10 +14,11 @@ from lakeconform.sources.drops import delivered_dates
 
 
 def catch_up(load: Load, source: str, older_bronze: DataFrame | None = None) -> DataFrame:
-    """Land the source's dates that Bronze lacks, then conform every date.
+    """Land the source's dates that Bronze lacks, then conform the dates that are new or stale.
 
     ``older_bronze`` holds drops landed outside this warehouse; they are conformed where they lie. Returns each
-    date's ``origin`` (``bronze`` or ``source``) and its rows per layer.
+    date's ``origin`` (``bronze`` or ``source``) and its rows per layer. A history that was rebuilt does not know its
+    size after each date, which is then null.
     """
     older = [] if older_bronze is None else drop_dates(older_bronze)
     landed = {*older, *load.bronze.dates()}
@@ -24,16 +26,20 @@ def catch_up(load: Load, source: str, older_bronze: DataFrame | None = None) ->
     load.land(source, missing)
 
     dates = sorted([*landed, *missing])
-    bronze = load.bronze.read([day for day in dates if day not in older])
+    versions = load.bronze.versions([day for day in dates if day not in older])
+    bronze = load.bronze.read(list(versions))
     if older_bronze is not None:
         bronze = bronze.unionByName(older_bronze, allowMissingColumns=True)
-    count_silver = load.conform(dates, bronze)
+        versions |= drop_fingerprints(older_bronze, older_bronze.columns, older)
+    stale = load.stale_dates(versions)
+    load.conform(stale, bronze)
+    load.mark_conformed({day: versions[day] for day in stale})
 
     counts = rows_per_date(dates, bronze_rows=bronze, quarantine_rows=load.quarantine.read(dates))
-    return counts.join(count_silver(), SNAPSHOT_DATE, "left").select(
+    return counts.join(load.silver_counts(dates), SNAPSHOT_DATE, "left").select(
         SNAPSHOT_DATE,
         F.when(F.col(SNAPSHOT_DATE).isin(*missing), "source").otherwise("bronze").alias("origin"),
         "bronze_rows",
         "quarantine_rows",
-        F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+        "silver_rows",
     )

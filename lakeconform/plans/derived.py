@@ -20,6 +20,7 @@ from lakeconform.declarations import (
 )
 from lakeconform.functions.ordering import sort_columns
 from lakeconform.operators.dedup import keep_first, order_across_drops, winner_with_totals
+from lakeconform.runtime import passing_tables
 from lakeconform.sources.dated import DatedTable, of_drops
 from lakeconform.sources.upserts import UpsertTable
 
@@ -74,7 +75,15 @@ def rewrite_by_event_date(silver: DataFrame, path: str, drops: Sequence[date] |
     rewritten. A small date is gathered into one file and a large one split, whatever the number of drops behind it.
     """
     copy = DatedTable(silver.sparkSession, path, silver.schema.toNullable().toDDL(), by=EVENT_DATE)
-    touched = of_drops(silver.unionByName(copy.read()), drops).select(EVENT_DATE).distinct()
-    # One value per calendar day, as text because an event's date may lie outside the years that Python knows.
-    copy.replace(silver, [row[0] for row in touched.select(F.col(EVENT_DATE).cast("string")).collect()], regroup=True)
+    held_before = of_drops(copy.read(), drops).select(EVENT_DATE).distinct()
+    with passing_tables(silver.sparkSession) as store:
+        emptied = store(held_before.subtract(silver.select(EVENT_DATE)))
+        if drops is not None:
+            # At most one row per calendar day.
+            touched = store(held_before.union(of_drops(silver, drops).select(EVENT_DATE)).distinct())
+            silver = silver.join(F.broadcast(touched), EVENT_DATE, "left_semi")
+        copy.overwrite(silver, regroup=True)
+        # As text, because an event's date may lie outside the years that Python knows.
+        for (day,) in emptied.select(F.col(EVENT_DATE).cast("string")).toLocalIterator():
+            copy.write_empty(day)
     return copy.read()

@@ -6,38 +6,39 @@
                                                                         \\--> <warehouse>/quarantine/<table>
 
 Conforming always reads landed Bronze, never the source. The JSON is thus parsed once, and stage ``all`` is exactly
-``bronze`` followed by ``silver``. Every write replaces its own earlier result, so a failed run is repaired by
-running it again.
+``bronze`` followed by ``silver``. Every write replaces its own earlier result, and a history remembers the drops that
+it holds, so a failed run is repaired by running it again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import batched
+from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, EventFeed, Table
+from lakeconform.functions.parsing import read_field
 from lakeconform.operators.dedup import clean_extracts, events_per_drop
-from lakeconform.operators.history import is_short, merge_history
-from lakeconform.operators.replay import MAX_DROPS_ON_LONG_HISTORY, Replay
+from lakeconform.operators.fingerprints import drop_fingerprints
+from lakeconform.operators.history import merge_history
 from lakeconform.operators.validation import rejected_rows, valid_rows
-from lakeconform.runtime import concurrently, local_frame, require_utc, union_all
-from lakeconform.sources.dated import DatedTable, of_drops
+from lakeconform.plans.merging import merge_drops
+from lakeconform.runtime import concurrently, local_frame, require_utc
+from lakeconform.sources.dated import DatedTable, drop_dates, of_drops
 from lakeconform.sources.drops import BROKEN_LINE, IngestionTime, as_bronze, check_ingestion_time, read_drops
-from lakeconform.sources.published import PublishedTable
+from lakeconform.sources.published import Notes, PublishedTable
 
 STAGES = ("all", "bronze", "silver")
 LAYERS = ("bronze", "quarantine", "silver")
 # After deduplication every task writes a file for every date. Beyond this many, a second shuffle regroups them.
 MAX_FILES_PER_TASK = 14
 
-# Gives ``silver_rows`` per conformed date: the date's events, or the whole history's versions once it was merged.
-type CountSilver = Callable[[], DataFrame]
-
 
 def layer_path(warehouse: str, layer: str, table: Table) -> str:
     return f"{str(warehouse).rstrip('/')}/{layer}/{table.name}"
@@ -55,15 +56,29 @@ class Load(ABC):
         require_utc(spark)
         self.spark = spark
         self.table = table
+        self.warehouse = str(warehouse).rstrip("/")
         landed = f"{table.bronze_schema}, {BROKEN_LINE} string" if keep_broken_lines else table.bronze_schema
         rejected = f"{landed}, {REJECT_REASON} string"
         self.bronze = DatedTable(spark, layer_path(warehouse, "bronze", table), landed)
         self.quarantine = DatedTable(spark, layer_path(warehouse, "quarantine", table), rejected)
+        # The ids of the erased accounts, shared by all tables that name accounts by the same field.
+        self.erased = table.account and PublishedTable(
+            spark, f"{self.warehouse}/erased/{table.account}", table.typed_schema(table.account)
+        )
 
     def run(
-        self, source: str | None, dates: Sequence[date], *, stage: str = "all", ingested_at: IngestionTime = None
+        self,
+        source: str | None,
+        dates: Sequence[date],
+        *,
+        stage: str = "all",
+        ingested_at: IngestionTime = None,
+        replay: bool = False,
     ) -> None:
-        """Land and conform ``dates``, or do only one of the two. Bad arguments raise before anything is written."""
+        """Land and conform ``dates``, or do only one of the two. Bad arguments raise before anything is written.
+
+        With ``replay`` a history merges the drops even if it already holds them.
+        """
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
         if stage == "silver":
@@ -73,31 +88,62 @@ class Load(ABC):
         else:
             self.land(source, dates, ingested_at)
         if stage != "bronze":
-            self.conform(dates)
+            self.conform(dates, replay=replay)
 
     def land(self, source: str, dates: Sequence[date], ingested_at: IngestionTime = None) -> None:
         """Store the drops of ``dates`` in Bronze as text, with their provenance."""
         if dates:
-            records = read_drops(self.spark, source, dates, self.table)
+            records = self.admitted(read_drops(self.spark, source, dates, self.table))
             self.bronze.replace(as_bronze(records, self.table, ingested_at), dates)
 
-    def conform(self, dates: Sequence[date], bronze: DataFrame | None = None) -> CountSilver:
+    def conform(self, dates: Sequence[date], bronze: DataFrame | None = None, *, replay: bool = False) -> None:
         """Write Silver and quarantine for ``dates``, from this warehouse's Bronze or from one kept elsewhere."""
-        dates = sorted(set(dates))
+        if not (dates := sorted(set(dates))):
+            return
         landed = self.bronze.read(dates) if bronze is None else of_drops(bronze, dates)
-        count_silver, _ = concurrently(
-            self.spark, lambda: self.write_silver(landed, dates), lambda: self.write_quarantine(landed, dates)
+        concurrently(
+            self.spark,
+            lambda: self.write_silver(landed, dates, replay=replay),
+            lambda: self.write_quarantine(landed, dates),
         )
-        return count_silver
+        if bronze is None:
+            self.mark_conformed(self.bronze.versions(dates))
 
     def write_quarantine(self, landed: DataFrame, dates: Sequence[date]) -> None:
         """The quarantine half of ``conform``."""
-        self.quarantine.replace(rejected_rows(landed, self.table), dates, regroup=True)
+        self.quarantine.replace(self.admitted(rejected_rows(landed, self.table)), dates, regroup=True)
 
     @abstractmethod
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
+    def write_silver(self, landed: DataFrame, dates: Sequence[date], *, replay: bool = False) -> None:
         """The Silver half of ``conform``."""
 
+    @abstractmethod
+    def silver_counts(self, dates: Sequence[date]) -> DataFrame:
+        """``silver_rows`` per conformed date: the date's events, or the whole history's versions once it was merged."""
+
+    def mark_conformed(self, versions: Mapping[date, str]) -> None:
+        """Record which version of each date's Bronze was conformed. Writing the date's quarantine again undoes this."""
+        for day, version in versions.items():
+            self.quarantine.mark(day, self._under_rules(version))
+
+    def stale_dates(self, versions: Mapping[date, str]) -> list[date]:
+        """The dates that were not conformed from these versions of their Bronze under the present declaration."""
+        return [day for day in sorted(versions) if not self.quarantine.is_marked(day, self._under_rules(versions[day]))]
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """Raw or typed ``rows`` without those of erased accounts."""
+        erased = self.erased.read_if_present() if self.erased else None
+        if erased is None:
+            return rows
+        return rows.join(erased.toDF("_erased"), self.account_of(rows) == F.col("_erased"), "left_anti")
+
+    def account_of(self, rows: DataFrame) -> Column:
+        """The account of a raw or typed row, or null if that does not read."""
+        return F.expr(read_field(self.table.field(self.table.account), rows.schema[self.table.account].dataType))
+
+    def _under_rules(self, version: str) -> str:
+        return hashlib.sha256(f"{version} {self.table!r}".encode()).hexdigest()[:32]
+
 
 class EventLoad(Load):
     """An event feed. Silver holds one typed, dated row per key and drop."""
@@ -111,17 +157,32 @@ class EventLoad(Load):
 
     def conformed(self, landed: DataFrame) -> DataFrame:
         """The Silver rows that Bronze rows imply."""
-        return events_per_drop(valid_rows(landed, self.table), self.table)
+        return events_per_drop(self.admitted(valid_rows(landed, self.table)), self.table)
 
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
+    def write_silver(self, landed: DataFrame, dates: Sequence[date], *, replay: bool = False) -> None:
         self.silver.replace(self.conformed(landed), dates, regroup=len(dates) > MAX_FILES_PER_TASK)
-        return lambda: self.silver.read(dates).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("silver_rows"))
+
+    def silver_counts(self, dates: Sequence[date]) -> DataFrame:
+        calendar = local_frame(self.spark, [(day, 0) for day in dates], f"{SNAPSHOT_DATE} date, rows bigint")
+        rows = self.silver.read(dates).select(SNAPSHOT_DATE, F.lit(1).alias("rows")).unionByName(calendar)
+        return rows.groupBy(SNAPSHOT_DATE).agg(F.sum("rows").alias("silver_rows"))
+
+    def stale_dates(self, versions: Mapping[date, str]) -> list[date]:
+        return sorted({*super().stale_dates(versions), *(versions.keys() - self.silver.dates())})
+
+
+class MergedDrop(NamedTuple):
+    """A drop that a history holds: a hash of its records and rules, and the size that it left, where that is known."""
+
+    fingerprint: str
+    versions: int | None
 
 
 class DimensionLoad(Load):
     """A dimension. Silver is its type-2 history, republished whole because a version belongs to no single drop.
 
-    ``inherited_history`` is the path of a plain Parquet history that the first load continues.
+    ``inherited_history`` is the path of a plain Parquet history that the first load continues. One that lies in the
+    table's own place is continued too.
     """
 
     table: Dimension
@@ -140,44 +201,66 @@ class DimensionLoad(Load):
         path = layer_path(warehouse, "silver", dimension)
         self.silver = PublishedTable(spark, path, dimension.history_schema, inherited_history)
 
-    def write_silver(self, landed: DataFrame, dates: Sequence[date]) -> CountSilver:
-        """Merge the drops in date order, rewriting the history as seldom as its longest key allows."""
-        extracts, stored = self._extracts(landed), self.silver.read_if_present()
-        short = self._keys_are_short(landed, stored)
-        counts = []
-        for days in filter(None, self._passes(sorted(dates), short)):
-            history = self.silver.read() if counts else stored
-            counts.append(self._merge(of_drops(extracts, days), history, days, short))
-        no_dates = f"{SNAPSHOT_DATE} date, silver_rows bigint"
-        return lambda: union_all([local_frame(self.spark, [], no_dates), *(count() for count in counts)])
+    def write_silver(self, landed: DataFrame, dates: Sequence[date], *, replay: bool = False) -> None:
+        """Merge the drops in date order and publish once, starting at the first that the history does not hold.
+
+        A merge forgets unchanged rows, so merging an old drop once more could bring a forgotten one back. For the same
+        reason the later drops no longer count as held once an earlier one is merged after them.
+        """
+        self.silver.recover()
+        stored, notes, held = self.silver.read_if_present(), self.silver.notes(), self.merged_drops()
+        fingerprints = self.fingerprints(self.admitted(landed), dates)
+        unchanged = {day for day, drop in held.items() if drop.fingerprint == fingerprints.get(day) and not replay}
+        if not (due := list(dropwhile(unchanged.__contains__, sorted(dates)))):
+            return
+        continued = None if stored is None else self.admitted(stored)
+        merged = merge_drops(self.extracts(of_drops(landed, due)), continued, self.table, due)
+        attempt = self.silver.stage(merged.history)
+
+        held = {day: drop if day < due[0] else MergedDrop("", None) for day, drop in held.items()}
+        held |= {day: MergedDrop(fingerprints[day], size) for day, size in zip(due, merged.sizes(), strict=True)}
+        predates_bronze = notes.get("predates_bronze", stored is not None)
+        self.silver.commit(attempt, history_notes(held, predates_bronze))
 
     def rebuild(self, bronze: DataFrame | None = None) -> None:
         """Publish the history that all of Bronze implies, whatever was published and in whatever order it came."""
-        extracts = self._extracts(self.bronze.read() if bronze is None else bronze)
-        self.silver.publish(merge_history(extracts, None, self.table))
+        landed = self.bronze.read() if bronze is None else bronze
+        attempt, fingerprints = concurrently(
+            self.spark,
+            lambda: self.silver.stage(merge_history(self.extracts(landed), None, self.table)),
+            lambda: self.fingerprints(self.admitted(landed), drop_dates(landed)),
+        )
+        held = {day: MergedDrop(fingerprint, None) for day, fingerprint in fingerprints.items()}
+        self.silver.commit(attempt, history_notes(held, predates_bronze=False))
 
-    def _extracts(self, landed: DataFrame) -> DataFrame:
-        return clean_extracts(valid_rows(landed, self.table), self.table)
+    def merged_drops(self) -> dict[date, MergedDrop]:
+        """The drops that the published history was made from."""
+        drops = self.silver.notes().get("drops", {})
+        return {date.fromisoformat(day): MergedDrop(*drop) for day, drop in drops.items()}
 
-    def _keys_are_short(self, landed: DataFrame, stored: DataFrame | None) -> bool:
-        if stored is not None and not is_short(stored, self.table):
-            return False
-        return self.table.full_extract or is_short(valid_rows(landed, self.table), self.table)
+    def silver_counts(self, dates: Sequence[date]) -> DataFrame:
+        sizes = [(day, drop.versions) for day, drop in self.merged_drops().items() if day in dates]
+        return local_frame(self.spark, sizes, f"{SNAPSHOT_DATE} date, silver_rows bigint")
 
-    def _passes(self, dates: Sequence[date], short: bool) -> list[Sequence[date]]:
-        """The groups of dates to merge at once. A long history gets its first drop alone, which makes it sound."""
-        if not self.table.full_extract:
-            return [[day] for day in dates]
-        return [dates] if short else [dates[:1], *batched(dates[1:], MAX_DROPS_ON_LONG_HISTORY)]
+    def stale_dates(self, versions: Mapping[date, str]) -> list[date]:
+        """Also every date after a stale one, because the order of merges matters."""
+        held = {day for day, drop in self.merged_drops().items() if drop.fingerprint}
+        fresh = held - {*super().stale_dates(versions)}
+        return list(dropwhile(fresh.__contains__, sorted(versions)))
 
-    def _merge(self, extracts: DataFrame, stored: DataFrame | None, dates: Sequence[date], short: bool) -> CountSilver:
-        if len(dates) > 1:
-            replay = Replay(extracts, stored, self.table, dates, keys_are_short=short)
-            self.silver.publish(replay.history())
-            return lambda: replay.effects().select(SNAPSHOT_DATE, F.col("versions_after").alias("silver_rows"))
-        self.silver.publish(merge_history(extracts, stored, self.table, keys_are_short=short))
-        merged = self.silver.read()
-        return lambda: merged.agg(F.lit(dates[0]).alias(SNAPSHOT_DATE), F.count("*").alias("silver_rows"))
+    def extracts(self, landed: DataFrame) -> DataFrame:
+        """The records of Bronze rows that count for the history."""
+        return clean_extracts(self.admitted(valid_rows(landed, self.table)), self.table)
+
+    def fingerprints(self, landed: DataFrame, dates: Sequence[date]) -> dict[date, str]:
+        """These ignore provenance, so the same drop landed again is still the same."""
+        contents = drop_fingerprints(landed, self.table.field_names, dates)
+        return {day: self._under_rules(content) for day, content in contents.items()}
+
+
+def history_notes(held: Mapping[date, MergedDrop], predates_bronze: bool) -> Notes:
+    """What is published with a history. It ``predates_bronze`` if it continues one that another program began."""
+    return {"drops": {str(day): held[day] for day in sorted(held)}, "predates_bronze": predates_bronze}
 
 
 def open_load(spark: SparkSession, table: Table, warehouse: str, **options: bool) -> Load:
@@ -196,7 +279,10 @@ def ingest(
     stage: str = "all",
     ingested_at: IngestionTime = None,
 ) -> Load:
-    """The daily job: load one date of ``table``. Returns the load, through which its layers can be read."""
+    """The daily job: load one date of ``table``. Returns the load, through which its layers can be read.
+
+    A date that is asked for on its own is always merged, also into a history that has moved past it.
+    """
     load = open_load(spark, table, warehouse)
-    load.run(source, [date.fromisoformat(str(snapshot_date))], stage=stage, ingested_at=ingested_at)
+    load.run(source, [date.fromisoformat(str(snapshot_date))], stage=stage, ingested_at=ingested_at, replay=True)
     return load

@@ -56,13 +56,13 @@ def run_requests(requests: DataFrame, loads: Sequence[Load], sources: Mapping[st
     checked = check_requests(requests, [load.table.name for load in loads], "source_dir")
 
     def work_off(load: Load) -> list[tuple]:
-        # Each collected row starts a load, so a queue is as short as a list of commands. The stamp travels as text,
-        # because a Python datetime would pass through the machine's time zone.
+        # The stamp travels as text, because a Python datetime would pass through the machine's time zone.
         queue = checked.where(F.col("feed") == load.table.name).select(
             "request_id", "stage", "source_dir", SNAPSHOT_DATE, F.col("ingested_at").cast("string")
         )
         source = (sources or {}).get(load.table.name)
-        return [_carry_out(load, source or request.source_dir, request) for request in sorted(queue.collect())]
+        in_order = queue.orderBy("request_id").toLocalIterator()
+        return [_carry_out(load, source or request.source_dir, request) for request in in_order]
 
     outcomes = concurrently(spark, *(partial(work_off, load) for load in loads))
     refused = checked.where(F.isnotnull("bad_argument")).select("request_id", F.lit("refused").alias("outcome"))
@@ -72,7 +72,7 @@ def run_requests(requests: DataFrame, loads: Sequence[Load], sources: Mapping[st
 def _carry_out(load: Load, source: str | None, request: Row) -> tuple:
     day = request.snapshot_date
     try:
-        load.run(source, [day], stage=request.stage, ingested_at=request.ingested_at)
+        load.run(source, [day], stage=request.stage, ingested_at=request.ingested_at, replay=True)
     except MissingDropError:
         return request.request_id, "failed", None, None, None, None
     layers = [

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeconform.declarations import EVENT_DATE, SNAPSHOT_DATE, largest
+from lakeconform.declarations import EVENT_DATE, SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS
 from lakeconform.functions.ordering import ranked_row
-from lakeconform.operators.dedup import order_across_drops
-from lakeconform.plans.derived import latest_events_table, winners_table
+from lakeconform.operators.dedup import keep_first, order_across_drops
+from lakeconform.operators.fingerprints import drop_fingerprints
+from lakeconform.operators.ranges import matching_keys
 from lakeconform.runtime import union_all
 from lakeconform.sources.dated import DatedTable, of_drops
+from lakeconform.sources.published import PublishedTable
 
 _TOTALS_SCHEMA = f"{SNAPSHOT_DATE} date, {EVENT_DATE} date, plays bigint, total_ms bigint"
 
@@ -23,33 +26,37 @@ class DailyTotals:
     """Plays and listening time per event date, counting each play once, maintained drop by drop under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._plays = latest_events_table(spark, f"{path}/plays", PLAYS)
-        self._totals = winners_table(spark, f"{path}/totals", _TOTALS_SCHEMA, [EVENT_DATE], [largest(SNAPSHOT_DATE)])
+        self._totals = PublishedTable(spark, f"{path}/totals", _TOTALS_SCHEMA)
         self.log = DatedTable(spark, f"{path}/log", f"{_TOTALS_SCHEMA}, plays_change bigint, ms_change bigint")
 
     def apply(self, silver: DataFrame, dates: Sequence[date]) -> None:
-        """Take in the Silver plays of those ``dates`` that are later than the last one applied.
+        """Take in those ``dates`` that are new or whose plays have changed. ``silver`` holds the other drops too.
 
-        Only the plays and event dates that these drops touch are written. The plays go last and mark the drops as
-        applied; the writes before them come out the same if a failed run is repeated.
+        A late or resent drop changes what the later ones meant, so the log is restated from it onwards. Of earlier
+        drops only the plays with the same ids are looked up. The totals go last, and record what has been applied.
         """
-        applied = self._plays.last_batch()
-        pending = [day for day in dates if day.toordinal() > applied]
+        applied = {date.fromisoformat(day): content for day, content in self._totals.notes().items()}
+        contents = applied | drop_fingerprints(silver, PLAYS.field_names, dates)
+        pending = list(dropwhile(lambda day: contents[day] == applied.get(day), sorted(contents)))
         if not pending:
             return
-        batch = max(pending).toordinal()
-        arrived = of_drops(silver, pending)
-        known = self._plays.lookup(arrived.select(*PLAYS.key))
-        changes = of_drops(_changes_per_drop(known.unionByName(arrived)), pending)
-        self.log.replace(_with_totals(changes, self._totals.read(through=applied)), pending, regroup=True)
-        self._totals.upsert(self.log.read(pending), batch)
-        self._plays.upsert(arrived, batch)
+        arrived, settled = of_drops(silver, pending), [day for day in applied if day < pending[0]]
+        if settled:
+            arrived = arrived.unionByName(matching_keys(of_drops(silver, settled), arrived.select(*PLAYS.key)))
+        opening = _latest_totals(self.log.read(settled))
+        self.log.replace(_with_totals(of_drops(_changes_per_drop(arrived), pending), opening), pending, regroup=True)
+        notes = {str(day): content for day, content in contents.items()}
+        self._totals.publish(_latest_totals(self.log.read(list(contents))), notes)
 
     def read(self) -> DataFrame:
         """The totals per event date, with the ``snapshot_date`` of the drop that last changed them."""
         return self._totals.read()
 
 
+def _latest_totals(log: DataFrame) -> DataFrame:
+    return keep_first(log, [EVENT_DATE], [F.desc(SNAPSHOT_DATE)]).drop("plays_change", "ms_change")
+
+
 def _changes_per_drop(copies: DataFrame) -> DataFrame:
     """What each drop adds to and takes from each event date. A play has at most one copy per drop."""
     in_arrival_order = Window.partitionBy(*PLAYS.key).orderBy(SNAPSHOT_DATE)

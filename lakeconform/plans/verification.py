@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE
+from lakeconform.operators.fingerprints import row_hash
 from lakeconform.operators.validation import rejected_rows
 from lakeconform.plans.loads import EventLoad, Load
 from lakeconform.runtime import union_all
@@ -42,6 +43,4 @@ def verify_dates(load: Load, dates: Sequence[date] | None = None) -> DataFrame:
 
 
 def _hashes(rows: DataFrame, name: str) -> DataFrame:
-    # The hash skips nulls, so without the flags a value that moved to a neighbouring null column would go unseen.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.select(SNAPSHOT_DATE, row_hash.cast("decimal(28, 0)").alias(name))
+    return rows.select(SNAPSHOT_DATE, row_hash(rows.columns).alias(name))

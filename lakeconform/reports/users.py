@@ -86,6 +86,15 @@ def history_differences(history: DataFrame, expected: DataFrame, dimension: Dime
     return differing.select("version.*", difference.alias("difference"))
 
 
+def version_changes(before: DataFrame, after: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions that were ``removed``, ``added`` or ``changed`` between two histories, each as it was last."""
+    version = F.struct(*dimension.key, *dimension.version_position).alias("version")
+    old, new = before.select(version, F.struct("*").alias("old")), after.select(version, F.struct("*").alias("new"))
+    change = F.when(F.isnull("new"), "removed").when(F.isnull("old"), "added").otherwise("changed")
+    differing = old.join(new, "version", "full").where("old IS DISTINCT FROM new")
+    return differing.select(change.alias("change"), F.coalesce("new", "old").alias("last")).select("change", "last.*")
+
+
 def untimed_changes(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """Changes whose effective time stood still (``silent``) or went back (``backdated``) since the key's last drop."""
     by_drop = Window.partitionBy(*dimension.key).orderBy(SNAPSHOT_DATE)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextlib import contextmanager
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeconform.sources.files import Folder
+
 _TIME_ZONE = "spark.sql.session.timeZone"
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
 
@@ -51,24 +55,40 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     A local session without that setting gets a temporary folder that lasts until the process ends.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.TemporaryDirectory(prefix="lakeconform-", ignore_cleanup_errors=True)
-        atexit.register(folder.cleanup)
-        context.setCheckpointDir(f"file:{folder.name}")
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_scratch_root()
+
+
+@cache
+def _local_scratch_root() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="lakeconform-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space. This cuts their lineage and survives lost executors."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialize`` whose tables are removed on leaving, for steps that run again and again."""
+    root = Folder(spark, _scratch_root(spark))
+    with root.staging() as name:
+        yield lambda rows: _stored_at(rows, f"{root.path}/{name}/{uuid.uuid4().hex}")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

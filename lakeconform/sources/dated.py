@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,9 @@ from lakeconform.sources.drops import MissingDropError
 from lakeconform.sources.files import Folder
 
 MAX_ROWS_PER_FILE = 20_000_000
+# The log that marks a table as written by a stream. Readers see only the files that it lists.
+_STREAM_LOG = "_spark_metadata"
+_APPENDS = "_appends"
 
 _log = logging.getLogger(__name__)
 
@@ -33,11 +37,14 @@ def of_drops(rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
 class DatedTable:
     """A table under ``path``, partitioned by the date column ``by``. It is read with ``schema``, never by inference."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by: str = SNAPSHOT_DATE) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, by: str = SNAPSHOT_DATE, **write_options: str
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._struct = StructType.fromDDL(schema)
         self._by = by
+        self._write_options = write_options
         self.path = self._folder.path
         self.schema = schema
 
@@ -55,6 +62,8 @@ class DatedTable:
             paths = [self.path] if self._folder.exists() else []
         elif missing := [day for day in dates if not self._folder.exists(f"{self._by}={day}")]:
             raise MissingDropError(self.path, missing)
+        elif self.is_streamed():
+            return self.read().where(F.col(self._by).isin(*dates))
         else:
             paths = [self._partition(day) for day in sorted(set(dates))]
         if not paths:
@@ -69,17 +78,75 @@ class DatedTable:
         its unchanged file names, and is written again as an empty partition. ``regroup`` spends a shuffle on
         getting few, well-sized files; use it when each task holds a thin share of a date.
         """
+        if not dates:
+            return
         files_before = {day: self._files(day) for day in dates}
-        wanted = ", ".join(f"DATE '{day}'" for day in dates) or "NULL"
-        rows = rows.select(*self._struct.names).to(self._struct).where(f"{self._by} IN ({wanted})")
-        writer = (rows.hint("rebalance", self._by) if regroup else rows).write
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        writer.parquet(self.path, "overwrite", self._by)
+        wanted = ", ".join(f"DATE '{day}'" for day in dates)
+        self.overwrite(rows.where(f"{self._by} IN ({wanted})"), regroup=regroup)
         for day, files in files_before.items():
             if self._files(day) == files:
-                rows.drop(self._by).limit(0).write.parquet(self._partition(day), "overwrite")
+                self.write_empty(day)
         _log.info("Replaced %d date(s) of %s", len(files_before), self.path)
 
+    def overwrite(self, rows: DataFrame, *, regroup: bool = False) -> None:
+        """``replace`` the dates that occur in ``rows``, which need not be known beforehand."""
+        self.require_batch_writer()
+        self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
+    def write_empty(self, day: date | str) -> None:
+        """Store that a date's new result has no rows."""
+        local_frame(self._spark, [], self.schema).drop(self._by).write.parquet(self._partition(day), "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their dates. After a failure, some of them may be there."""
+        self._writer(rows, regroup=True).parquet(self.path, "append")
+
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Add ``rows`` exactly once, however often the same ``batch`` is tried. Batch numbers rise.
+
+        They are written aside and a marker commits them. A retry only moves the files that are still there.
+        """
+        markers = self._folder.names(_APPENDS)
+        committed = [name for name in markers if name.startswith(f"{batch}-") and name.endswith(".done")]
+        staged = f"{_APPENDS}/{committed[0].removesuffix('.done') if committed else f'{batch}-{uuid4().hex}'}"
+        if not committed:
+            self._folder.write_own(staged, self._writer(rows, regroup=True))
+            self._folder.mark(f"{staged}.done")
+        for partition in (name for name in self._folder.names(staged) if name.startswith(f"{self._by}=")):
+            for name in self._folder.names(f"{staged}/{partition}"):
+                self._folder.move(f"{staged}/{partition}/{name}", f"{partition}/{name}")
+        for finished in (staged, *(f"{_APPENDS}/{name}" for name in markers if name not in committed)):
+            self._folder.discard(finished)
+
+    def move_date(self, day: date, table_path: str) -> None:
+        """Move a date, if it is stored, into the table at another path."""
+        if self._folder.exists(partition := f"{self._by}={day}"):
+            self._folder.move(partition, partition, into=Folder(self._spark, table_path))
+
+    def versions(self, dates: Sequence[date]) -> dict[date, str]:
+        """For each date a text that changes whenever it is written. Costs a listing per date and reads no data."""
+        return {day: " ".join(self._files(day)) for day in dates}
+
+    def mark(self, day: date, label: str) -> None:
+        """Label a stored date until it is next replaced."""
+        if not self.is_marked(day, label):
+            self._folder.mark(f"{self._by}={day}/_{label}")
+
+    def is_marked(self, day: date, label: str) -> bool:
+        return self._folder.exists(f"{self._by}={day}/_{label}")
+
+    def is_streamed(self) -> bool:
+        return self._folder.exists(_STREAM_LOG)
+
+    def require_batch_writer(self) -> None:
+        if self.is_streamed():
+            raise ValueError(f"{self.path} is written by a stream, whose readers would not see a batch write")
+
+    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+        rows = rows.select(*self._struct.names).to(self._struct)
+        writer = (rows.hint("rebalance", self._by) if regroup else rows).write.partitionBy(self._by)
+        return writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self._write_options)
+
     def _files(self, day: date | str) -> list[str]:
         return self._folder.names(f"{self._by}={day}")
 

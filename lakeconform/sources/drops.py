@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,11 @@ from lakeconform.sources.files import Folder
 BROKEN_LINE = "broken_line"
 UNDATED_FOLDER = "undated"
 LINES_PER_RESTORED_FILE = 250_000
+# A file may lie in pieces, ``a.json``, ``a.json+piece1`` and so on. All their records have ``a.json`` as source file.
+_PIECE = "+piece"
+REPLACED_FOLDER = "_replaced"
 
+_SOURCE_FILE = f"substring_index(_metadata.file_path, '{_PIECE}', 1) AS source_file"
 _READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE, "lineSep": "\n"}
 _DATED_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _PLAIN_FILE_NAME = r"^[A-Za-z0-9][\w.-]{0,150}\.(json|jsonl|ndjson|txt)\z"
@@ -53,7 +59,7 @@ def read_drops(spark: SparkSession, source: str, dates: Sequence[date], table: T
 def read_lines(spark: SparkSession, source: str, dates: Sequence[date]) -> DataFrame:
     """The drops' physical lines, unparsed: ``line``, ``source_file`` and ``snapshot_date``."""
     text = spark.read.text(_drop_folders(spark, source, dates), lineSep="\n")
-    return _dated(text.selectExpr("value AS line", "_metadata.file_path AS source_file"))
+    return _dated(text.selectExpr("value AS line", _SOURCE_FILE))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], table: Table) -> DataFrame:
@@ -94,8 +100,8 @@ def folder_name(file_path: Column | str) -> Column:
 def export_drops(rows: DataFrame, target: str, fields: Sequence[str], day: Column) -> list[str]:
     """Write ``fields`` as all-text JSON lines under ``<target>/<day>``; rows without a day go to ``undated``.
 
-    One job writes all days. A new day's folder is then moved into place, and a day exported before is overwritten
-    from its staged lines. Other days in ``target`` are left alone. Returns the folders written.
+    One job writes all days, whose folders are then moved into place. An earlier export of such a day is kept under
+    ``<target>/_replaced``, which readers ignore. Other days are left alone. Returns the folders written.
     """
     spark = rows.sparkSession
     require_utc(spark)
@@ -108,16 +114,15 @@ def export_drops(rows: DataFrame, target: str, fields: Sequence[str], day: Colum
         partitions = _partitions(root, staged)
         for name, partition in partitions:
             if root.exists(name):
-                spark.read.text(f"{root.path}/{partition}").write.mode("overwrite").text(f"{root.path}/{name}")
-            else:
-                root.move(partition, name)
+                root.move(name, f"{REPLACED_FOLDER}/{name}-{uuid4().hex}")
+            root.move(partition, name)
     return [f"{root.path}/{name}" for name, _ in partitions]
 
 
 def restore_drops(lines: DataFrame, target: str) -> None:
     """Write archived lines (``snapshot_date, file_name, line_no, line``) back as drop files under ``target``.
 
-    A long file comes back in numbered parts, so that no task writes a large share of the archive. A name that is
+    A long file comes back in numbered pieces, so that no task writes a large share of the archive. A name that is
     unsafe as a path, or that would make Spark skip or decompress the file, is replaced by its hash. Files that
     are already there are kept.
     """
@@ -125,7 +130,7 @@ def restore_drops(lines: DataFrame, target: str) -> None:
     name, part = F.col("file_name"), F.floor((F.col("line_no") - 1) / LINES_PER_RESTORED_FILE)
     safe = F.when(name.rlike(_PLAIN_FILE_NAME), name).otherwise(F.concat(F.md5(name), F.lit(".json")))
     files = (
-        lines.withColumn("file_name", F.when(part == 0, safe).otherwise(F.concat_ws("+", part, safe)))
+        lines.withColumn("file_name", F.when(part == 0, safe).otherwise(F.concat_ws(_PIECE, safe, part)))
         .repartition(SNAPSHOT_DATE, "file_name")
         .sortWithinPartitions(SNAPSHOT_DATE, "file_name", "line_no")
         .select(SNAPSHOT_DATE, "file_name", "line")
@@ -154,7 +159,9 @@ def _read_schema(table: Table) -> str:
 def _records(parsed: DataFrame, table: Table) -> DataFrame:
     # The parser keeps the leading fields of a line cut off inside a nested value; they must not pass as a record.
     fields = (f"if({BROKEN_LINE} IS NULL, `{name}`, NULL) AS `{name}`" for name in table.field_names)
-    return parsed.selectExpr(*fields, BROKEN_LINE, "_metadata.file_path AS source_file")
+    # The parser skips most blank lines, but takes a form feed or a vertical tab for broken JSON.
+    is_blank = F.ltrim(F.col(BROKEN_LINE), F.lit(string.whitespace)).eqNullSafe("")
+    return parsed.where(~is_blank).selectExpr(*fields, BROKEN_LINE, _SOURCE_FILE)
 
 
 def _dated(records: DataFrame) -> DataFrame:

@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+_ATOMIC_RENAME_SCHEMES = ("file", "hdfs")
+
+
+class UnreadableTableError(OSError):
+    """A table exists but has lost data. Taking it for an empty one would silently restart its history."""
 
 
 class Folder:
-    """A folder that may not exist yet. Methods take paths relative to it."""
+    """A folder that may not exist yet. Methods take paths relative to it.
+
+    It removes nothing but what it has itself made, so never anything from an earlier run.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._made: set[str] = set()
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    @property
+    def renames_atomically(self) -> bool:
+        """Object stores move a folder file by file."""
+        return self._store.getUri().getScheme() in _ATOMIC_RENAME_SCHEMES
+
     def exists(self, relative: str = "") -> bool:
         return self._store.exists(self._at(relative))
 
@@ -40,22 +55,50 @@ class Folder:
     def mark(self, relative: str) -> None:
         """Create an empty file. Having no content, it is either wholly there or not at all, on every store."""
         self._store.create(self._at(relative), False).close()
+        self._made.add(relative)
 
-    def move(self, source: str, target: str) -> None:
+    def read_text(self, relative: str) -> str | None:
+        """The content of a small file, or ``None`` if it does not exist."""
+        if not self.exists(relative):
+            return None
+        with closing(self._store.open(self._at(relative))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, relative: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        with closing(self._store.create(self._at(f"{relative}.partial"), False)) as stream:
+            stream.write(text.encode())
+        self.move(f"{relative}.partial", relative)
+
+    def write_own(self, relative: str, writer: DataFrameWriter) -> None:
+        """Write a working copy as Parquet, which ``discard`` may remove again."""
+        writer.parquet(f"{self.path}/{relative}", "overwrite")
+        self._made.add(relative)
+
+    def move(self, source: str, target: str, into: Folder | None = None) -> None:
         """Move to a path that must be free. Hadoop would otherwise nest the source inside it and report success."""
-        if self.exists(target):
-            raise FileExistsError(f"{self.path}/{target}")
-        destination = self._at(target)
+        into = into or self
+        if into.exists(target):
+            raise FileExistsError(f"{into.path}/{target}")
+        destination = into._at(target)
         self._store.mkdirs(destination.getParent())
         if not self._store.rename(self._at(source), destination):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+            raise OSError(f"could not move {self.path}/{source} to {into.path}/{target}")
+        self._made.discard(source)
+
+    def discard(self, relative: str) -> None:
+        """Remove a path if it was made through this object. Any other is left alone."""
+        if relative in self._made:
+            self._store.delete(self._at(relative), True)
+            self._made.remove(relative)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a new subfolder that Spark's readers ignore, yield its name, and remove it afterwards."""
         name = f"_staging-{uuid4().hex}"
         self._store.mkdirs(self._at(name))
+        self._made.add(name)
         try:
             yield name
         finally:
-            self._store.delete(self._at(name), True)
+            self.discard(name)

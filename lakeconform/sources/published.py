@@ -1,20 +1,20 @@
-"""Tables that are replaced as a whole, and that a reader only ever sees complete.
+"""Plain Parquet tables that are replaced as a whole, and that no failure can lose.
 
-Each write goes to a new numbered folder, a *generation*, which an empty marker file then commits::
+::
 
-    <table>/000000002-9f1c.../part-*.parquet
-    <table>/_commits/000000002-9f1c...-<bytes>
+    <layer>/_staging/<table>/    1. the new rows are written here, and a manifest commits them
+    <layer>/<table>/             2. they are written over the table, and the manifest follows
 
-Nothing is renamed, overwritten or deleted. A stop at any point therefore leaves the last commit readable, also on
-object stores, and a job can read one generation while it writes the next. A table has one writer at a time.
+The staged copy is dropped only after both steps. Until then it stands in for the table, and the next writer finishes
+what a stop has interrupted. So a finished run leaves one copy, which any Parquet reader can open. Such a reader fails
+while step 2 runs, and so does a query that was planned on the files before it. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -22,133 +22,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeconform.runtime import local_frame
-from lakeconform.sources.files import Folder
+from lakeconform.sources.files import Folder, UnreadableTableError
 
-_COMMITS = "_commits"
-_FOLDER = re.compile(r"(?P<number>\d{9})-[0-9a-f]{32}")
-_MARKER = re.compile(rf"(?P<folder>{_FOLDER.pattern})-(?P<size>\d+)")
+_MANIFEST = "_manifest.json"
+_STAGING = "_staging"
 
 _log = logging.getLogger(__name__)
 
-
-class UnreadableTableError(OSError):
-    """A table exists but has lost data. Taking it for an empty one would silently restart its history."""
-
-
-class Generation(NamedTuple):
-    number: int
-    folder: str
-    size: int
-
-
-class Generations:
-    """The numbered, write-once folders under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._schema = schema
-        self.folder = Folder(spark, path)
-
-    def committed(self) -> list[Generation]:
-        """The committed generations, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self.folder.names(_COMMITS)))
-        return [Generation(int(marker["number"]), marker["folder"], int(marker["size"])) for marker in markers]
-
-    def stage(self, rows: DataFrame, number: int) -> Generation:
-        """Write a generation that no reader sees yet."""
-        name = f"{number:09d}-{uuid4().hex}"
-        schema = StructType.fromDDL(self._schema)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.folder.path}/{name}")
-        return Generation(number, name, self.folder.size(name))
-
-    def commit(self, staged: Generation) -> None:
-        if any(generation.number >= staged.number for generation in self.committed()):
-            raise FileExistsError(f"another writer committed generation {staged.number} of {self.folder.path}")
-        self.folder.mark(f"{_COMMITS}/{staged.folder}-{staged.size}")
-        _log.info("Committed %s, %d bytes", self.location(staged), staged.size)
-
-    def read(self, generations: Sequence[Generation]) -> DataFrame:
-        """The rows of ``generations``, after checking that each still has the size it was committed with."""
-        if not generations:
-            return local_frame(self._spark, [], self._schema)
-        for generation in generations:
-            if self.folder.size(generation.folder) != generation.size:
-                raise UnreadableTableError(f"{self.location(generation)} is no longer as it was committed")
-        return self._spark.read.schema(self._schema).parquet(*map(self.location, generations))
-
-    def location(self, generation: Generation) -> str:
-        return f"{self.folder.path}/{generation.folder}"
-
-    def paths_below(self, number: int) -> list[str]:
-        """The folders with a lower number, committed or not, and their markers."""
-        names = [*self.folder.names(), *(f"{_COMMITS}/{name}" for name in self.folder.names(_COMMITS))]
-        numbered = ((name, _FOLDER.match(name.removeprefix(f"{_COMMITS}/"))) for name in names)
-        return [f"{self.folder.path}/{name}" for name, match in numbered if match and int(match["number"]) < number]
+# What a writer wants to remember along with the rows, as JSON.
+type Notes = dict[str, Any]
 
 
 class PublishedTable:
-    """A table whose content is its latest committed generation.
-
-    Until its first commit it reads as the plain Parquet table that earlier loads left, if there is one: that at
-    ``inherited``, or else the files lying directly in ``path``.
-    """
+    """The table at ``path``, which another program may have written. Until it exists, it reads as ``inherited``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, inherited: str | None = None) -> None:
+        parent, _, self._table = str(path).rstrip("/").rpartition("/")
         self._spark = spark
-        self._generations = Generations(spark, path, schema)
+        self._layer = Folder(spark, parent or ".")
+        self._staged = f"{_STAGING}/{self._table}"
         self._inherited = inherited
-        self.path = self._generations.folder.path
+        self.path = f"{self._layer.path}/{self._table}"
         self.schema = schema
 
+    def location(self) -> str:
+        """The folder that holds the published rows: ``path``, unless a publish has stopped half way."""
+        return f"{self._layer.path}/{self._current()}"
+
+    def copies(self) -> list[str]:
+        """Every folder that holds rows of this table."""
+        return [f"{self._layer.path}/{name}" for name in (self._table, self._staged) if self._layer.exists(name)]
+
     def read_if_present(self) -> DataFrame | None:
         """The published rows, or ``None`` if nothing was ever published. A damaged table raises."""
-        if committed := self._generations.committed():
-            return self._generations.read(committed[-1:])
-        if self._inherited is None and self._is_unborn():
-            return None
-        path = self._inherited or self.path
-        try:
-            return self._spark.read.parquet(path).select(*StructType.fromDDL(self.schema).names)
-        except AnalysisException as error:
-            raise UnreadableTableError(f"{path} holds neither a commit nor a readable table") from error
+        current = self._current()
+        if manifest := self._manifest(current):
+            if self._data_bytes(current) != manifest["bytes"]:
+                raise UnreadableTableError(f"{self.path} is no longer as it was published")
+            return self._spark.read.schema(self.schema).parquet(f"{self._layer.path}/{current}")
+        return self._read_foreign(self.path) if self._layer.exists(current) else self.read_inherited()
+
+    def read_inherited(self) -> DataFrame | None:
+        return None if self._inherited is None else self._read_foreign(self._inherited)
 
     def read(self) -> DataFrame:
         """The published rows; none if nothing was ever published."""
         rows = self.read_if_present()
-        return self._generations.read([]) if rows is None else rows
+        return local_frame(self._spark, [], self.schema) if rows is None else rows
+
+    def notes(self) -> Notes:
+        return self._manifest(self._current()).get("notes", {})
 
-    def publish(self, rows: DataFrame) -> None:
+    def recover(self) -> None:
+        """Finish a publish that has stopped half way. A writer calls this before it reads the table."""
+        if self._current() == self._staged:
+            self._install()
+
+    def publish(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the table by ``rows``, which may be computed from the table itself."""
-        self.commit(self.stage(rows))
-
-    def stage(self, rows: DataFrame) -> Generation:
-        latest = max((generation.number for generation in self._generations.committed()), default=0)
-        return self._generations.stage(rows, latest + 1)
-
-    def commit(self, staged: Generation) -> None:
-        self._generations.commit(staged)
-
-    def superseded(self) -> list[str]:
-        """The paths that a retention job may expire: files taken over, older generations and failed attempts."""
-        committed = self._generations.committed()
-        if not committed:
-            return []
-        latest = committed[-1]
-        older = (path for path in self._generations.paths_below(latest.number + 1) if latest.folder not in path)
-        taken_over = (f"{self.path}/{name}" for name in self._generations.folder.names() if name.endswith(".parquet"))
-        return [*taken_over, *older]
-
-    def _is_unborn(self) -> bool:
-        """Whether the folder is absent, or holds nothing but attempts at a first generation."""
-        folder = self._generations.folder
-        if not folder.exists():
-            return True
-        names = [name for name in folder.names() if name != _COMMITS]
-        return bool(names) and all(name.startswith(f"{1:09d}-") for name in names)
+        self.commit(self.stage(rows), notes)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows that no reader sees yet. Returns the name of this attempt."""
+        self.recover()
+        schema, attempt = StructType.fromDDL(self.schema), f"_attempt-{uuid4().hex}"
+        self._layer.write_own(self._staged, rows.select(*schema.names).to(schema).write)
+        self._layer.mark(f"{self._staged}/{attempt}")
+        return attempt
+
+    def commit(self, attempt: str, notes: Notes | None = None) -> None:
+        if not self._layer.exists(f"{self._staged}/{attempt}"):
+            raise FileExistsError(f"another writer has published {self.path} meanwhile")
+        manifest = {"attempt": attempt, "bytes": self._data_bytes(self._staged), "notes": notes or {}}
+        self._layer.write_text(f"{self._staged}/{_MANIFEST}", json.dumps(manifest))
+        if self._layer.exists(self._table) or not self._layer.renames_atomically:
+            self._install()
+            self._layer.discard(self._staged)
+        else:
+            self._layer.move(self._staged, self._table)
+        _log.info("Published %s, %d bytes", self.path, manifest["bytes"])
+
+    def _install(self) -> None:
+        staged = self._spark.read.schema(self.schema).parquet(f"{self._layer.path}/{self._staged}")
+        staged.write.parquet(self.path, "overwrite")
+        manifest = self._manifest(self._staged) | {"bytes": self._data_bytes(self._table)}
+        self._layer.write_text(f"{self._table}/{_MANIFEST}", json.dumps(manifest))
+
+    def _current(self) -> str:
+        committed = self._manifest(self._staged).get("attempt")
+        return self._staged if committed and committed != self._manifest(self._table).get("attempt") else self._table
+
+    def _manifest(self, name: str) -> dict[str, Any]:
+        return json.loads(self._layer.read_text(f"{name}/{_MANIFEST}") or "{}")
+
+    def _data_bytes(self, name: str) -> int:
+        return self._layer.size(name) - self._layer.size(f"{name}/{_MANIFEST}")
+
+    def _read_foreign(self, path: str) -> DataFrame:
+        # With a given schema, a folder that has lost its files would pass for an empty table.
+        try:
+            return self._spark.read.parquet(path).select(*StructType.fromDDL(self.schema).names)
+        except AnalysisException as error:
+            raise UnreadableTableError(f"{path} holds no readable table") from error
 
 
 def current_location(spark: SparkSession, path: str) -> str:
-    """Where any Parquet reader finds the table at ``path``: its latest generation, or ``path`` if it has none."""
-    generations = Generations(spark, path, schema="")
-    committed = generations.committed()
-    return generations.location(committed[-1]) if committed else path
+    """Where the rows of the table at ``path`` are."""
+    return PublishedTable(spark, path, schema="").location()

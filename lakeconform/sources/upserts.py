@@ -1,37 +1,49 @@
 """Keyed tables on plain Parquet that take upserts at the cost of the batch, not of the table.
 
-A batch is appended as a generation of its own, and readers merge the rows of a key. Once the batches outweigh the
-last merged copy, a new one is written, so each row is rewritten a constant number of times on average.
+A batch is appended as a generation of its own. Readers merge the keys that such batches hold, and pass all other rows
+through. Once the batches outweigh the last merged copy, a new one is written, so each row is rewritten a constant
+number of times on average. Merged copies are sorted across their files, so that a lookup skips most of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeconform.operators.ranges import any_of, covering_ranges, matching_keys
 from lakeconform.runtime import union_all
-from lakeconform.sources.published import Generation, Generations
+from lakeconform.sources.files import Folder
+from lakeconform.sources.generations import Generation, Generations
 
 # However small they are, this many batches are merged too, so that a read never has more folders to open.
 MAX_UNMERGED_BATCHES = 500
+# The keys of the unmerged batches are broadcast while the batches' files are no larger than this.
+MAX_BROADCAST_BYTES = 16 << 20
 
 type Transform = Callable[[DataFrame], DataFrame]
 
 
 class UpsertTable:
-    """A table with one row per ``key``.
+    """A table with one row per ``key``, which is ``sorted_by`` some of the key's columns or else by all.
 
     ``merge`` reduces rows of the table's schema to one per key. Its result must not depend on how rows are
-    grouped into batches.
+    grouped into batches. Without a key, rows are only appended.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge: Transform) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge: Transform,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         self._key = list(key)
+        self._order = list(sorted_by or key)
         self._merge = merge
         self._batches = Generations(spark, f"{path}/batches", schema)
         self._merged = Generations(spark, f"{path}/merged", schema)
@@ -53,7 +65,9 @@ class UpsertTable:
         merged, batches = self._parts(number)
         outweighed = len(merged) + len(batches) > 2 and _size(batches) >= _size(merged)
         if outweighed or len(batches) >= MAX_UNMERGED_BATCHES:
-            self._merged.commit(self._merged.stage(self.read(), number))
+            whole = self.read()
+            arranged = whole.orderBy(*self._order) if self._order else whole.hint("rebalance")
+            self._merged.commit(self._merged.stage(arranged, number))
 
     def read(self, *, through: int | None = None, only: Transform | None = None) -> DataFrame:
         """The table, or what it was after batch ``through``.
@@ -61,13 +75,17 @@ class UpsertTable:
         ``only`` picks rows by their key columns. It is applied before the merge, so other keys are never shuffled.
         """
         merged, batches = self._parts(self.last_batch() if through is None else through)
-        rows = self._batches.read(batches)
-        if merged:
-            rows = rows.unionByName(self._merged.read(merged))
-        parts = len(merged) + len(batches)
-        if only and parts:
-            rows = only(rows).select(*rows.columns)
-        return self._merge(rows).select(*rows.columns) if parts > 1 else rows
+        recent = batches if merged else batches[1:]
+        base = self._merged.read(merged) if merged else self._batches.read(batches[:1])
+        if not recent:
+            return only(base).select(*base.columns) if only and (merged or batches) else base
+        changes = self._batches.read(recent)
+        if only:
+            return self._merge(only(base.unionByName(changes)).select(*base.columns)).select(*base.columns)
+        if not self._key:
+            return base.unionByName(changes)
+        touched, untouched = self._split(base, changes, is_small=_size(recent) <= MAX_BROADCAST_BYTES)
+        return untouched.unionByName(self._merge(touched.unionByName(changes)).select(*base.columns))
 
     def batch(self, number: int) -> DataFrame:
         """What one batch brought, merged among itself."""
@@ -76,15 +94,9 @@ class UpsertTable:
     def lookup(self, keys: DataFrame, *, through: int | None = None) -> DataFrame:
         """The rows that match ``keys``, whose columns are some or all of the table's key.
 
-        The range of the first column is pushed into the scan. Where ids grow with time, that skips old files.
+        The ranges of the first column are pushed into the scan, so put the one first that the table is sorted by.
         """
-
-        def matching(rows: DataFrame) -> DataFrame:
-            leading = keys.columns[0]
-            low, high = keys.agg(F.min(leading), F.max(leading)).first()
-            return rows.where(F.col(leading).between(low, high)).join(keys, keys.columns, "left_semi")
-
-        return self.read(through=through, only=matching)
+        return self.read(through=through, only=lambda rows: matching_keys(rows, keys))
 
     def changes(self, number: int) -> DataFrame:
         """A batch's effect on its keys: their rows before it with ``sign`` -1, and after it with ``sign`` 1."""
@@ -97,9 +109,28 @@ class UpsertTable:
 
     def superseded(self) -> list[str]:
         """The paths that neither readers nor a replay of the latest batch need, which may be expired."""
+        return [f"{store.folder.path}/{name}" for store, name in self._superseded()]
+
+    def discard_superseded(self) -> None:
+        """Remove those of the ``superseded`` paths that this object wrote. Queries planned on them will fail."""
+        for store, name in self._superseded():
+            store.folder.discard(name)
+
+    def _superseded(self) -> list[tuple[Generations, str]]:
         merged, _ = self._parts(self.last_batch() - 1)
         covered = merged[0].number if merged else -1
-        return [*self._merged.paths_below(covered), *self._batches.paths_below(covered + 1)]
+        limits = ((self._merged, covered), (self._batches, covered + 1))
+        return [(store, name) for store, limit in limits for name in store.names_below(limit)]
+
+    def _split(self, base: DataFrame, changes: DataFrame, *, is_small: bool) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``base`` that ``changes`` may concern, and the others. Neither is shuffled."""
+        if is_small:
+            key = F.struct(*self._key)
+            changed = F.broadcast(changes.select(key.alias("_changed")))
+            return tuple(base.join(changed, key == F.col("_changed"), how) for how in ("left_semi", "left_anti"))
+        leading, ranges = F.col(self._order[0]), covering_ranges(changes, self._order[0])
+        near = any_of([leading.isNull(), *(leading.between(low, high) for low, high in ranges)])
+        return base.where(near), base.where(~near)
 
     def _parts(self, through: int) -> tuple[list[Generation], list[Generation]]:
         """The latest merged copy up to batch ``through``, if there is one, and the batches after it."""
@@ -108,16 +139,27 @@ class UpsertTable:
         return merged, [batch for batch in self._batches.committed() if covered < batch.number <= through]
 
 
-def totals_table(spark: SparkSession, path: str, key_schema: str, measures: Sequence[str]) -> UpsertTable:
+def totals_table(
+    spark: SparkSession, path: str, key_schema: str, measures: Sequence[str], sorted_by: Sequence[str] = ()
+) -> UpsertTable:
     """A table to which batches add signed whole amounts. A key whose totals all return to zero disappears."""
     key = StructType.fromDDL(key_schema).names
 
     def add_up(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
-        return totals.where(reduce(or_, (F.col(name) != 0 for name in measures)))
+        return totals.where(any_of([F.col(name) != 0 for name in measures]))
 
     schema = ", ".join([key_schema, *(f"{name} bigint" for name in measures)])
-    return UpsertTable(spark, path, schema, key, add_up)
+    return UpsertTable(spark, path, schema, key, add_up, sorted_by)
+
+
+def superseded_under(spark: SparkSession, path: str) -> list[str]:
+    """The paths that a retention job may expire, of all upserted tables in a folder and below it."""
+    names = Folder(spark, path).names()
+    if "batches" in names:
+        return UpsertTable(spark, path, schema="", key=(), merge=lambda rows: rows).superseded()
+    below = (name for name in names if name.isidentifier() and not name.startswith("_"))
+    return [found for name in below for found in superseded_under(spark, f"{path.rstrip('/')}/{name}")]
 
 
 def _size(generations: Sequence[Generation]) -> int:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeconform.declarations import EFFECTIVE_AT, REJECT_REASON, SNAPSHOT_DATE, Dimension
 from lakeconform.functions.clocks import effective_time
 from lakeconform.operators.history import merge_history
 from lakeconform.operators.validation import rejected_rows, valid_rows
 from lakeconform.plans.derived import winners_table
-from lakeconform.runtime import concurrently
+from lakeconform.runtime import concurrently, passing_tables
 from lakeconform.sources.published import PublishedTable
 from lakeconform.sources.upserts import UpsertTable
 from lakeconform.streaming.sink import TableSink
@@ -19,7 +20,7 @@ class HistorySink(TableSink):
     """Publishes after each batch the history that a rebuild from all rows so far would give.
 
     A drop may span batches and drops may come in any order, so each key's winner per drop is kept. Only the keys
-    in a batch are rebuilt from those; all other versions are carried over.
+    that a batch may have changed are rebuilt from those, which in a full extract are few. Other versions carry over.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimension: Dimension) -> None:
@@ -31,7 +32,7 @@ class HistorySink(TableSink):
             spark,
             f"{path}/extracts",
             f"{dimension.typed_schema()}, {SNAPSHOT_DATE} date, {EFFECTIVE_AT} timestamp",
-            [*dimension.key, SNAPSHOT_DATE],
+            [SNAPSHOT_DATE, *dimension.key],
             dimension.winner_order,
         )
         self.history = PublishedTable(spark, f"{path}/history", dimension.history_schema)
@@ -56,8 +57,23 @@ class HistorySink(TableSink):
     def _republish(self, batch: DataFrame, number: int) -> None:
         dimension = self._dimension
         self._extracts.upsert(valid_rows(batch, dimension).withColumn(EFFECTIVE_AT, effective_time(dimension)), number)
-        touched = self._extracts.batch(number).select(*dimension.key)
-        history = merge_history(self._extracts.lookup(touched), None, dimension)
-        if (published := self.history.read_if_present()) is not None:
-            history = history.unionByName(published.join(touched, list(dimension.key), "left_anti"))
-        self.history.publish(history)
+        self.history.recover()
+        published, key = self.history.read_if_present(), list(dimension.key)
+        if published is None:
+            self.history.publish(merge_history(self._extracts.read(), None, dimension))
+            return
+        with passing_tables(self.spark) as store:
+            touched = store(self._keys_in_question(published, number))
+            if not touched.isEmpty():
+                rebuilt = merge_history(self._extracts.lookup(touched), None, dimension)
+                self.history.publish(rebuilt.unionByName(published.join(touched, key, "left_anti")))
+
+    def _keys_in_question(self, published: DataFrame, number: int) -> DataFrame:
+        """A record changes nothing if it is its key's first in its drop, and is the current version once more."""
+        dimension, arrived = self._dimension, self._extracts.batch(number)
+        contested = self._extracts.lookup(arrived.select(SNAPSHOT_DATE, *dimension.key), through=number - 1)
+        version = F.struct(*dimension.version_fields, "valid_from")
+        current = published.where("is_current").select(version.alias("_current"))
+        candidates = arrived.withColumnRenamed(EFFECTIVE_AT, "valid_from")
+        differing = candidates.join(current, version == F.col("_current"), "left_anti")
+        return contested.select(*dimension.key).union(differing.select(*dimension.key))

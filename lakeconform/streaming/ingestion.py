@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeconform.declarations import SNAPSHOT_DATE, EventFeed
-from lakeconform.plans.loads import EventLoad
+from lakeconform.operators.dedup import events_per_drop
+from lakeconform.operators.ranges import matching_keys
+from lakeconform.operators.validation import rejected_rows
+from lakeconform.plans.loads import MAX_FILES_PER_TASK, EventLoad
+from lakeconform.runtime import concurrently, passing_tables
 from lakeconform.sources.dated import drop_dates
 from lakeconform.sources.drops import BROKEN_LINE, as_bronze, stream_drops
 from lakeconform.streaming.sink import BATCH_LIMIT, start_query, stream_bronze
@@ -16,9 +23,9 @@ class ContinuousLoad:
     """Fills a warehouse with the same layers as the daily load, as files appear.
 
     Two queries share the work. The first appends new files' records to Bronze through Spark's file sink, whose
-    log makes each record appear once. The second conforms again, from all of their Bronze, the dates that gained
-    records, so a late file adds to its date and a copy in it competes with the earlier ones. The file sink owns
-    this Bronze table; do not also land drops in it with the daily load.
+    log makes each record appear once. The second types only those new records: it appends their rejects, and lets
+    the valid ones compete with what Silver holds. A Bronze table is filled either this way or by daily loads, and each
+    refuses the other's. Drain the stream before replaying a date at stage ``silver``.
     """
 
     def __init__(self, spark: SparkSession, feed: EventFeed, source: str, warehouse: str, **options: str | int) -> None:
@@ -29,14 +36,16 @@ class ContinuousLoad:
         self.load = EventLoad(spark, feed, warehouse)
 
     def start_landing(self, every: str | None = None) -> StreamingQuery:
-        feed = self.load.table
-        records = stream_drops(self._spark, self._source, feed, **self._options).drop(BROKEN_LINE)
+        feed, bronze = self.load.table, self.load.bronze
+        if bronze.dates() and not bronze.is_streamed():
+            raise ValueError(f"{bronze.path} holds daily loads, which the log of a stream would hide")
+        records = self.load.admitted(stream_drops(self._spark, self._source, feed, **self._options).drop(BROKEN_LINE))
         writer = as_bronze(records, feed).writeStream.format("parquet").partitionBy(SNAPSHOT_DATE)
-        return start_query(writer.option("path", self.load.bronze.path), f"{self._checkpoints}/landing", every)
+        return start_query(writer.option("path", bronze.path), f"{self._checkpoints}/landing", every)
 
     def start_conforming(self, every: str | None = None) -> StreamingQuery:
         """Start this after ``start_landing``, which creates the table that it follows."""
-        arrivals = stream_bronze(self._spark, self.load.bronze.path, self.load.table).select(SNAPSHOT_DATE)
+        arrivals = stream_bronze(self._spark, self.load.bronze.path, self.load.table)
         return start_query(arrivals.writeStream.foreachBatch(self._conform), f"{self._checkpoints}/conforming", every)
 
     def drain(self) -> DataFrame:
@@ -45,6 +54,28 @@ class ContinuousLoad:
         self.start_conforming().awaitTermination()
         return self.load.silver.read()
 
-    def _conform(self, arrivals: DataFrame, _number: int) -> None:
-        # Reading from the table's root goes through the sink's log, which hides the files of failed attempts.
-        self.load.conform(drop_dates(arrivals), self.load.bronze.read())
+    def _conform(self, arrivals: DataFrame, number: int) -> None:
+        concurrently(
+            self._spark,
+            lambda: self._add_to_silver(self.load.conformed(arrivals), drop_dates(arrivals)),
+            lambda: self.load.quarantine.append_once(rejected_rows(arrivals, self.load.table), number),
+        )
+
+    def _add_to_silver(self, winners: DataFrame, dates: list[date]) -> None:
+        """Append the new keys. Only a date in which a stored row is beaten is written again, from its typed rows.
+
+        What Silver already holds is no gain, so a batch that is tried again adds only what is still missing.
+        """
+        silver, feed = self.load.silver, self.load.table
+        begun = sorted({*dates} & {*silver.dates()})
+        if not begun:
+            silver.replace(winners, dates, regroup=len(dates) > MAX_FILES_PER_TASK)
+            return
+        key = [*feed.key, SNAPSHOT_DATE]
+        with passing_tables(self._spark) as store:
+            winners = store(winners)
+            rivals = store(matching_keys(silver.read(begun), winners.select(*key)))
+            gains = store(events_per_drop(rivals.unionByName(winners), feed).subtract(rivals))
+            beaten = drop_dates(gains.join(rivals, key, "left_semi"))
+            silver.replace(silver.read(beaten).join(gains, key, "left_anti").unionByName(gains), beaten)
+            silver.append(gains.where(~F.col(SNAPSHOT_DATE).isin(*beaten)))

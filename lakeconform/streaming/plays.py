@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.feeds import PLAYS, USERS
 from lakeconform.operators.dedup import events_per_drop, order_across_drops, winner_with_totals, with_event_date
 from lakeconform.operators.history import is_short
+from lakeconform.operators.ranges import any_of, covering_ranges
 from lakeconform.operators.sessions import session_sums
 from lakeconform.operators.skew import salted_join
 from lakeconform.operators.temporal import as_of_join, untangled_timeline
@@ -19,12 +20,13 @@ from lakeconform.operators.validation import valid_rows
 from lakeconform.plans.derived import latest_events_table, winners_table
 from lakeconform.reports.attribution import PLAY_COLUMNS, VERSION_COLUMNS
 from lakeconform.reports.listening import SESSION_GAP
-from lakeconform.runtime import materialize
-from lakeconform.sources.upserts import UpsertTable, totals_table
+from lakeconform.runtime import materialize, passing_tables, union_all
+from lakeconform.sources.upserts import Transform, UpsertTable, totals_table
 from lakeconform.streaming.sink import TableSink
 
 _MEASURES = ("plays", "total_ms")
 _LISTENER = ("user_id", "device_id")
+_LISTENER_DAY = [*_LISTENER, "day"]
 
 
 class LatestPlays(TableSink):
@@ -79,8 +81,8 @@ class HourlyListening(_UniquePlaysSink):
 class DeviceSessions(_UniquePlaysSink):
     """Listening sessions per user and device.
 
-    A late play can bridge two sessions, and a beaten copy can split one. So for each listener in a batch, the
-    sessions from the earliest change onwards are taken back and built again; older ones are not touched.
+    A late play can bridge two sessions, and a beaten copy can split one. So a listener's sessions on the days
+    around each change are taken back and built again. The tables are sorted by time, and scans skip all other days.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> None:
@@ -88,8 +90,9 @@ class DeviceSessions(_UniquePlaysSink):
         listener = PLAYS.typed_schema(*_LISTENER)
         session = f"{listener}, first_played_at timestamp, last_played_at timestamp"
         self._gap = gap
-        self._moments = totals_table(spark, f"{path}/moments", f"{listener}, played_at timestamp", _MEASURES)
-        self._sessions = totals_table(spark, f"{path}/sessions", session, _MEASURES)
+        moment = f"{listener}, played_at timestamp"
+        self._moments = totals_table(spark, f"{path}/moments", moment, _MEASURES, sorted_by=["played_at"])
+        self._sessions = totals_table(spark, f"{path}/sessions", session, _MEASURES, sorted_by=["last_played_at"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._moments.upsert(self._signed_plays(batch, number), number)
@@ -97,7 +100,8 @@ class DeviceSessions(_UniquePlaysSink):
         if self._sessions.last_batch() < 0:
             self._sessions.upsert(self._sessionize(changed), number, unique=True)
         else:
-            self._sessions.upsert(self._corrections(changed), number)
+            with passing_tables(self.spark) as store:
+                self._sessions.upsert(self._corrections(changed, store), number)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -105,21 +109,41 @@ class DeviceSessions(_UniquePlaysSink):
     def _sessionize(self, moments: DataFrame) -> DataFrame:
         return session_sums(moments, _LISTENER, "played_at", self._gap, *_MEASURES)
 
-    def _corrections(self, changed: DataFrame) -> DataFrame:
-        reach = changed.groupBy(*_LISTENER).agg((F.min("played_at") - self._gap).alias("since"))
-        reopened = self._sessions.read(only=lambda rows: _from(reach, rows, "last_played_at"))
-        restart = (
-            reach.unionByName(reopened.select(*_LISTENER, F.col("first_played_at").alias("since")))
-            .groupBy(*_LISTENER)
-            .agg(F.min("since").alias("since"))
+    def _corrections(self, changed: DataFrame, store: Transform) -> DataFrame:
+        time = F.col("played_at")
+        days = store(_by_day(changed, time - self._gap, time + self._gap).select(*_LISTENER_DAY).distinct())
+        first, last = F.col("first_played_at"), F.col("last_played_at")
+        nearby = self._sessions.read(only=lambda rows: _of_listeners(rows.where(_during(days, first, last)), days))
+        reopened = store(_by_day(nearby, first, last).join(days, _LISTENER_DAY, "left_semi").drop("day").distinct())
+
+        # Sessions are a gap apart, so a day holds only a few of them.
+        covered = (
+            union_all([days.withColumn("whole", F.lit(True)), _by_day(reopened, first, last)])
+            .groupBy(*_LISTENER_DAY)
+            .agg(F.max("whole").alias("whole"), F.collect_list(F.struct(first, last)).alias("spans"))
         )
-        rebuilt = self._sessionize(self._moments.read(only=lambda rows: _from(restart, rows, "played_at")))
+        covered = store(covered)
+        in_span = F.exists("spans", lambda span: time.between(span["first_played_at"], span["last_played_at"]))
+
+        def concerned(moments: DataFrame) -> DataFrame:
+            dated = moments.where(_during(covered, time, time)).withColumn("day", F.to_date(time))
+            return salted_join(dated, covered, _LISTENER_DAY).where(F.col("whole") | in_span)
+
+        rebuilt = self._sessionize(self._moments.read(only=concerned))
         return rebuilt.unionByName(reopened.withColumns({name: -F.col(name) for name in _MEASURES}))
 
 
-def _from(starts: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The rows of the listeners in ``starts`` whose ``time`` is not before that listener's ``since``."""
-    return salted_join(rows, starts, _LISTENER).where(F.col(time) >= F.col("since"))
+def _by_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    return rows.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+
+def _during(days: DataFrame, start: Column, end: Column) -> Column:
+    """A filter for a scan: true at least where the time from ``start`` to ``end`` reaches into one of the ``days``."""
+    return any_of([(end >= low) & (start < high + 1) for low, high in covering_ranges(days, "day")])
+
+
+def _of_listeners(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return salted_join(rows, others.select(*_LISTENER).distinct(), _LISTENER, "left_semi")
 
 
 class EnrichedPlays(TableSink):

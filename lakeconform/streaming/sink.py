@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lakeconform.declarations import Table
 from lakeconform.runtime import require_utc
 from lakeconform.sources.files import Folder
+from lakeconform.sources.upserts import UpsertTable
 
 # Keeps a backlog from being taken as one enormous batch, all of which a failure would repeat.
 BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
@@ -46,10 +47,21 @@ class TableSink(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_query(stream.writeStream.foreachBatch(self.apply), f"{self.path}/_checkpoint", every)
+    def start(self, stream: DataFrame, every: str | None = None, *, tidy: bool = False) -> StreamingQuery:
+        """With ``tidy``, the query removes the copies that it has itself written and superseded, to bound its storage.
 
-    def drain(self, stream: DataFrame) -> DataFrame:
+        A reader then has the time of at least one batch to finish.
+        """
+
+        def take(batch: DataFrame, number: int) -> None:
+            self.apply(batch, number)
+            for table in vars(self).values():
+                if tidy and isinstance(table, UpsertTable):
+                    table.discard_superseded()
+
+        return start_query(stream.writeStream.foreachBatch(take), f"{self.path}/_checkpoint", every)
+
+    def drain(self, stream: DataFrame, *, tidy: bool = False) -> DataFrame:
         """Consume everything that has arrived, then return the stored result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, tidy=tidy).awaitTermination()
         return self.read()

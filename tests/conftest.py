@@ -29,13 +29,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_tables() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(sample_tables: str) -> str:
+    return os.path.join(sample_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_tables: str) -> str:
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

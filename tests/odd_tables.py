@@ -177,6 +177,9 @@ def write_odd_tables(folder: Path, *, seed: int = 1, empty: bool = False) -> str
     requests = [dict(zip(columns, (number, *request), strict=True)) for number, request in enumerate(_REQUESTS)]
     write("load_requests", columns, requests[::-1])
 
+    asked = [{"user_id": user_id, "requested_at": _START} for user_id in (1, 1, 4, 9, None, 10**12)] + [{"user_id": 2}]
+    write("erasure_requests", {"user_id": _ID, "requested_at": _INSTANT}, asked)
+
     local_time = pa.timestamp("us")
     columns = {"event_id": _ID, "ts": local_time, "user_id": _ID, "event_type": _TEXT}
     write("events", columns | {"value": pa.float64(), "props": _TEXT}, [generate.event() for _ in range(400)])

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeconform.declarations import Table
 from lakeconform.operators import history, skew
 from lakeconform.runtime import local_frame
-from lakeconform.sources.published import Generation, Generations
+from lakeconform.sources.generations import Generations
+from lakeconform.sources.published import PublishedTable
 
 DAY_1, DAY_2, DAY_3 = (date(2025, 6, day) for day in (1, 2, 3))
 
@@ -128,13 +129,48 @@ class Crash(Exception):
 @contextmanager
 def crash_at_commit(path_part: str) -> Iterator[None]:
     """Crash after data is written to, and before it is committed in, any table whose path has ``path_part``."""
-    commit = Generations.commit
 
-    def commit_or_crash(self: Generations, staged: Generation) -> None:
-        if path_part in f"{self.folder.path}/":
-            raise Crash
-        commit(self, staged)
+    def crashing(commit: Callable, path_of: Callable) -> Callable:
+        def commit_or_crash(self, *arguments) -> None:
+            if path_part in f"{path_of(self)}/":
+                raise Crash
+            commit(self, *arguments)
+
+        return commit_or_crash
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Generations, "commit", commit_or_crash)
+        patch.setattr(Generations, "commit", crashing(Generations.commit, lambda table: table.folder.path))
+        patch.setattr(PublishedTable, "commit", crashing(PublishedTable.commit, lambda table: table.path))
         yield
+
+
+@contextmanager
+def calls_to(owner: object, name: str, crash_at: int | None = None) -> Iterator[list[tuple]]:
+    """Record the arguments of each call of a function or method, and crash instead of making call ``crash_at``."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        if len(calls) == crash_at:
+            raise Crash
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, recording)
+        yield calls
+
+
+def executed_metric(result: DataFrame, node: str, metric: str) -> int:
+    """Run ``result``, and add up a metric over the nodes of its final plan whose name starts with ``node``."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        plan = pending.pop()
+        name, children = plan.nodeName(), plan.children()
+        total += plan.metrics().apply(metric).value() if name.startswith(node) else 0
+        if name == "AdaptiveSparkPlan":
+            pending.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(plan.plan())
+        pending += map(children.apply, range(children.size()))
+    return total

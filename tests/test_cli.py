@@ -1,12 +1,13 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from lakeconform.cli import main
 from lakeconform.jobs.catalog import JOBS
-from tests.support import DAY_1, DAY_2, play, user, write_drop
+from tests.support import DAY_1, DAY_2, play, rows, user, write_drop
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,9 +48,9 @@ def test_mistakes_give_an_exit_code_and_a_message(tmp_path, capsys):
 def test_screening_stops_a_resend_that_would_ruin_its_date(tmp_path, capsys):
     source = tmp_path / "source"
     drop = ["plays", "--source", str(source), "--snapshot-date", str(DAY_1), "--out", str(tmp_path / "out")]
-    write_drop(source, DAY_1, [play(number, volume="11") for number in range(10)])
+    write_drop(source, DAY_1, [play(number, **{f"volume{number}": "11"}) for number in range(30)])
     assert main(["screen", *drop]) == 0
-    assert "volume" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("volume") == 30
     assert main(["ingest", *drop]) == 0
 
     for resend, verdict in (([play(1)], "too_many_lost"), ([""], "too_many_lost"), ([play("?")], "too_many_rejects")):
@@ -72,16 +73,20 @@ def test_verifying_fails_until_a_date_landed_again_is_conformed_again(tmp_path,
     assert main(["verify", *where, "--snapshot-date", str(DAY_1)]) == 0
 
 
-def test_locating_leads_any_parquet_reader_to_the_current_history(tmp_path, capsys):
+def test_any_parquet_reader_sees_the_history_after_loads_a_withdrawal_and_an_erasure(tmp_path):
+    def history():
+        return rows(pq.read_table(tmp_path / "out" / "silver" / "users"), "user_id", "plan_tier")
+
     where = ["users", "--out", str(tmp_path / "out")]
     for day, plan in ((DAY_1, "solo"), (DAY_2, "duo")):
-        source = write_drop(tmp_path / "source", day, [user(1, plan, str(day))])
+        source = write_drop(tmp_path / "source", day, [user(1, plan, str(day)), user(2)])
         main(["ingest", *where, "--source", source, "--snapshot-date", str(day)])
-    main(["locate", *where])
-    main(["locate", *where, "--superseded"])
-    current, superseded, its_marker = capsys.readouterr().out.split()
-    assert (pq.read_table(current).num_rows, pq.read_table(superseded).num_rows) == (2, 1)
-    assert "/_commits/000000001-" in its_marker
+    assert history() == [(1, "duo"), (1, "solo"), (2, "solo")]
+    assert main(["withdraw", *where, "--snapshot-date", str(DAY_2)]) == 0
+    assert history() == [(1, "solo"), (2, "solo")]
+    pq.write_table(pa.table({"user_id": [2]}), tmp_path / "asked.parquet")
+    assert main(["erase", *where, "--accounts", str(tmp_path / "asked.parquet")]) == 0
+    assert history() == [(1, "solo")]
 
 
 def test_list_and_run_jobs(spark, odd_dir, tmp_path, capsys):

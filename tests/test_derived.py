@@ -56,7 +56,7 @@ def test_daily_totals_are_restated_drop_by_drop_and_survive_a_crash(spark, odd_d
     totals = DailyTotals(spark, str(tmp_path))
     totals.apply(silver, dates[:1])
     totals.apply(silver, dates[:3])
-    with crash_at_commit("/plays/"), pytest.raises(Crash):
+    with crash_at_commit("/totals/"), pytest.raises(Crash):
         totals.apply(silver, dates[:4])
     totals.apply(silver, dates)
 
@@ -65,6 +65,24 @@ def test_daily_totals_are_restated_drop_by_drop_and_survive_a_crash(spark, odd_d
     assert_same(totals.read().drop("snapshot_date").where("plays > 0"), final)
 
 
+def test_a_late_drop_and_a_resent_one_give_the_log_of_a_fresh_run(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    silver, dates = inputs.silver_plays(), inputs.landed_dates(PLAYS)
+    totals, on_time = DailyTotals(spark, str(tmp_path)), [*dates[:3], *dates[4:]]
+    totals.apply(of_drops(silver, on_time), on_time)
+    totals.apply(silver, dates[3:4])
+    assert_same(totals.log.read(), run_sql(odd_dir, plays_sql.DAILY_RESTATEMENTS))
+
+    resent = silver.where(f"snapshot_date != '{dates[2]}' OR play_id % 2 = 0")
+    fresh = DailyTotals(spark, f"{tmp_path}/new")
+    earlier_files = files_under(f"{totals.log.path}/snapshot_date={dates[0]}")
+    for table in (totals, fresh):
+        table.apply(resent, dates)
+    assert_same(totals.log.read(), fresh.log.read())
+    assert_same(totals.read(), fresh.read())
+    assert files_under(f"{totals.log.path}/snapshot_date={dates[0]}") == earlier_files
+
+
 def test_a_small_event_date_gets_one_file_however_many_drops_fed_it(spark, odd_dir):
     partitions = compact_plays_by_event_date(spark, odd_dir)
     assert_same(partitions.drop("data_files"), run_sql(odd_dir, plays_sql.EVENT_DATE_PARTITIONS))
@@ -98,6 +116,7 @@ def test_event_dates_at_the_ends_of_time_get_their_partitions(spark, tmp_path):
         "upsert_latest_plays",
         "upsert_current_users",
         "compact_plays_by_event_date",
+        "restate_daily_listening",
         "approx_distinct_listeners",
     ],
 )

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeconform.feeds import PLAYS, USERS
@@ -23,7 +24,7 @@ from lakeconform.sources.drops import (
     read_lines,
     restore_drops,
 )
-from tests.support import DAY_1, DAY_2, assert_same, rows, run_sql, values, write_drop
+from tests.support import DAY_1, DAY_2, assert_same, calls_to, rows, run_sql, values, write_drop
 
 LINES = {
     '{"email": " Caf\\u00e9 ", "other": 1}': [" Café "],
@@ -34,6 +35,8 @@ LINES = {
     '[{"email": "a"}, {"email": null}]': [None, "a"],
     "[]": [],
     "  ": [],
+    "\f": [],
+    " \v ": [],
 }
 BROKEN_LINES = [
     "503",
@@ -41,6 +44,7 @@ BROKEN_LINES = [
     "plain text",
     '{"email": "x", "coun',
     '{"email": "x", "country": {"code":',
+    '{"play_id":"22","_unused":{"a":',
     '[{"email": "x"},',
 ]
 
@@ -123,6 +127,7 @@ def test_restoring_splits_long_files_and_tames_unsafe_names(spark, tmp_path, mon
     assert (tmp_path / str(DAY_1) / "long.json").read_text() == '{"play_id": 1}\n{"play_id": 2}\n'
     records = read_drops(spark, str(tmp_path), [DAY_1], PLAYS)
     assert sorted(map(int, values(records, "play_id"))) == list(range(1, 11))
+    assert [Path(file).name for file in values(records, "source_file")].count("long.json") == 5
 
 
 def test_exported_events_read_back_exactly_also_after_a_second_export(spark, odd_dir, tmp_path):
@@ -134,6 +139,8 @@ def test_exported_events_read_back_exactly_also_after_a_second_export(spark, odd
 
 def test_an_export_replaces_only_its_own_days(spark, tmp_path):
     for records in ([(1, DAY_1), (2, DAY_1), (3, DAY_2)], [(4, DAY_1)]):
-        export_drops(local_frame(spark, records, "play_id int, day date"), str(tmp_path), ["play_id"], F.col("day"))
+        with calls_to(DataFrameWriter, "__init__") as writes:
+            export_drops(local_frame(spark, records, "play_id int, day date"), str(tmp_path), ["play_id"], F.col("day"))
+        assert len(writes) == 1
     records = read_drops(spark, str(tmp_path), [DAY_1, DAY_2], PLAYS)
     assert rows(records, "snapshot_date", "play_id") == [(DAY_1, "4"), (DAY_2, "3")]

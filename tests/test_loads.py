@@ -12,11 +12,27 @@ from lakeconform.jobs import loading, loading_sql
 from lakeconform.jobs.catalog import JOBS
 from lakeconform.jobs.inputs import Inputs
 from lakeconform.operators.audit import damaged_keys
+from lakeconform.plans import merging
 from lakeconform.plans.catch_up import catch_up
 from lakeconform.plans.loads import LAYERS
 from lakeconform.sources.drops import MissingDropError
-from lakeconform.sources.published import UnreadableTableError
-from tests.support import DAY_1, DAY_2, DAY_3, assert_same, at, play, rows, run_sql, user, values, write_drop
+from lakeconform.sources.files import UnreadableTableError
+from lakeconform.sources.published import PublishedTable
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    assert_same,
+    at,
+    calls_to,
+    files_under,
+    play,
+    rows,
+    run_sql,
+    user,
+    values,
+    write_drop,
+)
 
 MIXED_DROPS = [
     (PLAYS, [play(1), play(1, ms_played="99000"), play(2), play(3, user_id=None), play(4, ms_played="-8")]),
@@ -132,12 +148,46 @@ def test_a_reversal_lost_by_loading_out_of_order_comes_back_on_replay(spark, the
         load.run(there_and_back, [day])
     assert plans_in_order(load) == ["solo", "duo"]
     load.run(None, [DAY_3], stage="silver")
-    replayed = load.silver.read()
+    replayed = load.silver.read().toArrow()
     assert plans_in_order(load) == ["solo", "duo", "solo"]
     load.rebuild()
     assert_same(load.silver.read(), replayed)
 
 
+@pytest.mark.parametrize("runs", [[[DAY_1, DAY_2, DAY_3]], [[DAY_1], [DAY_2], [DAY_3]]])
+def test_running_again_does_not_bring_back_a_forgotten_row_but_a_resend_is_merged(spark, source, warehouse, runs):
+    for day, plan, changed in ((DAY_1, "solo", DAY_1), (DAY_2, "solo", DAY_3), (DAY_3, "duo", DAY_2)):
+        write_drop(source, day, [user(1, plan, str(changed))])
+    load = DimensionLoad(spark, USERS, warehouse)
+    for dates in runs * 2:
+        load.run(str(source), dates)
+    assert plans_in_order(load) == ["solo", "duo"]
+    load.run(write_drop(source, DAY_3, [user(1, "trio", str(DAY_2))]), [DAY_1, DAY_2, DAY_3])
+    assert plans_in_order(load) == ["solo", "trio"]
+
+
+def test_a_history_with_a_long_key_is_published_once(spark, odd_dir, crowded, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_DROPS_ON_LONG_HISTORY", 4)
+    with calls_to(PublishedTable, "commit") as commits, calls_to(merging, "_in_one_pass") as passes:
+        history = loading.merge_user_history(spark, odd_dir)
+    assert (len(commits), len(passes)) == (1, 4)
+    assert_same(history, run_sql(odd_dir, loading_sql.MERGED_USER_HISTORY))
+
+
+@pytest.mark.parametrize(("table", "record"), [(PLAYS, play), (USERS, user)])
+def test_catching_up_conforms_only_what_is_new_or_stale(spark, source, warehouse, table, record):
+    for day in (DAY_1, DAY_2):
+        load = ingest(spark, table, write_drop(source, day, [record(1), record("?")]), day, warehouse)
+    load.land(write_drop(source, DAY_2, [record(1), record(2)]), [DAY_2])
+    write_drop(source, DAY_3, [record(1), record(2), record(3)])
+    with calls_to(type(load), "write_silver") as writes:
+        report = rows(catch_up(load, str(source)).drop("origin"))
+        settled = files_under(warehouse)
+        assert rows(catch_up(load, str(source)).drop("origin")) == report
+    assert report == [(DAY_1, 2, 1, 1), (DAY_2, 2, 0, 2), (DAY_3, 3, 0, 3)]
+    assert [dates for *_, dates in writes] == [[DAY_2, DAY_3]] and files_under(warehouse) == settled
+
+
 def test_a_load_stops_at_an_unreadable_history(spark, there_and_back, warehouse):
     load = ingest(spark, USERS, there_and_back, DAY_1, warehouse)
     for file in Path(load.silver.path).rglob("*.parquet"):
@@ -204,6 +254,12 @@ def test_typed_sources_quarantine_their_rejects_too(spark, odd_dir, warehouse):
 @pytest.mark.parametrize(
     "name",
     [
+        "ingest_users",
+        "conform_users",
+        "merge_user_history",
+        "conform_dimension",
+        "load_dimension_in_stages",
+        "catch_up_warehouse",
         "conform_declared_feed",
         "historize_declared_table",
         "reload_resent_plays",
@@ -218,5 +274,6 @@ def test_typed_sources_quarantine_their_rejects_too(spark, odd_dir, warehouse):
     ],
 )
 def test_running_a_job_again_in_the_same_place_changes_nothing(spark, odd_dir, warehouse, name):
-    first = JOBS[name](spark, odd_dir, warehouse).toArrow()
-    assert_same(JOBS[name](spark, odd_dir, warehouse), first)
+    # A date's origin tells whether this very run landed it.
+    first = JOBS[name](spark, odd_dir, warehouse).drop("origin").toArrow()
+    assert_same(JOBS[name](spark, odd_dir, warehouse).drop("origin"), first)

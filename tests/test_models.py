@@ -95,6 +95,14 @@ def test_recommendations_find_held_out_items_far_more_often_than_the_overall_cha
     assert hits > 2 * chart_hits
 
 
+def test_listeners_who_share_only_unpopular_items_get_each_others(spark):
+    rng = random.Random(3)
+    crowd = [(user, user % 4 * 100 + item) for user in range(400) for item in rng.sample(range(100), 30)]
+    niche = [(1_000 + user, 9_000 + item) for user in range(12) for item in range(12) if item != user]
+    picks = recommend(local_frame(spark, crowd + niche, "user_id bigint, content_id int"), count=1)
+    assert rows(picks.where("user_id >= 1000"), "user_id", "content_id") == [(1_000 + n, 9_000 + n) for n in range(12)]
+
+
 def test_recommendations_beat_the_overall_chart_on_the_sample_tables(spark, medium_dir):
     heard = by_user(rows(Inputs(spark, medium_dir).unique_plays(), "user_id", "content_id"))
     regulars = {user: items for user, items in heard.items() if len(items) > 1}
@@ -141,6 +149,12 @@ def test_ordinary_drops_are_not_flagged(spark, odd_dir):
         assert set(values(distribution_shifts(valid, table), "is_abnormal")) == {False}
 
 
+def test_two_drops_are_too_few_for_a_verdict(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    valid = inputs.valid(PLAYS).where(F.col("snapshot_date").isin(inputs.landed_dates(PLAYS)[:2]))
+    assert set(rows(distribution_shifts(valid, PLAYS), "drops", "is_abnormal")) == {(2, None)}
+
+
 def test_only_the_drop_that_brings_a_missed_days_plays_is_flagged_and_only_for_their_age(spark, medium_dir):
     (day,) = drops_after_a_gap(Inputs(spark, medium_dir).landed_dates(PLAYS))
     flagged = estimates.detect_abnormal_drops(spark, medium_dir).where("is_abnormal")

@@ -1,4 +1,7 @@
-"""Properties of the physical plans that matter at scale and that small inputs would never reveal."""
+"""Properties of the physical plans that matter at scale and that small inputs would never reveal.
+
+The frames that jobs store are checked in ``test_jobs_against_sql``, where those jobs run anyway.
+"""
 
 import inspect
 import re

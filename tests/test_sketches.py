@@ -1,20 +1,21 @@
 """Estimates stay within their stated errors, on the tables and on inputs too large for a sketch to be exact."""
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeconform.feeds import PLAYS
 from lakeconform.jobs import estimates
 from lakeconform.jobs.inputs import Inputs
 from lakeconform.jobs.loading_sql import QUARANTINED_PLAYS
 from lakeconform.jobs.quality import sample_quarantine
-from lakeconform.operators.bloom import build_filters, screen_against_earlier
+from lakeconform.operators import fingerprints
 from lakeconform.reports import sketches
 from lakeconform.reports.listening import active_users
-from tests.support import rows, run_sql, values
+from lakeconform.sources.dated import DatedTable, drop_dates, of_drops
+from tests.support import files_under, rows, run_sql, values
 
 KEY_FIELDS = ["user_id", "content_id", "device_id"]
 
@@ -92,12 +93,17 @@ def test_redelivery_screen_covers_all_of_silver(spark, odd_dir):
     check_screen(screened)
 
 
-def test_filters_of_very_unequal_drops_are_compact_and_miss_nothing(spark):
-    day = "date_add(DATE '2025-06-01', int(log10(id + 1)) * 5 % 7) AS snapshot_date"
+def test_summaries_of_a_growing_feed_are_compact_miss_nothing_and_take_few_probes(spark, tmp_path):
+    day = "date_add(DATE '2025-06-01', int(4 * log2(id + 1))) AS snapshot_date"
     ids = spark.range(150_000).selectExpr(day, "xxhash64(id % 140000) AS play_id")
-    filters = build_filters(ids, ["play_id"], false_positive_rate=0.002)
-    assert filters.agg(F.sum(F.size("words"))).first()[0] < ids.count() / 2
-    check_screen(screen_against_earlier(ids, filters, ["play_id"], "maybe_seen"))
+    stored = DatedTable(spark, str(tmp_path), fingerprints.KEY_SUMMARY_SCHEMA, **fingerprints.KEY_SUMMARY_OPTIONS)
+    dates = drop_dates(ids)
+    for first, end in ((0, 40), (40, len(dates))):
+        total = of_drops(ids, dates[:end]).count()
+        stored.replace(fingerprints.summarise_keys(ids, ["play_id"], total, 0.005), dates[first:end])
+    assert sum(map(os.path.getsize, files_under(tmp_path))) < 3 * ids.count()
+    assert len(dates) > 60 and stored.read().select("bits").distinct().count() == 2
+    check_screen(fingerprints.screen_against_earlier(ids, stored.read(), ["play_id"], "maybe_seen"))
 
 
 def test_quarantine_sample_draws_five_real_rejects_per_group(spark, odd_dir):

@@ -12,6 +12,7 @@ from lakeconform.feeds import PLAYS, USERS
 from lakeconform.jobs import loading_sql, streams_sql
 from lakeconform.jobs.inputs import Inputs
 from lakeconform.plans.loads import LAYERS
+from lakeconform.sources.dated import DatedTable
 from lakeconform.streaming.history import HistorySink
 from lakeconform.streaming.ingestion import ContinuousLoad
 from lakeconform.streaming.monitor import RejectMonitor, verdicts
@@ -20,12 +21,14 @@ from lakeconform.streaming.sink import stream_bronze
 from tests.support import (
     DAY_1,
     DAY_2,
-    Crash,
     assert_same,
     bronze,
+    calls_to,
     crash_at_commit,
+    files_under,
     play,
     run_sql,
+    user,
     values,
     write_drop,
 )
@@ -41,7 +44,7 @@ def rough_ride(sink, data_dir, table, crash_in, prepare=lambda stream: stream):
     def deliver(*parts):
         for part in parts:
             pq.write_table(landed.take(order[part::4]), inbox / f"{part}.parquet")
-        return sink.drain(prepare(stream_bronze(sink.spark, str(inbox), table, maxFilesPerTrigger=1)))
+        return sink.drain(prepare(stream_bronze(sink.spark, str(inbox), table, maxFilesPerTrigger=1)), tidy=True)
 
     deliver(0)
     with crash_at_commit(crash_in), pytest.raises(StreamingQueryException, match="Crash"):
@@ -94,22 +97,19 @@ def test_a_late_play_bridges_two_sessions_and_its_correction_splits_them(spark,
     assert deliver(play(3, played_at="2025-06-01T08:29:59", created_at="2025-06-02")) == [1, 2]
 
 
-def test_continuous_load_fills_every_layer_like_the_daily_load(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing_step", ["append_once", "append"])
+def test_continuous_load_fills_every_layer_like_the_daily_load(spark, tmp_path, failing_step):
     def drain():
         stream = ContinuousLoad(spark, PLAYS, str(source), str(tmp_path / "streamed"), maxFilesPerTrigger=1)
         stream.drain()
         return stream.load
 
-    def crash(*_):
-        raise Crash
-
     source = tmp_path / "source"
     write_drop(source, DAY_2, [play(1), play(2), play("?")], "a.json")
     drain()
     write_drop(source, DAY_1, [play(1)], "a.json")
     write_drop(source, DAY_2, [play(2, ms_played="99999"), play(1, ms_played="1"), play("?")], "b.json")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        patch.setattr(EventLoad, "write_quarantine", crash)
+    with calls_to(DatedTable, failing_step, crash_at=1), pytest.raises(StreamingQueryException, match="Crash"):
         drain()
     streamed = drain()
 
@@ -119,6 +119,37 @@ def test_continuous_load_fills_every_layer_like_the_daily_load(spark, tmp_path,
         assert_same(getattr(streamed, layer).read(), getattr(daily, layer).read())
 
 
+def test_each_file_of_a_date_is_typed_once_and_new_keys_rewrite_nothing(spark, tmp_path):
+    source, written = tmp_path / "source", {}
+    stream = ContinuousLoad(spark, PLAYS, str(source), str(tmp_path / "warehouse"))
+    with calls_to(EventLoad, "conformed") as typed:
+        for number in range(3):
+            write_drop(source, DAY_1, [play(0), play(number + 1)], f"{number}.json")
+            assert values(stream.drain(), "play_id") == list(range(number + 2))
+            assert written.items() < (written := files_under(stream.load.silver.path)).items()
+    assert [landed.count() for _, landed in typed] == [2, 2, 2]
+
+
+def test_a_stream_and_a_daily_load_refuse_each_others_bronze(spark, tmp_path):
+    source, streamed, daily = write_drop(tmp_path / "source", DAY_1, [play(1)]), f"{tmp_path}/a", f"{tmp_path}/b"
+    ContinuousLoad(spark, PLAYS, source, streamed).drain()
+    EventLoad(spark, PLAYS, daily).run(source, [DAY_1])
+    with pytest.raises(ValueError, match="written by a stream"):
+        EventLoad(spark, PLAYS, streamed).run(source, [DAY_1])
+    with pytest.raises(ValueError, match="holds daily loads"):
+        ContinuousLoad(spark, PLAYS, source, daily).drain()
+
+
+def test_an_extract_without_changes_does_not_republish_the_history(spark, tmp_path, path):
+    def deliver(day, plan):
+        bronze(spark, USERS, [user(1, plan, snapshot_date=day)]).write.parquet(str(tmp_path / "inbox"), "append")
+        history = HistorySink(spark, path, USERS).drain(stream_bronze(spark, str(tmp_path / "inbox"), USERS))
+        return values(history, "plan_tier"), history.inputFiles()
+
+    assert deliver(DAY_1, "solo") == deliver(DAY_2, "solo")
+    assert deliver(DAY_2, "duo")[0] == ["duo"]
+
+
 def test_continuous_load_keeps_up_while_running(spark, tmp_path):
     source = tmp_path / "source"
     source.mkdir()

@@ -1,19 +1,23 @@
 """The three ways of keeping a Parquet table."""
 
 import shutil
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeconform.runtime import local_frame
 from lakeconform.sources import upserts
 from lakeconform.sources.dated import DatedTable
 from lakeconform.sources.drops import MissingDropError
-from lakeconform.sources.published import PublishedTable, UnreadableTableError, current_location
-from lakeconform.sources.upserts import totals_table
-from tests.support import DAY_1, DAY_2, DAY_3, files_under, rows, values
+from lakeconform.sources.files import Folder, UnreadableTableError
+from lakeconform.sources.published import PublishedTable
+from lakeconform.sources.upserts import superseded_under, totals_table
+from tests.support import DAY_1, DAY_2, DAY_3, Crash, calls_to, executed_metric, files_under, rows, values
 
 DATED = "n int, snapshot_date date"
 
@@ -75,13 +79,27 @@ def test_reading_a_date_lists_only_its_folder(dated):
     assert {Path(file).parent.name for file in dated.read([DAY_2]).inputFiles()} == {f"snapshot_date={DAY_2}"}
 
 
-def test_a_table_can_be_republished_from_itself_while_readers_keep_their_view(spark, published):
+def test_a_batch_is_appended_once_wherever_its_first_try_stops(spark, dated):
+    added = local_frame(spark, [(10, DAY_2), (11, DAY_3)], DATED)
+    for batch, (step, crash_at) in enumerate([("mark", 1), ("move", 1), ("move", 2), ("move", None)]):
+        with calls_to(Folder, step, crash_at), suppress(Crash):
+            dated.append_once(added, batch)
+        DatedTable(spark, dated.path, DATED).append_once(added, batch)
+        assert values(dated.read(), "n") == sorted([1, 2, 3, *[10, 11] * (batch + 1)])
+
+
+def all_stored(published):
+    """The rows of every file near the table, staged ones included."""
+    return sorted(n for file in files_under(Path(published.path).parent) for n in values(pq.read_table(file), "n"))
+
+
+def test_a_table_republished_from_itself_stays_one_plain_copy(spark, published):
     assert published.read_if_present() is None
-    published.publish(numbers(spark, 1, 2))
-    first = published.read()
-    published.publish(first.selectExpr("n * 10 AS n"))
-    assert (values(first, "n"), values(published.read(), "n")) == ([1, 2], [10, 20])
-    assert values(spark.read.parquet(current_location(spark, published.path)), "n") == [10, 20]
+    published.publish(numbers(spark, 0, 10))
+    for step in range(1, 10):
+        published.publish(published.read().selectExpr("n + 1 AS n"), {"step": step})
+        assert values(pq.read_table(published.path), "n") == all_stored(published) == [step, 10 + step]
+    assert (values(spark.read.parquet(published.path), "n"), published.notes()) == ([9, 19], {"step": 9})
 
 
 def test_a_stop_during_or_after_the_write_shows_nothing(spark, published):
@@ -91,14 +109,36 @@ def test_a_stop_during_or_after_the_write_shows_nothing(spark, published):
     with pytest.raises(SparkRuntimeException):
         published.publish(failing(numbers(spark, 2)))
     published.stage(numbers(spark, 3))
-    assert values(published.read(), "n") == [1]
-
-    published.publish(numbers(spark, 4))
-    assert values(published.read(), "n") == [4]
-    expire(published)
-    assert list(map(str, Path(published.path).glob("0*"))) == [current_location(spark, published.path)]
-    assert len(list(Path(published.path).glob("_commits/0*"))) == 1
-    assert values(published.read(), "n") == [4]
+    assert values(published.read(), "n") == values(pq.read_table(published.path), "n") == [1]
+
+    PublishedTable(spark, published.path, published.schema).publish(numbers(spark, 4))
+    assert values(published.read(), "n") == all_stored(published) == [4]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "crash_at", "visible"),
+    [
+        (Folder, "write_text", 1, 1),
+        (Folder, "move", 1, 1),
+        (DataFrameWriter, "parquet", 2, 2),
+        (Folder, "write_text", 2, 2),
+        (Folder, "move", 2, 2),
+        (Folder, "discard", 1, 2),
+    ],
+)
+def test_a_stop_at_any_step_of_publishing_loses_nothing(spark, published, owner, step, crash_at, visible):
+    published.publish(numbers(spark, 1), {"n": 1})
+    with calls_to(owner, step, crash_at), pytest.raises(Crash):
+        published.publish(numbers(spark, 2), {"n": 2})
+    if step == "parquet":
+        # The writer had got as far as clearing the table.
+        shutil.rmtree(published.path)
+
+    restarted = PublishedTable(spark, published.path, published.schema)
+    assert (values(restarted.read(), "n"), restarted.notes()) == ([visible], {"n": visible})
+    restarted.recover()
+    restarted.publish(restarted.read().selectExpr("n + 10 AS n"))
+    assert values(pq.read_table(published.path), "n") == all_stored(published) == [visible + 10]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, published):
@@ -108,9 +148,10 @@ def test_the_slower_of_two_writers_is_refused(spark, published):
         published.commit(slower)
 
 
-@pytest.mark.parametrize("lost", ["000000002-*/*.parquet", "000000002-*/part-00000*", "_commits/*"])
-def test_a_damaged_table_is_an_error_and_not_a_first_run(spark, published, lost):
-    for _ in range(2):
+@pytest.mark.parametrize("publishes", [1, 2])
+@pytest.mark.parametrize("lost", ["*.parquet", "part-00000*", "*"])
+def test_a_damaged_table_is_an_error_and_not_a_first_run(spark, published, lost, publishes):
+    for _ in range(publishes):
         published.publish(numbers(spark, 1, 2, 3))
     for file in Path(published.path).glob(lost):
         file.unlink()
@@ -118,16 +159,19 @@ def test_a_damaged_table_is_an_error_and_not_a_first_run(spark, published, lost)
         published.read_if_present()
 
 
+def test_a_table_copied_without_its_bookkeeping_keeps_its_rows(spark, published, tmp_path):
+    published.publish(numbers(spark, 1, 2))
+    copy = shutil.copytree(published.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_*", ".*"))
+    assert values(PublishedTable(spark, str(copy), published.schema).read(), "n") == [1, 2]
+
+
 def test_a_plain_parquet_table_is_taken_over_unless_it_is_gutted(spark, published):
     Path(published.path).mkdir()
     with pytest.raises(UnreadableTableError):
         published.read_if_present()
     numbers(spark, 1).write.parquet(published.path, "append")
     published.publish(published.read().selectExpr("n + 1 AS n"))
-    assert values(published.read(), "n") == [2]
-    expire(published)
-    assert not list(Path(published.path).glob("*.parquet"))
-    assert values(published.read(), "n") == [2]
+    assert values(spark.read.parquet(published.path), "n") == all_stored(published) == [2]
 
 
 def test_totals_survive_replayed_batches_and_compaction(spark, tmp_path):
@@ -159,3 +203,42 @@ def test_small_batches_do_not_pile_up_on_a_large_table(spark, tmp_path, monkeypa
         totals.upsert(spark.range(size).selectExpr("id AS key", "1 AS amount"))
         assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 3
     assert rows(totals.read().where("amount > 1")) == [(0, 8)]
+
+
+@pytest.fixture(scope="module")
+def large_totals(spark, tmp_path_factory):
+    """80,000 keys in a merged copy of several files, and then a batch of one old key and nine new ones."""
+    totals = totals_table(spark, str(tmp_path_factory.mktemp("totals")), "key bigint", ["amount"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for keys in (*(f"id < 80000 AND id % 3 = {third}" for third in range(3)), "id = 7 OR id > 80000"):
+        totals.upsert(spark.range(80_010).where(keys).selectExpr("id AS key", "1 AS amount"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    return totals
+
+
+@pytest.mark.parametrize("broadcast_bytes", [upserts.MAX_BROADCAST_BYTES, 0])
+def test_reading_after_a_small_batch_does_not_shuffle_the_table(large_totals, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert rows(large_totals.read().groupBy("amount").count()) == [(1, 80_008), (2, 1)]
+    assert 0 < executed_metric(large_totals.read(), "Exchange", "shuffleRecordsWritten") < 30
+
+
+def test_one_old_key_does_not_make_a_lookup_read_the_table(large_totals):
+    found = large_totals.lookup(large_totals.batch(3).select("key"), through=2)
+    assert 0 < executed_metric(found, "Scan parquet", "numOutputRows") < 15_000
+    assert rows(found) == [(7, 1)]
+
+
+def test_a_writer_discards_its_own_superseded_copies_and_lists_those_of_earlier_runs(spark, tmp_path):
+    def run(batches):
+        totals = totals_table(spark, str(tmp_path / "streams" / "totals"), "key string", ["amount"])
+        for _ in range(batches):
+            totals.upsert(local_frame(spark, [("a", 1)], "key string, amount bigint"))
+            totals.discard_superseded()
+        return totals
+
+    run(10)
+    earlier = {str(Path(file).parent) for file in files_under(tmp_path)}
+    assert len(earlier) <= 4 and not superseded_under(spark, str(tmp_path))
+    assert rows(run(4).read()) == [("a", 14)]
+    assert {path for path in superseded_under(spark, str(tmp_path)) if "_commits" not in path} == earlier

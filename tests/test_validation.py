@@ -19,6 +19,7 @@ def read_as(spark, field: Field, texts) -> dict:
 def test_integers_read_strictly(spark):
     readable = {" 7 ": 7, "+7": 7, "007": 7, "\t-7\n": -7, "2147483647": 2**31 - 1}
     unreadable = dict.fromkeys(["", "7.0", "1e3", "0x10", "1_000", "７", "NaN", "2147483648", "-", None])
+    unreadable |= dict.fromkeys(["\x017", "7\x00", "7\x7f", " \x1f7", "7\x1c "])
     assert read_as(spark, Field("n", "int"), readable | unreadable) == readable | unreadable
 
 
@@ -32,6 +33,7 @@ def test_timestamps_read_strictly_and_in_utc(spark):
     unreadable = dict.fromkeys(
         ["", "2025", "12:30:00", "2025-02-30", "2025-06-01T24:00:00", "01/06/2025", "1748736000000", "now"]
     )
+    unreadable |= dict.fromkeys(["2025-10-24T1:2:3EST", "2025-10-24T01:02:3Z", "2025-10-24T01:02:3\x00"])
     assert read_as(spark, Field("t", "timestamp"), readable | unreadable) == readable | unreadable
 
 
@@ -48,7 +50,13 @@ def test_ingestion_time_is_the_passed_instant_or_the_drops_midnight(spark):
         "2025-06-03T07:15Z": at("2025-06-03T07:15"),
         "2025-06-03 07:15:00.25-08:00": at("2025-06-03T15:15:00.25"),
         "20250603T0715+0530": at("2025-06-03T01:45"),
+        "2025-W45-1": at("2025-11-03T00:00"),
+        "2020W537T06": at("2021-01-03T06:00"),
+        "2025-307T06:00:00,5+01": at("2025-11-03T05:00:00.5"),
+        "2024366": at("2024-12-31T00:00"),
     } | dict.fromkeys(["", "last night", " 2025-06-03", "2025-06-03T25:00:00"])
+    expected |= dict.fromkeys(["2025-02-30", "2025-W53-1", "2025-W00-1", "2025-366", "2025-000"])
+    expected |= dict.fromkeys(["2025-1103", "202511-03", "2025-11-03T0600:00", "20251103T06:00"])
     passed = local_frame(spark, [(text,) for text in expected], "passed string")
     assert dict(rows(passed.withColumn("stamp", ingestion_time("passed", "DATE '2025-06-01'")))) == expected
 
