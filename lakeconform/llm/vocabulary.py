@@ -91,7 +91,7 @@ def numbered_blocks(work: Workspace, texts: DataFrame) -> tuple[DataFrame, Count
             yield [block["block"][0].as_py()], [pack(ids)]
 
         placed = entries.join(ranked.hint("shuffle_hash"), "word", "left").select("block", "code", "place")
-        ids = map_groups(placed, ["block"], ids_of, "block bigint, ids binary")
+        ids = inner.store(map_groups(placed, ["block"], ids_of, "block bigint, ids binary"))
         numbered = blocks.drop("words", "counts").join(ids.hint("merge"), "block", "left")
         numbered = work.store(numbered.withColumn("ids", F.coalesce("ids", F.lit(pack(np.empty(0, np.int64))))))
 
