@@ -56,7 +56,8 @@ def taste_groups(heard: DataFrame, groups: int, seed: int) -> DataFrame:
     ratings = heard.select(listener.alias("user"), F.col("content_id").alias("item"), F.lit(1.0).alias("rating"))
     factors = factorisation.fit(ratings).userFactors.select("id", array_to_vector("features").alias("taste"))
     tastes = Normalizer(inputCol="taste", outputCol="features").transform(factors)
-    clustering = KMeans(k=groups, seed=seed, initMode="random", maxIter=10, predictionCol="taste_group")
+    # Only the row solver copes with fewer distinct tastes than groups.
+    clustering = KMeans(k=groups, seed=seed, initMode="random", maxIter=10, solver="row", predictionCol="taste_group")
     grouped = clustering.fit(tastes).transform(tastes).select("id", "taste_group")
     return heard.select("user_id", listener).distinct().join(grouped, "id").drop("id")
 
