@@ -11,6 +11,7 @@ Spark's ``HashingTF``, which keeps their table at a fixed size.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ _TERM_CELLS = 1 << 20
 _TEXTS, _WORDS = _TERM_CELLS, _TERM_CELLS + 1
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]"
 _FIRST_FETCH = 16
+_SHARDS_PER_TASK = 6
 _SEQUENCE_BITS = 32
 
 
@@ -116,6 +118,9 @@ def pack_documents(
     weight = F.greatest(F.octet_length("text"), F.lit(256))
     shards = (texts.agg(F.sum(weight)).first()[0] or 0) // shard_bytes + 1
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    # Hashing so few keys would load tasks unevenly. The shards of a task share the words that it has encoded.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / cores / _SHARDS_PER_TASK))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -125,7 +130,7 @@ def pack_documents(
             yield _pack_shard(shard, encoder, statistics, end_id, window)
 
     return map_batches(
-        dealt.repartition("shard").sortWithinPartitions("shard", "doc_id", "text"),
+        dealt.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", "doc_id", "text"),
         pack,
         "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
         "token_ids binary, relevance double",

@@ -23,6 +23,7 @@ _PROBES = [
     "a\r\nb ́c naïve?! 日本語 tokenization#$ unbelievably: <|ENDOFTEXT|>",
 ]
 _AT_ONCE = 256
+_MAX_KNOWN_WORDS = 500_000
 
 type Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -37,6 +38,7 @@ class Encoder:
         letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
         spell = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: [[letter]]
         self._spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
+        self._forget()
         by_word, whole = self._by_word(Words.of(pa.array(_PROBES), lower=False)), _ragged(self._whole(_PROBES))
         self._splits_at_spaces = all(map(np.array_equal, by_word, whole))
 
@@ -58,14 +60,34 @@ class Encoder:
         heads = pc.dictionary_encode(pc.if_else(is_plain, lowered, ""))
         tails = pc.dictionary_encode(pc.if_else(is_plain, pc.struct_field(parts, "marks"), words.vocabulary))
 
-        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        head_ids = [[token.id for token in tokenize(head.translate(spelling))] for head in heads.dictionary.to_pylist()]
-        pieces = _ragged(head_ids + self._whole(tails.dictionary.to_pylist()))
-        both = np.column_stack([heads.indices.to_numpy(), tails.indices.to_numpy() + len(head_ids)]).ravel()
-        ids, offsets = _take(pieces, both)
+        head_rows = self._rows_of(heads.dictionary)[heads.indices.to_numpy()]
+        pieces = _stacked(self._known_ids, _ragged(self._whole(tails.dictionary.to_pylist())))
+        ids, offsets = _take(pieces, np.column_stack([head_rows, tails.indices.to_numpy() + len(self._known)]).ravel())
         ids, offsets = _take((ids, offsets[::2]), words.codes)
         return ids, offsets[words.offsets]
 
+    def _rows_of(self, plain: pa.Array) -> np.ndarray:
+        """Where these distinct plain words are among the known ones, after encoding those that are new."""
+        if len(self._known) > _MAX_KNOWN_WORDS:
+            self._forget()
+        rows = pc.index_in(plain, self._known).fill_null(-1).to_numpy().copy()
+        new = plain.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in new.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            ends.append(len(ids))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = _stacked(self._known_ids, (np.array(ids, np.uint32), np.array(ends)))
+        return rows
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), _ragged([])
+
+
+def _stacked(above: Ragged, below: Ragged) -> Ragged:
+    return np.concatenate([above[0], below[0]]), np.concatenate([above[1][:-1], below[1] + len(above[0])])
+
 
 def _ragged(rows: Sequence[Sequence[int]]) -> Ragged:
     return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of([*map(len, rows)])

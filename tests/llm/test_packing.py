@@ -74,10 +74,12 @@ def test_every_id_lies_in_one_piece_and_only_the_last_sequence_of_a_shard_has_ro
 def test_related_documents_share_their_windows(spark):
     topics = list(SYLLABLES)
     docs = [(at, prose(at, 30, topics[at % 3])) for at in range(240)]
-    in_sequence = defaultdict(set)
-    for piece in records(packing.pack_documents(documents(spark, docs), tokenizer_file(), 2, window=1_024)):
-        in_sequence[piece["sequence_id"]].add(piece["doc_id"] % 3)
-    assert len(in_sequence) > 20 and sum(len(found) > 1 for found in in_sequence.values()) <= 2
+    pieces = packing.pack_documents(documents(spark, docs), tokenizer_file(), 2, window=1_024)
+    seed, retrieved = None, 0
+    for *_, doc_id, relevance in rows(pieces, "sequence_id", "offset", "doc_id", "relevance"):
+        seed, retrieved = (doc_id, retrieved) if relevance is None else (seed, retrieved + 1)
+        assert doc_id % 3 == seed % 3
+    assert retrieved > 0.95 * len(docs)
 
 
 def test_a_shards_index_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
