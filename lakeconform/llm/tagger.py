@@ -26,6 +26,7 @@ _STRIDE = WINDOW - OVERLAP
 _EXCERPT = 160
 _TRAINING_WINDOW = 64
 _TRAINING_BATCH = 64
+_LOOP = 12
 _IMPOSSIBLE = -50.0
 # A character is seen as its first UTF-8 byte, and all digits as 0, so that shapes are learned and no values.
 _SYMBOLS = np.frombuffer(bytes.maketrans(b"123456789", b"000000000"), np.uint8)
@@ -36,7 +37,7 @@ class SpanTagger:
     kinds: tuple[str, ...]
     network: Network
     transitions: np.ndarray
-    # By kind and symbol: a span counts only if it holds one of these.
+    # By kind and symbol: weights that add up to 1. A span counts only if its symbols make up most of that.
     telltales: np.ndarray
 
     def spans(self, texts: pa.Array) -> list[tuple[int, Span]]:
@@ -52,7 +53,9 @@ class SpanTagger:
         goes_on = (np.diff(inside) == 1) & (np.diff(text) == 0) & (kind[1:] == kind[:-1]) & (tags[inside[1:]] % 2 == 0)
         firsts = np.flatnonzero(np.append(True, ~goes_on))
         lasts, place = np.append(firsts[1:], len(inside)) - 1, inside - offsets[text]
-        credible = np.logical_or.reduceat(self.telltales[kind, symbols[inside]], firsts)
+        holds = np.zeros((len(firsts), PADDING), bool)
+        holds[owners_of(lasts - firsts + 1), symbols[inside]] = True
+        credible = (self.telltales[kind[firsts]] * ~holds).sum(1) < 0.5
         return [
             (int(text[first]), Span(self.kinds[kind[first]], int(place[first]), int(place[last]) + 1, False))
             for first, last in zip(firsts[credible], lasts[credible], strict=True)
@@ -113,13 +116,13 @@ def fit_tagger(
 
 
 def _telltales(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
-    """The symbols, other than letters, that are far more common inside a kind's spans. If it has none, all symbols.
+    """The shares of the symbols, other than letters, that are far more common inside a kind's spans, if it has any.
 
-    On text unlike any that it has seen, a small network can drift into a span. It will seldom hold such a symbol.
+    On text unlike any that it has seen, a small network can drift into a span. It will seldom hold these.
     """
     within, without = (np.bincount(some, minlength=PADDING) / max(len(some), 1) for some in (inside, outside))
     telling = (within > 0.01) & (within > 8 * without) & ~np.char.isalpha([*map(chr, range(PADDING))])
-    return telling if telling.any() else ~telling
+    return (within * telling / max(within @ telling, 0.01)).astype(np.float32)
 
 
 def _excerpts(labelled: DataFrame) -> DataFrame:
@@ -168,6 +171,10 @@ def _train(
         start = random.integers(begin, np.maximum(end - _TRAINING_WINDOW * 3 // 4, begin + 1))
         inputs, tape = cut_windows(symbols, start, end, _TRAINING_WINDOW), []
         wanted = cut_windows(tags, start, end, _TRAINING_WINDOW, padding=0)
+        # A short stretch of ordinary text, repeated, must not build up in the cells' memory.
+        looped = np.flatnonzero(~wanted[:_LOOP].any(0))[: _TRAINING_BATCH // 8]
+        again = np.arange(_TRAINING_WINDOW)[:, None] % random.integers(1, _LOOP, len(looped))
+        inputs[:, looped], wanted[:, looped] = inputs[again, looped], 0
         # Characters that the sample lacks would keep random embeddings, so a few stand in for ordinary ones.
         swapped = (wanted == 0) & (random.random(inputs.shape) < 0.02)
         inputs[swapped] = random.integers(PADDING, size=swapped.sum())
