@@ -6,7 +6,7 @@ of their coordinates' minima. The same sum over the upper corners of two boxes b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -58,9 +58,19 @@ class CountTree:
     def connect(
         self, percent: int, classes: np.ndarray, verify: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     ) -> np.ndarray:
-        """Unite the ``classes`` of all pairs whose bound reaches ``percent`` and that pass ``verify``.
+        """Unite the ``classes`` of all ``pairs`` that pass ``verify``."""
+        classes = classes.copy()
+        for left, right in self.pairs(percent, classes):
+            if verify:
+                left, right = _where(verify(left, right), left, right)
+            classes[:] = merge_classes(classes, left, right)
+        return classes
+
+    def pairs(self, percent: int, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, each pair of sets from different ``classes`` whose bound reaches ``percent``.
 
-        The tree is joined with itself depth first. Boxes that lie wholly in one class are not opened again.
+        The tree is joined with itself depth first. The caller may unite classes in place between batches, and boxes
+        that then lie wholly in one class are not opened.
         """
         first_child, second_child = np.indices((_FANOUT, _FANOUT)).reshape(2, -1)
         uniform = None
@@ -80,11 +90,8 @@ class CountTree:
                 starts = reversed(range(0, len(left), step))
                 pending += [(level - 1, left[at : at + step], right[at : at + step]) for at in starts]
             elif len(left):
-                left, right = self._order[left], self._order[right]
-                if verify:
-                    left, right = _where(verify(left, right), left, right)
-                classes, uniform = merge_classes(classes, left, right), None
-        return classes
+                yield self._order[left], self._order[right]
+                uniform = None
 
     def _uniform_classes(self, classes: np.ndarray) -> list[np.ndarray]:
         """Per level below the root, the class that all points of a box have, or -1."""

@@ -12,7 +12,7 @@ Texts with equal sets take part through their first one only. A shingle is known
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.llm.arrays import list_column, mix, offsets_of, owners_of, ranges, run_starts
-from lakeconform.llm.batches import Columns, map_chunks, texts_of
+from lakeconform.llm.batches import Columns, map_chunks, map_groups, texts_of
 from lakeconform.llm.count_tree import CountTree, is_similar
 from lakeconform.llm.tallies import tally
-from lakeconform.llm.tiles import connect_within_groups
+from lakeconform.llm.tiles import TILE, connect_within_groups, dealt_to_tiles
 from lakeconform.llm.words import Words
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace
 from lakeconform.operators.dedup import keep_first
+from lakeconform.operators.skew import salted_join
 
 # A tree has this many dimensions. A large set is counted in more groups, or its counts would look like any other's.
 GROUPS = 128
@@ -40,13 +41,16 @@ _TALLY_CELLS = 1 << 20
 _VALUES_AT_ONCE = 1 << 19
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Words are runs between ASCII white space, with A to Z folded. A text's set is its distinct shingles; with too few
     words it is the whole sequence as one. Two texts link if their Jaccard similarity is ``percent`` or more.
     A null text or one without words links with nothing. So does a row with a null id, whose component is null.
     Rows that repeat an id are one document, with the links of all its texts.
+
+    ``count_links`` adds ``n_links``, the other rows that each is linked with directly. That has to verify every pair in
+    a crowd of near copies, whereas components need only enough pairs to connect it.
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
@@ -55,12 +59,21 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         profiles = work.store(_profiles(texts, shingle_words, percent))
         linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         points = work.store(keep_first(linkable, ["digest"], ["doc_id"]).withColumnRenamed("doc_id", "node"))
-        stars = _verified(work, texts, points, _neighbourhoods(work, points, percent), shingle_words, percent)
+        members = work.store(_with_texts(work, texts, points, _neighbourhoods(work, points, percent)))
+
+        def link(tile: pa.RecordBatch, classes: np.ndarray) -> np.ndarray:
+            sets = _Sets(tile["text"], shingle_words, percent)
+            return sets.tree.connect(percent, classes, sets.are_similar)
 
-        by_set = points.join(broadcast_if_small(stars), "node", "left")
-        by_set = work.store(by_set.select("digest", F.coalesce("parent", "node").alias("reached")))
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("reached", "doc_id")).alias("component_id")
-        return work.keep(profiles.join(by_set, "digest", "left").select("doc_id", "n_shingles", component))
+        by_set = points.join(broadcast_if_small(connect_within_groups(work, members, link)), "node", "left")
+        by_set = by_set.select("digest", "node", F.coalesce("parent", "node").alias("reached"))
+        outcomes = [F.when(F.col("doc_id").isNotNull(), F.coalesce("reached", "doc_id")).alias("component_id")]
+        if count_links:
+            by_set = work.store(by_set.join(linkable.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
+            links = _link_counts(members.join(by_set.select("node", "copies"), "node"), shingle_words, percent)
+            by_set = by_set.join(links, "node", "left")
+            outcomes.append(F.expr("if(doc_id IS NULL, 0, nvl(copies - 1, 0) + nvl(links, 0)) AS n_links"))
+        return work.keep(profiles.join(work.store(by_set), "digest", "left").select("doc_id", "n_shingles", *outcomes))
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,28 +190,47 @@ def _pair_sums(combine: Callable, table: np.ndarray, left: np.ndarray, right: np
     return np.concatenate([some.sum(1, dtype=np.int64) for some in combined])
 
 
-def _verified(
-    work: Workspace, texts: DataFrame, points: DataFrame, neighbourhoods: DataFrame, width: int, percent: int
-) -> DataFrame:
-    """Stars that connect exactly the similar sets."""
+def _with_texts(work: Workspace, texts: DataFrame, points: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """The members of each neighbourhood ``group``, with their texts and the share of a block that each takes."""
     groups = neighbourhoods.select(F.col("parent").alias("group"), F.explode(F.array("node", "parent")).alias("node"))
     load = F.greatest(F.max("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / TEXTS_PER_BLOCK))
     loads = groups.distinct().join(points, "node").groupBy("group", "node").agg(F.least(load, F.lit(1)).alias("load"))
-    members = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(work.store(loads)), "node").distinct()
+    return texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(work.store(loads)), "node").distinct()
 
-    def link(tile: pa.RecordBatch, classes: np.ndarray) -> np.ndarray:
-        shingles, offsets, _ = _shingles(Words.of(tile["text"]), width)
-        sets = [_distinct(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
-        sizes = np.array([*map(len, sets)])
-        masks = _shared_masks(np.concatenate(sets), sizes)
 
-        def verify(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            overlap = _pair_sums(lambda one, other: np.bitwise_count(one & other), masks, left, right)
-            return is_similar(overlap, sizes[left] + sizes[right], percent)
+class _Sets:
+    """The shingle sets of a tile's texts, in a tree."""
 
-        return CountTree(_narrowed(np.stack([*map(_count_vector, sets)]))).connect(percent, classes, verify)
-
-    return connect_within_groups(work, work.store(members), link)
+    def __init__(self, texts: pa.Array, width: int, percent: int) -> None:
+        shingles, offsets, _ = _shingles(Words.of(texts), width)
+        sets = [_distinct(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
+        self._percent = percent
+        self._sizes = np.array([*map(len, sets)])
+        self._masks = _shared_masks(np.concatenate(sets), self._sizes)
+        self.tree = CountTree(_narrowed(np.stack([*map(_count_vector, sets)])))
+
+    def are_similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        overlap = _pair_sums(lambda one, other: np.bitwise_count(one & other), self._masks, left, right)
+        return is_similar(overlap, self._sizes[left] + self._sizes[right], self._percent)
+
+
+def _link_counts(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per ``node``, the summed ``copies`` of the other sets that are similar to its own, as ``links``."""
+    sized = salted_join(members, members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks")), ["group"])
+    tiles = dealt_to_tiles(sized, F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("blocks"))
+
+    def count(tile: pa.RecordBatch) -> Iterator[Columns]:
+        sets, links = _Sets(tile["text"], width, percent), np.zeros(len(tile), np.int64)
+        block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+        is_diagonal = tile["low_block"][0] == tile["high_block"][0]
+        for left, right in sets.tree.pairs(percent, np.arange(len(tile))):
+            linked = sets.are_similar(left, right) & (is_diagonal | (block[left] != block[right]))
+            np.add.at(links, left[linked], copies[right[linked]])
+            np.add.at(links, right[linked], copies[left[linked]])
+        yield tile["node"].to_pylist(), links
+
+    per_tile = map_groups(tiles, TILE, count, "node bigint, links bigint")
+    return per_tile.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _shared_masks(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

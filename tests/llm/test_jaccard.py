@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -19,13 +20,13 @@ def shingles(text, width):
 
 def brute_force(docs, width, percent):
     sets = {doc_id: shingles(text, width) for doc_id, text in docs}
-    links = (
+    links = [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
         if (shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
-    )
-    reached = components(sets, links)
-    return sorted((doc_id, len(sets[doc_id]), reached[doc_id]) for doc_id, _ in docs)
+    ]
+    reached, linked = components(sets, links), Counter(chain(*links))
+    return sorted((doc_id, len(sets[doc_id]), reached[doc_id], linked[doc_id]) for doc_id, _ in docs)
 
 
 def borderline_corpus():
@@ -43,14 +44,14 @@ def borderline_corpus():
 
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, None), (5, 80, 6)])
-def test_components_equal_brute_force_also_when_crowds_are_tiled(spark, monkeypatch, width, percent, block):
+def test_components_and_links_equal_brute_force_also_when_crowds_are_tiled(spark, monkeypatch, width, percent, block):
     if block:
         monkeypatch.setattr(jaccard, "POINTS_PER_BLOCK", block)
         monkeypatch.setattr(jaccard, "TEXTS_PER_BLOCK", block)
     docs = borderline_corpus()
     expected = brute_force(docs, width, percent)
-    assert 20 < len({component for *_, component in expected}) < len(docs) - 50
-    assert rows(jaccard.jaccard_join(documents(spark, docs), width, percent)) == expected
+    assert 20 < len({component for *_, component, _ in expected}) < len(docs) - 50
+    assert rows(jaccard.jaccard_join(documents(spark, docs), width, percent, count_links=True)) == expected
 
 
 def test_the_limit_itself_links_and_odd_ids_have_their_results(spark):
@@ -58,8 +59,8 @@ def test_the_limit_itself_links_and_odd_ids_have_their_results(spark):
         return " ".join(map(str, range(count)))
 
     docs = [(5, counting(20)), (5, counting(20)), (3, counting(17)), (4, counting(14)), (None, counting(20))]
-    found = rows(jaccard.jaccard_join(documents(spark, docs), shingle_words=1, percent=85))
-    assert found == [(None, 20, None), (3, 17, 3), (4, 14, 4), (5, 20, 3), (5, 20, 3)]
+    found = rows(jaccard.jaccard_join(documents(spark, docs), shingle_words=1, percent=85, count_links=True))
+    assert found == [(None, 20, None, 0), (3, 17, 3, 2), (4, 14, 4, 0), (5, 20, 3, 2), (5, 20, 3, 2)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -68,7 +69,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = rows(pq.read_table(f"{small_dir}/documents.parquet"), "doc_id", "text")
-    assert rows(jobs.group_similar_documents(spark, small_dir)) == brute_force(docs, 4, 85)
+    assert rows(jobs.group_similar_documents(spark, small_dir)) == [row[:3] for row in brute_force(docs, 4, 85)]
 
 
 @pytest.mark.parametrize("points", [1, 2, 8, 9, 700])
