@@ -166,6 +166,13 @@ def test_running_again_does_not_bring_back_a_forgotten_row_but_a_resend_is_merge
     assert plans_in_order(load) == ["solo", "trio"]
 
 
+def test_drops_without_any_valid_record_give_an_empty_history(spark, source, warehouse):
+    for day in (DAY_1, DAY_2):
+        write_drop(source, day, [user("?")])
+    report = catch_up(DimensionLoad(spark, USERS, warehouse), str(source))
+    assert rows(report) == [(DAY_1, "source", 1, 1, 0), (DAY_2, "source", 1, 1, 0)]
+
+
 def test_a_history_with_a_long_key_is_published_once(spark, odd_dir, crowded, monkeypatch):
     monkeypatch.setattr(merging, "MAX_DROPS_ON_LONG_HISTORY", 4)
     with calls_to(PublishedTable, "commit") as commits, calls_to(merging, "_in_one_pass") as passes:
