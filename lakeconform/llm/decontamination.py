@@ -26,6 +26,8 @@ WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 SEGMENT_WORDS = 4_096
+# About 700 MB. An item takes some 1,000 rows at radius 7 and 60 at radius 3. A larger index is joined by shuffle.
+MAX_BROADCAST_INDEX_ROWS = 6_000_000
 # The JVM does not compile longer methods, so Spark is told not to fuse a stage into one.
 _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -49,7 +51,7 @@ def find_contamination(
 
         index = work.store(hamming_index(fingerprints(_item_windows(texts), max(widths)), radius))
         probes = fingerprints(_corpus_windows(corpus, widths), max(widths))
-        hits = within_radius(probes, broadcast_if_small(index), radius)
+        hits = within_radius(probes, broadcast_if_small(index, MAX_BROADCAST_INDEX_ROWS), radius)
         places = hits.select("doc_id", "item", (F.col("start") - F.col("item_start")).alias("start"), "length")
         scored = _similarities(work, corpus, texts, work.store(places.distinct()), shingle_words)
 

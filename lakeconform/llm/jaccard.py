@@ -47,7 +47,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cou
     Words are runs between ASCII white space, with A to Z folded. A text's set is its distinct shingles; with too few
     words it is the whole sequence as one. Two texts link if their Jaccard similarity is ``percent`` or more.
     A null text or one without words links with nothing. So does a row with a null id, whose component is null.
-    Rows that repeat an id are one document, with the links of all its texts.
+    A repeated row is a copy like any other. Different texts under one id may end in one component.
 
     ``count_links`` adds ``n_links``, the other rows that each is linked with directly. That has to verify every pair in
     a crowd of near copies, whereas components need only enough pairs to connect it.

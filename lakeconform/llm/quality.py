@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeconform.llm.additive import AdditiveModel, fit_additive
 from lakeconform.llm.arrays import bytes_of, list_column, mix, row_sums
 from lakeconform.llm.batches import Columns, map_batches, map_chunks, texts_of
+from lakeconform.llm.sampling import stratified_sample
 from lakeconform.llm.words import Words, frequencies
 from lakeconform.llm.workspace import workspace
 
@@ -64,13 +65,12 @@ def text_features(docs: DataFrame) -> DataFrame:
 def fit_quality_model(
     features: DataFrame, labels: DataFrame, max_examples: int = 50_000, cycles: int = 40, pairs: int = 6
 ) -> AdditiveModel:
-    """Learn ``labels.quality`` from at most ``max_examples`` rows of ``features``, chosen by a hash of ``doc_id``.
+    """Learn ``labels.quality`` from at most ``max_examples`` rows of ``features``, chosen by hash.
 
     A label other than 0 and 1, null included, is ignored. Without any label every text scores 0.5.
     """
-    known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
-    drawn = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "quality", "features").limit(max_examples)
-    sample = drawn.toArrow()
+    known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
+    sample = stratified_sample(features.join(known, "doc_id"), [], max_examples, max_examples)
     return fit_additive(_matrix(sample["features"]), sample["quality"].to_numpy(), cycles, pairs, rate=0.04)
 
 

@@ -31,11 +31,13 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 NOVEL = "novel"
 MIN_ASSIGNED_LENGTH = 6
+MIN_NOVEL_LENGTH = 12
 
 # Words that announce a credential, and the user part of a URL that a password follows.
 _CUE = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|auth|authorization|bearer|credential|signature)|://[^ /:@]+:"
 _CUE_REACH = 40
-_CANDIDATE = r"[A-Za-z0-9+/_~!#$%^&*-](?:[A-Za-z0-9+/_.~!#$%^&*-]{10,})[A-Za-z0-9]={0,2}"
+_SYMBOLS = "+/_.~!#$%^&*-"
+_CANDIDATE = rf"[A-Za-z0-9{_SYMBOLS}]{{{MIN_NOVEL_LENGTH},}}={{0,2}}"
 # Letters in one case, or capitalised, are a word of some language, however rare.
 _PLAIN_WORD = r"[^A-Za-z0-9]*(?:[A-Z]?[a-z]{1,23}|[A-Z]{1,24})"
 _SURROUNDINGS = (300, 450, 600)
@@ -141,6 +143,7 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     cue = re.compile(rf"(?:{_CUE})s?(?![a-z])[^\n]*\Z", re.ASCII)
     for match in re.finditer(_CANDIDATE, text):
-        is_announced = cue.search(text, max(match.start() - _CUE_REACH, 0), match.start())
-        if is_announced and not re.fullmatch(_PLAIN_WORD, match[0]):
-            yield match.span()
+        start, candidate = match.start(), match[0].rstrip(_SYMBOLS)
+        is_announced = cue.search(text, max(start - _CUE_REACH, 0), start)
+        if is_announced and len(candidate) >= MIN_NOVEL_LENGTH and not re.fullmatch(_PLAIN_WORD, candidate):
+            yield start, start + len(candidate)

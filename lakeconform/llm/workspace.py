@@ -63,6 +63,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Have a stored table of narrow rows broadcast if a count shows it small. A larger one is joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -49,6 +49,7 @@ def test_names_placeholders_and_strings_outside_a_sensitive_context_are_not(spar
         "credentials = DefaultCredentialProvider",
         "the key is xxxxxxxx-xxxx-xxxx-xxxx",
         "def zorblat_quux_frobnicate_v1(): pass\nsort_key = zorblat_quux_frobnicate_v2",
+        "key: " + "-" * 300_000,
         "The key to Donaudampfschifffahrt",
         f"image = {random_key(1, 30)}",
         f"key\n{random_key(2, 30)}",
