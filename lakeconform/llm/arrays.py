@@ -91,3 +91,30 @@ def unpack(packed: bytes) -> np.ndarray:
         values <<= 8
         values |= plane
     return values
+
+
+def varint_column(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Rows of non-negative integers at seven bits per byte. Unlike ``pack``, this costs nothing per row."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    places = offsets_of(sizes)
+    data, at = np.empty(places[-1], np.uint8), places[:-1]
+    while len(at):
+        goes_on = values > 127
+        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        at, values = at[longer] + 1, values[longer] >> 7
+    return binary_column(data, places[offsets])
+
+
+def varints_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of a ``varint_column``, and each row's offset among them."""
+    data, offsets = bytes_of(column)
+    ends = np.flatnonzero(data < 128)
+    values, longer, back = data[ends].astype(np.int64), np.flatnonzero(data[ends - 1] > 127), 1
+    while len(longer):
+        at = ends[longer] - back
+        values[longer] = values[longer] << 7 | data[at] & 127
+        longer, back = longer[data[at - 1] > 127], back + 1
+    return values, np.searchsorted(ends, offsets)

@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeconform.llm.arrays import mix, offsets_of, pack, row_sums, run_starts, unpack
+from lakeconform.llm.arrays import (
+    binary_column,
+    bytes_of,
+    mix,
+    offsets_of,
+    row_sums,
+    run_starts,
+    varint_column,
+    varints_of,
+)
 from lakeconform.llm.batches import Columns, map_batches, map_groups, texts_of
 from lakeconform.llm.trie import Trie, trie_image
 from lakeconform.llm.vocabulary import BEGIN, END, UNKNOWN, Block, Counts, numbered_blocks
@@ -32,8 +41,10 @@ TOKENS_PER_SHARD = 600_000
 MAX_CROWDED_CONTEXTS = 1_000_000
 _SAMPLED_PER_SHARD = 500
 _ID_BITS = 32
-# Answers carry log10 probabilities in these steps.
+# An answer is one 32-bit number that holds three log10 probabilities, counted in steps.
 _STEPS_PER_DECADE = 50
+_STEP_BITS = 10
+_LAST_STEP = (1 << _STEP_BITS) - 1
 
 type Trigrams = tuple[np.ndarray, np.ndarray]
 
@@ -109,8 +120,7 @@ def score_texts(docs: DataFrame, learn_from: Column | bool = True) -> DataFrame:
                 yield shards.astype(np.int64), np.full(len(shards), number), messages
 
         def answer(shard: pa.RecordBatch) -> Iterator[Columns]:
-            messages = _answers(shard["message"], smoothing, sharding)
-            yield shard["block"].to_pylist(), shard["shard"].to_pylist(), messages
+            yield shard["block"], shard["shard"], _answers(shard["message"], smoothing, sharding)
 
         questions = map_batches(blocks, ask, "shard bigint, block bigint, message binary")
         answers = map_groups(questions, ["shard"], answer, "block bigint, shard bigint, message binary")
@@ -179,40 +189,41 @@ def _sharding(blocks: DataFrame) -> Sharding:
     return sharding
 
 
-def _questions(block: Block, sharding: Sharding) -> tuple[np.ndarray, list[bytes]]:
+def _questions(block: Block, sharding: Sharding) -> tuple[np.ndarray, pa.Array]:
     """Per shard: the block's sorted distinct trigrams and their training counts. First words are given as steps."""
     (contexts, words), which = _distinct(*_trigrams(block))
     learned = np.bincount(which[np.repeat(block.learned, block.lengths + 1)], minlength=len(words))
     shards = sharding.shard_of(contexts, words)
     order = np.argsort(shards, stable=True)
-    table = np.stack([column[order] for column in (*_split(contexts), words, learned)])
+    table = np.column_stack([column[order] for column in (*_split(contexts), words, learned)])
     starts = np.flatnonzero(run_starts(shards[order]))
-    first_words = table[0, starts]
-    table[0, 1:] = np.diff(table[0])
-    table[0, starts] = first_words
-    return shards[order[starts]], [pack(table[:, start:end]) for start, end in pairwise([*starts, len(order)])]
+    first_words = table[starts, 0]
+    table[1:, 0] = np.diff(table[:, 0])
+    table[starts, 0] = first_words
+    return shards[order[starts]], varint_column(table.ravel(), 4 * np.append(starts, len(order)))
 
 
 def _split(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (contexts >> _ID_BITS).view(np.int64), (contexts & np.uint64((1 << _ID_BITS) - 1)).view(np.int64)
 
 
-def _answers(messages: pa.Array, smoothing: Smoothing, sharding: Sharding) -> list[bytes]:
+def _answers(messages: pa.Array, smoothing: Smoothing, sharding: Sharding) -> pa.Array:
     """Per message and trigram: its own share, its context's backoff, and that context's probability as a bigram."""
-    sizes, (contexts, words), which, counts = _merged(messages)
+    offsets, (contexts, words), which, counts = _merged(messages)
     seen = counts > 0
     trie = Trie.mapped(_model_image(contexts[seen], words[seen], counts[seen], smoothing, sharding))
     (bigram, backoff), (share,) = trie.values([*_split(contexts), words])
-    table = np.stack([_to_steps(values)[which] for values in (share, backoff, bigram)])
-    return [pack(table[:, start:end]) for start, end in pairwise(offsets_of(sizes))]
+    answers = sum(_to_steps(values) << place * _STEP_BITS for place, values in enumerate((share, backoff, bigram)))
+    return binary_column(answers[which].astype("<u4"), 4 * offsets)
 
 
-def _merged(messages: pa.Array) -> tuple[list[int], Trigrams, np.ndarray, np.ndarray]:
-    tables = [unpack(message).reshape(4, -1) for message in messages.to_pylist()]
-    contexts = np.concatenate([table[0].cumsum() << _ID_BITS | table[1] for table in tables]).view(np.uint64)
-    trigrams, which = _distinct(contexts, np.concatenate([table[2] for table in tables]))
-    counts = np.bincount(which, np.concatenate([table[3] for table in tables])).astype(np.int64)
-    return [table.shape[1] for table in tables], trigrams, which, counts
+def _merged(messages: pa.Array) -> tuple[np.ndarray, Trigrams, np.ndarray, np.ndarray]:
+    values, offsets = varints_of(messages)
+    (steps, second, words, counts), offsets = values.reshape(-1, 4).T, offsets // 4
+    first = offsets_of(steps)
+    first = first[1:] - np.repeat(first[offsets[:-1]], np.diff(offsets))
+    trigrams, which = _distinct((first << _ID_BITS | second).view(np.uint64), words)
+    return offsets, trigrams, which, np.bincount(which, counts).astype(np.int64)
 
 
 def _model_image(
@@ -234,10 +245,10 @@ def _model_image(
 
 def _to_steps(probabilities: np.ndarray) -> np.ndarray:
     """0 stands for an absent n-gram."""
-    steps = np.zeros(len(probabilities), np.uint16)
+    steps = np.zeros(len(probabilities), np.uint32)
     present = probabilities > 0
     steps[present] = 1.5 - _STEPS_PER_DECADE * np.log10(probabilities[present])
-    return steps
+    return np.minimum(steps, _LAST_STEP)
 
 
 def _scores(rows: pa.RecordBatch, smoothing: Smoothing, sharding: Sharding) -> Columns:
@@ -248,13 +259,13 @@ def _scores(rows: pa.RecordBatch, smoothing: Smoothing, sharding: Sharding) -> C
     trigrams, which = _distinct(*_trigrams(block))
     answer_of = np.empty(len(trigrams[0]), np.int32)
     answer_of[np.argsort(sharding.shard_of(*trigrams), stable=True)] = np.arange(len(answer_of))
-    messages = rows["message"].take(by_shard[1:]).to_pylist()
-    share, backoff, bigram = np.hstack([unpack(message).astype(np.uint16).reshape(3, -1) for message in messages])
+    received = np.frombuffer(bytes_of(rows["message"].take(by_shard[1:]))[0], "<u4")
+    share, backoff, bigram = (received >> place * _STEP_BITS & _LAST_STEP for place in range(3))
 
     ends = np.cumsum(block.lengths + 1) - 1
     answers = answer_of[which]
     here, following = np.delete(answers, ends), np.delete(np.roll(answers, -1), ends)
-    value_of = np.append(0, 10 ** (-np.arange(1 << 12) / _STEPS_PER_DECADE))
+    value_of = np.append(0, 10 ** (-np.arange(_LAST_STEP) / _STEPS_PER_DECADE))
     offsets = offsets_of(block.lengths)
     unigram = smoothing.unigram(block.ids)
     # The end of the text before stands for this text's beginning, which is as frequent.

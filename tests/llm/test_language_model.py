@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeconform.llm import elias_fano, jobs, jobs_sql, language_model, vocabulary
-from lakeconform.llm.arrays import offsets_of, pack, unpack
+from lakeconform.llm.arrays import offsets_of, pack, unpack, varint_column, varints_of
 from lakeconform.llm.language_model import Smoothing, score_texts
 from lakeconform.llm.trie import Trie, trie_image
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -28,7 +28,14 @@ def test_an_elias_fano_sequence_reads_and_searches_like_a_sorted_array(values, o
     position, is_equal = sequence.successor(targets)
     assert position.tolist() == np.searchsorted(values, targets).tolist()
     assert is_equal.tolist() == np.isin(targets, values).tolist()
-    assert unpack(pack(targets)).tolist() == targets.tolist()
+
+
+@given(st.lists(NUMBERS, max_size=4))
+@settings(deadline=None, database=None)
+def test_integers_survive_both_encodings(lists):
+    values, offsets = np.array(sum(lists, []), np.int64), offsets_of([*map(len, lists)])
+    assert unpack(pack(values)).tolist() == values.tolist()
+    assert all(map(np.array_equal, varints_of(varint_column(values, offsets)), (values, offsets)))
 
 
 def test_a_trie_mapped_from_a_file_is_compact_and_answers_like_a_dictionary(tmp_path):
