@@ -27,6 +27,8 @@ def row_hash(columns: Sequence[str]) -> Column:
 
 def drop_fingerprints(rows: DataFrame, columns: Sequence[str], dates: Sequence[date]) -> dict[date, str]:
     """For each of the ``dates``, a text that changes whenever the ``columns`` of its rows do."""
+    if not dates:
+        return {}
     wanted = rows.where(F.col(SNAPSHOT_DATE).isin(*dates))
     sums = dict(wanted.groupBy(SNAPSHOT_DATE).agg(F.sum(row_hash(columns))).collect())
     return {day: str(sums.get(day, 0)) for day in dates}

@@ -209,16 +209,21 @@ class DimensionLoad(Load):
         """
         self.silver.recover()
         stored, notes, held = self.silver.read_if_present(), self.silver.notes(), self.merged_drops()
-        fingerprints = self.fingerprints(self.admitted(landed), dates)
-        unchanged = {day for day, drop in held.items() if drop.fingerprint == fingerprints.get(day) and not replay}
+        seen = self.fingerprints(self.admitted(landed), [] if replay else [day for day in dates if day in held])
+        unchanged = {day for day, fingerprint in seen.items() if fingerprint == held[day].fingerprint}
         if not (due := list(dropwhile(unchanged.__contains__, sorted(dates)))):
             return
-        continued = None if stored is None else self.admitted(stored)
-        merged = merge_drops(self.extracts(of_drops(landed, due)), continued, self.table, due)
-        attempt = self.silver.stage(merged.history)
 
+        def merge() -> tuple[str, list[int]]:
+            continued = None if stored is None else self.admitted(stored)
+            merged = merge_drops(self.extracts(of_drops(landed, due)), continued, self.table, due)
+            return self.silver.stage(merged.history), merged.sizes()
+
+        (attempt, sizes), fingerprints = concurrently(
+            self.spark, merge, lambda: seen | self.fingerprints(self.admitted(landed), [*{*due} - {*seen}])
+        )
         held = {day: drop if day < due[0] else MergedDrop("", None) for day, drop in held.items()}
-        held |= {day: MergedDrop(fingerprints[day], size) for day, size in zip(due, merged.sizes(), strict=True)}
+        held |= {day: MergedDrop(fingerprints[day], size) for day, size in zip(due, sizes, strict=True)}
         predates_bronze = notes.get("predates_bronze", stored is not None)
         self.silver.commit(attempt, history_notes(held, predates_bronze))
 
