@@ -1,7 +1,7 @@
 """Web archives that store each payload once.
 
 Of the records with one payload, the first stays a ``response`` and the others become ``revisit`` records that point to
-it. Only headers are grouped by payload digest; payloads are shuffled once, evenly, on their way into the files.
+it. Only headers are grouped by payload digest; payloads are shuffled at most once, evenly, to meet their verdicts.
 
 Records have the columns of ``RECORD_SCHEMA``. To deduplicate existing archives, also ones that hold revisits::
 
@@ -11,6 +11,7 @@ Records have the columns of ``RECORD_SCHEMA``. To deduplicate existing archives,
 from __future__ import annotations
 
 import gzip
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeconform.llm.batches import Columns, map_batches
 from lakeconform.llm.warc_format import BrokenArchiveError, parse, render
-from lakeconform.llm.workspace import FREE_SHUFFLE_FILES, settings, workspace
+from lakeconform.llm.workspace import FREE_SHUFFLE_FILES, broadcast_if_small, settings, workspace
 from lakeconform.operators.dedup import keep_first
 from lakeconform.sources.files import Folder
 
@@ -42,6 +43,8 @@ RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 _HTTP_OK = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _POINTERS = ("record_id", "url", "date")
 _RECORDS_PER_BATCH = 64
+_HEADER_BYTES = 600
+_MAX_BROADCAST_REVISITS = 100_000
 
 
 def responses_of(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -63,7 +66,7 @@ def responses_of(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") ->
 def write_deduplicated(
     records: DataFrame, path: str, min_payload_bytes: int = 100, archive_bytes: int = 24 << 20
 ) -> None:
-    """Write ``records`` as ``.warc.gz`` files, of about ``archive_bytes`` before compression, into the new ``path``.
+    """Write ``records`` as ``.warc.gz`` files, of up to about ``archive_bytes`` uncompressed, into the new ``path``.
 
     Among equal payloads of at least ``min_payload_bytes``, the record with the smallest ``page_id`` (null last), then
     date and url, is the response. Exact repeats of that record are responses too. A revisit that comes without a
@@ -75,8 +78,7 @@ def write_deduplicated(
     with workspace(spark, "warc") as work:
         size = F.coalesce(F.octet_length("payload"), F.lit(-1)).alias("size")
         headers = work.store(stamped.select("declared_digest", "page_id", *_POINTERS, size))
-        total = headers.agg(F.sum(F.col("size") + 600)).first()[0] or 0
-        archives = max(total // archive_bytes + 1, min(total >> 20, spark.sparkContext.defaultParallelism))
+        mean_bytes = (headers.agg(F.avg("size")).first()[0] or 0) + _HEADER_BYTES
 
         shareable = headers.where(F.col("size") >= min_payload_bytes)
         firsts = _originals(shareable, "date", "url")
@@ -85,6 +87,7 @@ def write_deduplicated(
             shareable.join(originals, "declared_digest")
             .where("record_id != first_record_id")
             .select("record_id", *(f"first_{name}" for name in _POINTERS))
+            .distinct()
         )
         repeats = F.col("first_record_id").isNotNull()
         unresolved = F.col("payload").isNull()
@@ -93,17 +96,16 @@ def write_deduplicated(
             for name in _POINTERS
         }
         fresh = (
-            stamped.repartition(archives, "record_id")
-            .join(revisits.distinct().repartition(archives, "record_id").hint("shuffle_hash"), "record_id", "left")
+            stamped.join(broadcast_if_small(revisits, _MAX_BROADCAST_REVISITS), "record_id", "left")
             .withColumns(pointers)
             .withColumn("record_type", F.when(repeats | unresolved, "revisit").otherwise("response"))
             .withColumn("payload", F.when(~repeats, F.col("payload")))
         )
-        write_archives(fresh, path)
+        write_archives(fresh, path, records_per_file=math.ceil(archive_bytes / mean_bytes))
 
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write one archive per partition into the new ``path``, on any store and with Spark's own commit protocol."""
+def write_archives(records: DataFrame, path: str, records_per_file: int = 5_000) -> None:
+    """Write ``records`` as they are into the new ``path``, on any store and with Spark's own commit protocol."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -112,7 +114,7 @@ def write_archives(records: DataFrame, path: str) -> None:
 
     lines = map_batches(records.select(*_COLUMNS), members, "member binary").select(F.col("member").cast("string"))
     with settings(records.sparkSession, FREE_SHUFFLE_FILES):
-        lines.write.text(path, compression="none", lineSep="\0")
+        lines.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
     for name in folder.names():
         if name.endswith(".txt"):
