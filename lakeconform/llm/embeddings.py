@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeconform.llm.arrays import list_column, merge_classes, mix, offsets_of, owners_of, ranges
 from lakeconform.llm.batches import Columns, map_batches, map_groups
 from lakeconform.llm.product_code import CapFilters, caps_of, unit
-from lakeconform.llm.tiles import TILE, dealt_to_tiles
+from lakeconform.llm.tiles import TILE, dealt_to_tiles, shared_groups
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace
 from lakeconform.operators.components import connected_components
 from lakeconform.operators.dedup import keep_first
@@ -96,8 +96,8 @@ def _with_caps(points: DataFrame, min_cosine: float, recall: float) -> DataFrame
 def _compare(work: Workspace, points: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked vector: its ``links`` there, and a ``parent`` that they connect it with."""
     entries = points.select("identity", F.explode("caps").alias("group"))
-    sizes = entries.groupBy("group").count().where("count > 1")
-    shared = work.store(sizes.select("group", F.ceil(F.col("count") / VECTORS_PER_BLOCK).alias("blocks")))
+    blocks = F.ceil(F.col("size") / VECTORS_PER_BLOCK).alias("blocks")
+    shared = work.store(shared_groups(entries, "identity").select("group", blocks))
     members = entries.join(broadcast_if_small(shared), "group").join(points, "identity")
     tiles = dealt_to_tiles(members, F.pmod(F.xxhash64("identity"), F.col("blocks")), F.col("blocks"))
 
@@ -118,7 +118,7 @@ def _compare(work: Workspace, points: DataFrame, min_cosine: float) -> DataFrame
 
 
 def _pairs_due(tile: pa.RecordBatch) -> np.ndarray:
-    """Which pairs are this tile's to judge: those across its two blocks that share no earlier cap."""
+    """Which pairs are this tile's to compare: those across its two blocks that share no earlier cap."""
     caps = tile["caps"].flatten().to_numpy()
     earlier = caps < tile["group"][0].as_py()
     _, cap, holders = np.unique(caps[earlier], return_inverse=True, return_counts=True)

@@ -153,10 +153,8 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _neighbourhoods(work: Workspace, points: DataFrame, percent: int) -> DataFrame:
     """Stars that connect every two sets that share a cell and pass the count bound."""
-    entries = points.select("node", F.xxhash64("digest").alias("mark"), F.explode("cells").alias("group"))
-    cells = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("mark").alias("members"))
-    # Near copies share many cells. Of the cells with the same members one is enough.
-    shared = work.store(cells.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group")))
+    entries = points.select("node", "digest", F.explode("cells").alias("group"))
+    shared = work.store(shared_groups(entries, "digest"))
     members = entries.join(broadcast_if_small(shared.select("group")), "group", "left_semi").select("group", "node")
     members = members.join(points.select("node", "counts"), "node").withColumn("load", F.lit(1 / POINTS_PER_BLOCK))
 

@@ -16,7 +16,8 @@ from lakeconform.llm.arrays import mix, owners_of, ranges
 _BLOCKS = 3
 # Shorter vectors are padded with zeros, which leaves room for many directions.
 _MIN_DIMENSION = 48
-_CAPS_PER_CODE = 6
+# The caps of one code overlap heavily, so many sparse codes reach a recall with fewer caps than a few dense ones.
+_CAPS_PER_CODE = 2
 # The share of a vector's caps that an unrelated vector is expected to lie in too.
 _CHANCE_COMPANY = 0.02
 _TRIAL_PAIRS = 1_000

@@ -24,6 +24,12 @@ _EDGES = "node bigint, parent bigint"
 type Linker = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
+def shared_groups(entries: DataFrame, member: str) -> DataFrame:
+    """The ``group`` and ``size`` of those with several members. Of groups with the same members the first is enough."""
+    sized = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64(member)).alias("members"))
+    return sized.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group")).drop("members")
+
+
 def dealt_to_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Repeat each member for the tiles that its ``block`` forms with the first ``partners`` blocks."""
     dealt = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
