@@ -25,7 +25,7 @@ from lakeconform.llm.arrays import list_column, mix, offsets_of, owners_of, rang
 from lakeconform.llm.batches import Columns, map_chunks, map_groups, texts_of
 from lakeconform.llm.count_tree import CountTree, is_similar
 from lakeconform.llm.tallies import tally
-from lakeconform.llm.tiles import TILE, connect_within_groups, dealt_to_tiles
+from lakeconform.llm.tiles import TILE, connect_within_groups, dealt_to_tiles, shared_groups
 from lakeconform.llm.words import Words
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace
 from lakeconform.operators.dedup import keep_first
