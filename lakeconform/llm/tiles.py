@@ -69,8 +69,11 @@ def connect_within_groups(work: Workspace, members: DataFrame, link: Linker) ->
     if crowded.isEmpty():
         return stars
 
-    crowds = members.join(broadcast_if_small(crowded), "group", "left_semi")
-    crowds = crowds.join(broadcast_if_small(stars), "node", "left").withColumn("component", F.coalesce("parent", "node"))
+    crowds = (
+        members.join(broadcast_if_small(crowded), "group", "left_semi")
+        .join(broadcast_if_small(stars), "node", "left")
+        .withColumn("component", F.coalesce("parent", "node"))
+    )
     parts = crowds.groupBy("group", "component").agg(F.sum("load").alias("load"))
     divided = parts.groupBy("group").agg(
         F.count("*").alias("components"),
