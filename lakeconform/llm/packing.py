@@ -28,6 +28,8 @@ from lakeconform.llm.batches import Columns, groups, map_batches, texts_of
 from lakeconform.llm.tallies import tally
 from lakeconform.llm.tokens import Encoder
 from lakeconform.llm.words import Words, frequencies, hashes_of
+from lakeconform.llm.workspace import broadcast_if_small
+from lakeconform.runtime import materialize
 
 # The usual constants of BM25: how fast a term's weight saturates, and how much a text's length matters.
 SATURATION, LENGTH_EFFECT = 1.2, 0.75
@@ -106,18 +108,16 @@ def pack_documents(
     ``sequence_id`` and ``offset`` there, its ``token_ids`` as little-endian 32-bit integers, and its BM25 ``relevance``
     to the seed, which is null for the seed. Sequence ids are unique but have gaps.
 
-    A null or empty text is its end id alone. Rows with null or repeated ids are packed like any other. Ties go to the
-    smaller ``doc_id``, so the result does not depend on how ``docs`` is partitioned.
+    A null or empty text is its end id alone. Rows with null or repeated ids are packed like any other, a repeated row
+    as often as it occurs. Ties go to the smaller ``doc_id``, so the result does not depend on how ``docs`` is
+    partitioned. An empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = texts_of(docs)
     statistics = CorpusStatistics.of(texts)
-    # A row counts for more than its text, so that a shard of very short ones stays quick to search.
-    weight = F.greatest(F.octet_length("text"), F.lit(256))
-    shards = (texts.agg(F.sum(weight)).first()[0] or 0) // shard_bytes + 1
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    dealt, shards = _dealt_to_shards(texts, shard_bytes)
     # Hashing so few keys would load tasks unevenly. The shards of a task share the words that it has encoded.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, cores * math.ceil(shards / cores / _SHARDS_PER_TASK))
@@ -148,6 +148,36 @@ def training_sequences(pieces: DataFrame, window: int = 4_096, padding_id: int =
     )
 
 
+def _dealt_to_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each row with its ``shard``, and the number of shards.
+
+    A row's hash draws its lot. The repeats of a row would all draw the same, so a crowd of them is numbered first.
+    """
+    drawn = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    # A row counts for more than its text, so that a shard of very short ones stays quick to search.
+    weight = F.greatest(F.octet_length("text"), F.lit(256))
+    loads = drawn.groupBy("lot").agg(F.sum(weight).alias("load"), F.count("*").alias("repeats"))
+    is_crowd = (F.col("repeats") > 1) & (F.col("load") > shard_bytes // 2)
+    total, crowds = loads.agg(F.sum("load"), F.count_if(is_crowd)).first()
+    shards = (total or 0) // shard_bytes + 1
+    if crowds:
+        crowded = broadcast_if_small(materialize(loads.where(is_crowd).select("lot"), "repeats"))
+        spread = _with_own_lots(drawn.join(crowded, "lot", "left_semi"))
+        drawn = drawn.join(crowded, "lot", "left_anti").unionByName(spread)
+    return drawn.select("doc_id", "text", F.pmod("lot", F.lit(shards)).alias("shard")), shards
+
+
+def _with_own_lots(repeats: DataFrame) -> DataFrame:
+    """Count equal rows and unfold them again with a ``lot`` each, in two steps so that no task makes them all."""
+    count = F.col("count")
+    step = F.ceil(F.sqrt(count))
+    runs = repeats.groupBy("doc_id", "text", "lot").count()
+    runs = runs.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, step)))
+    runs = runs.repartition(repeats.sparkSession.sparkContext.defaultParallelism, "lot", "first")
+    numbered = runs.withColumn("number", F.explode(F.sequence("first", F.least(F.col("first") + step, count) - 1)))
+    return numbered.select("doc_id", "text", F.xxhash64("lot", "number").alias("lot"))
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word's term, which is the word without case and edge punctuation, and each term's cell in the tally."""
     terms = pc.dictionary_encode(pc.ascii_trim(pc.ascii_lower(words.vocabulary), _EDGE_PUNCTUATION))

@@ -103,6 +103,17 @@ def test_an_empty_table_and_repeated_rows(spark, copies):
     assert rows(pieces, "sequence_id", "offset", "length") == [(0, 0, 1), (0, 1, 1), (1, 0, 1)][:copies]
 
 
+def test_a_row_that_fills_most_of_the_table_is_spread_over_all_shards(spark):
+    docs = [(at, f"text {at}") for at in range(300)] + [(7, "the same again")] * 701 + [(None, None)] * 400
+    table = documents(spark, docs)
+    packed = packing.pack_documents(table, tokenizer_file(), 2, shard_bytes=50_000)
+    beginnings = records(packed.where("start = 0"))
+    assert Counter(piece["doc_id"] for piece in beginnings) == Counter(at for at, _ in docs)
+    per_shard = Counter(piece["sequence_id"] >> 32 for piece in beginnings)
+    assert len(per_shard) == 8 and max(per_shard.values()) < 1.3 * len(docs) / 8
+    assert rows(packing.pack_documents(table.repartition(3), tokenizer_file(), 2, shard_bytes=50_000)) == rows(packed)
+
+
 def test_the_jobs_checksums_are_those_of_the_tokenizers_ids(spark, small_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     docs = rows(pq.read_table(f"{small_dir}/documents.parquet"), "doc_id", "text")
