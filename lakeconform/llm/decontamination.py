@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, settings, workspace
+from lakeconform.runtime import union_all
 
 # Odd, so that no bit of a fingerprint is a tie. A longer item is looked for by all its windows of the last width.
 WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 SEGMENT_WORDS = 4_096
-# About 700 MB. An item takes some 1,000 rows at radius 7 and 60 at radius 3. A larger index is joined by shuffle.
-MAX_BROADCAST_INDEX_ROWS = 6_000_000
+# About 230 MB. An item takes some 1,000 rows at radius 7 and 60 at radius 3. A larger index is taken in parts.
+MAX_BROADCAST_INDEX_ROWS = 2_000_000
 # The JVM does not compile longer methods, so Spark is told not to fuse a stage into one.
 _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -51,9 +52,7 @@ def find_contamination(
 
         index = work.store(hamming_index(fingerprints(_item_windows(texts), max(widths)), radius))
         probes = fingerprints(_corpus_windows(corpus, widths), max(widths))
-        hits = within_radius(probes, broadcast_if_small(index, MAX_BROADCAST_INDEX_ROWS), radius)
-        places = hits.select("doc_id", "item", (F.col("start") - F.col("item_start")).alias("start"), "length")
-        scored = _similarities(work, corpus, texts, work.store(places.distinct()), shingle_words)
+        scored = _similarities(work, corpus, texts, _places(work, probes, index, radius), shingle_words)
 
         best = F.max(F.struct("similarity", (-F.col("word_offset")).alias("earliness"))).alias("best")
         quoted = scored.where(F.col("similarity") >= min_similarity).join(items.select("item", "item_id"), "item")
@@ -67,6 +66,24 @@ def within_radius(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame
     return probes.withColumn("key", F.explode(_block_keys())).join(index, "key").where(near)
 
 
+def _places(work: Workspace, probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Where the hits put the ``start`` of each item in each document.
+
+    The corpus's windows are never shuffled, so a passage that fills it makes no crowded key. The index comes to them,
+    one bounded part after the other. For several parts their fingerprints are computed once and stored.
+    """
+
+    def found_by(windows: DataFrame, part: DataFrame) -> DataFrame:
+        hits = within_radius(windows, F.broadcast(part), radius)
+        return work.store(hits.selectExpr("doc_id", "item", "start - item_start AS start", "length").distinct())
+
+    parts = -(-index.count() // MAX_BROADCAST_INDEX_ROWS)
+    if parts <= 1:
+        return found_by(probes, index)
+    stored, lot = work.store(probes), F.pmod(F.xxhash64(*index.columns), F.lit(parts))
+    return work.store(union_all(found_by(stored, index.where(lot == part)) for part in range(parts)).distinct())
+
+
 def _words() -> Column:
     # Upper case folds more than lower case does, such as a sharp s.
     words = F.regexp_extract_all(F.upper(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)

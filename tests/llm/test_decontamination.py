@@ -8,7 +8,7 @@ from lakeconform.llm import decontamination, jobs
 from lakeconform.llm.decontamination import find_contamination, fingerprints, hamming_index, within_radius
 from lakeconform.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows
+from tests.support import calls_to, rows
 
 
 def benchmark(spark, items):
@@ -72,6 +72,16 @@ def test_disguised_quotations_count_but_fragments_and_shared_phrases_do_not(spar
     assert found == [(1, 0, 1), (2, 0, 1), (3, 0, pytest.approx(49 / 54)), (4, 0, pytest.approx(50 / 54)), (8, 12, 1)]
 
 
+def test_an_index_too_large_for_one_broadcast_finds_every_item_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_INDEX_ROWS", 4_000)
+    items = [(at, prose(at, 20, "xc")) for at in range(25)]
+    docs = [(at, f"{prose(at, at)} {items[at % 25][1]}") for at in range(50)] + [(50, prose(50, 200, "xc"))]
+    with calls_to(decontamination, "within_radius") as parts:
+        found = rows(find_contamination(documents(spark, docs), benchmark(spark, items)))
+    assert len(parts) == 3
+    assert found == [(at, at % 25, 1.0, at) for at in range(50)]
+
+
 def test_odd_and_repeated_rows(spark):
     item = prose(5, 20)
     docs = [*enumerate(ODD_TEXTS), (None, item), (20, f"{item} {item}"), (20, f"{item} {item}")]
