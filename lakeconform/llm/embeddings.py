@@ -21,6 +21,7 @@ from lakeconform.llm.tiles import TILE, dealt_to_tiles, shared_groups
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace
 from lakeconform.operators.components import connected_components
 from lakeconform.operators.dedup import keep_first
+from lakeconform.operators.skew import salted_join
 
 VECTORS_PER_BLOCK = 1_024
 _PRODUCTS_AT_ONCE = 1 << 20
@@ -57,7 +58,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall:
             .join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .selectExpr("identity", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(parent, vec_id) AS reached")
         )
-        linkable = members.join(outcomes, "identity").selectExpr("vec_id", "n_links", "reached AS component_id")
+        linkable = salted_join(members.where("identity IS NOT NULL"), outcomes, ["identity"])
+        linkable = linkable.selectExpr("vec_id", "n_links", "reached AS component_id")
         alone = members.where("identity IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         return work.keep(linkable.unionByName(alone).selectExpr("*", "coalesce(vec_id = component_id, false) AS kept"))
 

@@ -73,7 +73,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cou
             links = _link_counts(members.join(by_set.select("node", "copies"), "node"), shingle_words, percent)
             by_set = by_set.join(links, "node", "left")
             outcomes.append(F.expr("if(doc_id IS NULL, 0, nvl(copies - 1, 0) + nvl(links, 0)) AS n_links"))
-        return work.keep(profiles.join(work.store(by_set), "digest", "left").select("doc_id", "n_shingles", *outcomes))
+        judged = salted_join(profiles.select("doc_id", "n_shingles", "digest"), work.store(by_set), ["digest"], "left")
+        return work.keep(judged.select("doc_id", "n_shingles", *outcomes))
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

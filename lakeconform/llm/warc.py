@@ -2,6 +2,7 @@
 
 Of the records with one payload, the first stays a ``response`` and the others become ``revisit`` records that point to
 it. Only headers are grouped by payload digest; payloads are shuffled at most once, evenly, to meet their verdicts.
+A digest that very many records share is salted.
 
 Records have the columns of ``RECORD_SCHEMA``. To deduplicate existing archives, also ones that hold revisits::
 
@@ -24,6 +25,7 @@ from lakeconform.llm.batches import Columns, map_batches
 from lakeconform.llm.warc_format import BrokenArchiveError, parse, render
 from lakeconform.llm.workspace import FREE_SHUFFLE_FILES, broadcast_if_small, settings, workspace
 from lakeconform.operators.dedup import keep_first
+from lakeconform.operators.skew import salted_join
 from lakeconform.sources.files import Folder
 
 _COLUMNS = {
@@ -84,7 +86,7 @@ def write_deduplicated(
         firsts = _originals(shareable, "date", "url")
         originals = work.store(firsts.select("declared_digest", *(F.col(n).alias(f"first_{n}") for n in _POINTERS)))
         revisits = work.store(
-            shareable.join(originals, "declared_digest")
+            salted_join(shareable, originals, ["declared_digest"])
             .where("record_id != first_record_id")
             .select("record_id", *(f"first_{name}" for name in _POINTERS))
             .distinct()
@@ -146,13 +148,13 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
     To move no payloads, replace them by what is needed of them first. A revisit whose response is absent keeps nulls.
     """
     with workspace(records.sparkSession, "revisits") as work:
-        # With both sides read from tables, adaptive execution can split a digest that very many revisits share.
         stored = work.keep(records.drop("refers_to"))
         responses = stored.where("record_type = 'response'")
         firsts = _originals(responses).select("declared_digest", F.col("page_id").alias("refers_to"), *restore)
         originals = work.keep(firsts)
-    revisits = stored.where("record_type = 'revisit'").drop(*restore).join(originals, "declared_digest", "left")
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = stored.where("record_type = 'revisit'").drop(*restore)
+    resolved = salted_join(revisits, originals, ["declared_digest"], "left")
+    return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def _originals(records: DataFrame, *tie_breaks: str) -> DataFrame:

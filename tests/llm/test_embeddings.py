@@ -65,5 +65,11 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert found == [(None, 0, None, False), *alone, (20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False)]
 
 
+def test_a_salted_crowd_of_exact_copies_keeps_one_row_each(spark, crowded):
+    table = vectors(spark, [*((at, [1.0, 2.0], 1) for at in range(60)), (60, [2.0, -1.0], 1)])
+    expected = [*((at, 59, 0, at == 0) for at in range(60)), (60, 0, 60, True)]
+    assert rows(embeddings.near_duplicate_vectors(table)) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(embeddings.near_duplicate_vectors(vectors(spark, []))) == []

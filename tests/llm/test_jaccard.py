@@ -63,6 +63,11 @@ def test_the_limit_itself_links_and_odd_ids_have_their_results(spark):
     assert found == [(None, 20, None, 0), (3, 17, 3, 2), (4, 14, 4, 0), (5, 20, 3, 2), (5, 20, 3, 2)]
 
 
+def test_a_salted_crowd_of_exact_copies_keeps_one_row_each(spark, crowded):
+    docs = [(at, [prose(0), None, prose(at)][at % 3]) for at in range(180)]
+    assert rows(jaccard.jaccard_join(documents(spark, docs))) == [row[:3] for row in brute_force(docs, 5, 80)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(jaccard.jaccard_join(documents(spark, []))) == []
 

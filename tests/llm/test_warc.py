@@ -49,6 +49,14 @@ def test_a_round_trip_restores_every_payload_from_its_first_page(spark, archives
     assert (found[9]["url"], found[10]["url"]) == ("about:blank", "https://a.test/a%20b%0D%0AWARC-Type:%20revisit")
 
 
+def test_a_salted_crowd_of_equal_payloads_has_one_response(spark, tmp_path, crowded):
+    path = str(tmp_path / "archives")
+    warc.write_deduplicated(responses(spark, [(at, f"https://a.test/{at}", SHARED) for at in range(90)]), path)
+    resolved = warc.resolve_revisits(warc.read_archives(spark, path))
+    expected = [(at, 0 if at else None, SHARED.encode()) for at in range(90)]
+    assert rows(resolved, "page_id", "refers_to", "payload") == expected
+
+
 def test_each_record_is_a_gzip_member_with_true_lengths_and_digests(archives):
     files, members = list(Path(archives).glob("[!.]*.warc.gz")), []
     for rest in map(Path.read_bytes, files):
