@@ -98,14 +98,14 @@ class UpsertTable:
         """
         return self.read(through=through, only=lambda rows: matching_keys(rows, keys))
 
-    def changes(self, number: int) -> DataFrame:
+    def changes(self, number: int, sign: str = "sign") -> DataFrame:
         """A batch's effect on its keys: their rows before it with ``sign`` -1, and after it with ``sign`` 1."""
         arrived = self.batch(number)
         if not any(self._parts(number - 1)):
-            return arrived.withColumn("sign", F.lit(1))
+            return arrived.withColumn(sign, F.lit(1))
         before = self.lookup(arrived.select(*self._key), through=number - 1)
         after = self._merge(before.unionByName(arrived))
-        return union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        return union_all([before.withColumn(sign, F.lit(-1)), after.withColumn(sign, F.lit(1))])
 
     def superseded(self) -> list[str]:
         """The paths that neither readers nor a replay of the latest batch need, which may be expired."""

@@ -12,15 +12,19 @@ from lakeconform.operators.validation import rejected_rows, valid_rows
 from lakeconform.plans.derived import winners_table
 from lakeconform.runtime import concurrently, passing_tables
 from lakeconform.sources.published import PublishedTable
-from lakeconform.sources.upserts import UpsertTable
+from lakeconform.sources.upserts import UpsertTable, totals_table
 from lakeconform.streaming.sink import TableSink
 
+_STEP = "_step"
+
 
 class HistorySink(TableSink):
     """Publishes after each batch the history that a rebuild from all rows so far would give.
 
-    A drop may span batches and drops may come in any order, so each key's winner per drop is kept. Only the keys
-    that a batch may have changed are rebuilt from those, which in a full extract are few. Other versions carry over.
+    A drop may span batches and drops may come in any order, so each key's winner per drop is kept. A batch reads those
+    of its own dates only. Rebuilds use runs instead: a record that wins on consecutive days is two rows, a step up
+    on the first day and one down after the last, however long it stands. Only the keys that a batch may have changed
+    are rebuilt, which in a full extract are few. Other versions carry over.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimension: Dimension) -> None:
@@ -35,6 +39,8 @@ class HistorySink(TableSink):
             [SNAPSHOT_DATE, *dimension.key],
             dimension.winner_order,
         )
+        record = f"{dimension.typed_schema(*dimension.version_fields)}, {EFFECTIVE_AT} timestamp"
+        self.runs = totals_table(spark, f"{path}/runs", f"{record}, {SNAPSHOT_DATE} date", [_STEP], dimension.key)
         self.history = PublishedTable(spark, f"{path}/history", dimension.history_schema)
         self.quarantine = UpsertTable(
             spark,
@@ -57,17 +63,32 @@ class HistorySink(TableSink):
     def _republish(self, batch: DataFrame, number: int) -> None:
         dimension = self._dimension
         self._extracts.upsert(valid_rows(batch, dimension).withColumn(EFFECTIVE_AT, effective_time(dimension)), number)
+        self._extend_runs(number)
         self.history.recover()
         published, key = self.history.read_if_present(), list(dimension.key)
         if published is None:
-            self.history.publish(merge_history(self._extracts.read(), None, dimension))
+            self.history.publish(self._rebuilt(self.runs.read()))
             return
         with passing_tables(self.spark) as store:
             touched = store(self._keys_in_question(published, number))
             if not touched.isEmpty():
-                rebuilt = merge_history(self._extracts.lookup(touched), None, dimension)
+                rebuilt = self._rebuilt(self.runs.lookup(touched))
                 self.history.publish(rebuilt.unionByName(published.join(touched, key, "left_anti")))
 
+    def _extend_runs(self, number: int) -> None:
+        """Add a run of one day for each new winner, and take one back for each beaten one. Steps that meet cancel."""
+        if self.runs.last_batch() < 0:
+            winners = self._extracts.read().withColumn(_STEP, F.lit(1))
+        else:
+            winners = self._extracts.changes(number, sign=_STEP)
+        ends = winners.withColumns({SNAPSHOT_DATE: F.date_add(SNAPSHOT_DATE, 1), _STEP: -F.col(_STEP)})
+        self.runs.upsert(winners.unionByName(ends), number)
+
+    def _rebuilt(self, runs: DataFrame) -> DataFrame:
+        """Of a record's drops only the latest can settle a tie, so the last day of each run stands for all of it."""
+        last_days = runs.where(F.col(_STEP) < 0).withColumn(SNAPSHOT_DATE, F.date_sub(SNAPSHOT_DATE, 1))
+        return merge_history(last_days, None, self._dimension)
+
     def _keys_in_question(self, published: DataFrame, number: int) -> DataFrame:
         """A record changes nothing if it is its key's first in its drop, and is the current version once more."""
         dimension, arrived = self._dimension, self._extracts.batch(number)

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batches and the restarts."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -150,6 +151,18 @@ def test_an_extract_without_changes_does_not_republish_the_history(spark, tmp_pa
     assert deliver(DAY_2, "duo")[0] == ["duo"]
 
 
+def test_a_record_that_stands_for_weeks_is_one_run_which_a_late_correction_splits(spark, tmp_path, path):
+    def deliver(days, plan, **fields):
+        records = [user(1, plan, snapshot_date=DAY_1 + timedelta(day), **fields) for day in days]
+        bronze(spark, USERS, records).write.parquet(str(tmp_path / "inbox"), "append")
+        sink = HistorySink(spark, path, USERS)
+        history = sink.drain(stream_bronze(spark, str(tmp_path / "inbox"), USERS))
+        return values(history, "plan_tier"), sink.runs.read().count()
+
+    assert deliver(range(20), "solo") == deliver(range(20, 40), "solo") == (["solo"], 2)
+    assert deliver([10], "duo", updated_at="2030-01-01") == (["duo", "solo"], 6)
+
+
 def test_continuous_load_keeps_up_while_running(spark, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
