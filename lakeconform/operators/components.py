@@ -7,7 +7,8 @@ After each step every task also merges what it can see locally, which saves most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -22,14 +23,16 @@ from lakeconform.runtime import materialize
 BATCHES_PER_MERGE = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Turn ``(node, parent)`` edges into stars: one row per node, with its component's smallest node as parent.
 
-    That smallest node has no row of its own. Every step is stored in shared scratch space.
+    That smallest node has no row of its own. Every step is written to shared scratch space, by ``store`` if the caller
+    wants to decide how long it stays there.
     """
-    edges = materialize(_merge_locally(edges), "components")
+    store = store or partial(materialize, label="components")
+    edges = store(_merge_locally(edges))
     while not _all_stars(edges):
-        edges = materialize(_merge_locally(_small_star(materialize(_large_star(edges), "components"))), "components")
+        edges = store(_merge_locally(_small_star(store(_large_star(edges)))))
     return edges
 
 
