@@ -52,7 +52,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall:
         found = work.store(_compare(work, work.store(_with_caps(points, min_cosine, recall)), min_cosine))
 
         links = found.groupBy("identity").agg(F.sum("links").alias("links"))
-        stars = connected_components(found.where("vec_id != parent").select(F.col("vec_id").alias("node"), "parent"))
+        stars = connected_components(found.where("vec_id != parent").selectExpr("vec_id AS node", "parent"), work.store)
         outcomes = work.store(
             points.join(links, "identity", "left")
             .join(stars.withColumnRenamed("node", "vec_id"), "vec_id", "left")

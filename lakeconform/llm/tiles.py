@@ -65,7 +65,8 @@ def connect_within_groups(work: Workspace, members: DataFrame, link: Linker) ->
     blocks, is_first = F.coalesce("blocks", F.lit(1)), F.col("node") == F.col("first")
     own_blocks = F.when(is_first, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(lot(blocks)))
     diagonal = members.join(broadcast_if_small(crowded), "group", "left").withColumn("low_block", F.explode(own_blocks))
-    stars = connected_components(linked(diagonal.selectExpr("*", "low_block AS high_block", "node AS component")))
+    diagonal = diagonal.selectExpr("*", "low_block AS high_block", "node AS component")
+    stars = connected_components(linked(diagonal), work.store)
     if crowded.isEmpty():
         return stars
 
@@ -91,4 +92,4 @@ def connect_within_groups(work: Workspace, members: DataFrame, link: Linker) ->
         block=F.when(settled, opened + lot(closed)).otherwise(lot(opened)),
         partners=F.when(settled, opened).otherwise(opened + closed),
     )
-    return connected_components(stars.unionByName(linked(rest)))
+    return connected_components(stars.unionByName(linked(rest)), work.store)
