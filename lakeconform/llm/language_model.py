@@ -91,6 +91,10 @@ class Sharding:
         at = np.searchsorted(self.crowded, contexts)
         return np.where(self.crowded.take(at, mode="clip") == contexts, at, -1)
 
+    def crowded_count(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's training count over all shards if it is crowded, or 0."""
+        return np.append(self.crowded_counts, 0)[self.crowded_at(contexts)]
+
     def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         salt = np.where(self.crowded_at(contexts) >= 0, words, 0).astype(np.uint64)
         return ((mix(contexts) + salt) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
@@ -212,6 +216,10 @@ def _answers(messages: pa.Array, smoothing: Smoothing, sharding: Sharding) -> pa
     seen = counts > 0
     trie = Trie.mapped(_model_image(contexts[seen], words[seen], counts[seen], smoothing, sharding))
     (bigram, backoff), (share,) = trie.values([*_split(contexts), words])
+    # A crowded context was seen even if all the words that followed it went to other shards.
+    seen_anywhere = sharding.crowded_count(contexts)
+    remote = np.flatnonzero((seen_anywhere > 0) & (bigram == 0))
+    bigram[remote], backoff[remote] = _context_values(contexts[remote], seen_anywhere[remote], smoothing)
     answers = sum(_to_steps(values) << place * _STEP_BITS for place, values in enumerate((share, backoff, bigram)))
     return binary_column(answers[which].astype("<u4"), 4 * offsets)
 
@@ -230,18 +238,21 @@ def _model_image(
 ) -> bytes:
     is_new = run_starts(contexts)
     context_of, pairs = np.cumsum(is_new) - 1, contexts[is_new]
-    pair_counts = row_sums(counts, np.append(np.flatnonzero(is_new), len(counts)))
-    crowded = sharding.crowded_at(pairs)
-    pair_counts[crowded >= 0] = sharding.crowded_counts[crowded[crowded >= 0]]
-
-    first, second = _split(pairs)
-    followers = smoothing.followers(first)
-    to_unigram, to_bigram = smoothing.backoff(followers), smoothing.backoff(pair_counts)
-    bigram = (1 - to_unigram) * pair_counts / followers + to_unigram * smoothing.unigram(second)
+    in_this_shard = row_sums(counts, np.append(np.flatnonzero(is_new), len(counts)))
+    pair_counts = np.maximum(in_this_shard, sharding.crowded_count(pairs))
+    bigram, to_bigram = _context_values(pairs, pair_counts, smoothing)
     share = ((1 - to_bigram) / pair_counts)[context_of] * counts
     return trie_image([*_split(contexts), words], [[bigram, to_bigram], [share]])
 
 
+def _context_values(contexts: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
+    """For contexts that were seen ``counts`` times: their probability as a bigram, and their backoff."""
+    first, second = _split(contexts)
+    followers = smoothing.followers(first)
+    to_unigram = smoothing.backoff(followers)
+    return (1 - to_unigram) * counts / followers + to_unigram * smoothing.unigram(second), smoothing.backoff(counts)
+
+
 def _to_steps(probabilities: np.ndarray) -> np.ndarray:
     """0 stands for an absent n-gram."""
     steps = np.zeros(len(probabilities), np.uint32)

@@ -87,6 +87,8 @@ def test_scores_equal_brute_force_however_the_model_is_sharded(spark, monkeypatc
         monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 5_000)
     crowded = [" ".join(f"Of the {word}" for word in prose(seed, 30).split()) for seed in range(30)]
     docs = list(enumerate([*ODD_TEXTS, *(prose(seed % 50, 80) for seed in range(60)), *crowded]))
+    # A crowded context that is learned with one follower, so in one shard, and asked about in the others.
+    docs += [(201, "all rights reserved " * 300), (204, " ".join(f"all rights {word}" for word in prose(7, 9).split()))]
     found = by_id(score_texts(documents(spark, docs), F.col("doc_id") % 4 != 0))
     expected = brute_force(docs, [at for at, _ in docs if at % 4])
     assert found.keys() == expected.keys()
