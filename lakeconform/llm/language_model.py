@@ -1,4 +1,4 @@
-"""Scoring texts with a trigram language model of the corpus itself, held in sharded Elias-Fano tries.
+"""Scoring texts with a trigram language model of a corpus, held in sharded Elias-Fano tries.
 
 The model is as large as the corpus, so texts travel to it. Each block of texts sends its distinct trigrams, with their
 training counts, to the shard of their first two words. A shard sums the counts, builds its trie of quantised smoothed
@@ -7,6 +7,9 @@ probabilities, and answers every trigram from that trie. The block then adds up
 Smoothing is Jelinek-Mercer interpolation of trigram, bigram and add-0.1 unigram frequencies. A context that was seen
 c times leaves to the shorter one the share of words that c draws from the unigrams would not have shown. That depends
 on nothing but c, so a context that fills much of the corpus can be spread over all shards by its third word.
+
+``score_texts`` learns and scores in one job. To learn from one corpus and score others, ``write_model`` keeps the
+vocabulary and the tries as Parquet tables, and ``score_with_model`` sends any texts to them.
 """
 
 from __future__ import annotations
@@ -31,19 +34,27 @@ from lakeconform.llm.arrays import (
 )
 from lakeconform.llm.batches import Columns, map_batches, map_groups, texts_of
 from lakeconform.llm.trie import Trie, trie_image
-from lakeconform.llm.vocabulary import BEGIN, END, UNKNOWN, Block, Counts, numbered_blocks
-from lakeconform.llm.workspace import workspace
+from lakeconform.llm.vocabulary import BEGIN, END, UNKNOWN, Block, Counts, blocks_numbered_by, numbered_blocks
+from lakeconform.llm.workspace import Workspace, broadcast_if_small, workspace, write_table
+from lakeconform.runtime import local_frame
 
 ADDED_COUNT = 0.1
 MAX_BACKOFF = 0.9
 TOKENS_PER_SHARD = 600_000
 MAX_CROWDED_CONTEXTS = 1_000_000
+# A stored trie that is asked more than this is copied into several lanes, which share its questions.
+QUESTION_BYTES_PER_LANE = 4 << 20
 _SAMPLED_PER_SHARD = 500
 _ID_BITS = 32
 # An answer is one 32-bit number that holds three log10 probabilities, counted in steps.
 _STEPS_PER_DECADE = 50
 _STEP_BITS = 10
 _LAST_STEP = (1 << _STEP_BITS) - 1
+_ANSWERS = "block bigint, shard bigint, message binary"
+_SUMMARY = (
+    "first_ids array<bigint>, word_counts array<bigint>, shards bigint, crowded array<bigint>, "
+    "crowded_counts array<bigint>"
+)
 
 type Trigrams = tuple[np.ndarray, np.ndarray]
 
@@ -112,29 +123,99 @@ def score_texts(docs: DataFrame, learn_from: Column | bool = True) -> DataFrame:
     """
     texts = texts_of(docs, F.coalesce(F.lit(learn_from), F.lit(False)).alias("learned"))
     with workspace(docs.sparkSession, "language-model") as work:
-        blocks, counts = numbered_blocks(work, texts)
-        if counts.first_ids[-1] >= 1 << _ID_BITS:
-            raise ValueError(f"{counts.distinct} distinct words do not fit ids of {_ID_BITS} bits")
-        smoothing, sharding = Smoothing.of(counts), _sharding(blocks)
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for number, block in _blocks(batches):
-                shards, messages = _questions(block, sharding)
-                yield shards.astype(np.int64), np.full(len(shards), number), messages
+        blocks, smoothing, sharding = _learned(work, texts)
 
         def answer(shard: pa.RecordBatch) -> Iterator[Columns]:
-            yield shard["block"], shard["shard"], _answers(shard["message"], smoothing, sharding)
+            asked = _Asked.of(shard["message"])
+            trie = Trie.mapped(_model_image(asked, smoothing, sharding))
+            yield shard["block"], shard["shard"], _answers(asked, trie, smoothing, sharding)
+
+        answers = map_groups(_questions_of(blocks, sharding), ["shard"], answer, _ANSWERS)
+        return work.keep(_scores_of(blocks, answers, smoothing, sharding))
+
+
+def write_model(docs: DataFrame, path: str) -> None:
+    """Learn from all ``docs`` as ``score_texts`` does, and write the model into the new folder ``path``.
+
+    An empty table gives a model that scores every text 0. The summary is written last, so a model whose writing was
+    interrupted cannot be read.
+    """
+    spark, texts = docs.sparkSession, texts_of(docs, F.lit(True).alias("learned"))
+    with workspace(spark, "language-model") as work:
+        blocks, smoothing, sharding = _learned(work, texts, f"{path}/vocabulary")
+
+        def build(shard: pa.RecordBatch) -> Iterator[Columns]:
+            yield [shard["shard"][0].as_py()], [_model_image(_Asked.of(shard["message"]), smoothing, sharding)]
+
+        tries = map_groups(_questions_of(blocks, sharding), ["shard"], build, "shard bigint, trie binary")
+        write_table(tries, f"{path}/tries")
+    words = smoothing.counts.first_ids, smoothing.counts.values
+    summary = (*words, sharding.shards, sharding.crowded.view(np.int64), sharding.crowded_counts)
+    local_frame(spark, [summary], _SUMMARY).write.parquet(f"{path}/summary")
+
 
-        questions = map_batches(blocks, ask, "shard bigint, block bigint, message binary")
-        answers = map_groups(questions, ["shard"], answer, "block bigint, shard bigint, message binary")
-        scores = map_groups(
-            blocks.unionByName(answers, allowMissingColumns=True),
-            ["block"],
-            lambda rows: [_scores(rows, smoothing, sharding)],
-            "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double",
-        )
-        train_tokens = F.lit(counts.tokens).cast("bigint").alias("train_tokens")
-        return work.keep(scores.select("doc_id", "learned", "n_tokens", "n_known", train_tokens, "base_score", "score"))
+def score_with_model(docs: DataFrame, path: str) -> DataFrame:
+    """Score all ``docs`` by the model that ``write_model`` left at ``path``, however much smaller its corpus was.
+
+    The columns, but for ``learned``, and the results for odd rows are those of ``score_texts``.
+    """
+    spark, texts = docs.sparkSession, texts_of(docs, F.lit(False).alias("learned"))
+    summary = spark.read.parquet(f"{path}/summary").first()
+    first_ids, word_counts, shards, crowded, crowded_counts = (np.array(value, np.int64) for value in summary)
+    smoothing = Smoothing.of(Counts(first_ids, word_counts))
+    sharding = Sharding(int(shards), crowded.view(np.uint64), crowded_counts)
+
+    def answer(lane: pa.RecordBatch) -> Iterator[Columns]:
+        images, questions = lane["trie"].drop_null(), lane.filter(lane["trie"].is_null())
+        if len(questions):
+            asked = _Asked.of(questions["message"])
+            # A shard that learned nothing has no trie. Texts that are not learned from make an empty one.
+            trie = Trie.mapped(images[0].as_py() if len(images) else _model_image(asked, smoothing, sharding))
+            yield questions["block"], questions["shard"], _answers(asked, trie, smoothing, sharding)
+
+    with workspace(spark, "language-model") as work:
+        blocks = blocks_numbered_by(work, texts, spark.read.parquet(f"{path}/vocabulary"))
+        lanes = _in_lanes(work, work.store(_questions_of(blocks, sharding)), spark.read.parquet(f"{path}/tries"))
+        answers = map_groups(lanes, ["shard", "lane"], answer, _ANSWERS)
+        return work.keep(_scores_of(blocks, answers, smoothing, sharding).drop("learned"))
+
+
+def _learned(
+    work: Workspace, texts: DataFrame, vocabulary_path: str | None = None
+) -> tuple[DataFrame, Smoothing, Sharding]:
+    blocks, counts = numbered_blocks(work, texts, vocabulary_path)
+    if counts.first_ids[-1] >= 1 << _ID_BITS:
+        raise ValueError(f"{counts.distinct} distinct words do not fit ids of {_ID_BITS} bits")
+    return blocks, Smoothing.of(counts), _sharding(blocks)
+
+
+def _questions_of(blocks: DataFrame, sharding: Sharding) -> DataFrame:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, block in _blocks(batches):
+            shards, messages = _questions(block, sharding)
+            yield shards.astype(np.int64), np.full(len(shards), number), messages
+
+    return map_batches(blocks, ask, "shard bigint, block bigint, message binary")
+
+
+def _in_lanes(work: Workspace, questions: DataFrame, tries: DataFrame) -> DataFrame:
+    """Each question in one ``lane`` of its shard, and the shard's trie in all of them."""
+    needed = F.ceil(F.sum(F.octet_length("message")) / QUESTION_BYTES_PER_LANE).alias("lanes")
+    lanes = broadcast_if_small(work.store(questions.groupBy("shard").agg(needed)))
+    spread = questions.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("block"), F.col("lanes")))
+    copied = tries.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return spread.unionByName(copied, allowMissingColumns=True).drop("lanes")
+
+
+def _scores_of(blocks: DataFrame, answers: DataFrame, smoothing: Smoothing, sharding: Sharding) -> DataFrame:
+    scores = map_groups(
+        blocks.unionByName(answers, allowMissingColumns=True),
+        ["block"],
+        lambda rows: [_scores(rows, smoothing, sharding)],
+        "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double",
+    )
+    train_tokens = F.lit(smoothing.counts.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", "learned", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
@@ -210,32 +291,42 @@ def _split(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (contexts >> _ID_BITS).view(np.int64), (contexts & np.uint64((1 << _ID_BITS) - 1)).view(np.int64)
 
 
-def _answers(messages: pa.Array, smoothing: Smoothing, sharding: Sharding) -> pa.Array:
+@dataclass(frozen=True)
+class _Asked:
+    """The distinct trigrams of some messages with their training counts. ``which`` lists those of each message."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    which: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, messages: pa.Array) -> _Asked:
+        values, offsets = varints_of(messages)
+        (steps, second, words, counts), offsets = values.reshape(-1, 4).T, offsets // 4
+        first = offsets_of(steps)
+        first = first[1:] - np.repeat(first[offsets[:-1]], np.diff(offsets))
+        trigrams, which = _distinct((first << _ID_BITS | second).view(np.uint64), words)
+        return cls(*trigrams, np.bincount(which, counts).astype(np.int64), which, offsets)
+
+
+def _answers(asked: _Asked, trie: Trie, smoothing: Smoothing, sharding: Sharding) -> pa.Array:
     """Per message and trigram: its own share, its context's backoff, and that context's probability as a bigram."""
-    offsets, (contexts, words), which, counts = _merged(messages)
-    seen = counts > 0
-    trie = Trie.mapped(_model_image(contexts[seen], words[seen], counts[seen], smoothing, sharding))
-    (bigram, backoff), (share,) = trie.values([*_split(contexts), words])
+    contexts = asked.contexts
+    (bigram, backoff), (share,) = trie.values([*_split(contexts), asked.words])
     # A crowded context was seen even if all the words that followed it went to other shards.
     seen_anywhere = sharding.crowded_count(contexts)
     remote = np.flatnonzero((seen_anywhere > 0) & (bigram == 0))
     bigram[remote], backoff[remote] = _context_values(contexts[remote], seen_anywhere[remote], smoothing)
     answers = sum(_to_steps(values) << place * _STEP_BITS for place, values in enumerate((share, backoff, bigram)))
-    return binary_column(answers[which].astype("<u4"), 4 * offsets)
-
-
-def _merged(messages: pa.Array) -> tuple[np.ndarray, Trigrams, np.ndarray, np.ndarray]:
-    values, offsets = varints_of(messages)
-    (steps, second, words, counts), offsets = values.reshape(-1, 4).T, offsets // 4
-    first = offsets_of(steps)
-    first = first[1:] - np.repeat(first[offsets[:-1]], np.diff(offsets))
-    trigrams, which = _distinct((first << _ID_BITS | second).view(np.uint64), words)
-    return offsets, trigrams, which, np.bincount(which, counts).astype(np.int64)
+    return binary_column(answers[asked.which].astype("<u4"), 4 * asked.offsets)
 
 
-def _model_image(
-    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, smoothing: Smoothing, sharding: Sharding
-) -> bytes:
+def _model_image(asked: _Asked, smoothing: Smoothing, sharding: Sharding) -> bytes:
+    """The trie of the trigrams that were learned from."""
+    seen = asked.counts > 0
+    contexts, words, counts = asked.contexts[seen], asked.words[seen], asked.counts[seen]
     is_new = run_starts(contexts)
     context_of, pairs = np.cumsum(is_new) - 1, contexts[is_new]
     in_this_shard = row_sums(counts, np.append(np.flatnonzero(is_new), len(counts)))

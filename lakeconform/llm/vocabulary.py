@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeconform.llm.arrays import list_column, offsets_of, pack, unpack
 from lakeconform.llm.batches import Columns, chunks, map_batches, map_groups
 from lakeconform.llm.words import Words
-from lakeconform.llm.workspace import Workspace, workspace
+from lakeconform.llm.workspace import Workspace, workspace, write_table
 
 BEGIN, END, UNKNOWN = range(3)
 FIRST_WORD = 3
@@ -68,35 +68,54 @@ class Block:
         return cls(lengths + 1, learned, np.insert(codes, np.cumsum(lengths), len(ids)), np.append(ids, END))
 
 
-def numbered_blocks(work: Workspace, texts: DataFrame) -> tuple[DataFrame, Counts]:
-    """Store ``doc_id``, ``text`` and ``learned`` as rows that ``Block`` reads. Only learned texts are counted."""
+def numbered_blocks(work: Workspace, texts: DataFrame, vocabulary_path: str | None = None) -> tuple[DataFrame, Counts]:
+    """Store ``doc_id``, ``text`` and ``learned`` as rows that ``Block`` reads. Only learned texts are counted.
+
+    With a ``vocabulary_path``, the ``id`` of each ``word`` is kept there for ``blocks_numbered_by``.
+    """
     with workspace(texts.sparkSession, "vocabulary") as inner:
         blocks = inner.store(_blocks(texts))
-        entries = blocks.select("block", F.posexplode("words").alias("code", "word"))
-        counted = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), "counts"))).where("counts > 0")
-        totals = inner.store(counted.groupBy("word").agg(F.sum("counts").alias("count")))
-        ordered = totals.repartitionByRange(F.desc("count"), "word").sortWithinPartitions(F.desc("count"), "word")
-        ranked = inner.store(ordered.withColumn("place", F.monotonically_increasing_id()))
-
-        part = F.shiftright("place", _ROW_BITS).alias("part")
-        census = ranked.groupBy(part, "count").agg(F.count("*").alias("words")).toArrow()
-        census = census.sort_by([("part", "ascending"), ("count", "descending")])
-        parts, values, holders = (census[name].to_numpy() for name in census.column_names)
-        first_id = FIRST_WORD + offsets_of(np.bincount(parts, holders).astype(np.int64))
-
-        def ids_of(block: pa.RecordBatch) -> Iterator[Columns]:
-            place = np.empty(len(block), np.int64)
-            place[block["code"].to_numpy()] = block["place"].fill_null(-1).to_numpy()
-            ids = np.where(place < 0, UNKNOWN, first_id[place >> _ROW_BITS] + (place & (1 << _ROW_BITS) - 1))
-            yield [block["block"][0].as_py()], [pack(ids)]
-
-        placed = entries.join(ranked.hint("shuffle_hash"), "word", "left").select("block", "code", "place")
-        ids = inner.store(map_groups(placed, ["block"], ids_of, "block bigint, ids binary"))
-        numbered = blocks.drop("words", "counts").join(ids.hint("merge"), "block", "left")
-        numbered = work.store(numbered.withColumn("ids", F.coalesce("ids", F.lit(pack(np.empty(0, np.int64))))))
-
-    ends = numbered.agg(F.sum(F.size(F.array_remove("learned", False)))).first()[0] or 0
-    return numbered, Counts(offsets_of([1] * FIRST_WORD + [*holders]), np.array([0, ends, 0, *values], np.int64))
+        vocabulary, counts = _vocabulary(inner, blocks)
+        if vocabulary_path:
+            write_table(vocabulary, vocabulary_path)
+        return work.store(_with_ids(inner, blocks, vocabulary)), counts
+
+
+def blocks_numbered_by(work: Workspace, texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Like ``numbered_blocks``, with the ids of another corpus. A word that it lacked is ``UNKNOWN``."""
+    with workspace(texts.sparkSession, "vocabulary") as inner:
+        return work.store(_with_ids(inner, inner.store(_blocks(texts)), vocabulary))
+
+
+def _vocabulary(work: Workspace, blocks: DataFrame) -> tuple[DataFrame, Counts]:
+    counted = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), "counts"))).where("counts > 0")
+    totals = work.store(counted.groupBy("word").agg(F.sum("counts").alias("count")))
+    ordered = totals.repartitionByRange(F.desc("count"), "word").sortWithinPartitions(F.desc("count"), "word")
+    ranked = work.store(ordered.withColumn("place", F.monotonically_increasing_id()))
+
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    census = ranked.groupBy(part.alias("part"), "count").agg(F.count("*").alias("words")).toArrow()
+    census = census.sort_by([("part", "ascending"), ("count", "descending")])
+    parts, values, holders = (census[name].to_numpy() for name in census.column_names)
+    first_ids = F.lit((FIRST_WORD + offsets_of(np.bincount(parts, holders).astype(np.int64))).tolist())
+    ids = (first_ids[part] + F.col("place").bitwiseAND((1 << _ROW_BITS) - 1)).alias("id")
+
+    ends = blocks.agg(F.sum(F.size(F.array_remove("learned", False)))).first()[0] or 0
+    counts = Counts(offsets_of([1] * FIRST_WORD + [*holders]), np.array([0, ends, 0, *values], np.int64))
+    return ranked.select("word", ids), counts
+
+
+def _with_ids(work: Workspace, blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    def ids_of(block: pa.RecordBatch) -> Iterator[Columns]:
+        ids = np.empty(len(block), np.int64)
+        ids[block["code"].to_numpy()] = block["id"].fill_null(UNKNOWN).to_numpy()
+        yield [block["block"][0].as_py()], [pack(ids)]
+
+    entries = blocks.select("block", F.posexplode("words").alias("code", "word"))
+    known = entries.join(vocabulary.hint("shuffle_hash"), "word", "left").select("block", "code", "id")
+    ids = work.store(map_groups(known, ["block"], ids_of, "block bigint, ids binary"))
+    numbered = blocks.drop("words", "counts").join(ids.hint("merge"), "block", "left")
+    return numbered.withColumn("ids", F.coalesce("ids", F.lit(pack(np.empty(0, np.int64)))))
 
 
 def _blocks(texts: DataFrame) -> DataFrame:

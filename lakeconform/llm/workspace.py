@@ -21,25 +21,25 @@ _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parq
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, lasting: str, passing: str) -> None:
-        self._spark = spark
+    def __init__(self, lasting: str, passing: str) -> None:
         self._lasting = lasting
         self._passing = passing
         self._numbers = count()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, for use until the workspace closes."""
-        return self._write(rows, self._passing)
+        return write_table(rows, f"{self._passing}/{next(self._numbers)}")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as a result that stays readable afterwards."""
-        return self._write(rows, self._lasting)
+        return write_table(rows, f"{self._lasting}/{next(self._numbers)}")
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        path = f"{folder}/{next(self._numbers)}"
-        with settings(self._spark, FREE_SHUFFLE_FILES):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` into the new folder ``path``, and return them as read from there."""
+    with settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -47,7 +47,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A new scratch folder. What ``store`` wrote there is removed on leaving."""
     folder = Folder(spark, scratch_path(spark, label))
     with folder.staging() as passing:
-        yield Workspace(spark, folder.path, f"{folder.path}/{passing}")
+        yield Workspace(folder.path, f"{folder.path}/{passing}")
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeconform.llm import elias_fano, jobs, jobs_sql, language_model, vocabulary
 from lakeconform.llm.arrays import offsets_of, pack, unpack, varint_column, varints_of
-from lakeconform.llm.language_model import Smoothing, score_texts
+from lakeconform.llm.language_model import Smoothing, score_texts, score_with_model, write_model
 from lakeconform.llm.trie import Trie, trie_image
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same, rows, run_sql
@@ -80,16 +80,17 @@ def brute_force(docs, learned):
     return {at: (*counts(tokens[2:]), score(tokens, 1), score(tokens, 3)) for at, tokens in padded.items()}
 
 
-@pytest.mark.parametrize("sharded", [False, True])
-def test_scores_equal_brute_force_however_the_model_is_sharded(spark, monkeypatch, sharded):
-    if sharded:
-        monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 700)
-        monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 5_000)
+def corpus():
+    """The tests learn from the texts whose id is not divisible by 4."""
     crowded = [" ".join(f"Of the {word}" for word in prose(seed, 30).split()) for seed in range(30)]
     docs = list(enumerate([*ODD_TEXTS, *(prose(seed % 50, 80) for seed in range(60)), *crowded]))
     # A crowded context that is learned with one follower, so in one shard, and asked about in the others.
     docs += [(201, "all rights reserved " * 300), (204, " ".join(f"all rights {word}" for word in prose(7, 9).split()))]
-    found = by_id(score_texts(documents(spark, docs), F.col("doc_id") % 4 != 0))
+    return docs
+
+
+def assert_like_brute_force(scored, docs):
+    found = by_id(scored)
     expected = brute_force(docs, [at for at, _ in docs if at % 4])
     assert found.keys() == expected.keys()
     for at, (*counts, base_score, score) in expected.items():
@@ -98,6 +99,30 @@ def test_scores_equal_brute_force_however_the_model_is_sharded(spark, monkeypatc
         assert found[at]["score"] == pytest.approx(score, abs=0.02 + 0.008 * counts[0])
 
 
+@pytest.mark.parametrize("sharded", [False, True])
+def test_scores_equal_brute_force_however_the_model_is_sharded(spark, monkeypatch, sharded):
+    if sharded:
+        monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 700)
+        monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 5_000)
+    assert_like_brute_force(score_texts(documents(spark, corpus()), F.col("doc_id") % 4 != 0), corpus())
+
+
+def test_a_stored_model_scores_other_texts_like_brute_force_in_many_lanes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "TOKENS_PER_SHARD", 700)
+    monkeypatch.setattr(language_model, "QUESTION_BYTES_PER_LANE", 200)
+    monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 5_000)
+    docs = documents(spark, corpus())
+    write_model(docs.where("doc_id % 4 != 0"), f"{tmp_path}/model")
+    assert_like_brute_force(score_with_model(docs, f"{tmp_path}/model"), corpus())
+
+
+def test_a_stored_model_of_nothing_scores_odd_rows_and_an_empty_table(spark, tmp_path):
+    write_model(documents(spark, []), f"{tmp_path}/model")
+    scored = score_with_model(documents(spark, [(None, None), (1, "two words"), (1, "two words")]), f"{tmp_path}/model")
+    assert rows(scored) == [(None, 1, 0, 0, 0.0, 0.0), *[(1, 3, 0, 0, 0.0, 0.0)] * 2]
+    assert rows(score_with_model(documents(spark, []), f"{tmp_path}/model")) == []
+
+
 def test_odd_ids_and_texts_without_any_word(spark):
     scored = score_texts(documents(spark, [(None, None), (1, ""), (1, "")]), F.col("doc_id") > 0)
     counts = rows(scored, "doc_id", "learned", "n_tokens", "n_known", "train_tokens")
