@@ -1,11 +1,13 @@
 """Language identification by a bidirectional GRU over UTF-8 bytes.
 
 The network gives every byte a probability for each language, and a document's probabilities are the mean over all
-of its bytes. Texts are read in consecutive windows, so that many can be stepped at once whatever their lengths.
+of its bytes. Pooled over a moving neighbourhood instead, they cut a mixed text into its languages. Texts are read in
+consecutive windows, so that many can be stepped at once whatever their lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeconform.llm.arrays import bytes_of, offsets_of, owners_of, ranges
+from lakeconform.llm.arrays import bytes_of, offsets_of, owners_of, ranges, run_starts
 from lakeconform.llm.batches import Columns, map_chunks, texts_of
 from lakeconform.llm.recurrent import GRU, LANES, PADDING, Network, Weights, cut_windows, minimise, softmax
 from lakeconform.llm.sampling import stratified_sample
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 192
+# A change of language is placed between two cells of this many bytes. It divides a window.
+CELL_BYTES = 16
 _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 512
 _TRAINING_WINDOW = 48
@@ -35,18 +39,30 @@ class LanguageModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """``(text, language)`` probabilities, pooled over all bytes. An empty text has zeros."""
         data, offsets = bytes_of(texts)
-        lengths = np.diff(offsets)
-        windows = -(-lengths // WINDOW_BYTES)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, by_position in self._labelled_windows(data, offsets):
+            np.add.at(totals, owners, by_position.sum(0).T)
+        return totals / np.maximum(np.diff(offsets), 1)[:, None]
+
+    def cell_sums(self, texts: pa.Array) -> np.ndarray:
+        """``(cell, language)``: the summed probabilities of every ``CELL_BYTES`` bytes, one text after the other."""
+        known, sums = len(self.languages), []
+        for owners, by_position in self._labelled_windows(*bytes_of(texts)):
+            cells = by_position.reshape(-1, CELL_BYTES, known, len(owners)).sum(1).transpose(2, 0, 1)
+            sums.append(cells[cells.any(2)])
+        return np.concatenate([np.zeros((0, known)), *sums])
+
+    def _labelled_windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time: the text of each, and ``(byte, language, window)`` probabilities."""
+        windows = -(-np.diff(offsets) // WINDOW_BYTES)
         owner = owners_of(windows)
         starts = offsets[owner] + ranges(0, windows) * WINDOW_BYTES
-        totals = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), LANES):
             lanes = slice(first, first + LANES)
             symbols = cut_windows(data, starts[lanes], offsets[owner[lanes] + 1], WINDOW_BYTES)
             by_position = softmax(self.network.scores(symbols), axis=1)
             by_position *= (symbols != PADDING)[:, None]
-            np.add.at(totals, owner[lanes], by_position.sum(0).T)
-        return totals / np.maximum(lengths, 1)[:, None]
+            yield owner[lanes], by_position
 
 
 def fit_language_model(
@@ -94,6 +110,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_chunks(texts_of(docs), identify, schema)
 
 
+def language_stretches(docs: DataFrame, model: LanguageModel, reach_bytes: int = 96) -> DataFrame:
+    """Cut each text where its language changes. One row per stretch: ``doc_id``, ``start``, ``end``, ``lang_pred``.
+
+    Positions count code points, and a text's stretches cover it without gaps. A place gets the likeliest language of
+    the ``reach_bytes`` on either side, so a shorter quotation makes no stretch. A tie goes to the first language by
+    name. A text that ``identify_languages`` calls ``und`` has no row. Null and repeated ids are passed through.
+    """
+    names, reach = np.array(model.languages, object), max(reach_bytes, 0) // CELL_BYTES
+
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        data, offsets = bytes_of(chunk["text"])
+        cells = -(-np.diff(offsets) // CELL_BYTES)
+        owner, bounds, at = owners_of(cells), offsets_of(cells), np.arange(cells.sum())
+        running = np.pad(model.cell_sums(chunk["text"]).cumsum(0), ((1, 0), (0, 0)))
+        around = running[np.minimum(at + reach + 1, bounds[owner + 1])] - running[np.maximum(at - reach, bounds[owner])]
+        language = around.argmax(1)
+
+        first = np.flatnonzero(run_starts(owner, language))
+        text, characters = owner[first], offsets_of(data & 0xC0 != 0x80)
+        cuts = characters[np.append(offsets[text] + (first - bounds[text]) * CELL_BYTES, len(data))]
+        origin = characters[offsets[text]]
+        return chunk["doc_id"].take(text), cuts[:-1] - origin, cuts[1:] - origin, names[language[first]]
+
+    determined = texts_of(docs).where(F.col("text").rlike(_LETTER) & F.lit(len(names) > 0))
+    return map_chunks(determined, cut, "doc_id bigint, start bigint, end bigint, lang_pred string").where("start < end")
+
+
 def _train(network: Network, excerpts: pa.Array, examples: np.ndarray, steps: int) -> None:
     """Minimise the cross entropy at every position of random windows. Each language is drawn equally often."""
     data, offsets = bytes_of(excerpts)

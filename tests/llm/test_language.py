@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from lakeconform.llm import jobs
-from lakeconform.llm.language import fit_language_model, identify_languages
+from lakeconform.llm.language import fit_language_model, identify_languages, language_stretches
 from lakeconform.llm.recurrent import GRU, LSTM, Network
 from lakeconform.runtime import local_frame
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose, with_clashing_columns
@@ -47,6 +47,18 @@ def test_every_part_of_a_long_text_counts_by_its_bytes(spark, model):
     assert dict(found["probabilities"]) == pytest.approx({"xa": share, "xb": 1 - share, "xc": 0}, abs=0.03)
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    parts = [prose(1, 3_000, "xc"), f"{prose(2, 80, 'xa')} жира {prose(3, 80, 'xa')}", prose(4, 60, "xb")]
+    docs = [(None, "жира"), (None, "жира"), (1, None), (2, "12 😀"), (3, "".join(parts)), (4, "")]
+    found = rows(language_stretches(documents(spark, docs), model))
+    assert found[:2] == [(None, 0, 4, "xc")] * 2
+    ids, starts, ends, languages = zip(*found[2:], strict=True)
+    assert (ids, languages) == ((3, 3, 3), ("xc", "xa", "xb"))
+    assert (*starts, len("".join(parts))) == (0, *ends)
+    assert ends == pytest.approx(np.cumsum([*map(len, parts)]), abs=24)
+    assert rows(language_stretches(documents(spark, []), model)) == []
+
+
 def test_texts_without_a_letter_are_undetermined_and_odd_ids_pass(spark, model):
     docs = [(1, None), (2, ""), (3, " 12 😀 _½"), (None, "жира"), (4, "жира"), (4, "жира")]
     found = rows(identify_languages(documents(spark, docs), model), "doc_id", "lang_pred", "score")
@@ -59,6 +71,7 @@ def test_texts_without_a_letter_are_undetermined_and_odd_ids_pass(spark, model):
 def test_learning_from_no_language_or_from_one(spark, examples, expected):
     model = fit_language_model(local_frame(spark, examples, LABELLED))
     assert rows(identify_languages(documents(spark, [(1, "any text")]), model), "lang_pred", "score") == [expected]
+    assert rows(language_stretches(documents(spark, [(1, "any text")]), model)) == [(1, 0, 8, "xa")] * len(examples)
 
 
 def test_the_jobs_held_out_accuracy(spark, medium_dir):
