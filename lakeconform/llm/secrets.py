@@ -36,6 +36,15 @@ MIN_NOVEL_LENGTH = 12
 # Words that announce a credential, and the user part of a URL that a password follows.
 _CUE = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|auth|authorization|bearer|credential|signature)|://[^ /:@]+:"
 _CUE_REACH = 40
+# Beginnings by which the access tokens of common services, and JSON web tokens, announce themselves.
+_OWN_CUE = r"\b(?:gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abps]-|AIza|eyJ)"
+# A private key in text form: its header, some fields, then base64. Inside a quoted string its line breaks are escaped.
+_KEY_HEADER = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[rn])*+"
+_KEY_FIELDS = rf"(?:[A-Za-z-]{{1,20}}: [^\n\\]{{0,200}}+{_BREAK}){{0,5}}+"
+_KEY_LINE = r"[A-Za-z0-9+/=]{16,}+"
+_KEY_TAIL = rf"(?:{_BREAK}[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}-----END)"
+_KEY_BLOCK = rf"{_KEY_HEADER}{_BREAK}{_KEY_FIELDS}({_KEY_LINE}(?:{_BREAK}{_KEY_LINE})*+(?:{_KEY_TAIL})?)"
 _SYMBOLS = "+/_.~!#$%^&*-"
 _CANDIDATE = rf"[A-Za-z0-9{_SYMBOLS}]{{{MIN_NOVEL_LENGTH},}}={{0,2}}"
 # Letters in one case, or capitalised, are a word of some language, however rare.
@@ -97,12 +106,13 @@ class NoveltyMeter:
 def secret_spans(text: Column, dictionary: bytes, min_novelty: float = 0.7) -> Column:
     """The spans of a text's secrets by start, then kind: all pattern matches, and ``novel`` strings beyond them.
 
-    A string is novel if it has 12 or more characters, is no plain word, closely follows a sensitive word on its line,
-    lies in no pattern match, and reaches ``min_novelty``. A null or empty text has no spans.
+    A string is novel if it has 12 or more characters, is no plain word, closely follows a sensitive word on its line or
+    begins like a service's token, lies in no pattern match, and reaches ``min_novelty``. The body of a private key
+    block is one novel span if any of its lines reaches that. A null or empty text has no spans.
     """
     spans_type = DataType.fromDDL(SPANS_TYPE)
     arrow_type = to_arrow_type(spans_type)
-    worth_reading = "|".join([*PATTERNS.values(), _CUE])
+    worth_reading = "|".join([*PATTERNS.values(), _CUE, _OWN_CUE])
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         meter = NoveltyMeter(dictionary)
@@ -134,6 +144,11 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
     reported = bytearray(len(text))
     for span in spans:
         reported[span.start : span.end] = b"\1" * (span.end - span.start)
+    for block in re.finditer(_KEY_BLOCK, text):
+        lines = re.compile(_KEY_LINE).finditer(text, *block.span(1))
+        if any(meter.novelty(text, *line.span()) >= min_novelty for line in lines):
+            spans.append(Span(NOVEL, *block.span(1), False))
+            reported[block.start() : block.end()] = b"\1" * len(block[0])
     for start, end in _candidates(text):
         if 0 in reported[start:end] and meter.novelty(text, start, end) >= min_novelty:
             spans.append(Span(NOVEL, start, end, False))
@@ -142,8 +157,10 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     cue = re.compile(rf"(?:{_CUE})s?(?![a-z])[^\n]*\Z", re.ASCII)
+    # A digit and some length tell a token from a name that happens to begin like one.
+    own_cue = re.compile(rf"{_OWN_CUE}(?=[^0-9]*+[0-9]).{{20}}")
     for match in re.finditer(_CANDIDATE, text):
         start, candidate = match.start(), match[0].rstrip(_SYMBOLS)
-        is_announced = cue.search(text, max(start - _CUE_REACH, 0), start)
+        is_announced = cue.search(text, max(start - _CUE_REACH, 0), start) or own_cue.match(candidate)
         if is_announced and len(candidate) >= MIN_NOVEL_LENGTH and not re.fullmatch(_PLAIN_WORD, candidate):
             yield start, start + len(candidate)

@@ -42,6 +42,28 @@ def test_random_strings_in_a_sensitive_context_are_novel(spark):
     assert sum(caught) >= 78
 
 
+def key_block(body, fields="", line_break="\n"):
+    return line_break.join(["-----BEGIN RSA PRIVATE KEY-----", f"{fields}{body}", "-----END RSA PRIVATE KEY-----"])
+
+
+def test_the_whole_body_of_a_private_key_is_one_span(spark):
+    lines = [*(random_key(seed, 64) for seed in range(25)), "c2hvcnQ="]
+    body, escaped, cut_off = "\n".join(lines), "\\n".join(lines), "\r\n".join(lines[:2])
+    cases = {
+        f"{prose(1)}\n{key_block(body)}\n{prose(2)}": body,
+        key_block(body, fields="Proc-Type: 4,ENCRYPTED\n\n"): body,
+        f'{{"private": "{key_block(escaped, line_break="\\n")}"}}': escaped,
+        f"-----BEGIN PRIVATE KEY-----\r\n{cut_off}\r\n{prose(3)}": cut_off,
+    }
+    assert found_in(spark, cases) == [[("novel", found)] for found in cases.values()]
+
+
+def test_a_token_that_announces_itself_needs_no_sensitive_word(spark):
+    tokens = [f"{prefix}7{random_key(prefix, 35)}" for prefix in ("ghp_", "glpat-", "sk-", "xoxb-", "AIza", "eyJ")]
+    texts = [f"{prose(at)} {token}. {prose(-at)}" for at, token in enumerate(tokens)]
+    assert found_in(spark, texts) == [[("novel", token)] for token in tokens]
+
+
 def test_names_placeholders_and_strings_outside_a_sensitive_context_are_not(spark):
     harmless = [
         "signing_key = load_private_signing_certificate",
@@ -53,6 +75,12 @@ def test_names_placeholders_and_strings_outside_a_sensitive_context_are_not(spar
         "The key to Donaudampfschifffahrt",
         f"image = {random_key(1, 30)}",
         f"key\n{random_key(2, 30)}",
+        "ghp_" + "X0" * 18,
+        "sk-quuxlearn-frobnicating-pipelines",
+        f"task-{random_key(4, 30)}1",
+        key_block("\n".join(["X" * 64] * 3)),
+        key_block(random_key(5, 64)).replace("RSA PRIVATE", "PUBLIC"),
+        "Note: -----BEGIN PRIVATE KEY-----\n" * 20_000,
     ]
     assert found_in(spark, harmless) == [[]] * len(harmless)
 
