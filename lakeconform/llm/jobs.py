@@ -101,8 +101,12 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_summary(F.col("spans"), personal_data.KINDS))
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def held_out(folds: int) -> Column:
