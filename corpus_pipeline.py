@@ -8,14 +8,17 @@ one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeconform.llm.decontamination import find_contamination
 from lakeconform.llm.jaccard import jaccard_join
-from lakeconform.llm.jobs import packed, quality_verdicts, read_table
+from lakeconform.llm.jobs import packed, quality_verdicts, read_table, table_path
 from lakeconform.llm.secrets import identifier_dictionary, secret_spans
 from lakeconform.llm.spans import redacted
+from lakeconform.llm.stages import StageResults
 from lakeconform.llm.workspace import broadcast_if_small, workspace
 from lakeconform.operators.dedup import keep_first
 
@@ -78,6 +81,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return work.keep(STAGES[-1][1](spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays in ``out``, and a later call computes only the unfinished ones.
+
+    It starts afresh if an input file has changed. After changing a stage or the tokenizer, use another ``out``.
+    """
+    results = StageResults(spark, out, [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")])
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = results.result(name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = broadcast_if_small(unwanted.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
