@@ -6,9 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeconform.llm.jobs import read_table
+from lakeconform.sources.files import Folder
 from tests.llm.corpus import CLASHING, by_id, edited, prose, records
 from tests.llm.test_packing import tokenizer_file
-from tests.support import values
+from tests.support import Crash, calls_to, values
 
 # A credential made up for the test.
 LEAK = "token=0123456789abcdef0123456789abcdef"
@@ -68,3 +69,24 @@ def test_a_whole_run_packs_exactly_the_survivors(spark, tmp_path, empty):
     assert {piece["doc_id"] for piece in pieces} == (set() if empty else {*CLEAN, LEAKING, NULL_TEXT, EMPTY_TEXT})
     ids = np.frombuffer(b"".join(piece["token_ids"] for piece in pieces), "<u4")
     assert not any(map(str.isdigit, Tokenizer.from_file(tokenizer_file()).decode(ids.tolist())))
+
+
+def test_a_resumed_run_computes_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    folder, out, computed = write_tables(tmp_path), str(tmp_path / "out"), []
+
+    def keeping_below(limit):
+        def stage(spark, docs, sf_dir):
+            computed.append(limit)
+            return docs.where(f"doc_id < {limit}")
+
+        return f"below_{limit}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(keeping_below, (9, 5, 2))])
+    with calls_to(Folder, "mark", crash_at=2), pytest.raises(Crash):
+        corpus_pipeline.run_resumably(spark, folder, out)
+    for _ in range(2):
+        assert values(corpus_pipeline.run_resumably(spark, folder, out), "doc_id") == [0, 1]
+        assert computed == [9, 5, 5, 2]
+
+    assert values(corpus_pipeline.run_resumably(spark, write_tables(tmp_path, empty=True), out), "doc_id") == []
+    assert computed[4:] == [9, 5, 2]
