@@ -21,6 +21,7 @@ from lakeconform.plans.catch_up import catch_up
 from lakeconform.plans.corrections import erase_accounts, withdraw_extract
 from lakeconform.plans.inspection import describe, preview, profile, read_layer
 from lakeconform.plans.loads import STAGES, DimensionLoad, Load, open_load
+from lakeconform.plans.retention import expire_raw_dates
 from lakeconform.plans.verification import verify_dates
 from lakeconform.reports.quality import screen_drops
 from lakeconform.reports.source_schema import key_drift
@@ -97,6 +98,11 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
         withdraw_extract(load, day)
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in expire_raw_dates(_load(spark, args), args.keep_days):
+        print(path)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     for path in superseded_under(spark, args.folder):
         print(path)
@@ -180,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add_table_command("withdraw", _withdraw, "undo wrongly loaded extracts of a dimension")
     command.add_argument("--snapshot-date", required=True, **dates)
 
+    command = add_table_command("expire", _expire, "give up old raw dates, and list their folders for removal")
+    command.add_argument("--keep-days", type=int, required=True, help="counted back from the latest landed date")
+
     command = add_command("superseded", _superseded, "list the old copies of upserted and stream-fed tables")
     command.add_argument("folder", help="a warehouse, or any folder in it")
 

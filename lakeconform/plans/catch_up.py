@@ -9,7 +9,7 @@ from lakeconform.declarations import SNAPSHOT_DATE
 from lakeconform.operators.fingerprints import drop_fingerprints
 from lakeconform.plans.inspection import rows_per_date
 from lakeconform.plans.loads import Load
-from lakeconform.sources.dated import drop_dates
+from lakeconform.sources.dated import drop_dates, of_drops
 from lakeconform.sources.drops import delivered_dates
 
 
@@ -18,18 +18,18 @@ def catch_up(load: Load, source: str, older_bronze: DataFrame | None = None) ->
 
     ``older_bronze`` holds drops landed outside this warehouse; they are conformed where they lie. Returns each
     date's ``origin`` (``bronze`` or ``source``) and its rows per layer. A history that was rebuilt does not know its
-    size after each date, which is then null.
+    size after each date, which is then null. Expired dates are left out.
     """
-    older = [] if older_bronze is None else drop_dates(older_bronze)
-    landed = {*older, *load.bronze.dates()}
-    missing = [day for day in delivered_dates(load.spark, source) if day not in landed]
+    older = [] if older_bronze is None else load.retained(drop_dates(older_bronze))
+    landed = {*older, *load.retained(load.bronze.dates())}
+    missing = [day for day in load.retained(delivered_dates(load.spark, source)) if day not in landed]
     load.land(source, missing)
 
     dates = sorted([*landed, *missing])
     versions = load.bronze.versions([day for day in dates if day not in older])
     bronze = load.bronze.read(list(versions))
     if older_bronze is not None:
-        bronze = bronze.unionByName(older_bronze, allowMissingColumns=True)
+        bronze = bronze.unionByName(of_drops(older_bronze, older), allowMissingColumns=True)
         versions |= drop_fingerprints(older_bronze, older_bronze.columns, older)
     stale = load.stale_dates(versions)
     load.conform(stale, bronze)

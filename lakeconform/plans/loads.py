@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from itertools import dropwhile
 from typing import NamedTuple
@@ -32,6 +32,7 @@ from lakeconform.plans.merging import merge_drops
 from lakeconform.runtime import concurrently, local_frame, require_utc
 from lakeconform.sources.dated import DatedTable, drop_dates, of_drops
 from lakeconform.sources.drops import BROKEN_LINE, IngestionTime, as_bronze, check_ingestion_time, read_drops
+from lakeconform.sources.files import Folder
 from lakeconform.sources.published import Notes, PublishedTable
 
 STAGES = ("all", "bronze", "silver")
@@ -65,6 +66,8 @@ class Load(ABC):
         self.erased = table.account and PublishedTable(
             spark, f"{self.warehouse}/erased/{table.account}", table.typed_schema(table.account)
         )
+        # An empty file for each expiry, named by the first date that it spared.
+        self._expiries = Folder(spark, layer_path(warehouse, "expired", table))
 
     def run(
         self,
@@ -93,6 +96,7 @@ class Load(ABC):
     def land(self, source: str, dates: Sequence[date], ingested_at: IngestionTime = None) -> None:
         """Store the drops of ``dates`` in Bronze as text, with their provenance."""
         if dates:
+            self._require_retained(dates)
             records = self.admitted(read_drops(self.spark, source, dates, self.table))
             self.bronze.replace(as_bronze(records, self.table, ingested_at), dates)
 
@@ -100,6 +104,7 @@ class Load(ABC):
         """Write Silver and quarantine for ``dates``, from this warehouse's Bronze or from one kept elsewhere."""
         if not (dates := sorted(set(dates))):
             return
+        self._require_retained(dates)
         landed = self.bronze.read(dates) if bronze is None else of_drops(bronze, dates)
         concurrently(
             self.spark,
@@ -130,6 +135,19 @@ class Load(ABC):
         """The dates that were not conformed from these versions of their Bronze under the present declaration."""
         return [day for day in sorted(versions) if not self.quarantine.is_marked(day, self._under_rules(versions[day]))]
 
+    def retained_from(self) -> date | None:
+        """The date before which Bronze and quarantine have expired, if any have."""
+        return max(map(date.fromisoformat, self._expiries.names()), default=None)
+
+    def retained(self, dates: Iterable[date]) -> list[date]:
+        """Those of ``dates`` that have not expired."""
+        first = self.retained_from()
+        return [day for day in dates if first is None or day >= first]
+
+    def expire_before(self, day: date) -> None:
+        """Refuse from now on to land or conform any earlier date."""
+        self._expiries.mark(str(day))
+
     def admitted(self, rows: DataFrame) -> DataFrame:
         """Raw or typed ``rows`` without those of erased accounts."""
         erased = self.erased.read_if_present() if self.erased else None
@@ -141,6 +159,10 @@ class Load(ABC):
         """The account of a raw or typed row, or null if that does not read."""
         return F.expr(read_field(self.table.field(self.table.account), rows.schema[self.table.account].dataType))
 
+    def _require_retained(self, dates: Sequence[date]) -> None:
+        if expired := sorted({*dates} - {*self.retained(dates)}):
+            raise ValueError(f"{self.table.name} has expired for {', '.join(map(str, expired))}")
+
     def _under_rules(self, version: str) -> str:
         return hashlib.sha256(f"{version} {self.table!r}".encode()).hexdigest()[:32]
 
@@ -228,7 +250,12 @@ class DimensionLoad(Load):
         self.silver.commit(attempt, history_notes(held, predates_bronze))
 
     def rebuild(self, bronze: DataFrame | None = None) -> None:
-        """Publish the history that all of Bronze implies, whatever was published and in whatever order it came."""
+        """Publish the history that all of Bronze implies, whatever was published and in whatever order it came.
+
+        Once dates have expired, that would forget their versions, so a complete ``bronze`` has to be passed.
+        """
+        if bronze is None and (first := self.retained_from()):
+            raise ValueError(f"{self.bronze.path} has expired before {first}; rebuild from a complete copy")
         landed = self.bronze.read() if bronze is None else bronze
         attempt, fingerprints = concurrently(
             self.spark,

@@ -24,7 +24,8 @@ def verify_dates(load: Load, dates: Sequence[date] | None = None) -> DataFrame:
     """Per dated ``layer`` and date with rows: ``stored_rows``, ``implied_rows`` and whether it ``is_stale``.
 
     The two sides are compared by sums of row hashes, which ignore row order and file layout and need no join. A
-    dimension's history has no dates; compare it with a rebuild by ``reports.users.history_differences``.
+    dimension's history has no dates; compare it with a rebuild by ``reports.users.history_differences``. Expired dates
+    are left out, since Silver is meant to outlive their Bronze.
     """
     landed = load.bronze.read(dates)
     layers = {"quarantine": (load.quarantine.read(), rejected_rows(landed, load.table))}
@@ -35,6 +36,8 @@ def verify_dates(load: Load, dates: Sequence[date] | None = None) -> DataFrame:
         for layer, (stored, implied) in layers.items()
         for side, rows in (("stored", stored), ("implied", implied))
     )
+    if first := load.retained_from():
+        hashes = hashes.where(F.col(SNAPSHOT_DATE) >= first)
     return hashes.groupBy("layer", SNAPSHOT_DATE).agg(
         F.count("stored").alias("stored_rows"),
         F.count("implied").alias("implied_rows"),

@@ -53,6 +53,10 @@ class DatedTable:
         partitions = (name.partition("=") for name in self._folder.names())
         return [date.fromisoformat(day) for column, _, day in partitions if column == self._by]
 
+    def partition(self, day: date | str) -> str:
+        """The folder of a date."""
+        return f"{self.path}/{self._by}={day}"
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """The whole table, which is empty until it is first written, or the given stored dates.
 
@@ -65,7 +69,7 @@ class DatedTable:
         elif self.is_streamed():
             return self.read().where(F.col(self._by).isin(*dates))
         else:
-            paths = [self._partition(day) for day in sorted(set(dates))]
+            paths = [self.partition(day) for day in sorted(set(dates))]
         if not paths:
             return local_frame(self._spark, [], self.schema)
         reader = self._spark.read.schema(self.schema).option("basePath", self.path)
@@ -95,7 +99,7 @@ class DatedTable:
 
     def write_empty(self, day: date | str) -> None:
         """Store that a date's new result has no rows."""
-        local_frame(self._spark, [], self.schema).drop(self._by).write.parquet(self._partition(day), "overwrite")
+        local_frame(self._spark, [], self.schema).drop(self._by).write.parquet(self.partition(day), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their dates. After a failure, some of them may be there."""
@@ -149,6 +153,3 @@ class DatedTable:
 
     def _files(self, day: date | str) -> list[str]:
         return self._folder.names(f"{self._by}={day}")
-
-    def _partition(self, day: date | str) -> str:
-        return f"{self.path}/{self._by}={day}"
