@@ -1,13 +1,13 @@
 """Finding benchmark items in a corpus, with DataFrame functions only.
 
-1. Each item is given a window width that fits its length. Its windows of that width at every word, and the corpus's
-   windows at every few words, get a 64-bit SimHash of their words. The stride is short enough that wherever an item is
-   quoted, a corpus window lies wholly inside the quotation.
+1. The corpus's windows at every word get a 64-bit SimHash of their words. A window is no wider than a shingle, so no
+   edit can touch it without costing that shingle. An item is indexed by the windows of its heaviest shingles: so many
+   that a stretch with fewer than two of them cannot be similar enough.
 2. A fingerprint is cut into four blocks. If two fingerprints differ in at most ``radius`` bits, some block differs in
    at most a quarter as many. The items' blocks are indexed with all such variants, so an equi-join finds every pair
    within the radius (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
-3. Each hit places the whole item in the document. That stretch is verified exactly: it must hold enough of the item's
-   word shingles, weighted so that phrases which many items share count little.
+3. Every stretch around a hit is verified exactly: it must hold enough of the item's word shingles, weighted so that
+   phrases which many items share count little.
 
 Words are runs of letters and digits, compared without case, so punctuation and layout cannot hide a quotation.
 """
@@ -16,21 +16,23 @@ from __future__ import annotations
 
 from itertools import batched, combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeconform.llm.workspace import Workspace, broadcast_if_small, settings, workspace
 from lakeconform.runtime import union_all
 
-# Odd, so that no bit of a fingerprint is a tie. A longer item is looked for by all its windows of the last width.
+# Odd, so that no bit of a fingerprint is a tie. A shingle is looked for by the widest window that it begins with.
 WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 SEGMENT_WORDS = 4_096
-# About 230 MB. An item takes some 1,000 rows at radius 7 and 60 at radius 3. A larger index is taken in parts.
+# About 230 MB. An item of 40 words takes some 600 rows at radius 7 and 36 at radius 3. More are taken in parts.
 MAX_BROADCAST_INDEX_ROWS = 2_000_000
 # The JVM does not compile longer methods, so Spark is told not to fuse a stage into one.
 _COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# More than rounding can add to a similarity.
+_ROUNDING = 1e-8
 
 
 def find_contamination(
@@ -39,7 +41,8 @@ def find_contamination(
     """One row per document and item that it quotes: ``doc_id``, ``item_id``, ``similarity`` and ``word_offset``.
 
     ``similarity`` is the weighted share of the item's shingles in the best stretch, the first of them at
-    ``word_offset``; the earlier stretch wins a tie. An item with fewer than ``shingle_words`` words must occur whole.
+    ``word_offset``; the earlier stretch wins a tie. A stretch is half as long again as the item, which leaves room for
+    words that were put into a quotation. An item with fewer than ``shingle_words`` words must occur whole.
     Texts that are null or have no word, and rows with a null id, match nothing. Repeated rows count once, and an empty
     table gives no rows.
     """
@@ -47,12 +50,12 @@ def find_contamination(
     with workspace(docs.sparkSession, "contamination") as work, settings(docs.sparkSession, _COMPILABLE):
         items = benchmark.where("item_id IS NOT NULL").select("item_id", _words().alias("words")).distinct()
         items = work.store(items.withColumn("item", F.xxhash64("words"))).where(F.size("words") > 0)
-        texts = items.select("item", "words").distinct().withColumn("width", _width_for(F.size("words")))
-        widths = sorted(row.width for row in texts.select("width").distinct().collect()) or [WIDTHS[-1]]
+        shares = work.store(_shares(items.select("item", "words").distinct(), shingle_words))
+        widths = sorted(row.width for row in shares.select("width").distinct().collect()) or [WIDTHS[0]]
 
-        index = work.store(hamming_index(fingerprints(_item_windows(texts), max(widths)), radius))
+        index = work.store(hamming_index(fingerprints(_item_windows(shares, min_similarity), max(widths)), radius))
         probes = fingerprints(_corpus_windows(corpus, widths), max(widths))
-        scored = _similarities(work, corpus, texts, _places(work, probes, index, radius), shingle_words)
+        scored = _similarities(corpus, shares, _places(work, probes, index, radius), shingle_words)
 
         best = F.max(F.struct("similarity", (-F.col("word_offset")).alias("earliness"))).alias("best")
         quoted = scored.where(F.col("similarity") >= min_similarity).join(items.select("item", "item_id"), "item")
@@ -67,7 +70,7 @@ def within_radius(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame
 
 
 def _places(work: Workspace, probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Where the hits put the ``start`` of each item in each document.
+    """The ``start`` of each passage, three stretches long, whose middle third has a hit of an item with enough hits.
 
     The corpus's windows are never shuffled, so a passage that fills it makes no crowded key. The index comes to them,
     one bounded part after the other. For several parts their fingerprints are computed once and stored.
@@ -75,13 +78,20 @@ def _places(work: Workspace, probes: DataFrame, index: DataFrame, radius: int) -
 
     def found_by(windows: DataFrame, part: DataFrame) -> DataFrame:
         hits = within_radius(windows, F.broadcast(part), radius)
-        return work.store(hits.selectExpr("doc_id", "item", "start - item_start AS start", "length").distinct())
+        stretch = _stretch_words(F.col("length"))
+        start = F.greatest(F.col("start") - F.col("start") % stretch - stretch, F.lit(0))
+        return work.store(hits.select("doc_id", "item", "length", "needed", "shingle", start.alias("start")).distinct())
 
     parts = -(-index.count() // MAX_BROADCAST_INDEX_ROWS)
     if parts <= 1:
-        return found_by(probes, index)
-    stored, lot = work.store(probes), F.pmod(F.xxhash64(*index.columns), F.lit(parts))
-    return work.store(union_all(found_by(stored, index.where(lot == part)) for part in range(parts)).distinct())
+        found = found_by(probes, index)
+    else:
+        stored, lot = work.store(probes), F.pmod(F.xxhash64(*index.columns), F.lit(parts))
+        found = union_all(found_by(stored, index.where(lot == part)) for part in range(parts))
+    pairs = found.groupBy("doc_id", "item", "length", "needed").agg(
+        F.size(F.collect_set("shingle")).alias("hits"), F.collect_set("start").alias("starts")
+    )
+    return work.store(pairs.where("hits >= needed").selectExpr("doc_id", "item", "length", "explode(starts) AS start"))
 
 
 def _words() -> Column:
@@ -90,24 +100,44 @@ def _words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _stride(width: int) -> int:
-    return -(-width // 3)
+def _stretch_words(length: Column) -> Column:
+    return length + 2 * (length / 4).cast("int")
 
 
 def _width_for(length: Column) -> Column:
-    """The largest width at whose stride a window must fall inside any run of ``length`` words."""
-    return F.greatest(*(F.when(length >= width + _stride(width) - 1, width) for width in WIDTHS))
+    """The largest width that fits into ``length`` words."""
+    return F.greatest(*(F.when(length >= width, width) for width in WIDTHS))
 
 
 def _positions(count: Column, stride: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
-def _item_windows(texts: DataFrame) -> DataFrame:
+def _shares(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's distinct shingles, with their ``share`` of its weight and the ``window`` that they begin with."""
     length = F.size("words")
-    starts = texts.withColumn("item_start", F.explode(_positions(length - F.col("width") + 1)))
-    window = F.slice("words", F.col("item_start") + 1, F.col("width")).alias("window")
-    return starts.select("item", length.alias("length"), "item_start", "width", window)
+    width = F.least(length, F.lit(shingle_words))
+    runs = F.transform(_positions(length - width + 1), lambda at: F.slice("words", at + 1, width))
+    own = texts.select("item", length.alias("length"), F.explode(runs).alias("run")).distinct()
+    own = own.withColumns({"shingle": F.xxhash64("run"), "width": _width_for(F.size("run"))})
+    weighted = own.join(own.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
+    share = (F.col("weight") / F.sum("weight").over(Window.partitionBy("item"))).alias("share")
+    window = F.slice("run", 1, F.col("width")).alias("window")
+    return weighted.select("item", "length", "shingle", share, "width", window)
+
+
+def _item_windows(shares: DataFrame, min_similarity: float) -> DataFrame:
+    """The windows of some shingles of each item, of which any stretch that is similar enough holds ``needed``.
+
+    Even without the heaviest, they weigh more than a stretch may lack. So one chance hit has no document read again,
+    unless that shingle alone is enough.
+    """
+    # A repeated word dominates a fingerprint, which then lies near many others.
+    order = Window.partitionBy("item").orderBy(F.desc("share"), F.size(F.array_distinct("window")).desc(), "shingle")
+    heaviest, before = F.max("share").over(order), F.sum("share").over(order) - F.col("share")
+    needed = F.when(heaviest >= min_similarity - _ROUNDING, 1).otherwise(2)
+    ranked = shares.withColumns({"needed": needed, "indexed": before - heaviest <= 1 - min_similarity + _ROUNDING})
+    return ranked.where("indexed").drop("indexed", "share")
 
 
 def _corpus_windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
@@ -118,7 +148,7 @@ def _corpus_windows(corpus: DataFrame, widths: list[int]) -> DataFrame:
         return F.struct(first.alias("first"), F.slice("words", first + 1, segment + max(widths)).alias("piece"))
 
     def windows(width: int) -> Column:
-        starts = _positions(F.least(F.size("piece") - width + 1, F.lit(segment)), _stride(width))
+        starts = _positions(F.least(F.size("piece") - width + 1, F.lit(segment)))
         return F.transform(
             starts,
             lambda at: F.struct(
@@ -189,36 +219,32 @@ def _shingles(words: str, width: Column) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, width)))
 
 
-def _similarities(
-    work: Workspace, corpus: DataFrame, texts: DataFrame, places: DataFrame, shingle_words: int
-) -> DataFrame:
-    """For each place of an item in a document, the weighted share of its shingles that stand there."""
-    length = F.col("length")
-    width = F.least(length, F.lit(shingle_words))
-    shingle = F.explode(F.array_distinct(_shingles("words", width))).alias("shingle")
-    own = texts.withColumn("length", F.size("words")).select("item", shingle)
-    weighted = own.join(own.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle")
-    totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
-    shares = work.store(weighted.join(totals, "item").selectExpr("item", "shingle", "weight / total AS share"))
-
+def _similarities(corpus: DataFrame, shares: DataFrame, places: DataFrame, shingle_words: int) -> DataFrame:
+    """The weighted share of an item's shingles in each stretch of its places that begins with one of them."""
+    width = F.least("length", F.lit(shingle_words))
     suspects = corpus.join(broadcast_if_small(places.select("doc_id")), "doc_id", "left_semi").distinct()
     by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "length")).alias("places"))
     read = suspects.join(by_document, "doc_id").select("doc_id", "places", F.explode(F.array(_words())).alias("words"))
 
-    def stretch(place: Column) -> Column:
-        # Leaves room for words that were put into the quotation.
-        margin = (place["length"] / 4).cast("int")
-        start = F.greatest(place["start"] - margin, F.lit(0))
-        words = F.slice("words", start + 1, place["length"] + 2 * margin)
-        return place.withField("start", start).withField("stretch", words)
-
-    stretches = read.select("doc_id", F.inline(F.transform("places", stretch))).withColumn("wording", F.hash("stretch"))
-    place = ["doc_id", "item", "start", "wording"]
-    return (
-        stretches.select(*place, F.posexplode(_shingles("stretch", width)).alias("at", "shingle"))
-        .join(broadcast_if_small(shares), ["item", "shingle"])
-        .groupBy(*place, "shingle", "share")
-        .agg(F.min(F.col("start") + F.col("at")).alias("word_offset"))
-        .groupBy(*place)
-        .agg(F.round(F.sum("share"), 9).alias("similarity"), F.min("word_offset").alias("word_offset"))
+    def passage(place: Column) -> Column:
+        return place.withField("passage", F.slice("words", place["start"] + 1, 3 * _stretch_words(place["length"])))
+
+    passages = read.select("doc_id", F.inline(F.transform("places", passage)))
+    place = ["doc_id", "item", "length", "start", "wording"]
+    matches = (
+        passages.withColumn("wording", F.xxhash64("passage"))
+        .select(*place, F.posexplode(_shingles("passage", width)).alias("at", "shingle"))
+        .join(broadcast_if_small(shares.select("item", "shingle", "share")), ["item", "shingle"])
+        .repartition(*place)
+        .distinct()
     )
+
+    # A match counts for the stretches in which it is the first of its shingle: those that begin from `since` to `at`.
+    at, share = F.col("at"), F.col("share")
+    previous = F.lag(at).over(Window.partitionBy(*place, "shingle").orderBy(at))
+    matches = matches.withColumn("since", F.greatest(previous + 1, at + width - _stretch_words(F.col("length"))))
+    steps, leaves = matches.withColumn("leaves", F.explode(F.lit([False, True]))), F.col("leaves")
+    sweep = Window.partitionBy(*place).orderBy(F.when(leaves, at).otherwise(F.col("since")), leaves)
+    held = F.sum(F.when(leaves, -share).otherwise(share)).over(sweep) + share
+    stretches = steps.withColumn("similarity", F.round(held, 9)).where(leaves)
+    return stretches.select("doc_id", "item", "similarity", (F.col("start") + at).alias("word_offset"))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from lakeconform.llm import decontamination, jobs
 from lakeconform.llm.decontamination import find_contamination, fingerprints, hamming_index, within_radius
 from lakeconform.runtime import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import calls_to, rows
 
 
@@ -72,6 +73,56 @@ def test_disguised_quotations_count_but_fragments_and_shared_phrases_do_not(spar
     assert found == [(1, 0, 1), (2, 0, 1), (3, 0, pytest.approx(49 / 54)), (4, 0, pytest.approx(50 / 54)), (8, 12, 1)]
 
 
+def best_stretches(docs, items):
+    """What trying every stretch of every document gives."""
+
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.upper())
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    wanted = [(item_id, set(shingles(text)), len(shingles(text)) + 4) for item_id, text in items]
+    holders = Counter(shingle for _, own, _ in wanted for shingle in own)
+    for doc_id, text in docs:
+        standing = shingles(text)
+        known = holders.keys() & standing
+        for item_id, own, length in wanted:
+            if own & known:
+                total, reach = sum(1 / holders[one] for one in own), length + 2 * (length // 4) - 4
+                held = {at: own & set(standing[at : at + reach]) for at, one in enumerate(standing) if one in own}
+                similarity, earliness = max(
+                    (round(sum(1 / holders[one] for one in some) / total, 9), -at) for at, some in held.items()
+                )
+                if similarity >= 0.8:
+                    yield doc_id, item_id, similarity, -earliness
+
+
+def test_edited_quotations_of_every_length_and_offset_agree_with_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 50)
+    items = [(length, prose(length, length, "xc")) for length in (*range(5, 65), 83, 200)]
+    items += [(at, f"{prose(2, 30, 'xb')} {prose(at, 1 + at % 12, 'xc')}") for at in range(300, 324)]
+    rng, texts = random.Random(0), []
+    for _, text in items:
+        words = text.split()
+        for lead in range(21):
+            at = rng.randrange(len(words))
+            # These corrupted quotations are made up for the test.
+            quotations = [
+                edited(text, 1 + lead % 3, rng.random()).split(),
+                words[:at] + words[at + 1 :],
+                words[:at] + ["more"] * rng.randint(1, len(words) // 2) + words[at:],
+                words[:at] + words[max(at - 6, 0) :],
+                words[at:] + words[:at],
+                words[at // 2 :],
+            ]
+            texts += [f"{prose(lead, 30 + lead)} {' '.join(some)} {prose(at, at)}" for some in quotations]
+    docs = list(enumerate(texts))
+    expected = list(best_stretches(docs, items))
+    assert len(docs) / 2 < len({doc_id for doc_id, *_ in expected}) < len(docs)
+    found = rows(find_contamination(documents(spark, docs), benchmark(spark, items)))
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_an_index_too_large_for_one_broadcast_finds_every_item_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_INDEX_ROWS", 4_000)
     items = [(at, prose(at, 20, "xc")) for at in range(25)]
