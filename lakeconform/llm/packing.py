@@ -1,20 +1,17 @@
 """Packing documents into training sequences so that lexically related ones share a window.
 
-The corpus is dealt evenly into shards, and each shard gets a BM25 inverted index. A window opens with a seed document,
-whose most telling terms are the query. The unused documents that it retrieves fill the window, best first. The last is
-cut at the window's end and its remainder seeds the next, so only a shard's last sequence needs any padding. If a seed
-retrieves too little, the first unused document goes on as a new seed.
+A window opens with a seed document, whose most telling terms are a BM25 query. The unused documents that it retrieves
+from the whole corpus fill the window, best first. The last is cut at the window's end and its remainder seeds the next.
+If a seed retrieves too little, the first unused document goes on as a new seed.
 
-Document frequencies and the mean length are those of the whole corpus. Frequencies are counted by hashed term, as in
-Spark's ``HashingTF``, which keeps their table at a fixed size.
+A corpus that fits one shard is packed by one task. A larger one is indexed in shards, all of which answer every seed,
+and ``lanes`` fills many windows side by side. Only the last sequence of each shard of the result needs any padding.
 """
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,80 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeconform.llm.arrays import binary_column, offsets_of, ranges
-from lakeconform.llm.batches import Columns, groups, map_batches, texts_of
-from lakeconform.llm.tallies import tally
+from lakeconform.llm.arrays import binary_column, list_column, offsets_of, pack, ranges, unpack
+from lakeconform.llm.batches import Columns, chunks, groups, map_batches, texts_of
+from lakeconform.llm.lanes import fill_lanes
+from lakeconform.llm.retrieval import INDEX_SCHEMA, CorpusStatistics, Index, ShardedIndex, index_columns
 from lakeconform.llm.tokens import Encoder
-from lakeconform.llm.words import Words, frequencies, hashes_of
-from lakeconform.llm.workspace import broadcast_if_small
-from lakeconform.runtime import materialize
-
-# The usual constants of BM25: how fast a term's weight saturates, and how much a text's length matters.
-SATURATION, LENGTH_EFFECT = 1.2, 0.75
-QUERY_TERMS = 48
-_TERM_CELLS = 1 << 20
-# Two more cells of the tally count the texts and their words.
-_TEXTS, _WORDS = _TERM_CELLS, _TERM_CELLS + 1
-_EDGE_PUNCTUATION = ".,;:!?\"'()[]"
-_FIRST_FETCH = 16
-_SHARDS_PER_TASK = 6
-_SEQUENCE_BITS = 32
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    rarity: np.ndarray
-    mean_length: float
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        def cells_of(some: pa.Array) -> np.ndarray:
-            words = Words.of(some)
-            codes, cells = _terms(words)
-            _, term, _ = frequencies(codes, words.lengths)
-            return np.concatenate([cells[term], np.repeat([_TEXTS, _WORDS], [len(some), len(codes)])])
-
-        counts = tally(texts, cells_of, _TERM_CELLS + 256)
-        total, holders = counts[_TEXTS], np.minimum(counts[:_TERM_CELLS], counts[_TEXTS])
-        rarity = np.log1p((total - holders + 0.5) / (holders + 0.5))
-        return cls(rarity.astype(np.float16), max(counts[_WORDS] / max(total, 1), 1))
-
-
-class Index:
-    """The BM25 postings of one shard. Terms that only one of its texts holds can retrieve nothing and are left out."""
-
-    def __init__(self, words: Words, statistics: CorpusStatistics) -> None:
-        codes, cells = _terms(words)
-        self._texts = len(words.lengths)
-        text, term, occurrences = frequencies(codes, words.lengths)
-        shared = np.bincount(term)[term] > 1
-        text, term, occurrences = text[shared].astype(np.int32), term[shared].astype(np.int32), occurrences[shared]
-        damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * words.lengths / statistics.mean_length)
-        rarity = statistics.rarity[cells].astype(np.float32)
-        weight = (rarity[term] * (SATURATION + 1) * occurrences / (occurrences + damping[text])).astype(np.float32)
-
-        self._terms_at, self._terms, self._weights = offsets_of(np.bincount(text, minlength=self._texts)), term, weight
-        by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
-        self._holders = np.bincount(term)
-        self._postings_at, self._posted, self._impacts = offsets_of(self._holders), text[by_term], weight[by_term]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every text's BM25 score for the ``QUERY_TERMS`` heaviest terms of the text ``seed``."""
-        own = slice(self._terms_at[seed], self._terms_at[seed + 1])
-        query = self._terms[own][np.argsort(-self._weights[own], stable=True)[:QUERY_TERMS]]
-        postings = ranges(self._postings_at[query], self._holders[query])
-        return np.bincount(self._posted[postings], self._impacts[postings], self._texts)
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The ``unused`` texts that the seed retrieves, with their scores, best first. Each is marked when taken."""
-        scores, fetch = self.scores(seed), _FIRST_FETCH
-        while len(left := np.flatnonzero(unused & (scores > 0))):
-            if len(left) > fetch:
-                left = left[scores[left] >= np.partition(scores[left], -fetch)[-fetch]]
-            for text in left[np.argsort(-scores[left], stable=True)[:fetch]].tolist():
-                unused[text] = False
-                yield text, float(scores[text])
-            fetch *= 4
+from lakeconform.llm.words import Words, hashes_of
+from lakeconform.llm.workspace import workspace
+
+# A row counts for more than its text, so that a shard of very short ones stays quick to search.
+_MIN_LOAD = 256
+_PIECES = (
+    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
+    "token_ids binary, relevance double"
+)
+_SHARDS = f"doc_ids array<bigint>, wordings binary, loads binary, sizes binary, ids binary, {INDEX_SCHEMA}"
 
 
 def pack_documents(
@@ -106,7 +44,8 @@ def pack_documents(
 
     One row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of its document, its
     ``sequence_id`` and ``offset`` there, its ``token_ids`` as little-endian 32-bit integers, and its BM25 ``relevance``
-    to the seed, which is null for the seed. Sequence ids are unique but have gaps.
+    to the seed, which is null for the seed and where that lies in another sequence. Sequence ids are unique but have
+    gaps. ``shard_bytes`` bounds the text that a task holds at once, not what a seed can retrieve.
 
     A null or empty text is its end id alone. Rows with null or repeated ids are packed like any other, a repeated row
     as often as it occurs. Ties go to the smaller ``doc_id``, so the result does not depend on how ``docs`` is
@@ -117,24 +56,19 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = texts_of(docs)
     statistics = CorpusStatistics.of(texts)
-    dealt, shards = _dealt_to_shards(texts, shard_bytes)
-    # Hashing so few keys would load tasks unevenly. The shards of a task share the words that it has encoded.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, cores * math.ceil(shards / cores / _SHARDS_PER_TASK))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
-        for shard in groups(batches, ["shard"]):
-            encoder = encoder or Encoder(definition)
-            yield _pack_shard(shard, encoder, statistics, end_id, window)
-
-    return map_batches(
-        dealt.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", "doc_id", "text"),
-        pack,
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-        "token_ids binary, relevance double",
-    )
+    load = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)))).first()[0] or 0
+    if load >= shard_bytes:
+        return _pack_across_shards(texts, definition, statistics, end_id, window, shard_bytes)
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, words, ids, sizes in _encoded(groups(batches, ["shard"]), definition, end_id):
+            *numbers, relevance = zip(*_fill_windows(Index(words, statistics), sizes.tolist(), window), strict=True)
+            text, start, length = map(np.array, numbers)
+            sequence, offset = np.divmod(offsets_of(length)[:-1], window)
+            yield _pieces(shard["doc_id"], ids, sizes, (text, start, length, sequence, offset, relevance))
+
+    together = texts.repartition(1).sortWithinPartitions("doc_id", "text")
+    return map_batches(together.withColumn("shard", F.lit(0)), pack_all, _PIECES)
 
 
 def training_sequences(pieces: DataFrame, window: int = 4_096, padding_id: int = 0) -> DataFrame:
@@ -148,57 +82,64 @@ def training_sequences(pieces: DataFrame, window: int = 4_096, padding_id: int =
     )
 
 
-def _dealt_to_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Each row with its ``shard``, and the number of shards.
-
-    A row's hash draws its lot. The repeats of a row would all draw the same, so a crowd of them is numbered first.
-    """
-    drawn = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-    # A row counts for more than its text, so that a shard of very short ones stays quick to search.
-    weight = F.greatest(F.octet_length("text"), F.lit(256))
-    loads = drawn.groupBy("lot").agg(F.sum(weight).alias("load"), F.count("*").alias("repeats"))
-    is_crowd = (F.col("repeats") > 1) & (F.col("load") > shard_bytes // 2)
-    total, crowds = loads.agg(F.sum("load"), F.count_if(is_crowd)).first()
-    shards = (total or 0) // shard_bytes + 1
-    if crowds:
-        crowded = broadcast_if_small(materialize(loads.where(is_crowd).select("lot"), "repeats"))
-        spread = _with_own_lots(drawn.join(crowded, "lot", "left_semi"))
-        drawn = drawn.join(crowded, "lot", "left_anti").unionByName(spread)
-    return drawn.select("doc_id", "text", F.pmod("lot", F.lit(shards)).alias("shard")), shards
-
-
-def _with_own_lots(repeats: DataFrame) -> DataFrame:
-    """Count equal rows and unfold them again with a ``lot`` each, in two steps so that no task makes them all."""
-    count = F.col("count")
-    step = F.ceil(F.sqrt(count))
-    runs = repeats.groupBy("doc_id", "text", "lot").count()
-    runs = runs.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, step)))
-    runs = runs.repartition(repeats.sparkSession.sparkContext.defaultParallelism, "lot", "first")
-    numbered = runs.withColumn("number", F.explode(F.sequence("first", F.least(F.col("first") + step, count) - 1)))
-    return numbered.select("doc_id", "text", F.xxhash64("lot", "number").alias("lot"))
-
-
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's term, which is the word without case and edge punctuation, and each term's cell in the tally."""
-    terms = pc.dictionary_encode(pc.ascii_trim(pc.ascii_lower(words.vocabulary), _EDGE_PUNCTUATION))
-    cells = (hashes_of(terms.dictionary) & np.uint64(_TERM_CELLS - 1)).view(np.int64)
-    return terms.indices.to_numpy()[words.codes], cells
-
-
-def _pack_shard(
-    shard: pa.RecordBatch, encoder: Encoder, statistics: CorpusStatistics, end_id: int, window: int
-) -> Columns:
-    words = Words.of(shard["text"], lower=False)
-    ids, offsets = encoder.encode(shard["text"], words)
-    ids, offsets = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
-    sizes = np.diff(offsets)
-    *numbers, relevance = zip(*_fill_windows(Index(words, statistics), sizes.tolist(), window), strict=True)
-    text, start, length = map(np.array, numbers)
-    placed, first = offsets_of(length), offsets[text] + start
-    in_order = np.concatenate([ids[begin:end] for begin, end in zip(first, first + length, strict=True)])
-    sequence = shard["shard"][0].as_py() << _SEQUENCE_BITS | placed[:-1] // window
-    token_ids = binary_column(in_order, 4 * placed)
-    return shard["doc_id"].take(text), start, length, sizes[text], sequence, placed[:-1] % window, token_ids, relevance
+def _pack_across_shards(
+    texts: DataFrame, definition: str, statistics: CorpusStatistics, end_id: int, window: int, shard_bytes: int
+) -> DataFrame:
+    """Encode and index the texts where they lie, plan their pieces from a few numbers each, and cut them there too."""
+    spark = texts.sparkSession
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, words, ids, sizes in _encoded(chunks(batches, shard_bytes), definition, end_id):
+            loads = np.maximum(pc.binary_length(shard["text"]).to_numpy(), _MIN_LOAD)
+            own = [hashes_of(shard["text"]).tobytes()], [pack(loads)], [pack(sizes)], [pack(ids)]
+            yield list_column(shard["doc_id"], [0, len(shard)]), *own, *index_columns(words, statistics)
+
+    with workspace(spark, "packing") as work:
+        stored = work.store(map_batches(texts, index, _SHARDS).withColumn("shard", F.monotonically_increasing_id()))
+        numbers, sizes, loads = _numbered(stored)
+        search = ShardedIndex(stored, numbers, statistics).search
+        layout = fill_lanes(search, sizes, loads, window, int(loads.sum()) // shard_bytes + 1)
+        shared = spark.sparkContext.broadcast((numbers, layout))
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            numbers, layout = shared.value
+            for shard in groups(batches, ["shard"]):
+                ids, sizes = unpack(shard["ids"][0].as_py()).astype("<u4"), unpack(shard["sizes"][0].as_py())
+                places = layout.pieces(numbers[shard["shard"][0].as_py()], sizes)
+                yield _pieces(shard["doc_ids"].flatten(), ids, sizes, places)
+
+        return work.keep(map_batches(stored.select("shard", "doc_ids", "sizes", "ids"), cut, _PIECES))
+
+
+def _numbered(stored: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """Number all texts by ``doc_id``, then wording. Returns each shard's numbers, and the sizes and loads by number."""
+    shards = stored.select("shard", "doc_ids", "wordings", "loads", "sizes").toArrow()
+    wordings = np.frombuffer(b"".join(shards["wordings"].to_pylist()), np.uint64)
+    keys = pa.table({"doc_id": pc.list_flatten(shards["doc_ids"]), "wording": wordings})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    ends = np.cumsum(pc.list_value_length(shards["doc_ids"]).to_numpy())
+    numbers = np.split(np.argsort(order).astype(np.min_scalar_type(len(order))), ends[:-1])
+    sizes, loads = (np.concatenate([*map(unpack, shards[name].to_pylist())])[order] for name in ("sizes", "loads"))
+    return dict(zip(shards["shard"].to_pylist(), numbers, strict=True)), sizes, loads
+
+
+def _encoded(
+    shards: Iterable[pa.RecordBatch], definition: str, end_id: int
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
+    """Each shard with its words, the ids of all its texts, and how many of those each text has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = None
+    for shard in shards:
+        encoder = encoder or Encoder(definition)
+        words = Words.of(shard["text"], lower=False)
+        ids, offsets = encoder.encode(shard["text"], words)
+        yield shard, words, np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, places: Columns) -> Columns:
+    text, start, length, sequence, offset, relevance = places
+    token_ids = binary_column(ids[ranges(offsets_of(sizes)[text] + start, length)], 4 * offsets_of(length))
+    return doc_ids.take(text), start, length, sizes[text], sequence, offset, token_ids, relevance
 
 
 def _fill_windows(index: Index, sizes: list[int], window: int) -> Iterator[tuple[int, int, int, float | None]]:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeconform.llm import jobs, packing
+from lakeconform.llm import jobs, lanes, packing
 from lakeconform.llm.batches import texts_of
 from lakeconform.llm.tokens import Encoder
 from lakeconform.llm.words import Words
@@ -82,6 +82,51 @@ def test_related_documents_share_their_windows(spark):
     assert retrieved > 0.95 * len(docs)
 
 
+def bm25_scores(texts):
+    """Every text's score for all terms of every text."""
+    bags = [Counter(word.strip(".,") for word in text.split()) for text in texts]
+    counts = np.array([[bag[term] for bag in bags] for term in set().union(*bags)]).T
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log1p((len(bags) - holders + 0.5) / (holders + 0.5))
+    return (counts > 0) @ (rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
+def test_a_seed_finds_its_best_neighbour_in_whichever_shard_that_lies(spark):
+    texts = [f"{prose(at % 150, 25)} {prose(1_000 + at, 5)}" for at in range(300)]
+    scores = bm25_scores(texts)
+    np.fill_diagonal(scores, 0)
+    pieces = packing.pack_documents(documents(spark, enumerate(texts)), tokenizer_file(), 2, 1_024, shard_bytes=6_000)
+    firsts = defaultdict(list)
+    for sequence, _, doc_id, relevance in rows(pieces, "sequence_id", "offset", "doc_id", "relevance"):
+        if relevance is None:
+            seed = doc_id
+        else:
+            assert relevance == pytest.approx(scores[seed, doc_id], rel=0.02)
+        if sequence % (1 << 32) == 0:
+            firsts[sequence].append(doc_id)
+    assert len(firsts) == 13
+    assert [order[1] for order in firsts.values()] == [scores[order[0]].argmax() for order in firsts.values()]
+
+
+@pytest.mark.parametrize("density", [0, 0.005, 1])
+def test_lanes_that_compete_for_the_same_texts_place_every_token_in_few_passes(density):
+    rng = np.random.default_rng(0)
+    sizes, passes = rng.integers(1, 40, 600) ** 2 // 8 + 1, []
+    scores = (rng.random((600, 600)) < density) * (1 + rng.random(600))
+
+    def search(wanted, unused):
+        passes.append(wanted)
+        ranked = {seed: np.argsort(-scores[seed]) for seed in wanted}
+        best = {seed: some[unused[some] & (scores[seed, some] > 0)][: wanted[seed]] for seed, some in ranked.items()}
+        return {seed: (some, scores[seed, some]) for seed, some in best.items()}
+
+    layout = lanes.fill_lanes(search, sizes, sizes, window=128, shards=3)
+    text, _, length, sequence, offset, _ = layout.pieces(np.arange(600), sizes)
+    pieces = pa.table({"sequence_id": sequence, "offset": offset, "length": length}).to_pylist()
+    assert sum(room > 0 for room in assert_gapless(pieces, 128)) <= 3
+    assert np.bincount(text, length).tolist() == sizes.tolist() and len(passes) < 20
+
+
 def test_a_shards_index_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 10 + seed) for seed in range(30)]
     statistics = packing.CorpusStatistics.of(texts_of(documents(spark, enumerate(texts))))
