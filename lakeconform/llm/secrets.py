@@ -47,8 +47,13 @@ _KEY_TAIL = rf"(?:{_BREAK}[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}-----END)"
 _KEY_BLOCK = rf"{_KEY_HEADER}{_BREAK}{_KEY_FIELDS}({_KEY_LINE}(?:{_BREAK}{_KEY_LINE})*+(?:{_KEY_TAIL})?)"
 _SYMBOLS = "+/_.~!#$%^&*-"
 _CANDIDATE = rf"[A-Za-z0-9{_SYMBOLS}]{{{MIN_NOVEL_LENGTH},}}={{0,2}}"
-# Letters in one case, or capitalised, are a word of some language, however rare.
+# Letters in one case, or capitalised, pass for a word of some language, unless they directly follow a cue.
 _PLAIN_WORD = r"[^A-Za-z0-9]*(?:[A-Z]?[a-z]{1,23}|[A-Z]{1,24})"
+_OPENING = r"""[ \t"'`(<\[\\]*+"""
+_EQUALS = r"""[ \t"'`*\]\\]*+(?:=>|[:=]+|(?i:is|are|was|were)\b:?)"""
+_VALUE_CUE = rf"(?:(?:{_CUE})s?{_EQUALS}|--[a-z-]{{0,20}}(?:{_CUE})|(?i:bearer)|://[^ /:@]+:)"
+# A word after a bare cue is mostly prose, as in "key considerations", so it must be this much more novel.
+_PROSE_MARGIN = 0.1
 _SURROUNDINGS = (300, 450, 600)
 _IDENTIFIER = r"(?<![\p{L}0-9])[A-Za-z][a-z]{2,15}+(?:[A-Z][a-z]{2,15}+){0,3}+(?![\p{L}0-9])"
 # Words of configuration code and its placeholders, which a corpus of prose may lack.
@@ -65,9 +70,11 @@ _CODE_WORDS = """
 def identifier_dictionary(docs: DataFrame, size: int = 4_000) -> bytes:
     """The ``size`` identifiers that most texts of ``docs`` hold, and common code words, to prime the compressor with.
 
-    Only words and camelCase names count, so a key does not become familiar by having leaked often.
+    Only words and camelCase names count, and no long word where it is given as a credential, so a key does not become
+    familiar by having leaked often.
     """
-    names = F.array_distinct(F.regexp_extract_all("text", F.lit(_IDENTIFIER), 0))
+    value = rf"({_VALUE_CUE}{_OPENING})[A-Za-z][a-z]{{{MIN_NOVEL_LENGTH - 1},}}+(?![A-Za-z0-9])"
+    names = F.array_distinct(F.regexp_extract_all(F.regexp_replace("text", value, "$1"), F.lit(_IDENTIFIER), 0))
     counts = docs.select(F.explode(names).alias("name")).groupBy("name").count().where("count > 1")
     common = [row.name for row in counts.orderBy(F.desc("count"), "name").limit(size).collect()]
     snake_case = "_".join(_CODE_WORDS)
@@ -106,9 +113,10 @@ class NoveltyMeter:
 def secret_spans(text: Column, dictionary: bytes, min_novelty: float = 0.7) -> Column:
     """The spans of a text's secrets by start, then kind: all pattern matches, and ``novel`` strings beyond them.
 
-    A string is novel if it has 12 or more characters, is no plain word, closely follows a sensitive word on its line or
-    begins like a service's token, lies in no pattern match, and reaches ``min_novelty``. The body of a private key
-    block is one novel span if any of its lines reaches that. A null or empty text has no spans.
+    A string is novel if it has 12 or more characters, closely follows a sensitive word on its line or begins like a
+    service's token, lies in no pattern match, and reaches ``min_novelty``. The body of a private key block is one novel
+    span if any of its lines reaches that. Letters in one case must follow the sensitive word directly, and be a little
+    more novel unless they are given as its value. A null or empty text has no spans.
     """
     spans_type = DataType.fromDDL(SPANS_TYPE)
     arrow_type = to_arrow_type(spans_type)
@@ -149,18 +157,24 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
         if any(meter.novelty(text, *line.span()) >= min_novelty for line in lines):
             spans.append(Span(NOVEL, *block.span(1), False))
             reported[block.start() : block.end()] = b"\1" * len(block[0])
-    for start, end in _candidates(text):
-        if 0 in reported[start:end] and meter.novelty(text, start, end) >= min_novelty:
+    for start, end, margin in _candidates(text):
+        if 0 in reported[start:end] and meter.novelty(text, start, end) >= min_novelty + margin:
             spans.append(Span(NOVEL, start, end, False))
     return sorted(spans, key=lambda span: span.start)
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
+def _candidates(text: str) -> Iterator[tuple[int, int, float]]:
+    """The start and end of each string to measure, and by how much it must exceed the novelty limit."""
+    value_cue, bare_cue = (re.compile(rf"{one}{_OPENING}\Z", re.ASCII) for one in (_VALUE_CUE, f"(?:{_CUE})s?"))
     cue = re.compile(rf"(?:{_CUE})s?(?![a-z])[^\n]*\Z", re.ASCII)
     # A digit and some length tell a token from a name that happens to begin like one.
     own_cue = re.compile(rf"{_OWN_CUE}(?=[^0-9]*+[0-9]).{{20}}")
     for match in re.finditer(_CANDIDATE, text):
         start, candidate = match.start(), match[0].rstrip(_SYMBOLS)
-        is_announced = cue.search(text, max(start - _CUE_REACH, 0), start) or own_cue.match(candidate)
-        if is_announced and len(candidate) >= MIN_NOVEL_LENGTH and not re.fullmatch(_PLAIN_WORD, candidate):
-            yield start, start + len(candidate)
+        before = text, max(start - _CUE_REACH, 0), start
+        if len(candidate) < MIN_NOVEL_LENGTH or not (cue.search(*before) or own_cue.match(candidate)):
+            continue
+        if not re.fullmatch(_PLAIN_WORD, candidate) or value_cue.search(*before):
+            yield start, start + len(candidate), 0
+        elif bare_cue.search(*before):
+            yield start, start + len(candidate), _PROSE_MARGIN

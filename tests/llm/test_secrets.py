@@ -42,6 +42,14 @@ def test_random_strings_in_a_sensitive_context_are_novel(spark):
     assert sum(caught) >= 78
 
 
+def test_random_letters_in_one_case_are_novel_right_after_a_sensitive_word(spark):
+    contexts = ["the password is {}.", '"key": "{}"', "Authorization: Bearer {}", "db://admin:{}@host", "--password {}"]
+    keys = ["kqzvxhwjdmtrplsn", "KQZVXHWJDMTRPLSN", "Kqzvxhwjdmtr", "wfjqzkxvbhgmdtrplsnycuo"]
+    cases = {context.format(key): [("novel", key)] for context in contexts for key in keys}
+    cases |= {text: [] for text in ("key: authorization", "key considerations", "the key considerations are these")}
+    assert found_in(spark, cases) == list(cases.values())
+
+
 def key_block(body, fields="", line_break="\n"):
     return line_break.join(["-----BEGIN RSA PRIVATE KEY-----", f"{fields}{body}", "-----END RSA PRIVATE KEY-----"])
 
