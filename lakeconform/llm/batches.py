@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -92,5 +94,11 @@ def map_groups(
     return map_batches(ordered, lambda batches: (out for group in groups(batches, keys) for out in work(group)), schema)
 
 
+def release_heap() -> None:
+    """Give freed memory back to the system. With glibc, a reused worker would keep it through all later tasks."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _joined(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)

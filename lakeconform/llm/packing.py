@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeconform.llm.arrays import binary_column, list_column, offsets_of, pack, ranges, unpack
 from lakeconform.llm.batches import Columns, chunks, groups, map_batches, texts_of
 from lakeconform.llm.lanes import fill_lanes
-from lakeconform.llm.retrieval import INDEX_SCHEMA, CorpusStatistics, Index, ShardedIndex, index_columns
+from lakeconform.llm.retrieval import INDEX_SCHEMA, CorpusStatistics, Index, ShardedIndex, index_columns, shard_queries
 from lakeconform.llm.tokens import Encoder
 from lakeconform.llm.words import Words, hashes_of
 from lakeconform.llm.workspace import workspace
@@ -55,10 +55,10 @@ def pack_documents(
         raise ValueError("window must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = texts_of(docs)
-    statistics = CorpusStatistics.of(texts)
     load = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)))).first()[0] or 0
     if load >= shard_bytes:
-        return _pack_across_shards(texts, definition, statistics, end_id, window, shard_bytes)
+        return _pack_across_shards(texts, definition, end_id, window, shard_bytes)
+    statistics = CorpusStatistics.of(texts)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, words, ids, sizes in _encoded(groups(batches, ["shard"]), definition, end_id):
@@ -82,9 +82,7 @@ def training_sequences(pieces: DataFrame, window: int = 4_096, padding_id: int =
     )
 
 
-def _pack_across_shards(
-    texts: DataFrame, definition: str, statistics: CorpusStatistics, end_id: int, window: int, shard_bytes: int
-) -> DataFrame:
+def _pack_across_shards(texts: DataFrame, definition: str, end_id: int, window: int, shard_bytes: int) -> DataFrame:
     """Encode and index the texts where they lie, plan their pieces from a few numbers each, and cut them there too."""
     spark = texts.sparkSession
 
@@ -92,12 +90,13 @@ def _pack_across_shards(
         for shard, words, ids, sizes in _encoded(chunks(batches, shard_bytes), definition, end_id):
             loads = np.maximum(pc.binary_length(shard["text"]).to_numpy(), _MIN_LOAD)
             own = [hashes_of(shard["text"]).tobytes()], [pack(loads)], [pack(sizes)], [pack(ids)]
-            yield list_column(shard["doc_id"], [0, len(shard)]), *own, *index_columns(words, statistics)
+            yield list_column(shard["doc_id"], [0, len(shard)]), *own, *index_columns(words)
 
     with workspace(spark, "packing") as work:
         stored = work.store(map_batches(texts, index, _SHARDS).withColumn("shard", F.monotonically_increasing_id()))
         numbers, sizes, loads = _numbered(stored)
-        search = ShardedIndex(stored, numbers, statistics).search
+        statistics = CorpusStatistics.of_shards(stored)
+        search = ShardedIndex(stored, work.store(shard_queries(stored, statistics)), numbers, statistics).search
         layout = fill_lanes(search, sizes, loads, window, int(loads.sum()) // shard_bytes + 1)
         shared = spark.sparkContext.broadcast((numbers, layout))
 

@@ -6,7 +6,7 @@ Spark's ``HashingTF``, which keeps their table at a fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakeconform.llm.arrays import binary_column, offsets_of, owners_of, pack, ranges, unpack
-from lakeconform.llm.batches import Columns, groups, map_batches
-from lakeconform.llm.tallies import tally
+from lakeconform.llm.batches import Columns, groups, map_batches, release_heap
+from lakeconform.llm.segments import LEAST_SCORE, Hits, Postings, ranking, segments
+from lakeconform.llm.tallies import Amounts, sum_cells, tally
 from lakeconform.llm.words import Words, frequencies, hashes_of
 
 # The usual constants of BM25: how fast a term's weight saturates, and how much a text's length matters.
@@ -28,12 +29,8 @@ _TERM_CELLS = 1 << 20
 _TEXTS, _WORDS = _TERM_CELLS, _TERM_CELLS + 1
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]"
 _FIRST_FETCH = 16
-_SCORES_AT_ONCE = 1 << 18
 _POSTINGS = ("terms", "holders", "posted", "occurrences", "lengths")
-INDEX_SCHEMA = ", ".join([*(f"{name} binary" for name in _POSTINGS), "queries array<binary>"])
-
-# The query, the text and the score of each hit.
-type Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+INDEX_SCHEMA = ", ".join(f"{name} binary" for name in _POSTINGS)
 
 
 @dataclass(frozen=True)
@@ -50,16 +47,35 @@ class CorpusStatistics:
             _, term, _ = frequencies(codes, words.lengths)
             return np.concatenate([_cells(hashes)[term], np.repeat([_TEXTS, _WORDS], [len(some), len(codes)])])
 
-        counts = tally(texts, cells_of, _TERM_CELLS + 256)
+        return cls._of_counts(tally(texts, cells_of, _TERM_CELLS + 256))
+
+    @classmethod
+    def of_shards(cls, stored: DataFrame) -> CorpusStatistics:
+        """The same from rows of ``index_columns``, which spares splitting the texts once more."""
+
+        def amounts_of(batches: Iterator[pa.RecordBatch]) -> Amounts:
+            for shard in _shards(batches):
+                lengths = unpack(shard["lengths"])
+                yield _cells(np.frombuffer(shard["terms"], np.uint64)), unpack(shard["holders"])
+                yield np.array([_TEXTS, _WORDS]), np.array([len(lengths), lengths.sum()])
+
+        tasks = stored.sparkSession.sparkContext.defaultParallelism
+        counted = stored.select("shard", "terms", "holders", "lengths").coalesce(tasks)
+        return cls._of_counts(sum_cells(counted, amounts_of, _TERM_CELLS + 256))
+
+    @classmethod
+    def _of_counts(cls, counts: np.ndarray) -> CorpusStatistics:
         total, holders = counts[_TEXTS], np.minimum(counts[:_TERM_CELLS], counts[_TEXTS])
         rarity = np.log1p((total - holders + 0.5) / (holders + 0.5))
         return cls(rarity.astype(np.float16), max(counts[_WORDS] / max(total, 1), 1), holders > 1)
 
-    def weights(self, cells: np.ndarray, occurrences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The BM25 weights of terms that occur so often in texts of these lengths."""
+    def weights(
+        self, terms: np.ndarray, lengths: np.ndarray, term: np.ndarray, text: np.ndarray, occurrences: np.ndarray
+    ) -> np.ndarray:
+        """The BM25 weight of each hash ``terms[term]`` that occurs so often among ``lengths[text]`` words."""
         damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * lengths / self.mean_length)
-        rarity = self.rarity[cells].astype(np.float32)
-        return (rarity * (SATURATION + 1) * occurrences / (occurrences + damping)).astype(np.float32)
+        ceiling = self.rarity[_cells(terms)].astype(np.float32) * (SATURATION + 1)
+        return (ceiling[term] * occurrences / (occurrences + damping[text])).astype(np.float32)
 
 
 class Index:
@@ -71,7 +87,7 @@ class Index:
         text, term, occurrences = frequencies(codes, words.lengths)
         shared = np.bincount(term)[term] > 1
         text, term, occurrences = text[shared].astype(np.int32), term[shared].astype(np.int32), occurrences[shared]
-        weight = statistics.weights(_cells(hashes)[term], occurrences, words.lengths[text])
+        weight = statistics.weights(hashes, words.lengths, term, text, occurrences)
 
         self._terms_at, self._terms, self._weights = offsets_of(np.bincount(text, minlength=self._texts)), term, weight
         by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
@@ -97,30 +113,44 @@ class Index:
             fetch *= 4
 
 
-def index_columns(words: Words, statistics: CorpusStatistics) -> Columns:
-    """One row of ``INDEX_SCHEMA``: a shard's postings, and each text's heaviest terms among those that are shared."""
+def index_columns(words: Words) -> Columns:
+    """One row of ``INDEX_SCHEMA``: a shard's postings."""
     codes, hashes = _terms(words)
     terms, renumbered = np.unique(hashes, return_inverse=True)
-    text, term, occurrences = frequencies(renumbered[codes], words.lengths)
-    cells = _cells(terms)[term]
-    shared = np.flatnonzero(statistics.is_shared[cells])
-    weights = statistics.weights(cells, occurrences, words.lengths[text])
-    ranked = shared[np.argsort(_ranking(text[shared], weights[shared]), stable=True)]
-    counts = np.bincount(text[shared], minlength=len(words.lengths))
-    asked = np.minimum(counts, QUERY_TERMS)
-    queries = binary_column(terms[term[ranked[ranges(offsets_of(counts)[:-1], asked)]]], 8 * offsets_of(asked))
+    pairs, occurrences = np.unique(renumbered[codes] << 32 | owners_of(words.lengths), return_counts=True)
+    postings = np.bincount(pairs >> 32), pairs & 0xFFFFFFFF, occurrences, words.lengths
+    return [terms.tobytes()], *([pack(some)] for some in postings)
+
+
+def shard_queries(stored: DataFrame, statistics: CorpusStatistics) -> DataFrame:
+    """For each ``shard`` of ``index_columns``, its texts' ``queries``: their heaviest terms among the shared ones."""
+    corpus = stored.sparkSession.sparkContext.broadcast(statistics)
 
-    by_term = np.sort(term << 32 | np.arange(len(term))) & 0xFFFFFFFF
-    postings = np.bincount(term), text[by_term], occurrences[by_term], words.lengths
-    return [terms.tobytes()], *([pack(some)] for some in postings), [queries.to_pylist()]
+    def queries_of(shard: dict) -> Columns:
+        terms, lengths = np.frombuffer(shard["terms"], np.uint64), unpack(shard["lengths"])
+        term = owners_of(unpack(shard["holders"]))
+        shared = np.flatnonzero(corpus.value.is_shared[_cells(terms)][term])
+        by_text = np.sort(unpack(shard["posted"])[shared] << 32 | shared)
+        text, shared = by_text >> 32, by_text & 0xFFFFFFFF
+        weights = corpus.value.weights(terms, lengths, term[shared], text, unpack(shard["occurrences"])[shared])
+        ranked = shared[np.argsort(ranking(text, weights), stable=True)]
+        counts = np.bincount(text, minlength=len(lengths))
+        asked = np.minimum(counts, QUERY_TERMS)
+        queries = binary_column(terms[term[ranked[ranges(offsets_of(counts)[:-1], asked)]]], 8 * offsets_of(asked))
+        return [shard["shard"]], [queries.to_pylist()]
+
+    postings, schema = stored.select("shard", *_POSTINGS), "shard bigint, queries array<binary>"
+    return map_batches(postings, lambda batches: map(queries_of, _shards(batches)), schema)
 
 
 class ShardedIndex:
-    """Stored rows of ``index_columns`` with a ``shard`` each. ``numbers`` gives each shard's texts unique numbers."""
+    """Stored rows of ``index_columns`` and ``shard_queries``. ``numbers`` gives each shard's texts unique numbers."""
 
-    def __init__(self, stored: DataFrame, numbers: dict[int, np.ndarray], statistics: CorpusStatistics) -> None:
+    def __init__(
+        self, stored: DataFrame, queries: DataFrame, numbers: dict[int, np.ndarray], statistics: CorpusStatistics
+    ) -> None:
         context = stored.sparkSession.sparkContext
-        self._stored, self._tasks = stored, context.defaultParallelism
+        self._stored, self._stored_queries, self._tasks = stored, queries, context.defaultParallelism
         self._numbers, self._statistics = context.broadcast(numbers), context.broadcast(statistics)
         self._queries: dict[int, bytes] = {}
 
@@ -134,20 +164,20 @@ class ShardedIndex:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             is_unused = np.unpackbits(marks).view(bool)
-            held, floors = [], np.full(len(queries.fetch), np.finfo(np.float32).tiny)
-            for row in groups(batches, ["shard"]):
-                (shard,) = row.to_pylist()
-                own = numbers.value[shard["shard"]]
-                if shard["terms"] and is_unused[own].any():
-                    found = queries.hits(shard, own, is_unused[own], statistics.value, floors)
-                    held = [queries.pruned([*held, *found], floors)]
+            held, floors = [], np.full(len(queries.fetch), LEAST_SCORE, np.float32)
+            shards = queries.postings(_shards(batches), numbers.value, is_unused, statistics.value)
+            for segment in segments(shards, len(queries.terms)):
+                found = segment.hits(queries.asked, queries.offsets, queries.fetch, floors)
+                del segment
+                held = [queries.pruned([*held, found], floors)]
+            release_heap()
             yield from held
 
         postings = self._stored.select("shard", *_POSTINGS).coalesce(self._tasks)
         found = map_batches(postings, answer, "query int, text bigint, score float").toArrow()
         floors = np.zeros(len(wanted), np.float32)
         query, text, score = queries.pruned([tuple(column.to_numpy() for column in found.columns)], floors)
-        order = np.lexsort((text, _ranking(query, score)))
+        order = np.lexsort((text, ranking(query, score)))
         bounds = pairwise(offsets_of(np.bincount(query, minlength=len(wanted))).tolist())
         best = (order[first:end][:fetch] for (first, end), fetch in zip(bounds, wanted.values(), strict=True))
         return {seed: (text[some], score[some]) for seed, some in zip(wanted, best, strict=True)}
@@ -162,7 +192,7 @@ class ShardedIndex:
                 yield own[asked], row["queries"].flatten().filter(asked)
 
         if len(new):
-            stored = self._stored.select("shard", "queries").coalesce(self._tasks)
+            stored = self._stored_queries.coalesce(self._tasks)
             picked = map_batches(stored, pick, "seed bigint, query binary").toArrow()
             self._queries.update(zip(picked["seed"].to_pylist(), picked["query"].to_pylist(), strict=True))
         self._queries = {seed: self._queries[seed] for seed in seeds}
@@ -183,54 +213,39 @@ class _Queries:
         terms, asked = np.unique(np.frombuffer(b"".join(queries), np.uint64), return_inverse=True)
         return cls(terms, asked.astype(np.int32), offsets_of([len(query) // 8 for query in queries]), fetch)
 
-    def hits(
-        self, shard: dict, numbers: np.ndarray, unused: np.ndarray, statistics: CorpusStatistics, floors: np.ndarray
-    ) -> Iterator[Hits]:
-        """Each query's best ``unused`` texts of one shard, as far as they reach its floor."""
-        terms, holders = np.frombuffer(shard["terms"], np.uint64), unpack(shard["holders"])
-        at = np.minimum(np.searchsorted(terms, self.terms), len(terms) - 1)
-        counts = np.where(terms[at] == self.terms, holders[at], 0)
-        postings = ranges(offsets_of(holders)[at], counts)
-        text = unpack(shard["posted"])[postings]
-        left = np.flatnonzero(unused[text])
-        term, text, occurrences = owners_of(counts)[left], text[left], unpack(shard["occurrences"])[postings[left]]
-        impacts = statistics.weights(_cells(self.terms)[term], occurrences, unpack(shard["lengths"])[text])
-        counts = np.bincount(term, minlength=len(self.terms))
-        starts, columns = offsets_of(counts), np.sort(numbers[unused]).astype(np.int64)
-        column, width = np.searchsorted(columns, numbers)[text], len(columns)
-
-        step = max(_SCORES_AT_ONCE // width, 1)
-        for first in range(0, len(self.fetch), step):
-            bounds, fetch = self.offsets[first : first + step + 1], self.fetch[first : first + step]
-            asked = self.asked[bounds[0] : bounds[-1]]
-            found = ranges(starts[asked], counts[asked])
-            cells = np.repeat(owners_of(np.diff(bounds)) * width, counts[asked]) + column[found]
-            scores = np.zeros((len(fetch), width), np.float32)
-            np.add.at(scores.ravel(), cells, impacts[found])
-            passing = scores >= floors[first : first + step, None]
-            # A query that has no floor yet, or that ties on a crowd of copies, would pass most of the shard.
-            for row in np.flatnonzero(np.bitwise_count(np.packbits(passing, axis=1)).sum(axis=1) > 2 * fetch).tolist():
-                some = np.flatnonzero(passing[row])
-                best = np.partition(_ranking(0, scores[row, some]) << 32 | some, fetch[row])[: fetch[row]]
-                passing[row] = False
-                passing[row, best & 0xFFFFFFFF] = True
-            kept = np.flatnonzero(passing)
-            yield (first + kept // width).astype(np.int32), columns[kept % width], scores.ravel()[kept]
+    def postings(
+        self, shards: Iterable[dict], numbers: dict[int, np.ndarray], unused: np.ndarray, statistics: CorpusStatistics
+    ) -> Iterator[Postings]:
+        """Where the asked terms occur in the ``unused`` texts of each shard."""
+        for shard in shards:
+            own = numbers[shard["shard"]]
+            if not (shard["terms"] and len(self.terms) and (is_left := unused[own]).any()):
+                continue
+            terms, holders = np.frombuffer(shard["terms"], np.uint64), unpack(shard["holders"])
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            asked = np.flatnonzero(self.terms[at] == terms)
+            postings = ranges(offsets_of(holders)[asked], holders[asked])
+            text = unpack(shard["posted"])[postings]
+            left = np.flatnonzero(is_left[text])
+            term, text = owners_of(holders[asked])[left], text[left]
+            occurrences = unpack(shard["occurrences"])[postings[left]]
+            weights = statistics.weights(terms[asked], unpack(shard["lengths"]), term, text, occurrences)
+            counts, renumbered = np.bincount(term, minlength=len(asked)), np.cumsum(is_left, dtype=np.int32) - 1
+            yield Postings(own[is_left], at[asked].astype(np.int32), counts.astype(np.int32), renumbered[text], weights)
 
     def pruned(self, hits: list[Hits], floors: np.ndarray) -> Hits:
         """Raise each query's floor to the score of the last hit that it wants, and drop the hits below."""
         query, text, score = map(np.concatenate, zip(*hits, strict=True))
         counts = np.bincount(query, minlength=len(floors))
         full = np.flatnonzero(counts >= self.fetch)
-        last = np.sort(_ranking(query, score))[offsets_of(counts)[full] + self.fetch[full] - 1]
+        last = np.sort(ranking(query, score))[offsets_of(counts)[full] + self.fetch[full] - 1]
         floors[full] = (~last & 0x7FFFFFFF).astype(np.int32).view(np.float32)
         kept = score >= floors[query]
         return query[kept], text[kept], score[kept]
 
 
-def _ranking(owners: np.ndarray | int, scores: np.ndarray) -> np.ndarray:
-    """Integers that sort by owner, then by falling score. Positive 32-bit floats are ordered as their bits are."""
-    return np.asarray(owners, np.int64) << 32 | ~scores.view(np.int32) & 0x7FFFFFFF
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (shard for row in groups(batches, ["shard"]) for shard in row.to_pylist())
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:

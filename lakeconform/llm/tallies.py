@@ -13,9 +13,17 @@ from lakeconform.llm.batches import Columns, chunks, map_batches
 _SEGMENTS = 256
 _SCHEMA = "segment int, counts binary"
 
+# Cells, and what to add to each.
+type Amounts = Iterator[tuple[np.ndarray, np.ndarray | int]]
+
 
 def tally(texts: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """How often ``cells_of`` names each of ``size`` cells, over all ``texts``. ``size`` is a multiple of 256.
+    """How often ``cells_of`` names each of ``size`` cells, over all ``texts``. ``size`` is a multiple of 256."""
+    return sum_cells(texts.select("text"), lambda batches: ((cells_of(c["text"]), 1) for c in chunks(batches)), size)
+
+
+def sum_cells(rows: DataFrame, amounts_of: Callable[[Iterator[pa.RecordBatch]], Amounts], size: int) -> np.ndarray:
+    """The sum of what ``amounts_of`` adds to each of ``size`` cells, over all ``rows``.
 
     Each task counts into its own table. The tables are summed segment by segment in a shuffle, so one table
     is collected however large the corpus.
@@ -29,8 +37,8 @@ def tally(texts: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: in
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         table = np.zeros(size, np.int64)
-        for chunk in chunks(batches):
-            np.add.at(table, cells_of(chunk["text"]), 1)
+        for cells, amounts in amounts_of(batches):
+            np.add.at(table, cells, amounts)
         return segments(table)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -40,6 +48,6 @@ def tally(texts: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: in
                 table[number] += np.frombuffer(counts, f"u{len(counts) // width}").astype(np.int64)
         return table
 
-    partial = map_batches(texts.select("text"), count, _SCHEMA).repartition("segment")
+    partial = map_batches(rows, count, _SCHEMA).repartition("segment")
     total = map_batches(partial, lambda batches: segments(add_up(batches)), _SCHEMA)
     return add_up(total.toArrow().to_batches()).ravel()

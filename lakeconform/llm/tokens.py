@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakeconform.llm.arrays import offsets_of, ranges
+from lakeconform.llm.arrays import binary_column, bytes_of, offsets_of, ranges
 from lakeconform.llm.words import Words
 
 # A word of small Latin letters, perhaps with the punctuation that follows it.
 _LETTERS = "a-zß-öø-ÿ"
-_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[.,;:!?*#$%&]*)$"
+_PLAIN_WORD = f"^[{_LETTERS}]+$"
+_MARKS = ".,;:!?*#$%&"
 # A tokenizer must encode these alike whole and word by word for the shortcut to be taken.
 _PROBES = [
     " The  quick,\tbrown FOX's den...\n\nÉté, déjà vu! Straße 12.5% (don't) x=1; <|endoftext|> ",
@@ -54,11 +55,13 @@ class Encoder:
 
     def _by_word(self, words: Words) -> Ragged:
         """Plain letters need no normalising or splitting, so they go straight to the tokenizer's model."""
-        parts = pc.extract_regex(words.vocabulary, f"(?i){_PLAIN_WORD}")
-        lowered = pc.utf8_lower(pc.struct_field(parts, "letters"))
-        is_plain = pc.match_substring_regex(lowered, _PLAIN_WORD).fill_null(False)
+        letters = pc.ascii_rtrim(words.vocabulary, _MARKS)
+        lowered = pc.utf8_lower(letters)
+        is_plain = pc.match_substring_regex(letters, f"(?i){_PLAIN_WORD}")
+        is_plain = pc.and_(is_plain, pc.match_substring_regex(lowered, _PLAIN_WORD))
         heads = pc.dictionary_encode(pc.if_else(is_plain, lowered, ""))
-        tails = pc.dictionary_encode(pc.if_else(is_plain, pc.struct_field(parts, "marks"), words.vocabulary))
+        head_sizes = pc.if_else(is_plain, pc.binary_length(letters), 0).to_numpy()
+        tails = pc.dictionary_encode(_after(words.vocabulary, head_sizes))
 
         head_rows = self._rows_of(heads.dictionary)[heads.indices.to_numpy()]
         pieces = _stacked(self._known_ids, _ragged(self._whole(tails.dictionary.to_pylist())))
@@ -70,7 +73,9 @@ class Encoder:
         """Where these distinct plain words are among the known ones, after encoding those that are new."""
         if len(self._known) > _MAX_KNOWN_WORDS:
             self._forget()
-        rows = pc.index_in(plain, self._known).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, so that is the smaller one.
+        rows, places = np.full(len(plain), -1), pc.index_in(self._known, plain.cast(pa.string()))
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = plain.filter(rows < 0).cast(pa.string())
         rows[rows < 0] = len(self._known) + np.arange(len(new))
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
@@ -85,6 +90,13 @@ class Encoder:
         self._known, self._known_ids = pa.array([], pa.string()), _ragged([])
 
 
+def _after(strings: pa.Array, skipped: np.ndarray) -> pa.Array:
+    """Each string without its first ``skipped`` bytes."""
+    data, offsets = bytes_of(strings)
+    sizes = np.diff(offsets) - skipped
+    return binary_column(data[ranges(offsets[:-1] + skipped, sizes)], offsets_of(sizes)).cast(pa.string())
+
+
 def _stacked(above: Ragged, below: Ragged) -> Ragged:
     return np.concatenate([above[0], below[0]]), np.concatenate([above[1][:-1], below[1] + len(above[0])])
 
