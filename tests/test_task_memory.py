@@ -8,7 +8,7 @@ from functools import partial
 
 import pytest
 
-from lakeconform.jobs import lifecycle
+from lakeconform.jobs import lifecycle, steps
 from lakeconform.runtime import concurrently
 from lakeconform.sources.dated import DatedTable
 from tests.support import DAY_1, rows
@@ -57,3 +57,10 @@ def test_an_erasure_rewrites_its_layers_without_sorting_them(spark, odd_dir, tmp
     with logged_events(spark, tmp_path) as events:
         lifecycle.erase_users(spark, odd_dir)
     assert_writes_dates_unsorted(events)
+
+
+def test_replacing_dates_holds_no_rows_in_execution_memory(spark, odd_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        steps.sink_partition_overwrite(spark, odd_dir)
+    writing = [task for task in task_metrics(events) if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writing} == {0}
