@@ -9,10 +9,13 @@ from lakeconform.declarations import REJECT_REASON, SNAPSHOT_DATE, Dimension, Ev
 from lakeconform.functions.aggregates import sum_where
 from lakeconform.operators.dedup import clean_extracts, winner_with_totals
 from lakeconform.operators.replay import Replay
+from lakeconform.operators.skew import SLICE
 from lakeconform.operators.validation import RAW, typed_rows, valid_rows, validate
 from lakeconform.runtime import union_all
 from lakeconform.sources.dated import drop_dates
 
+VALUES_PER_TASK = 1_000_000
+
 
 def reject_reasons(bronze: DataFrame, table: Table) -> DataFrame:
     """Per drop and reason: the rejected rows, their share of the drop, and the files that held them."""
@@ -31,6 +34,8 @@ def field_profile(bronze: DataFrame, table: Table) -> DataFrame:
     """Per drop and field: null and unreadable values, distinct typed values, and the longest text.
 
     Each field is judged alone, which shows faults that a row's first reason, or a nulled optional field, hides.
+    Values are counted in slices of the records and then added up by value. Both steps get a task for every
+    ``VALUES_PER_TASK`` values, so a task's memory does not grow with the table.
     """
 
     def observation(field: Field) -> Column:
@@ -43,11 +48,20 @@ def field_profile(bronze: DataFrame, table: Table) -> DataFrame:
             F.length(F.col(f"{RAW}.{field.name}").cast("string")).alias("length"),
         )
 
+    needed = bronze.count() * len(table.fields) // VALUES_PER_TASK + 1
+    tasks = max(needed, bronze.sparkSession.sparkContext.defaultParallelism)
+    records = bronze.select(SNAPSHOT_DATE, *table.field_names)
+    # The hash deals a retried task the same records. Copies meet, but all their values are counted in one entry.
+    sliced = records.withColumn(SLICE, F.pmod(F.hash(*records.columns), F.lit(tasks))).repartitionById(tasks, SLICE)
+    keys = [SNAPSHOT_DATE, "field", "number", "text"]
     per_value = (
-        typed_rows(bronze, table)
-        .select(SNAPSHOT_DATE, F.inline(F.array(*map(observation, table.fields))))
-        .groupBy(SNAPSHOT_DATE, "field", "number", "text")
+        typed_rows(sliced, table)
+        .select(SLICE, SNAPSHOT_DATE, F.inline(F.array(*map(observation, table.fields))))
+        .groupBy(SLICE, *keys)
         .agg(F.count("*").alias("rows"), F.count("length").alias("filled"), F.max("length").alias("length"))
+        .repartition(tasks, *keys)
+        .groupBy(*keys)
+        .agg(F.sum("rows").alias("rows"), F.sum("filled").alias("filled"), F.max("length").alias("length"))
     )
     readable = F.isnotnull("number") | F.isnotnull("text")
     return per_value.groupBy(SNAPSHOT_DATE, "field").agg(

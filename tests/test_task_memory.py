@@ -8,10 +8,12 @@ from functools import partial
 
 import pytest
 
+from lakeconform.feeds import PLAYS
 from lakeconform.jobs import lifecycle, steps
+from lakeconform.reports import quality
 from lakeconform.runtime import concurrently
 from lakeconform.sources.dated import DatedTable
-from tests.support import DAY_1, rows
+from tests.support import DAY_1, bronze, play, rows
 
 
 @contextmanager
@@ -64,3 +66,15 @@ def test_replacing_dates_holds_no_rows_in_execution_memory(spark, odd_dir, tmp_p
         steps.sink_partition_overwrite(spark, odd_dir)
     writing = [task for task in task_metrics(events) if task["Output Metrics"]["Records Written"]]
     assert {task["Peak Execution Memory"] for task in writing} == {0}
+
+
+def test_a_field_profile_gives_each_task_a_bounded_share_of_the_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "VALUES_PER_TASK", 1_000)
+    plays = [play(at, user_id=str(at), device_id=str(at), content_id=f"{at % 7}") for at in range(3_000)]
+    landed = bronze(spark, PLAYS, [*plays, *[play("x", user_id=None)] * 100]).coalesce(1)
+    with logged_events(spark, tmp_path) as events:
+        profile = {field: counts for _, field, *counts in rows(quality.field_profile(landed, PLAYS))}
+    assert profile["play_id"] == [3_100, 0, 100, 3_000, 4]
+    assert profile["user_id"] == [3_100, 100, 0, 3_000, 4]
+    assert profile["content_id"] == [3_100, 0, 0, 8, 3]
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)) <= 1_000
