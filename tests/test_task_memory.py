@@ -78,3 +78,9 @@ def test_a_field_profile_gives_each_task_a_bounded_share_of_the_values(spark, tm
     assert profile["user_id"] == [3_100, 100, 0, 3_000, 4]
     assert profile["content_id"] == [3_100, 0, 0, 8, 3]
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)) <= 1_000
+
+
+def test_a_changed_declaration_is_loaded_without_sorting_by_date(spark, odd_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        lifecycle.evolve_declaration(spark, odd_dir)
+    assert_writes_dates_unsorted(events)
