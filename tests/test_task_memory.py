@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from lakeconform.feeds import PLAYS
-from lakeconform.jobs import lifecycle, steps
+from lakeconform.jobs import lifecycle, steps, upkeep
 from lakeconform.reports import quality
 from lakeconform.runtime import concurrently
 from lakeconform.sources.dated import DatedTable
@@ -84,3 +84,9 @@ def test_a_changed_declaration_is_loaded_without_sorting_by_date(spark, odd_dir,
     with logged_events(spark, tmp_path) as events:
         lifecycle.evolve_declaration(spark, odd_dir)
     assert_writes_dates_unsorted(events)
+
+
+def test_stale_dates_are_found_without_sorting_by_date(spark, odd_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        upkeep.find_stale_play_dates(spark, odd_dir).collect()
+    assert_writes_dates_unsorted(events)
