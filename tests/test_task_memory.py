@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from lakeconform.feeds import PLAYS
-from lakeconform.jobs import lifecycle, steps, upkeep
+from lakeconform.jobs import lifecycle, reruns, steps, upkeep
 from lakeconform.reports import quality
 from lakeconform.runtime import concurrently
 from lakeconform.sources.dated import DatedTable
@@ -90,3 +90,9 @@ def test_stale_dates_are_found_without_sorting_by_date(spark, odd_dir, tmp_path)
     with logged_events(spark, tmp_path) as events:
         upkeep.find_stale_play_dates(spark, odd_dir).collect()
     assert_writes_dates_unsorted(events)
+
+
+def test_resent_dates_are_reloaded_without_sorting_by_date(spark, odd_dir, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        reruns.reload_resent_plays(spark, odd_dir)
+    assert_writes_dates_unsorted(events)
