@@ -78,7 +78,7 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers, compressed one byte plane after the other, so that small ones cost little."""
     width = np.min_scalar_type(values.max(initial=0)).itemsize
-    planes = values.astype(f"<u{width}").ravel().view(np.uint8).reshape(-1, width).T
+    planes = values.astype(f"<u{width}").ravel().view(np.uint8).reshape(-1, width).T.copy()
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     pieces = (stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes)
     return b"".join([bytes([width]), *pieces, stream.flush()])

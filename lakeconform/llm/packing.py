@@ -10,8 +10,7 @@ and ``lanes`` fills many windows side by side. Only the last sequence of each sh
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from lakeconform.llm.arrays import binary_column, list_column, offsets_of, pack,
 from lakeconform.llm.batches import Columns, chunks, groups, map_batches, texts_of
 from lakeconform.llm.lanes import fill_lanes
 from lakeconform.llm.retrieval import INDEX_SCHEMA, CorpusStatistics, Index, ShardedIndex, index_columns, shard_queries
-from lakeconform.llm.tokens import Encoder
+from lakeconform.llm.tokens import Encoder, worker_encoder
 from lakeconform.llm.words import Words, hashes_of
 from lakeconform.llm.workspace import workspace
 
@@ -53,15 +52,14 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = worker_encoder(docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = texts_of(docs)
-    load = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)))).first()[0] or 0
-    if load >= shard_bytes:
-        return _pack_across_shards(texts, definition, end_id, window, shard_bytes)
+    if not _fit_one_shard(texts, shard_bytes):
+        return _pack_across_shards(texts, encoder, end_id, window, shard_bytes)
     statistics = CorpusStatistics.of(texts)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, words, ids, sizes in _encoded(groups(batches, ["shard"]), definition, end_id):
+        for shard, words, ids, sizes in _encoded(groups(batches, ["shard"]), encoder, end_id):
             *numbers, relevance = zip(*_fill_windows(Index(words, statistics), sizes.tolist(), window), strict=True)
             text, start, length = map(np.array, numbers)
             sequence, offset = np.divmod(offsets_of(length)[:-1], window)
@@ -82,18 +80,29 @@ def training_sequences(pieces: DataFrame, window: int = 4_096, padding_id: int =
     )
 
 
-def _pack_across_shards(texts: DataFrame, definition: str, end_id: int, window: int, shard_bytes: int) -> DataFrame:
-    """Encode and index the texts where they lie, plan their pieces from a few numbers each, and cut them there too."""
+def _fit_one_shard(texts: DataFrame, shard_bytes: int) -> bool:
+    """For a large corpus its number of rows tells, which spares a pass over the texts."""
+    load = F.sum(F.greatest(F.octet_length("text"), F.lit(_MIN_LOAD)))
+    return texts.count() * _MIN_LOAD < shard_bytes and (texts.agg(load).first()[0] or 0) < shard_bytes
+
+
+def _pack_across_shards(
+    texts: DataFrame, encoder: Callable[[], Encoder], end_id: int, window: int, shard_bytes: int
+) -> DataFrame:
+    """Encode and index the texts where they lie, plan their pieces from a few numbers each, and cut them there too.
+
+    The ids are stored only once, with their shard. Cutting them when the result is read is cheaper than a second copy.
+    """
     spark = texts.sparkSession
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, words, ids, sizes in _encoded(chunks(batches, shard_bytes), definition, end_id):
+        for shard, words, ids, sizes in _encoded(chunks(batches, shard_bytes), encoder, end_id):
             loads = np.maximum(pc.binary_length(shard["text"]).to_numpy(), _MIN_LOAD)
             own = [hashes_of(shard["text"]).tobytes()], [pack(loads)], [pack(sizes)], [pack(ids)]
             yield list_column(shard["doc_id"], [0, len(shard)]), *own, *index_columns(words)
 
     with workspace(spark, "packing") as work:
-        stored = work.store(map_batches(texts, index, _SHARDS).withColumn("shard", F.monotonically_increasing_id()))
+        stored = work.keep(map_batches(texts, index, _SHARDS).withColumn("shard", F.monotonically_increasing_id()))
         numbers, sizes, loads = _numbered(stored)
         statistics = CorpusStatistics.of_shards(stored)
         search = ShardedIndex(stored, work.store(shard_queries(stored, statistics)), numbers, statistics).search
@@ -107,7 +116,7 @@ def _pack_across_shards(texts: DataFrame, definition: str, end_id: int, window:
                 places = layout.pieces(numbers[shard["shard"][0].as_py()], sizes)
                 yield _pieces(shard["doc_ids"].flatten(), ids, sizes, places)
 
-        return work.keep(map_batches(stored.select("shard", "doc_ids", "sizes", "ids"), cut, _PIECES))
+        return map_batches(stored.select("shard", "doc_ids", "sizes", "ids"), cut, _PIECES)
 
 
 def _numbered(stored: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
@@ -123,15 +132,12 @@ def _numbered(stored: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray, np.
 
 
 def _encoded(
-    shards: Iterable[pa.RecordBatch], definition: str, end_id: int
+    shards: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
     """Each shard with its words, the ids of all its texts, and how many of those each text has."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
     for shard in shards:
-        encoder = encoder or Encoder(definition)
         words = Words.of(shard["text"], lower=False)
-        ids, offsets = encoder.encode(shard["text"], words)
+        ids, offsets = encoder().encode(shard["text"], words)
         yield shard, words, np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
 
 

@@ -115,9 +115,8 @@ class Index:
 
 def index_columns(words: Words) -> Columns:
     """One row of ``INDEX_SCHEMA``: a shard's postings."""
-    codes, hashes = _terms(words)
-    terms, renumbered = np.unique(hashes, return_inverse=True)
-    pairs, occurrences = np.unique(renumbered[codes] << 32 | owners_of(words.lengths), return_counts=True)
+    terms, renumbered = np.unique(hashes_of(_bare(words.vocabulary)), return_inverse=True)
+    pairs, occurrences = np.unique(renumbered[words.codes] << 32 | owners_of(words.lengths), return_counts=True)
     postings = np.bincount(pairs >> 32), pairs & 0xFFFFFFFF, occurrences, words.lengths
     return [terms.tobytes()], *([pack(some)] for some in postings)
 
@@ -130,13 +129,14 @@ def shard_queries(stored: DataFrame, statistics: CorpusStatistics) -> DataFrame:
         terms, lengths = np.frombuffer(shard["terms"], np.uint64), unpack(shard["lengths"])
         term = owners_of(unpack(shard["holders"]))
         shared = np.flatnonzero(corpus.value.is_shared[_cells(terms)][term])
-        by_text = np.sort(unpack(shard["posted"])[shared] << 32 | shared)
-        text, shared = by_text >> 32, by_text & 0xFFFFFFFF
-        weights = corpus.value.weights(terms, lengths, term[shared], text, unpack(shard["occurrences"])[shared])
-        ranked = shared[np.argsort(ranking(text, weights), stable=True)]
+        term, text = term[shared], unpack(shard["posted"])[shared]
+        weights = corpus.value.weights(terms, lengths, term, text, unpack(shard["occurrences"])[shared])
+        by_weight = _stable_order(ranking(0, weights))
+        by_text = _stable_order(text[by_weight])
         counts = np.bincount(text, minlength=len(lengths))
         asked = np.minimum(counts, QUERY_TERMS)
-        queries = binary_column(terms[term[ranked[ranges(offsets_of(counts)[:-1], asked)]]], 8 * offsets_of(asked))
+        heaviest = by_weight[by_text[ranges(offsets_of(counts)[:-1], asked)]]
+        queries = binary_column(terms[term[heaviest]], 8 * offsets_of(asked))
         return [shard["shard"]], [queries.to_pylist()]
 
     postings, schema = stored.select("shard", *_POSTINGS), "shard bigint, queries array<binary>"
@@ -249,10 +249,20 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's term, which is the word without case and edge punctuation, and each term's hash."""
-    terms = pc.dictionary_encode(pc.ascii_trim(pc.ascii_lower(words.vocabulary), _EDGE_PUNCTUATION))
+    """Each word's term, and each term's hash."""
+    terms = pc.dictionary_encode(_bare(words.vocabulary))
     return terms.indices.to_numpy()[words.codes], hashes_of(terms.dictionary)
 
 
+def _bare(words: pa.Array) -> pa.Array:
+    """A word's term is the word without case and edge punctuation."""
+    return pc.ascii_trim(pc.ascii_lower(words), _EDGE_PUNCTUATION)
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit ``keys`` from 0 to 2^31. Sorting values is several times quicker."""
+    return np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_TERM_CELLS - 1)).view(np.int64)

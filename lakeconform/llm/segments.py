@@ -1,6 +1,6 @@
 """The exact best texts for sums of term weights, from the postings of several index shards at once.
 
-Rare terms are added from their postings. A common term is a row of weights for all texts, and those that end a query
+Terms are added from their postings. A common term is also a row of weights for all texts, and those that end a query
 are looked up only for the texts that they could still lift among the best. Weights are always added in the query's
 order, so a score is the same to the last bit however the texts are divided.
 """
@@ -12,15 +12,18 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from lakeconform.llm.arrays import binary_column, offsets_of, owners_of, ranges
+from lakeconform.llm.arrays import binary_column, bytes_of, offsets_of, ranges, row_sums, run_starts
 
 LEAST_SCORE = float(np.finfo(np.float32).tiny)
 SEGMENT_BYTES = 48 << 20
 # A term is common if more than one in so many texts hold it.
 _COMMON_ONE_IN = 12
 # Texts are dealt into so many groups, and only those whose best score is high enough are looked into.
-_GROUPS = 1_024
+_GROUPS = 512
+# Queries are answered together, up to about so many scores and postings.
+_BATCH_CELLS = 1 << 19
 # Well above what rounding adds to a sum of a query's 32-bit weights.
 _ROUNDING = 1e-4
 
@@ -56,65 +59,69 @@ class Segment:
 
     def __init__(self, shards: list[Postings], terms: int) -> None:
         self._numbers = np.concatenate([shard.numbers for shard in shards]).astype(np.int64)
-        self._scores = np.zeros(-(-len(self._numbers) // _GROUPS) * _GROUPS, np.float32)
-        self._grouped = self._scores.reshape(-1, _GROUPS)
-        self._members = np.arange(len(self._scores)).reshape(-1, _GROUPS).T.copy()
-        counts = np.zeros(terms, np.int64)
+        self._width = -(-len(self._numbers) // _GROUPS) * _GROUPS
+        self._scores = np.empty((_BATCH_CELLS // self._width + 1, self._width), np.float32)
+        self._counts = np.zeros(terms, np.int64)
         for shard in shards:
-            counts[shard.terms] += shard.counts
-        self._postings = _by_term(shards, offsets_of(counts))
-        self._is_common = counts * _COMMON_ONE_IN > len(self._scores)
-        self._rows = {term: np.zeros_like(self._scores) for term in np.flatnonzero(self._is_common).tolist()}
+            self._counts[shard.terms] += shard.counts
+        self._postings = _by_term(shards, offsets_of(self._counts))
+        self._is_common = self._counts * _COMMON_ONE_IN > self._width
+        self._rows = {term: np.zeros(self._width, np.float32) for term in np.flatnonzero(self._is_common).tolist()}
         for term, row in self._rows.items():
-            self._add_postings(row, [term])
-            self._postings[term] = b""
+            self._add_postings(row, np.array([1]), np.array([term]))
         self._ceilings = {term: float(row.max()) for term, row in self._rows.items()}
 
     def hits(self, asked: np.ndarray, offsets: np.ndarray, fetch: np.ndarray, floors: np.ndarray) -> Hits:
         """At least the ``fetch[i]`` best texts for ``asked[offsets[i]:offsets[i + 1]]`` that reach ``floors[i]``."""
-        common = np.flatnonzero(self._is_common[asked])
-        bounds = np.searchsorted(common, offsets)
-        places = (common - np.repeat(offsets[:-1], np.diff(bounds))).tolist()
-        queries = (asked[first:end] for first, end in pairwise(offsets.tolist()))
-        common_at = (places[first:end] for first, end in pairwise(bounds.tolist()))
-        texts, scores = zip(*map(self._best, queries, common_at, fetch.tolist(), floors.tolist()), strict=True)
-        query = owners_of([*map(len, texts)]).astype(np.int32)
-        return query, self._numbers[np.concatenate(texts)], np.concatenate(scores)
-
-    def _best(self, query: np.ndarray, common_at: list[int], fetch: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        scores, first, end, put_off = self._scores, 0, len(query), []
-        while common_at and common_at[-1] == end - 1:
-            end = common_at.pop()
-            put_off.append(query.item(end))
-        scores.fill(0)
-        for at in common_at:
-            self._add_postings(scores, query[first:at])
-            scores += self._rows[query.item(at)]
-            first = at + 1
-        self._add_postings(scores, query[first:end])
-
-        # The most that the query's last 0, 1, 2, ... terms can add. Above half the floor, too many texts stay in reach.
-        reach = [0, *accumulate(self._ceilings[term] for term in put_off)]
-        if put_off and floor == LEAST_SCORE:
-            floor = _raised(floor, self._grouped.max(axis=0), fetch)
-        while 2 * reach[len(put_off)] > floor:
-            scores += self._rows[put_off.pop()]
-        tops = self._grouped.max(axis=0)
-        least = max(_raised(floor, tops, fetch) * (1 - _ROUNDING) - reach[len(put_off)], LEAST_SCORE)
-        texts = self._members.compress(tops >= least, axis=0).ravel()
-        texts = texts[scores[texts] >= least]
-        scores = scores[texts]
-        for term in reversed(put_off):
-            scores += self._rows[term][texts]
-        if len(texts) > 2 * fetch:
-            best = (ranking(0, scores) << 32 | self._numbers[texts]).argpartition(fetch)[:fetch]
-            return texts[best], scores[best]
-        return texts, scores
-
-    def _add_postings(self, scores: np.ndarray, terms: np.ndarray | list[int]) -> None:
-        if len(terms):
-            postings = np.frombuffer(b"".join(self._postings[terms].tolist()), np.int32)
-            np.add.at(scores, postings[::2], postings.view(np.float32)[1::2])
+        starts, ends, rare = offsets[:-1], offsets[1:], np.flatnonzero(~self._is_common[asked])
+        leading = np.maximum(np.append(0, rare + 1)[np.searchsorted(rare, ends)] - starts, 0)
+        terms, bounds = asked[ranges(starts, leading)], offsets_of(leading)
+        cells = offsets_of(row_sums(self._counts[terms], bounds) + self._width)[:-1]
+        found = []
+        for first, end in pairwise([*np.flatnonzero(run_starts(cells // _BATCH_CELLS)).tolist(), len(fetch)]):
+            tails = zip((starts[first:end] + leading[first:end]).tolist(), ends[first:end].tolist(), strict=True)
+            put_off = {row: asked[start:stop][::-1].tolist() for row, (start, stop) in enumerate(tails) if start < stop}
+            scores = self._scores[: end - first]
+            scores.view(np.uint8).fill(0)
+            self._add_postings(scores, leading[first:end], terms[bounds[first] : bounds[end]])
+            query, text, score = self._best(scores, put_off, fetch[first:end], floors[first:end])
+            found.append((query.astype(np.int32) + first, text, score))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _add_postings(self, scores: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> None:
+        """Each row of ``scores`` in turn gets the weights of ``lengths`` of the ``terms``."""
+        data, offsets = bytes_of(self._postings.take(terms))
+        cells = np.repeat(np.arange(len(lengths)) * self._width, np.diff(offsets[offsets_of(lengths)]) // 8)
+        cells += data.view(np.int32)[::2]
+        np.add.at(scores.ravel(), cells, data.view(np.float32)[1::2])
+
+    def _best(self, scores: np.ndarray, put_off: dict[int, list[int]], fetch: np.ndarray, floors: np.ndarray) -> Hits:
+        """The hits of each row of ``scores``, which still lacks the common terms ``put_off[row]``, last first."""
+        tops, reach, grown = _tops(scores), np.zeros(len(scores), np.float32), []
+        floors = _raised(floors, tops, fetch)
+        for row, terms in put_off.items():
+            # The most that the last 0, 1, 2, ... terms can add. Above half the floor, too many texts stay in reach.
+            most, floor, sums = [0, *accumulate(map(self._ceilings.get, terms))], floors.item(row), scores[row]
+            if 2 * most[-1] > floor:
+                grown.append(row)
+            while 2 * most[len(terms)] > floor:
+                sums += self._rows[terms.pop()]
+            reach[row] = most[len(terms)]
+        if grown:
+            tops[grown] = _tops(scores[grown])
+            floors[grown] = _raised(floors[grown], tops[grown], fetch[grown])
+        query, text, score = _reaching(scores, tops, np.maximum(floors * (1 - _ROUNDING) - reach, LEAST_SCORE))
+
+        bounds = np.searchsorted(query, np.arange(len(scores) + 1))
+        for row, terms in put_off.items():
+            texts, sums = text[bounds[row] : bounds[row + 1]], score[bounds[row] : bounds[row + 1]]
+            for term in reversed(terms):
+                sums += self._rows[term][texts]
+        text, kept = self._numbers[text], np.ones(len(text), bool)
+        for row in np.flatnonzero(np.diff(bounds) > 2 * fetch).tolist():
+            own = slice(bounds[row], bounds[row + 1])
+            kept[own][(ranking(0, score[own]) << 32 | text[own]).argpartition(fetch[row])[fetch[row] :]] = False
+        return query[kept], text[kept], score[kept]
 
 
 def ranking(owners: np.ndarray | int, scores: np.ndarray) -> np.ndarray:
@@ -122,17 +129,27 @@ def ranking(owners: np.ndarray | int, scores: np.ndarray) -> np.ndarray:
     return np.asarray(owners, np.int64) << 32 | ~scores.view(np.int32) & 0x7FFFFFFF
 
 
-def _raised(floor: float, scores: np.ndarray, fetch: int) -> float:
-    """``floor``, or a higher score that ``fetch`` of the ``scores`` reach."""
-    above = scores.compress(scores > floor)
-    if len(above) < fetch:
-        return floor
-    above.partition(-fetch)
-    return above.item(-fetch)
+def _tops(scores: np.ndarray) -> np.ndarray:
+    """Each row's best score in each group. Their bits are compared, which needs no care for NaN."""
+    return scores.view(np.int32).reshape(len(scores), -1, _GROUPS).max(axis=1).view(np.float32)
 
 
-def _by_term(shards: list[Postings], offsets: np.ndarray) -> np.ndarray:
-    """Each term's 32-bit texts and weights, in pairs, as bytes, which are much quicker to join than arrays."""
+def _raised(floors: np.ndarray, tops: np.ndarray, fetch: np.ndarray) -> np.ndarray:
+    """Each row's floor, or a higher score that ``fetch`` of its ``tops`` reach."""
+    reached = np.sort(tops.view(np.int32))[np.arange(len(tops)), -np.minimum(fetch, _GROUPS)].view(np.float32)
+    return np.where(fetch <= _GROUPS, np.maximum(floors, reached), floors)
+
+
+def _reaching(scores: np.ndarray, tops: np.ndarray, least: np.ndarray) -> Hits:
+    """The row, column and value of the ``scores`` that reach their row's ``least``, row by row."""
+    row, group = np.divmod(np.flatnonzero(tops >= least[:, None]), _GROUPS)
+    members = scores.reshape(len(scores), -1, _GROUPS)[row, :, group]
+    at, member = np.divmod(np.flatnonzero(members >= least[row, None]), members.shape[1])
+    return row[at], member * _GROUPS + group[at], members[at, member]
+
+
+def _by_term(shards: list[Postings], offsets: np.ndarray) -> pa.BinaryArray:
+    """Each term's 32-bit texts and weights, in pairs, as bytes, which are much quicker to gather than arrays."""
     merged, ends, before = np.empty(offsets[-1], np.int64), offsets[:-1].copy(), 0
     while shards:
         shard = shards.pop(0)
@@ -140,4 +157,4 @@ def _by_term(shards: list[Postings], offsets: np.ndarray) -> np.ndarray:
         merged[ranges(ends[shard.terms], shard.counts)] = postings.ravel().view(np.int64)
         ends[shard.terms] += shard.counts
         before += len(shard.numbers)
-    return binary_column(merged.view(np.uint8), merged.itemsize * offsets).to_numpy(zero_copy_only=False)
+    return binary_column(merged.view(np.uint8), merged.itemsize * offsets)

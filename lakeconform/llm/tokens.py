@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakeconform.llm.arrays import binary_column, bytes_of, offsets_of, ranges
 from lakeconform.llm.words import Words
 
-# A word of small Latin letters, perhaps with the punctuation that follows it.
-_LETTERS = "a-zß-öø-ÿ"
-_PLAIN_WORD = f"^[{_LETTERS}]+$"
+# A word of Latin letters, perhaps with the punctuation that follows it.
+_LETTERS, _CAPITALS = "a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ"
+_PLAIN_WORD = f"^[{_LETTERS}{_CAPITALS}]+$"
 _MARKS = ".,;:!?*#$%&"
 # A tokenizer must encode these alike whole and word by word for the shortcut to be taken.
 _PROBES = [
@@ -25,6 +27,7 @@ _PROBES = [
 ]
 _AT_ONCE = 256
 _MAX_KNOWN_WORDS = 500_000
+_FADING = 0.9
 
 type Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -39,7 +42,7 @@ class Encoder:
         letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
         spell = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: [[letter]]
         self._spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
-        self._forget()
+        self._known, self._known_ids, self._uses = pa.array([], pa.string()), _ragged([]), np.zeros(0, np.float32)
         by_word, whole = self._by_word(Words.of(pa.array(_PROBES), lower=False)), _ragged(self._whole(_PROBES))
         self._splits_at_spaces = all(map(np.array_equal, by_word, whole))
 
@@ -56,10 +59,8 @@ class Encoder:
     def _by_word(self, words: Words) -> Ragged:
         """Plain letters need no normalising or splitting, so they go straight to the tokenizer's model."""
         letters = pc.ascii_rtrim(words.vocabulary, _MARKS)
-        lowered = pc.utf8_lower(letters)
-        is_plain = pc.match_substring_regex(letters, f"(?i){_PLAIN_WORD}")
-        is_plain = pc.and_(is_plain, pc.match_substring_regex(lowered, _PLAIN_WORD))
-        heads = pc.dictionary_encode(pc.if_else(is_plain, lowered, ""))
+        is_plain = pc.match_substring_regex(letters, _PLAIN_WORD)
+        heads = pc.dictionary_encode(pc.if_else(is_plain, pc.utf8_lower(letters), ""))
         head_sizes = pc.if_else(is_plain, pc.binary_length(letters), 0).to_numpy()
         tails = pc.dictionary_encode(_after(words.vocabulary, head_sizes))
 
@@ -72,7 +73,7 @@ class Encoder:
     def _rows_of(self, plain: pa.Array) -> np.ndarray:
         """Where these distinct plain words are among the known ones, after encoding those that are new."""
         if len(self._known) > _MAX_KNOWN_WORDS:
-            self._forget()
+            self._forget_rare()
         # Arrow hashes the second argument, so that is the smaller one.
         rows, places = np.full(len(plain), -1), pc.index_in(self._known, plain.cast(pa.string()))
         rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
@@ -80,14 +81,35 @@ class Encoder:
         rows[rows < 0] = len(self._known) + np.arange(len(new))
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
         for word in new.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            ids += [token.id for token in tokenize(word if word.isascii() else word.translate(self._spelling))]
             ends.append(len(ids))
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = _stacked(self._known_ids, (np.array(ids, np.uint32), np.array(ends)))
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[rows] += 1
         return rows
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), _ragged([])
+    def _forget_rare(self) -> None:
+        """Make room by keeping the words that most calls used. Earlier uses fade, in case the vocabulary shifts."""
+        kept = np.sort(np.argsort(-self._uses, stable=True)[: _MAX_KNOWN_WORDS * 3 // 4])
+        self._known, self._known_ids = self._known.take(kept), _take(self._known_ids, kept)
+        self._uses = self._uses[kept] * _FADING
+
+
+def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, which knows the words of that worker's earlier tasks.
+
+    A worker keeps the value of a broadcast as long as its tasks use it, and so drops the encoder at the next stage.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if "encoder" not in (kept := shared.value):
+            kept["encoder"] = Encoder(kept["definition"])
+        return kept["encoder"]
+
+    return encoder
 
 
 def _after(strings: pa.Array, skipped: np.ndarray) -> pa.Array:
@@ -106,8 +128,8 @@ def _ragged(rows: Sequence[Sequence[int]]) -> Ragged:
 
 
 def _take(table: Ragged, rows: np.ndarray) -> Ragged:
+    """As bytes, a row is copied whole, which needs no index for each of its ids."""
     values, offsets = table
-    lengths = np.diff(offsets)[rows]
-    step = 1 << 16
-    taken = [values[ranges(offsets[rows[at : at + step]], lengths[at : at + step])] for at in range(0, len(rows), step)]
-    return np.concatenate([values[:0], *taken]), offsets_of(lengths)
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    taken, offsets = bytes_of(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).take(rows))
+    return taken.view(values.dtype), offsets // values.itemsize

@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeconform.llm import jobs, lanes, packing
-from lakeconform.llm.batches import texts_of
+from lakeconform.llm import jobs, lanes, packing, tokens
+from lakeconform.llm.batches import map_batches, texts_of
 from lakeconform.llm.tokens import Encoder
 from lakeconform.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, records
@@ -40,6 +40,32 @@ def test_encoding_gives_exactly_the_tokenizers_ids(encoders, texts):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_full_encoder_forgets_rare_words_and_keeps_the_common_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 120)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    for letter in "abcdefghijkl":
+        rare = " ".join(f"Ré{letter * size}," for size in range(1, 50))
+        texts = pa.array([f"{rare} everywhere" if letter < "i" else rare])
+        ids, _ = encoder.encode(texts, Words.of(texts, lower=False))
+        assert ids.tolist() == tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
+    assert "everywhere" in encoder._known.to_pylist() and len(encoder._known) < 120 + 50
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark):
+    encoder = tokens.worker_encoder(spark, Tokenizer.from_file(tokenizer_file()).to_str())
+
+    def learned_words(batches):
+        for _ in batches:
+            texts, before = pa.array(["everywhere"]), len(encoder()._known)
+            encoder().encode(texts, Words.of(texts, lower=False))
+            yield [os.getpid()], [len(encoder()._known) - before]
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    learned = rows(map_batches(spark.range(tasks, numPartitions=tasks), learned_words, "worker int, words int"))
+    assert sum(words for _, words in learned) == len({worker for worker, _ in learned}) < tasks
+
+
 def assert_gapless(pieces, window):
     """Returns the room left in each sequence."""
     filled = Counter()

@@ -63,6 +63,16 @@ def test_a_query_does_not_walk_through_the_postings_of_common_terms(weights):
     assert [term for *_, terms in calls for term in terms] == [*range(100, 110)]
 
 
+def test_queries_are_answered_together_in_batches_of_bounded_size(weights):
+    (segment,) = segments_of(weights)
+    query, count = np.arange(TERMS)[::-7], 300
+    asked = np.tile(query, count), offsets_of([len(query)] * count)
+    with calls_to(segments.Segment, "_add_postings") as calls:
+        found, _, _ = segment.hits(*asked, np.full(count, 16), np.full(count, segments.LEAST_SCORE, np.float32))
+    assert np.bincount(found, minlength=count).min() >= 16 and len(calls) < count / 5
+    assert max(np.count_nonzero(weights[terms]) for *_, terms in calls) < 1 << 20
+
+
 def test_the_statistics_of_the_postings_are_those_of_the_texts(spark):
     texts = ["", *(prose(seed, 10 + seed) for seed in range(30))]
     shards = [retrieval.index_columns(Words.of(pa.array(some))) for some in (texts[:1], texts[1:20], texts[20:])]
