@@ -68,6 +68,19 @@ def test_replacing_dates_holds_no_rows_in_execution_memory(spark, odd_dir, tmp_p
     assert {task["Peak Execution Memory"] for task in writing} == {0}
 
 
+def test_no_task_has_to_sort_a_whole_split_of_many_dates(spark, tmp_path):
+    session, days = spark.newSession(), [DAY_1 + timedelta(at) for at in range(40)]
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    mixed = session.range(4_000, numPartitions=1).selectExpr("id", f"DATE '{DAY_1}' + int(id % 40) AS snapshot_date")
+    table = DatedTable(session, str(tmp_path / "table"), "id bigint, snapshot_date date")
+    with logged_events(spark, tmp_path) as events:
+        table.replace(mixed, days)
+    writing = [task for task in task_metrics(events) if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak On Heap Execution Memory"] for task in writing} == {0}
+    assert rows(table.read()) == [(at, days[at % 40]) for at in range(4_000)]
+
+
 def test_a_field_profile_gives_each_task_a_bounded_share_of_the_values(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(quality, "VALUES_PER_TASK", 1_000)
     plays = [play(at, user_id=str(at), device_id=str(at), content_id=f"{at % 7}") for at in range(3_000)]
